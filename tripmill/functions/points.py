@@ -6,10 +6,6 @@ from pyspark.sql import functions as F
 _DECIMAL = r"-?(?:\d++(?:\.\d*+)?|\.\d++)"
 _SCIENTIFIC = rf"{_DECIMAL}(?:[eE][-+]?\d{{1,3}})?"
 
-# Senders must write plain decimals. Stored text may also carry the exponents of the canonical form.
-SUBMITTED_POINT = rf"^POINT \({_DECIMAL} {_DECIMAL}\)\z"
-STORED_POINT = rf"^POINT \({_SCIENTIFIC} {_SCIENTIFIC}\)\z"
-
 
 def number_texts(point: Column) -> tuple[Column, Column]:
     """The longitude and latitude of a well-formed point, as written."""
@@ -19,10 +15,17 @@ def number_texts(point: Column) -> tuple[Column, Column]:
     )
 
 
-def parse_point(point: Column, pattern: str) -> Column:
-    """A struct of ``lon`` and ``lat``, or null if the text does not match ``pattern``."""
-    lon, lat = number_texts(point)
-    return F.when(point.rlike(pattern), F.struct(lon.try_cast("double").alias("lon"), lat.try_cast("double").alias("lat")))
+def parse_submitted_point(point: Column) -> Column:
+    """A struct of ``lon`` and ``lat``; null unless the text is exactly a point of two plain decimal numbers."""
+    return F.when(point.rlike(rf"^POINT \({_DECIMAL} {_DECIMAL}\)\z"), _numbers(*number_texts(point)))
+
+
+def parse_stored_point(point: Column, lon: Column, lat: Column) -> Column:
+    """A struct of ``lon`` and ``lat``, from a stored point and its ``number_texts``. What is unreadable is null.
+
+    Stored numbers were checked when they were loaded, so any notation will do, which spares a regular expression.
+    """
+    return F.when(point == point_text(lon, lat), _numbers(lon, lat))
 
 
 def on_globe(point: Column) -> Column:
@@ -57,10 +60,14 @@ def canonical_number(value: Column) -> Column:
 def plain_decimal_point(point: Column) -> Column:
     """A stored point in the form that senders use: exponents written out, every digit kept."""
     lon, lat = number_texts(point)
-    has_exponent = (point.contains("e") | point.contains("E")) & point.rlike(STORED_POINT)
+    has_exponent = (point.contains("e") | point.contains("E")) & point.rlike(rf"^POINT \({_SCIENTIFIC} {_SCIENTIFIC}\)\z")
     return F.when(has_exponent, point_text(_plain_decimal(lon), _plain_decimal(lat))).otherwise(point)
 
 
+def _numbers(lon: Column, lat: Column) -> Column:
+    return F.struct(lon.try_cast("double").alias("lon"), lat.try_cast("double").alias("lat"))
+
+
 def _plain_decimal(number: Column) -> Column:
     sign, whole, fraction, exponent = (
         F.regexp_extract(number, r"^(-?)(\d*)\.?(\d*)[eE](.+)", group) for group in range(1, 5)

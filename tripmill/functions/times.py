@@ -45,7 +45,7 @@ def epoch_seconds(time: Column) -> Column:
 
 def micros_between(start: Column, end: Column) -> Column:
     """Exact microseconds from ``start`` to ``end``, negative if ``end`` is earlier."""
-    return ((end - start).cast("decimal(18, 6)") * 1_000_000).cast("long")
+    return F.call_function("div", end - start, F.expr("interval 1 microsecond"))
 
 
 def utc_now() -> Column:

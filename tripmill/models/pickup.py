@@ -82,18 +82,18 @@ def _medoids(lon: np.ndarray, lat: np.ndarray, weight: np.ndarray, count: int) -
     lon, lat = np.radians(lon), np.radians(lat)
     points = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
 
-    def angles(positions: list[int] | np.ndarray) -> np.ndarray:
-        return np.arccos(np.clip(np.einsum("ik,jk->ij", points[positions], points), -1, 1))
+    def chords(positions: list[int] | np.ndarray) -> np.ndarray:
+        return np.sqrt(np.abs(2 - 2 * points[positions] @ points.T), dtype=np.float32)
 
     random = np.random.default_rng(0)
     chosen: list[int] = []
     for _ in range(count * _SWEEPS):
         trials = [chosen.pop(0)] if len(chosen) == count else []
-        to_others = angles(chosen).min(axis=0, initial=np.pi)
+        to_others = chords(chosen).min(axis=0, initial=2)
         # Some trials are far from the other centres, to find a missed cluster; others fine-tune the present one.
-        for odds in (to_others, angles(trials).min(axis=0, initial=np.pi) <= to_others):
-            chances = weight * (odds + 1e-12)
+        for odds in (to_others, chords(trials).min(axis=0, initial=2) <= to_others):
+            chances = weight * (odds.astype(float) + 1e-12)
             chances[chosen] = 0
             trials = [*trials, *random.choice(len(points), _TRIALS, p=chances / chances.sum())]
-        chosen.append(trials[np.argmin((np.minimum(angles(trials), to_others) * weight).sum(axis=1))])
+        chosen.append(trials[np.argmin(np.minimum(chords(trials), to_others) @ weight.astype(np.float32))])
     return sorted(chosen)

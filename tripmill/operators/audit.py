@@ -82,9 +82,9 @@ def batch_latencies(events: DataFrame) -> DataFrame:
             micros_between(F.col("previous.event_ts"), F.col("event_ts")).alias("micros"),
         )
     )
-    days = exact_percentiles(materialize(batches), ["batch_date"], "micros", (50, 95, 99), {"most": F.max("micros")})
+    days = exact_percentiles(materialize(batches), ["batch_date"], "micros", (50, 95, 99, 100))
     percentiles = (f"p{percent} as p{percent}_micros" for percent in (50, 95, 99))
-    return days.selectExpr("batch_date", "row_count as batch_count", *percentiles, "most as max_micros")
+    return days.selectExpr("batch_date", "row_count as batch_count", *percentiles, "p100 as max_micros")
 
 
 def life_cycle_violations(events: DataFrame) -> DataFrame:

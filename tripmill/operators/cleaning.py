@@ -9,7 +9,7 @@ from functools import cache
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.points import SUBMITTED_POINT, canonical_point, on_globe, parse_point
+from tripmill.functions.points import canonical_point, on_globe, parse_submitted_point
 from tripmill.functions.text import empty_to_null, split_csv, strip, unquote
 from tripmill.functions.times import parse_trip_time
 from tripmill.operators.frames import with_computed
@@ -111,7 +111,7 @@ def _stripped_fields() -> dict[str, Column]:
 
 @cache
 def _parsed_fields() -> dict[str, Column]:
-    points = {f"_{end}": parse_point(F.col(f"{end}_coord_stripped"), SUBMITTED_POINT) for end in ENDS}
+    points = {f"_{end}": parse_submitted_point(F.col(f"{end}_coord_stripped")) for end in ENDS}
     return points | {"trip_ts": parse_trip_time(F.col("datetime_stripped"))}
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.geohash import geohash_at, grid_position
-from tripmill.functions.points import STORED_POINT, on_globe, parse_point
+from tripmill.functions.points import number_texts, on_globe, parse_stored_point
 from tripmill.functions.times import day_of, time_bucket, utc_now, week_of
 from tripmill.operators.frames import with_computed
 from tripmill.schemas import ENDS
@@ -19,7 +19,8 @@ def with_calendar(trips: DataFrame) -> DataFrame:
 
 def with_coordinates(trips: DataFrame) -> DataFrame:
     """Add the numbers of both stored points. Those of a point that is unreadable or off the globe are null."""
-    return with_computed(trips, _stored_points()).withColumns(_coordinates()).drop(*_stored_points())
+    points = with_computed(trips.withColumns(_number_texts()), _stored_points())
+    return points.withColumns(_coordinates()).drop(*_number_texts(), *_stored_points())
 
 
 def with_cells(trips: DataFrame) -> DataFrame:
@@ -58,9 +59,17 @@ def _calendar() -> dict[str, Column]:
     return {"time_bucket": time_bucket(time), "day_date": day_of(time), "week_start": week_of(time)}
 
 
+@cache
+def _number_texts() -> dict[str, Column]:
+    texts = {}
+    for end in ENDS:
+        texts[f"_{end}_lon"], texts[f"_{end}_lat"] = number_texts(F.col(f"{end}_wkt"))
+    return texts
+
+
 @cache
 def _stored_points() -> dict[str, Column]:
-    return {f"_{end}": parse_point(F.col(f"{end}_wkt"), STORED_POINT) for end in ENDS}
+    return {f"_{end}": parse_stored_point(*map(F.col, (f"{end}_wkt", f"_{end}_lon", f"_{end}_lat"))) for end in ENDS}
 
 
 @cache

@@ -15,12 +15,12 @@ from tripmill.schemas import COUNTERS, FINAL_STATUSES, JOB_RECORDS, JOB_STATE, S
 # No window holds more than this many events of a job, however many the job has.
 EVENTS_PER_BLOCK = 1 << 16
 
-# Variants keep the JSON type of a value, so that the number 7 is no job id and the string "7" is no counter.
+# A string field would take any JSON value as text. The variant keeps its type, so that the number 7 is no job id.
 PAYLOAD = {
     "event": "string",
     "job_id": "variant",
     "status": "string",
-    **dict.fromkeys(COUNTERS, "variant"),
+    **dict.fromkeys(COUNTERS, "bigint"),
     "error_message": "string",
     "timestamp": "string",
 }
@@ -126,24 +126,20 @@ def _decoded_payload() -> dict[str, Column]:
 @cache
 def _typed_event() -> dict[str, Column]:
     message = F.get("_decoded", 0)
-
-    def of_type(key: str, kind: str) -> Column:
-        return F.when(F.schema_of_variant(message[key]) == kind, message[key].try_cast(kind))
-
-    job_id = of_type("job_id", "STRING")
+    job_id = message["job_id"]
     time = F.substring_index(message["timestamp"], "+", 1).try_cast("timestamp_ntz")
     is_event = (
         (F.array_size("_decoded") == 1)
         & message["status"].isin(*STATUSES)
         & message["timestamp"].rlike(_TIMESTAMP)
-        & job_id.isNotNull()
+        & (F.schema_of_variant(job_id) == "STRING")
         & time.isNotNull()
     )
     event = F.struct(
-        job_id.alias("job_id"),
+        job_id.cast("string").alias("job_id"),
         message["event"].alias("event"),
         message["status"].alias("status"),
-        *(F.coalesce(of_type(counter, "BIGINT"), F.lit(0)).alias(counter) for counter in COUNTERS),
+        *(F.coalesce(message[counter], F.lit(0)).alias(counter) for counter in COUNTERS),
         message["error_message"].alias("error_message"),
         time.alias("event_ts"),
     )

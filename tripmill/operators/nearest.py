@@ -51,9 +51,9 @@ def nearest_trips(trips: DataFrame, max_gap: float = 1000, max_sites_per_cell: i
 
 
 def _nearest_within_reach(seekers: DataFrame, targets: DataFrame, max_gap: float) -> DataFrame:
-    keys = [*_SLICE, "cell"]
-    looking = cover(seekers, dict.fromkeys(ENDS, "reach"), "size", seed="xxhash64(size)")
-    listed = targets.select(*_SLICE, "id", *COORDINATES, own_cell("size", seed="xxhash64(size)").alias("cell"))
+    keys, seed = ["cell", *_SLICE], f"xxhash64(size, {', '.join(_SLICE)})"
+    looking = cover(seekers, dict.fromkeys(ENDS, "reach"), "size", seed)
+    listed = targets.select(*_SLICE, "id", *COORDINATES, own_cell("size", seed).alias("cell"))
     north_south = " + ".join(f"abs({end}_lat - other_{end}_lat)" for end in ENDS)
     candidates = (
         spread(looking, *keys)
@@ -92,7 +92,7 @@ def _curve_position() -> Column:
         bits = (f"bin((floor(({axis} + 180) * {2**45 / 361}D) >> {shift}) & 32767)" for axis in COORDINATES)
         return " | ".join(f"(bigint(conv({digits}, 16, 10)) << {at})" for at, digits in enumerate(bits))
 
-    return F.expr(f"array({word(30)}, {word(15)}, {word(0)})")
+    return F.array(*(F.expr(word(shift)) for shift in (30, 15, 0)))
 
 
 def _gap_to(other: str) -> Column:

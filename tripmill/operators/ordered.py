@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tripmill.session import materialize
 
-MAX_SORTED_VALUES = 1 << 18
+MAX_SORTED_VALUES = 1 << 16
 HISTOGRAM_BINS = 1 << 12
 
 
@@ -46,38 +46,41 @@ def exact_percentiles(
     keys: Sequence[str],
     value: str,
     percents: Sequence[int],
-    also: Mapping[str, Column] | None = None,
+    sums: Sequence[str] = (),
     max_sorted: int = MAX_SORTED_VALUES,
     bins: int = HISTOGRAM_BINS,
 ) -> DataFrame:
-    """Per key: ``row_count``, the aggregates in ``also``, and ``p<percent>`` of the integer column ``value``.
+    """Per key: ``row_count``, the totals of the columns ``sums``, and ``p<percent>`` of the integer column ``value``.
 
     Percentile p of n values is the one at position ceil(p * n / 100). It is found without shuffling the rows: each
     pass builds a histogram of the range that holds it and keeps one bin, until few enough values are left to sort.
     """
-    totals = {"row_count": F.count("*"), **(also or {})}
-    described = [*keys, *totals]
-    ranges = frame.groupBy(*keys).agg(
-        *(total.alias(name) for name, total in totals.items()), F.min(value).alias("low"), F.max(value).alias("high")
-    )
-    searches = ranges.withColumn("percent", F.explode(F.lit(list(percents)))).selectExpr(
-        "*", "(percent * row_count + 99) div 100 as position", "row_count as candidates"
+    totals = ["row_count", *sums]
+    bin_summary = [F.count("*").alias("candidates"), F.min(value).alias("low"), F.max(value).alias("high")]
+
+    # The range is not known yet, so the first histogram is logarithmic. Outliers then cost no further pass.
+    logarithmic = F.expr(f"sign({value}) * floor(64 * log2(abs(double({value})) + 1))")
+    whole_key = Window.partitionBy(*keys)
+    histogram = (
+        frame.groupBy(*keys, logarithmic.alias("bin"))
+        .agg(*bin_summary, F.count("*").alias("row_count"), *(F.sum(name).alias(name) for name in sums))
+        .withColumns({name: F.sum(name).over(whole_key) for name in totals})
+        .withColumn("percent", F.explode(F.lit(list(percents))))
+        .withColumn("position", F.expr("(percent * row_count + 99) div 100"))
     )
-    bin_width = f"if(candidates <= {max_sorted}, 1, greatest(high div {bins} - low div {bins}, 1))"
-    up_to_bin = Window.partitionBy(*keys, "percent").orderBy("low")
 
+    linear = f"{value} div if(candidates <= {max_sorted}, 1, greatest((high - low) div {bins}, 1)) as bin"
     settled = False
     while not settled:
-        searches = materialize(searches)
+        searches = materialize(_bin_at_position(histogram, keys))
         settled = searches.where(f"candidates > {max_sorted} and low < high").isEmpty()
-        histogram = (
-            frame.select(*keys, value)
-            .join(searches, list(keys))
-            .where(f"{value} between low and high")
-            .groupBy(*described, "percent", "position", F.expr(f"{value} div {bin_width} as bin"))
-            .agg(F.count("*").alias("candidates"), F.min(value).alias("low"), F.max(value).alias("high"))
-        )
-        below = F.sum("candidates").over(up_to_bin) - F.col("candidates")
-        searches = histogram.withColumn("position", F.col("position") - below).drop("bin")
-        searches = searches.where("position between 1 and candidates")
-    return searches.groupBy(*described).agg(*(F.expr(f"max(if(percent = {p}, low, null)) as p{p}") for p in percents))
+        in_range = frame.select(*keys, value).join(searches, list(keys)).where(f"{value} between low and high")
+        histogram = in_range.groupBy(*keys, *totals, "percent", "position", F.expr(linear)).agg(*bin_summary)
+    found = _bin_at_position(histogram, keys).groupBy(*keys, *totals)
+    return found.agg(*(F.expr(f"max(if(percent = {percent}, low, null)) as p{percent}") for percent in percents))
+
+
+def _bin_at_position(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The bin that holds the value at ``position``, with that position now counted from the start of the bin."""
+    below = F.sum("candidates").over(Window.partitionBy(*keys, "percent").orderBy("low")) - F.col("candidates")
+    return histogram.withColumn("position", F.col("position") - below).where("position between 1 and candidates").drop("bin")

@@ -1,8 +1,8 @@
 """Trips that are close in time and at both ends: the same trip from two datasources, and clusters of similar trips.
 
-Crowds must not be compared trip by trip. So trips are first gathered into *bundles*, which are small enough that all
-their trips are close to each other. Bundles meet their neighbours in the cells of a search grid, and a search cell
-has room for only so many, however dense the trips are. Single trips are compared only where that leaves a doubt.
+Trips meet their neighbours in the cells of a search grid. If a count shows that some cell is crowded, they are first
+gathered into *bundles*, small enough that all trips of one are close to each other. A search cell has room for only so
+many bundles, however dense the trips are, and single trips are then compared only where bundles leave a doubt.
 """
 
 from collections.abc import Sequence
@@ -22,7 +22,7 @@ from tripmill.session import materialize
 
 # Search cells are this many times the reach. Wide ones copy fewer rows; narrow ones are used when wide ones crowd.
 _CELL_WIDTHS = (8, 4, 2)
-_MAX_BUNDLES_PER_CELL = 1000
+MAX_ROWS_PER_CELL = 500
 
 # Where two large bundles are compared trip by trip, a task takes this many trips of each at a time.
 TRIPS_PER_TILE = 1000
@@ -38,29 +38,52 @@ class Closeness:
     metres: float
 
 
-def cross_source_pairs(trips: DataFrame, close: Closeness = Closeness(60, 100)) -> DataFrame:
+def cross_source_pairs(
+    trips: DataFrame, close: Closeness = Closeness(60, 100), max_per_cell: int = MAX_ROWS_PER_CELL
+) -> DataFrame:
     """The pairs of close trips from different datasources: probably one trip, reported twice."""
-    members, bundles = _bundle(trips, close, ["region", "datasource"])
-    neighbours = _neighbours(bundles, close).where("a_bundle.datasource != b_bundle.datasource")
-    pairs = materialize(neighbours.select("a_id", "b_id").distinct())
-    return _close_trips(pairs, bundles, members, close).selectExpr(
+    points = _points(trips, "region", "datasource")
+    if _is_crowded(_as_extents(points), close, _CELL_WIDTHS[0], max_per_cell):
+        members, bundles = _bundle(points, close, ["region", "datasource"])
+        neighbours = _neighbours(bundles, close, _fitting_width(bundles, close, max_per_cell))
+        across = neighbours.where("a_bundle.datasource != b_bundle.datasource").select("a_id", "b_id")
+        pairs = _close_trips(materialize(across.distinct()), bundles, members, close)
+    else:
+        neighbours = _neighbours(_as_extents(points), close, _CELL_WIDTHS[0])
+        pairs = _measured(neighbours.where("a_datasource != b_datasource"), close)
+    return pairs.selectExpr(
         "least(a_trip_id, b_trip_id) as trip_a",
         "greatest(a_trip_id, b_trip_id) as trip_b",
         "abs(a_second - b_second) as seconds_apart",
         "origin_metres",
         "destination_metres",
-    )
+    ).distinct()
+
+
+def trip_clusters(
+    trips: DataFrame, close: Closeness = Closeness(900, 500), max_per_cell: int = MAX_ROWS_PER_CELL
+) -> DataFrame:
+    """The trips connected by chains of close trips, each with its cluster's lowest ``trip_id`` and size."""
+    points = _points(trips, "region")
+    if _is_crowded(_as_extents(points), close, _CELL_WIDTHS[0], max_per_cell):
+        components = _components_through_bundles(points, close, max_per_cell)
+    else:
+        links = _measured(_neighbours(_as_extents(points), close, _CELL_WIDTHS[0]), close)
+        components = connected_components(links.selectExpr("a_trip_id as a", "b_trip_id as b"))
+    clusters = components.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    return components.join(materialize(clusters), "component").selectExpr("node as trip_id", "cluster_id", "cluster_size")
 
 
-def trip_clusters(trips: DataFrame, close: Closeness = Closeness(900, 500)) -> DataFrame:
-    """The trips connected by chains of close trips, each with its cluster's lowest ``trip_id`` and size.
+def _components_through_bundles(points: DataFrame, close: Closeness, max_per_cell: int) -> DataFrame:
+    """Each linked trip as a ``node`` with its ``component``.
 
     Neighbouring bundles are first tried through one trip of each. In a crowd that connects nearly all of them, and
-    only the neighbours that are still in different clusters afterwards are compared in full.
+    only the neighbours that are still in different components afterwards are compared in full.
     """
-    members, bundles = _bundle(trips, close, ["region"])
+    members, bundles = _bundle(points, close, ["region"])
+    neighbours = _neighbours(bundles, close, _fitting_width(bundles, close, max_per_cell))
     origins, destinations = (metres_between(f"a_last_{end}", f"b_first_{end}") <= close.metres for end in ENDS)
-    pairs = materialize(_neighbours(bundles, close).select("a_id", "b_id", (origins & destinations).alias("linked")))
+    pairs = materialize(neighbours.select("a_id", "b_id", (origins & destinations).alias("linked")))
     components = connected_components(pairs.where("linked").selectExpr("a_id as a", "b_id as b"))
 
     doubtful = materialize(
@@ -75,21 +98,29 @@ def trip_clusters(trips: DataFrame, close: Closeness = Closeness(900, 500)) -> D
         components = connected_components(links.union(components))
 
     labelled = bundles.join(components.toDF("id", "component"), "id", "left").where("trips > 1 or component is not null")
-    labelled = materialize(labelled.select("bundle", "id", "trips", F.coalesce("component", "id").alias("component")))
-    clusters = labelled.groupBy("component").agg(F.min("id").alias("cluster_id"), F.sum("trips").alias("cluster_size"))
-    clustered = members.join(labelled, "bundle").join(materialize(clusters), "component")
-    return clustered.select("trip_id", "cluster_id", "cluster_size")
+    labelled = materialize(labelled.select("bundle", F.coalesce("component", "id").alias("component")))
+    return materialize(members.join(labelled, "bundle").selectExpr("trip_id as node", "component"))
+
+
+def _points(trips: DataFrame, *labels: str) -> DataFrame:
+    second = epoch_seconds(F.col("trip_ts")).alias("second")
+    return materialize(located(trips).select("trip_id", *labels, second, *COORDINATES))
 
 
-def _bundle(trips: DataFrame, close: Closeness, labels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _as_extents(points: DataFrame) -> DataFrame:
+    """Trips in the shape of bundles that hold just them."""
+    radii = (f"0D as {end}_radius" for end in ENDS)
+    return points.selectExpr("*", "trip_id as id", "second as earliest", "second as latest", *radii)
+
+
+def _bundle(points: DataFrame, close: Closeness, labels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The trips, each with its ``bundle``; and the bundles, with their extent and their first and last trip."""
     size = f"{close.metres / 1.5}D"
     position = [F.expr(f"floor(second / {max(close.seconds, 1)}) as slot")]
     for end in ENDS:
         band, column = band_and_column(end, size)
         position += [F.expr(f"{band} as {end}_band"), F.expr(f"{column} as {end}_column")]
-    timed = located(trips).withColumn("second", epoch_seconds(F.col("trip_ts")))
-    members = materialize(timed.select("trip_id", "second", *COORDINATES, F.struct(*labels, *position).alias("bundle")))
+    members = points.withColumn("bundle", F.struct(*position, *labels))
 
     summary = ["min(trip_id) as id", "count(*) as trips", "min(second) as earliest", "max(second) as latest"]
     for axis in COORDINATES:
@@ -101,27 +132,39 @@ def _bundle(trips: DataFrame, close: Closeness, labels: Sequence[str]) -> tuple[
     for end in ENDS:
         width = f"(max({end}_lon) - min({end}_lon)) * cos(radians(min(abs({end}_lat))))"
         summary.append(f"hypot({width}, max({end}_lat) - min({end}_lat)) * {METRES_PER_DEGREE / 2}D as {end}_radius")
-    return members, materialize(members.groupBy("bundle").agg(*map(F.expr, summary)))
+    return members, materialize(members.groupBy("bundle", "region").agg(*map(F.expr, summary)))
+
+
+def _cell_size(close: Closeness, width: int) -> tuple[str, int]:
+    return f"{close.metres * width}D", max(close.seconds, 1) * width
 
 
-def _neighbours(bundles: DataFrame, close: Closeness) -> DataFrame:
-    """The pairs of bundles, ``a`` starting no later than ``b``, whose extents are near enough to hold close trips."""
-    bundles = bundles.withColumn("region", F.col("bundle.region"))
-    for width in _CELL_WIDTHS:
-        size, period = f"{close.metres * width}D", max(close.seconds, 1) * width
-        cells = bundles.groupBy("region", own_cell(size, f"floor(earliest / {period})")).count()
-        if width == _CELL_WIDTHS[-1] or cells.where(f"count > {_MAX_BUNDLES_PER_CELL}").isEmpty():
-            break
+def _is_crowded(extents: DataFrame, close: Closeness, width: int, max_per_cell: int) -> bool:
+    size, period = _cell_size(close, width)
+    cells = extents.groupBy(own_cell(size, seed=f"xxhash64(region, floor(earliest / {period}))")).count()
+    return not cells.where(F.col("count") > max_per_cell).isEmpty()
 
-    # Each bundle reaches halfway, so neighbours overlap in some cell.
+
+def _fitting_width(bundles: DataFrame, close: Closeness, max_per_cell: int) -> int:
+    roomy = (width for width in _CELL_WIDTHS[:-1] if not _is_crowded(bundles, close, width, max_per_cell))
+    return next(roomy, _CELL_WIDTHS[-1])
+
+
+def _neighbours(extents: DataFrame, close: Closeness, width: int) -> DataFrame:
+    """The pairs, ``a`` starting no later than ``b``, whose extents are near enough to hold close trips.
+
+    A pair comes once, except that one right at a pole may come twice.
+    """
+    size, period = _cell_size(close, width)
+    # Each side reaches halfway, so neighbours overlap in some cell.
     first, last = f"earliest - {close.seconds / 2}D", f"latest + {close.seconds / 2}D"
     periods = f"posexplode(sequence(floor(({first}) / {period}), floor(({last}) / {period}))) as (later, period)"
     reach = {end: f"{end}_radius + {close.metres / 2}D" for end in ENDS}
-    covered = cover(bundles.selectExpr("*", periods), reach, size, seed="period", moved="int(later > 0)")
-    covered = spread(covered, "region", "cell")
-    a, b = (prefixed(covered, side, keep=["region", "cell"]) for side in ("a_", "b_"))
+    covered = cover(extents.selectExpr("*", periods), reach, size, "xxhash64(region, period)", moved="int(later > 0)")
+    keys = ["cell", "region"]
+    a, b = (prefixed(spread(covered, *keys), side, keep=keys) for side in ("a_", "b_"))
     once = F.expr("(a_moved & b_moved) = 0 and (a_earliest < b_earliest or a_earliest = b_earliest and a_id < b_id)")
-    return a.join(b.hint("merge"), ["region", "cell"]).where(once & _extents_near(close))
+    return a.join(b.hint("merge"), keys).where(once & _extents_near(close))
 
 
 def _extents_near(close: Closeness) -> Column:
@@ -139,15 +182,12 @@ def _close_trips(pairs: DataFrame, bundles: DataFrame, members: DataFrame, close
     """The close trips of each pair of bundles, found in tiles of bounded size."""
     own = bundles.selectExpr("id as own", "bundle", f"ceil(trips / {TRIPS_PER_TILE}) as own_tiles")
     other = prefixed(bundles.selectExpr("id as other", *_EXTENT), "b_", keep=["other"])
-    as_extents = members.selectExpr(
-        "*", "second as earliest", "second as latest", "0D as origin_radius", "0D as destination_radius"
-    )
     # Only the trips that come near the other bundle's extent take part.
     facing = materialize(
         pairs.selectExpr("*", "stack(2, a_id, b_id, b_id, a_id) as (own, other)")
         .join(own, "own")
         .join(other, "other")
-        .join(prefixed(as_extents, "a_", keep=["bundle"]), "bundle")
+        .join(prefixed(_as_extents(members).drop("id"), "a_", keep=["bundle"]), "bundle")
         .where(_extents_near(close))
         .selectExpr(
             "a_id",
@@ -164,6 +204,11 @@ def _close_trips(pairs: DataFrame, bundles: DataFrame, members: DataFrame, close
         trips = prefixed(facing.where(f"own = {this}_id"), f"{this}_", keep=keys)
         return spread(trips.selectExpr("*", f"explode(sequence(0L, {this}_other_tiles - 1)) as {that}_tile"), *keys)
 
-    in_time = side("a", "b").join(side("b", "a").hint("merge"), keys).where(f"abs(a_second - b_second) <= {close.seconds}")
+    return _measured(side("a", "b").join(side("b", "a").hint("merge"), keys), close)
+
+
+def _measured(candidates: DataFrame, close: Closeness) -> DataFrame:
+    """The pairs of trips that are close, with ``origin_metres`` and ``destination_metres``."""
+    in_time = candidates.where(f"abs(a_second - b_second) <= {close.seconds}")
     measured = with_computed(in_time, {f"{end}_metres": metres_between(f"a_{end}", f"b_{end}") for end in ENDS})
     return measured.where(f"origin_metres <= {close.metres}D and destination_metres <= {close.metres}D")

@@ -32,10 +32,10 @@ def daily_growth(trips: DataFrame) -> DataFrame:
 
 def arrival_lags(trips: DataFrame) -> DataFrame:
     """Per datasource, exact percentiles of the seconds from a trip to its load, and the trips loaded after their week."""
-    lags = trips.withColumn("lag", micros_between(F.col("trip_ts"), F.col("created_at")))
-    late = {"after_week_end": F.count_if(day_of(F.col("created_at")) >= F.date_add("week_start", 7))}
+    late = F.expr("int(date(created_at) >= date_add(week_start, 7))")
+    lags = trips.withColumns({"lag": micros_between(F.col("trip_ts"), F.col("created_at")), "after_week_end": late})
+    sources = exact_percentiles(lags, ["datasource"], "lag", (50, 90, 99), sums=["after_week_end"])
     in_seconds = (f"p{percent} / 1e6 as p{percent}_lag" for percent in (50, 90, 99))
-    sources = exact_percentiles(lags, ["datasource"], "lag", (50, 90, 99), late)
     return sources.selectExpr("datasource", "row_count as trip_count", *in_seconds, "after_week_end")
 
 

@@ -6,7 +6,7 @@ from tripmill.operators import sketches
 from tripmill.operators.cleaning import clean_trips
 from tripmill.operators.sampling import stratified_sample
 from tripmill.plans.outputs import saved
-from tripmill.sources.tables import read_dated_trips, read_table, read_trips
+from tripmill.sources.tables import read_dated_trips, read_raw_rows, read_table, read_trips
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,7 +33,7 @@ def approx_box_trip_counts(spark: SparkSession, data_dir: str, output: str | Non
 def stored_fingerprint_screen(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a Bloom filter of the stored hashes, and tell from it which raw trips still need an exact lookup."""
     summary = saved(sketches.fingerprint_summary(read_table(spark, data_dir, "trips")), output, "fingerprint_summary")
-    return sketches.screen_fingerprints(clean_trips(read_table(spark, data_dir, "raw_trips")), summary)
+    return sketches.screen_fingerprints(clean_trips(read_raw_rows(spark, data_dir)), summary)
 
 
 def stratified_trip_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

@@ -8,7 +8,7 @@ from tripmill.models import demand, destinations, gravity, hubs, pickup, region_
 from tripmill.operators.enrich import located
 from tripmill.operators.filters import TripFilter
 from tripmill.plans.outputs import saved
-from tripmill.sources.tables import read_dated_trips, read_table, read_trips
+from tripmill.sources.tables import read_dated_trips, read_raw_rows, read_trips
 
 
 def demand_forecast(
@@ -38,7 +38,7 @@ def destination_prediction(
 
 def missing_region_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """A region for every raw row that fails only for lack of one, learned from where stored trips start."""
-    rows = region_map.rows_lacking_region(read_table(spark, data_dir, "raw_trips"))
+    rows = region_map.rows_lacking_region(read_raw_rows(spark, data_dir))
     predicted = region_map.predict_regions(region_map.fit_region_map(read_trips(spark, data_dir)), rows)
     return predicted.select("job_id", "row_no", "origin_geohash", "predicted_region")
 

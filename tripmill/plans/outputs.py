@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.session import scratch_path
-from tripmill.sources.tables import read_table
+from tripmill.sources.tables import read_trips
 from tripmill.sources.versioned import VersionedTable
 from tripmill.sources.warehouse import Warehouse
 
@@ -28,5 +28,5 @@ def stocked_warehouse(spark: SparkSession, data_dir: str, output: str | None) ->
     """The plan's warehouse, whose trip store starts as the table ``trips`` unless an earlier run has written it."""
     warehouse = open_warehouse(spark, output)
     if not warehouse.trips.version().number:
-        warehouse.adopt_trips(read_table(spark, data_dir, "trips"))
+        warehouse.trips.overwrite(read_trips(spark, data_dir))
     return warehouse

@@ -6,57 +6,57 @@ from tripmill.operators.cleaning import clean_trips, judge_fields, strip_fields
 from tripmill.operators.dedupe import first_copies, new_trips
 from tripmill.operators.load_reports import breakdown_of_repeats
 from tripmill.schemas import COORDINATES, RAW_FIELDS
-from tripmill.sources.tables import read_dated_trips, read_table, read_trips
+from tripmill.sources.tables import read_dated_trips, read_raw_rows, read_table, read_trips
 
 _ROW = ("job_id", "row_no")
 
 
 def stripped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw row with the outer white space of its five fields removed."""
-    stripped = strip_fields(read_table(spark, data_dir, "raw_trips"))
+    stripped = strip_fields(read_raw_rows(spark, data_dir))
     return stripped.selectExpr(*_ROW, *(f"{field}_stripped as {field}" for field in RAW_FIELDS))
 
 
 def parsed_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The coordinates in every raw row; null where a point is not well formed."""
-    return judge_fields(read_table(spark, data_dir, "raw_trips")).select(*_ROW, *COORDINATES)
+    return judge_fields(read_raw_rows(spark, data_dir)).select(*_ROW, *COORDINATES)
 
 
 def parsed_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wall-clock time in every raw row; null where there is no real one."""
-    return judge_fields(read_table(spark, data_dir, "raw_trips")).select(*_ROW, "trip_ts")
+    return judge_fields(read_raw_rows(spark, data_dir)).select(*_ROW, "trip_ts")
 
 
 def row_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw row is valid, and the fault, if any, of each of its fields."""
-    judged = judge_fields(read_table(spark, data_dir, "raw_trips"))
+    judged = judge_fields(read_raw_rows(spark, data_dir))
     return judged.select(*_ROW, "is_valid", *(f"{field}_fault" for field in RAW_FIELDS))
 
 
 def canonical_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both points of every valid raw row in canonical spelling."""
-    return clean_trips(read_table(spark, data_dir, "raw_trips")).select(*_ROW, "origin_wkt", "destination_wkt")
+    return clean_trips(read_raw_rows(spark, data_dir)).select(*_ROW, "origin_wkt", "destination_wkt")
 
 
 def row_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fingerprint of every valid raw row."""
-    return clean_trips(read_table(spark, data_dir, "raw_trips")).select(*_ROW, "row_hash")
+    return clean_trips(read_raw_rows(spark, data_dir)).select(*_ROW, "row_hash")
 
 
 def first_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trip among the raw rows, the first row that carries it."""
-    return first_copies(clean_trips(read_table(spark, data_dir, "raw_trips")).select("row_hash", "received_at", *_ROW))
+    return first_copies(clean_trips(read_raw_rows(spark, data_dir)).select("row_hash", "received_at", *_ROW))
 
 
 def unseen_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each trip among the raw rows that is not stored yet, the first row that carries it."""
-    trips = clean_trips(read_table(spark, data_dir, "raw_trips")).select("row_hash", "received_at", *_ROW)
+    trips = clean_trips(read_raw_rows(spark, data_dir)).select("row_hash", "received_at", *_ROW)
     return new_trips(trips, read_table(spark, data_dir, "trips"))
 
 
 def expected_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters that each waiting job would end with: rows read, trips newly stored, and invalid rows."""
-    breakdown = breakdown_of_repeats(read_table(spark, data_dir, "raw_trips"), read_table(spark, data_dir, "trips"))
+    breakdown = breakdown_of_repeats(read_raw_rows(spark, data_dir), read_table(spark, data_dir, "trips"))
     return breakdown.selectExpr("job_id", "rows_total", "rows_new as rows_processed", "rows_failed")
 
 

@@ -7,25 +7,25 @@ from tripmill.jobs import maintenance
 from tripmill.jobs.loading import append_new_trips
 from tripmill.operators.averages import weekly_counts
 from tripmill.operators.cleaning import clean_trips
-from tripmill.operators.enrich import with_coordinates, with_derived_columns
+from tripmill.operators.enrich import with_derived_columns
 from tripmill.operators.events import job_records
 from tripmill.plans.outputs import open_warehouse, stocked_warehouse
 from tripmill.schemas import COORDINATES, GROUP_KEYS
 from tripmill.session import cached, run_together
 from tripmill.sources.replay import arrival_waves
-from tripmill.sources.tables import read_events, read_table
+from tripmill.sources.tables import read_events, read_raw_rows, read_table, read_trips
 from tripmill.sources.versioned import Batch
 
 
 def backfill_derived_columns(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Migrate ``trips`` into a store partitioned by week, and return the derived columns as written."""
-    written = open_warehouse(spark, output).adopt_trips(read_table(spark, data_dir, "trips"))
+    written = open_warehouse(spark, output).trips.overwrite(read_trips(spark, data_dir))
     return written.select("row_hash", *COORDINATES, *GROUP_KEYS[1:], "week_start", "day_date")
 
 
 def canonicalize_stored_trips(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write a store in which every trip has one spelling and one row, and return the trips rehashed or dropped."""
-    trips = with_coordinates(read_table(spark, data_dir, "trips"))
+    trips = read_trips(spark, data_dir)
     return maintenance.canonicalize(open_warehouse(spark, output).trips, trips).drop("old_hash")
 
 
@@ -35,7 +35,7 @@ def incremental_daily_groups(spark: SparkSession, data_dir: str, output: str | N
     maintenance.refresh_daily_groups(warehouse)
     table = warehouse.daily_groups
     first = table.version().number
-    for rows in arrival_waves(read_table(spark, data_dir, "raw_trips"), "received_at", loads):
+    for rows in arrival_waves(read_raw_rows(spark, data_dir), "received_at", loads):
         with cached(clean_trips(rows)) as trips:
             append_new_trips(warehouse.trips, trips)
         maintenance.refresh_daily_groups(warehouse)
@@ -51,8 +51,8 @@ def delete_failed_jobs(spark: SparkSession, data_dir: str, output: str | None =
     warehouse = open_warehouse(spark, output)
     if not warehouse.log.jobs.version().number or not warehouse.trips.version().number:
         records = job_records(read_table(spark, data_dir, "ingestion_jobs"), read_events(spark, data_dir))
-        trips = read_table(spark, data_dir, "trips")
-        run_together(spark, lambda: warehouse.adopt_trips(trips), lambda: warehouse.log.adopt(records))
+        trips = read_trips(spark, data_dir)
+        run_together(spark, lambda: warehouse.trips.overwrite(trips), lambda: warehouse.log.adopt(records))
     before = weekly_counts(warehouse.trips.read()).withColumnRenamed("trip_count", "trips_before")
     removed = maintenance.delete_failed_jobs(warehouse)
     after = weekly_counts(warehouse.trips.read()).withColumnRenamed("trip_count", "trips_after")

@@ -1,6 +1,8 @@
 """Small file operations on whichever file system a path names."""
 
 import uuid
+from contextlib import closing
+from typing import NamedTuple
 
 from pyarrow import fs
 from pyspark import SparkContext
@@ -68,6 +70,22 @@ class TemporaryFolder(Folder):
         self._files.deleteOnExit(self._path)
 
 
+class ParquetShape(NamedTuple):
+    """What the footer of a Parquet file says about its size."""
+
+    row_groups: int
+    rows: int
+
+
+def parquet_shape(context: SparkContext, url: str) -> ParquetShape:
+    """The shape of a file that ``DataFrame.inputFiles`` has named."""
+    jvm = context._jvm
+    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(url))
+    file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, context._jsc.hadoopConfiguration())
+    with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+        return ParquetShape(reader.getRowGroups().size(), reader.getRecordCount())
+
+
 def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop path, for Python tasks, which cannot reach the JVM."""
     scheme, _, rest = uri.partition(":")

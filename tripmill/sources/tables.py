@@ -5,6 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from tripmill.operators.enrich import with_calendar, with_derived_columns
 from tripmill.operators.events import parse_events
 from tripmill.schemas import INPUT_TABLES, ddl
+from tripmill.sources.folders import parquet_shape
+
+# Fewer rows than this are parsed sooner than a task is started for them.
+_MIN_ROWS_PER_TASK = 4000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,9 +23,38 @@ def read_dated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips with every derived column, just as a trip store holds them."""
-    return with_derived_columns(read_table(spark, data_dir, "trips"))
+    return with_derived_columns(_ready_to_parse(read_table(spark, data_dir, "trips"), "trip_id"))
+
+
+def read_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows that wait for loading."""
+    return _ready_to_parse(read_table(spark, data_dir, "raw_trips"), "job_id", "row_no")
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived stream of single trips."""
+    return _ready_to_parse(read_table(spark, data_dir, "trip_messages"), "message_id")
+
+
+def read_status_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archived job status channel, with its payloads as they came."""
+    return _ready_to_parse(read_table(spark, data_dir, "job_events"), "event_no")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable messages of the job status channel, as typed rows."""
-    return parse_events(read_table(spark, data_dir, "job_events"))
+    return parse_events(read_status_channel(spark, data_dir))
+
+
+def _ready_to_parse(table: DataFrame, *key: str) -> DataFrame:
+    """Deal out a table that has too few row groups to keep the cluster busy. A large table is left as it is.
+
+    A row group is read by one task, and parsing a row's text costs many times more than shuffling it.
+    """
+    context = table.sparkSession.sparkContext
+    slots, files = context.defaultParallelism, table.inputFiles()
+    if len(files) * 2 > slots:
+        return table
+    shapes = [parquet_shape(context, file) for file in files]
+    tasks = min(slots, sum(shape.rows for shape in shapes) // _MIN_ROWS_PER_TASK)
+    return table.repartition(tasks, *key) if tasks >= 2 * max(sum(shape.row_groups for shape in shapes), 1) else table

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import day_of, utc_now, week_of
-from tripmill.operators.enrich import with_derived_columns
 from tripmill.operators.events import is_final, with_payload
 from tripmill.schemas import COUNTERS, DAILY_GROUPS, FAILURE, JOB_RECORDS, RAW_TRIPS, STORED_TRIPS, TYPED_EVENTS
 from tripmill.session import run_together
@@ -29,10 +28,6 @@ class Warehouse:
         self.failed_rows = VersionedTable(spark, f"{path}/failed_rows", {**RAW_TRIPS, **FAILURE})
         self.log = JobLog(spark, path)
 
-    def adopt_trips(self, trips: DataFrame) -> DataFrame:
-        """Make an existing trip table, with the derived columns added, the whole content of the trip store."""
-        return self.trips.overwrite(with_derived_columns(trips))
-
 
 class JobLog:
     """A table with one row per load job, and a table of the events published about them.

@@ -48,6 +48,11 @@ def micros_between(start: Column, end: Column) -> Column:
     return F.call_function("div", end - start, F.expr("interval 1 microsecond"))
 
 
+def in_utc(instant: Column) -> Column:
+    """A zoned ``timestamp`` as the time that a clock in UTC shows."""
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.unix_micros(instant) * F.expr("interval 1 microsecond")
+
+
 def utc_now() -> Column:
     """The present moment in UTC. It is a constant, so a retried task stamps the same time."""
     return F.lit(datetime.now(UTC).replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

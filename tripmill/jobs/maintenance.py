@@ -11,8 +11,8 @@ from tripmill.session import cached, materialize
 from tripmill.sources.versioned import Batch, VersionedTable
 from tripmill.sources.warehouse import Warehouse
 
-# About 250 MB of trips.
-ROWS_PER_FILE = 2_000_000
+# About 75 MB of trips.
+ROWS_PER_FILE = 500_000
 
 _GROUP_REFRESH = "trip-store-version"
 

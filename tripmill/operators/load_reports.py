@@ -12,7 +12,7 @@ from tripmill.session import materialize
 
 PROGRESS_EVERY = 500
 ROWS_PER_BLOCK = 1 << 16
-JOBS_PER_STRIPE = 128
+JOBS_PER_STRIPE = 32
 
 
 def row_counts(checked: DataFrame) -> DataFrame:

@@ -1,14 +1,18 @@
-"""The steps of a load one by one, to see what each does to the waiting rows or the stored trips."""
+"""The steps of a load and the filters of a question one by one, to see what each does on its own."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators.cleaning import clean_trips, judge_fields, strip_fields
 from tripmill.operators.dedupe import first_copies, new_trips
+from tripmill.operators.filters import Box, TripFilter
 from tripmill.operators.load_reports import breakdown_of_repeats
 from tripmill.schemas import COORDINATES, RAW_FIELDS
 from tripmill.sources.tables import read_dated_trips, read_raw_rows, read_table, read_trips
 
 _ROW = ("job_id", "row_no")
+_TRIP = ("trip_id", "region", "trip_ts", "datasource")
 
 
 def stripped_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,3 +72,30 @@ def trip_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time of day, week and day of every stored trip."""
     return read_dated_trips(spark, data_dir).select("trip_id", "time_bucket", "week_start", "day_date")
+
+
+def trips_of_region(spark: SparkSession, data_dir: str, region: str = "Veldmarrow") -> DataFrame:
+    """The stored trips with exactly this region."""
+    return TripFilter(region=region).apply(read_dated_trips(spark, data_dir)).select(*_TRIP)
+
+
+def trips_from_datasource(spark: SparkSession, data_dir: str, datasource: str = "kerb_hop") -> DataFrame:
+    """The stored trips with exactly this datasource."""
+    return TripFilter(datasource=datasource).apply(read_dated_trips(spark, data_dir)).select(*_TRIP)
+
+
+def trips_at_time_of_day(spark: SparkSession, data_dir: str, time_bucket: str = "morning") -> DataFrame:
+    """The stored trips of one time of day."""
+    return TripFilter(time_bucket=time_bucket).apply(read_dated_trips(spark, data_dir)).select(*_TRIP)
+
+
+def trips_between_dates(
+    spark: SparkSession, data_dir: str, start_date: date = date(2025, 1, 1), end_date: date = date(2025, 3, 20)
+) -> DataFrame:
+    """The stored trips from one day to another, both included whole."""
+    return TripFilter(start_date=start_date, end_date=end_date).apply(read_dated_trips(spark, data_dir)).select(*_TRIP)
+
+
+def trips_in_box(spark: SparkSession, data_dir: str, box: Box = Box(21.26, 47.87, 21.32, 47.92)) -> DataFrame:
+    """The stored trips that start or end in a box."""
+    return TripFilter(box=box).apply(read_trips(spark, data_dir)).select(*_TRIP)

@@ -1,6 +1,6 @@
 """The results of ``plans.steps`` in DuckDB's SQL."""
 
-from tripmill.plans.shared_sql import COORDINATES, RAW_ROWS, STORED, statement
+from tripmill.plans.shared_sql import COORDINATES, IN_BOX, RAW_ROWS, STORED, statement
 
 STRIPPED_FIELDS = statement(
     """
@@ -35,3 +35,19 @@ EXPECTED_COUNTERS = statement(
 TRIP_CELLS = statement("SELECT trip_id, origin_geohash, destination_geohash FROM stored", STORED)
 
 TRIP_CALENDAR = statement("SELECT trip_id, time_bucket, week_start, day_date FROM stored", STORED)
+
+_TRIP = "SELECT trip_id, region, trip_ts, datasource"
+
+TRIPS_OF_REGION = f"{_TRIP} FROM trips WHERE region = 'Veldmarrow'"
+
+TRIPS_FROM_DATASOURCE = f"{_TRIP} FROM trips WHERE datasource = 'kerb_hop'"
+
+TRIPS_AT_TIME_OF_DAY = f"{_TRIP} FROM trips WHERE hour(trip_ts) BETWEEN 6 AND 11"
+
+TRIPS_BETWEEN_DATES = f"{_TRIP} FROM trips WHERE trip_ts >= '2025-01-01' AND trip_ts < '2025-03-21'"
+
+TRIPS_IN_BOX = statement(
+    f"{_TRIP} FROM placed, box WHERE {IN_BOX}",
+    STORED,
+    "box(min_lon, min_lat, max_lon, max_lat) AS (SELECT 21.26e0, 47.87e0, 21.32e0, 47.92e0)",
+)

@@ -12,7 +12,7 @@ from tripmill.operators.dedupe import not_yet_stored
 from tripmill.plans.outputs import output_path, stocked_warehouse
 from tripmill.sources.landing import land_uploads
 from tripmill.sources.replay import arrival_waves, replay
-from tripmill.sources.tables import read_messages, read_raw_rows, read_status_channel, read_table
+from tripmill.sources.tables import read_raw_rows, read_table
 from tripmill.streaming.base import StreamJob
 from tripmill.streaming.ingest import ControlIngest, FileIngest, MessageIngest
 from tripmill.streaming.job_status import EventArchive, LiveJobTable, SilenceWatch, StatusFeed
@@ -110,10 +110,10 @@ def stream_silent_jobs(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def _play_messages(job: StreamJob, data_dir: str) -> None:
-    for stream in replay(read_messages(job.spark, data_dir), "published_at", f"{job.path}/inbox"):
+    for stream in replay(read_table(job.spark, data_dir, "trip_messages"), "published_at", f"{job.path}/inbox"):
         job.catch_up(stream)
 
 
 def _play_events(job: StreamJob, data_dir: str) -> None:
-    for stream in replay(read_status_channel(job.spark, data_dir), "event_no", f"{job.path}/inbox"):
+    for stream in replay(read_table(job.spark, data_dir, "job_events"), "event_no", f"{job.path}/inbox"):
         job.catch_up(stream)

@@ -1,6 +1,7 @@
 """The Spark session, and where and how jobs keep their intermediate results."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,7 @@ SESSION_DEFAULTS = {
 }
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_settings_lock = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -99,18 +101,32 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply session settings for the length of a block, then restore the caller's."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    try:
-        for key, value in settings.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply session settings for the length of a short block, then restore the caller's."""
+    with _settings_lock:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
+def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A second session like ``spark`` but for ``settings``. Files opened through it are split by its settings."""
+    other = spark.newSession()
+    for key, value in dict(spark.conf.getAll.items() - other.conf.getAll.items(), **settings).items():
+        other.conf.set(key, value)
+    return other
+
+
+def listing_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings under which Spark checks a long list of files with a task per slot instead of a task per file."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -5,7 +5,6 @@ header is looked at first, and the fields of its lines are then picked by the po
 """
 
 import io
-import re
 from collections.abc import Sequence
 
 import pyarrow as pa
@@ -17,8 +16,8 @@ from tripmill.functions.text import empty_to_null, split_csv, unquote
 from tripmill.operators.frames import with_computed
 from tripmill.operators.uploads import judge_headers
 from tripmill.schemas import ENDS, RAW_FIELDS, ddl
-from tripmill.session import materialize
-from tripmill.sources.folders import arrow_location
+from tripmill.session import listing_settings, materialize, session_with
+from tripmill.sources.folders import arrow_location, without_wildcards
 
 CSV_NAMES = "*.[cC][sS][vV]"
 ROWS_PER_FILE = 1_000_000
@@ -28,6 +27,12 @@ _HEADER = ",".join(RAW_FIELDS)
 # Spark's CSV reader skips a line that has only these characters.
 _BLANK = "".join(map(chr, range(ord(" ") + 1)))
 
+# The reader only skips headers and blank lines. Its own field splitting would fail a job on one overlong line.
+_WHOLE_LINES = {"header": True, "sep": "\x1e\x1f", "quote": "", "inputBufferSize": 4096, "pathGlobFilter": CSV_NAMES}
+
+# Checking a row costs far more than reading it, so splits are smaller than usual and small files packed more tightly.
+_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "32k"}
+
 
 def inspect_headers(jobs: DataFrame) -> DataFrame:
     """Add the verdict on each job's file (see ``judge_headers``). Only the start of each file is fetched."""
@@ -40,15 +45,13 @@ def data_lines(files: DataFrame, location: str | Sequence[str]) -> DataFrame:
 
     ``location`` is the one folder that holds the files, or a list of them. Large files are split over many tasks.
     """
-    paths = [re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path) for path in ([location] if isinstance(location, str) else location)]
-    # The reader only skips headers and blank lines. Its own splitting would fail the job on one overlong line.
-    whole_lines = {"header": True, "sep": "\x1e\x1f", "quote": "", "inputBufferSize": 4096, "pathGlobFilter": CSV_NAMES}
-    lines = files.sparkSession.read.schema(f"`{_HEADER}` string").options(**whole_lines).csv(paths)
+    paths = [location] if isinstance(location, str) else location
+    spark = session_with(files.sparkSession, {**_SPLITS, **listing_settings(files.sparkSession)})
+    lines = spark.read.schema(f"`{_HEADER}` string").options(**_WHOLE_LINES).csv(list(map(without_wildcards, paths)))
     name = "_metadata.file_name"
-    named = lines.selectExpr(
-        f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name}) as name", f"`{_HEADER}` as line"
-    )
-    return named.join(files.withColumn("name", F.substring_index("storage_path", "/", -1)), "name").drop("name")
+    decoded = f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
+    named = lines.selectExpr(f"{decoded} as name", f"`{_HEADER}` as line")
+    return files.withColumn("name", F.substring_index("storage_path", "/", -1)).join(named, "name").drop("name")
 
 
 def scan_trips(files: DataFrame, location: str | Sequence[str]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small file operations on whichever file system a path names."""
 
+import re
 import uuid
 from contextlib import closing
 from typing import NamedTuple
@@ -86,6 +87,11 @@ def parquet_shape(context: SparkContext, url: str) -> ParquetShape:
         return ParquetShape(reader.getRowGroups().size(), reader.getRecordCount())
 
 
+def without_wildcards(path: str) -> str:
+    """Escape the characters of a path that Spark's readers would take for a pattern."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
     """The Arrow file system and path for a qualified Hadoop path, for Python tasks, which cannot reach the JVM."""
     scheme, _, rest = uri.partition(":")

@@ -25,5 +25,5 @@ def replay(table: DataFrame, arrival: str, inbox: str, waves: int = WAVES) -> It
     """Publish the whole table to the folder ``inbox`` wave by wave, yielding that folder's stream after each wave."""
     spark = table.sparkSession
     for wave in arrival_waves(table, arrival, waves):
-        wave.write.mode("append").parquet(inbox)
+        wave.hint("rebalance").write.mode("append").parquet(inbox)
         yield spark.readStream.schema(table.schema).parquet(inbox)

@@ -31,19 +31,9 @@ def read_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _ready_to_parse(read_table(spark, data_dir, "raw_trips"), "job_id", "row_no")
 
 
-def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived stream of single trips."""
-    return _ready_to_parse(read_table(spark, data_dir, "trip_messages"), "message_id")
-
-
-def read_status_channel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived job status channel, with its payloads as they came."""
-    return _ready_to_parse(read_table(spark, data_dir, "job_events"), "event_no")
-
-
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable messages of the job status channel, as typed rows."""
-    return parse_events(read_status_channel(spark, data_dir))
+    return parse_events(_ready_to_parse(read_table(spark, data_dir, "job_events"), "event_no"))
 
 
 def _ready_to_parse(table: DataFrame, *key: str) -> DataFrame:

@@ -29,10 +29,6 @@ class Batch(NamedTuple):
     writer: str
     number: int
 
-    def step(self, name: str) -> "Batch":
-        """A separate name for one of several writes that a batch makes to the same table."""
-        return Batch(f"{self.writer}/{name}", self.number)
-
 
 @dataclass
 class Version:
@@ -73,9 +69,9 @@ class VersionedTable:
         wanted = live.keys() if partitions is None else live.keys() & set(partitions)
         return self._scan([self._folder(write, value) for value in sorted(wanted) for write in live[value]])
 
-    def appended_since(self, version: int) -> DataFrame:
-        """The rows in the folders written after a version: its new rows, if the table was only appended to."""
-        return self._scan(sorted(self._folders(self.version()) - self._folders(self.version(version))))
+    def appended_since(self, since: int, until: int | None = None) -> DataFrame:
+        """The rows written between two versions. If the table was only appended to, these are its new rows."""
+        return self._scan(sorted(self._folders(self.version(until)) - self._folders(self.version(since))))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. They are dates, so the calendar bounds their number."""

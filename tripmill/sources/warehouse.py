@@ -28,6 +28,10 @@ class Warehouse:
         self.failed_rows = VersionedTable(spark, f"{path}/failed_rows", {**RAW_TRIPS, **FAILURE})
         self.log = JobLog(spark, path)
 
+    def tables(self) -> list[VersionedTable]:
+        """All five tables."""
+        return [self.trips, self.daily_groups, self.failed_rows, self.log.jobs, self.log.events]
+
 
 class JobLog:
     """A table with one row per load job, and a table of the events published about them.

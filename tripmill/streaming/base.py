@@ -5,7 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.session import cached, configured, is_single_machine, short_lived_steps
+from tripmill.session import cached, configured, is_single_machine, listing_settings, short_lived_steps
 from tripmill.sources.versioned import Batch
 
 STATE_SETTINGS = {
@@ -48,10 +48,11 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def _settings(self) -> dict[str, str]:
-        if not is_single_machine(self.spark):
-            return STATE_SETTINGS
-        # Every shuffle partition opens a state store of its own, which is wasted beyond the cores of one machine.
-        return {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(self.spark.sparkContext.defaultParallelism)}
+        settings = {**STATE_SETTINGS, **listing_settings(self.spark)}
+        if is_single_machine(self.spark):
+            # Every shuffle partition opens a state store of its own, which is wasted beyond the cores of one machine.
+            settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
+        return settings
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

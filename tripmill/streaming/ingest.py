@@ -6,14 +6,15 @@ The store itself tells which trips are known, so repeats are found against all h
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.functions.times import day_of, in_utc
 from tripmill.jobs.loading import append_new_trips, load_files, load_rows
 from tripmill.operators.cleaning import check_rows, failed_rows, split_messages, valid_trips
 from tripmill.operators.events import parse_events
 from tripmill.operators.frames import broadcast_if_small
-from tripmill.functions.times import day_of
 from tripmill.schemas import FAILURE, TRIP_MESSAGES
 from tripmill.session import run_together
 from tripmill.sources.csv_files import CSV_NAMES
+from tripmill.sources.folders import without_wildcards
 from tripmill.sources.landing import describe_files, list_csv_files
 from tripmill.sources.versioned import Batch, VersionedTable
 from tripmill.sources.warehouse import Warehouse
@@ -31,19 +32,24 @@ class FileIngest(StreamJob):
 
     def arrivals(self, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
         """The stream of files in the watched folder. Later batches take what exceeds ``files_per_batch``."""
-        reader = self.spark.readStream.format("binaryFile").options(pathGlobFilter=CSV_NAMES, maxFilesPerTrigger=files_per_batch)
-        schema = "path string, modificationTime timestamp, length bigint, content binary"
         # By default Spark would skip a file whose modification time is a week behind the newest.
-        return reader.option("maxFileAge", "36500d").schema(schema).load(self.folder)
+        options = {"pathGlobFilter": CSV_NAMES, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        schema = "path string, modificationTime timestamp, length bigint, content binary"
+        return self.spark.readStream.load(without_wildcards(self.folder), "binaryFile", schema, **options)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        utc = "timestamp_ntz'1970-01-01' + unix_micros(modificationTime) * interval '0.000001' second"
-        return stream.selectExpr("path as storage_path", f"{utc} as created_at")
+        return stream.select(F.col("path").alias("storage_path"), in_utc(F.col("modificationTime")).alias("created_at"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         paths = [row.storage_path for row in rows.collect()]
         load_files(self.warehouse, describe_files(rows.union(self._unreported_empty_files())), paths, batch)
 
+    def catch_up(self, stream: DataFrame) -> None:
+        """Process what has arrived, including empty files that came alone and so started no batch."""
+        super().catch_up(stream)
+        if not (empty := self._unreported_empty_files()).isEmpty():
+            load_files(self.warehouse, describe_files(empty), [])
+
     def _unreported_empty_files(self) -> DataFrame:
         """Spark's file sources pass over files of no bytes, yet their senders are owed a failed job."""
         empty = list_csv_files(self.spark, self.folder, empty_only=True)

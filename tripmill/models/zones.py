@@ -15,6 +15,7 @@ from tripmill.operators.frames import first_per_key
 from tripmill.session import materialize
 
 _MERGES = "region string, zone string, target string"
+_NODES_TO_TRY = 300
 
 
 def travel_zones(trips: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
@@ -66,26 +67,35 @@ def _best_merges(links: DataFrame) -> DataFrame:
 
 
 def _finish(links: DataFrame) -> DataFrame:
-    return links.groupBy("region").applyInPandas(_louvain, _MERGES)
+    return links.groupBy("region").applyInPandas(_best_zones, _MERGES)
 
 
-def _louvain(links: pd.DataFrame) -> pd.DataFrame:
+def _best_zones(links: pd.DataFrame) -> pd.DataFrame:
     """For each zone of one region, the first name among the zones that it ends up with."""
     positions, names = pd.factorize(pd.concat([links["zone"], links["other"]]), sort=True)
     (a, b), trips = positions.reshape(2, -1), links["trips"].to_numpy()
-    membership, size = np.arange(len(names)), len(names)
+    # The outcome on a small graph depends much on the order of moves, and trying several orders is cheap there.
+    attempts = (_louvain(a, b, trips, seed) for seed in range(max(_NODES_TO_TRY // len(names), 1)))
+    _, membership = max(attempts, key=lambda attempt: attempt[0])
+    _, first = np.unique(membership, return_index=True)
+    return pd.DataFrame({"region": links["region"].iloc[0], "zone": names, "target": names[first[membership]]})
+
+
+def _louvain(a: np.ndarray, b: np.ndarray, trips: np.ndarray, seed: int) -> tuple[float, np.ndarray]:
+    """The modularity reached, and each node's community. Communities become nodes until no move helps."""
+    random, size = np.random.default_rng(seed), a.max() + 1
+    membership = np.arange(size)
     while True:
         pairs, pair_of = np.unique(a * size + b, return_inverse=True)
         (a, b), trips = np.divmod(pairs, size), np.bincount(pair_of, trips)
-        kept, merged = np.unique(_move_nodes(a, b, trips), return_inverse=True)
+        kept, merged = np.unique(_move_nodes(a, b, trips, random.permutation(size)), return_inverse=True)
         if len(kept) == size:
-            break
+            shares = trips / trips.sum()
+            return shares[a == b].sum() - (np.bincount(a, shares) ** 2).sum(), membership
         a, b, membership, size = merged[a], merged[b], merged[membership], len(kept)
-    _, first = np.unique(membership, return_index=True)
-    return pd.DataFrame({"region": links["region"].iloc[0], "zone": names, "target": names[first[membership]]})
 
 
-def _move_nodes(a: np.ndarray, b: np.ndarray, trips: np.ndarray) -> np.ndarray:
+def _move_nodes(a: np.ndarray, b: np.ndarray, trips: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Move each node to the neighbouring community that gains most, until none moves. Links are sorted by ``a``."""
     ends = np.bincount(a, trips)
     community, community_ends, all_ends = np.arange(len(ends)), ends.copy(), ends.sum()
@@ -94,11 +104,12 @@ def _move_nodes(a: np.ndarray, b: np.ndarray, trips: np.ndarray) -> np.ndarray:
     moved = True
     while moved:
         moved = False
-        for node in np.argsort(ends, kind="stable"):
+        for node in order:
             own, links = community[node], slice(starts[node], starts[node + 1])
             community_ends[own] -= ends[node]
             options, option_of = np.unique(np.append(community[b[links]], own), return_inverse=True)
-            gain = np.bincount(option_of[:-1], outward[links], len(options)) - ends[node] * community_ends[options] / all_ends
+            by_chance = ends[node] * community_ends[options] / all_ends
+            gain = np.bincount(option_of[:-1], outward[links], len(options)) - by_chance
             if gain.max() > gain[option_of[-1]] + 1e-9 * ends[node]:
                 community[node], moved = options[gain.argmax()], True
             community_ends[community[node]] += ends[node]

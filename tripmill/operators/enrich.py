@@ -1,5 +1,6 @@
 """The columns derived from a trip: coordinates, cells, time of day, day and week."""
 
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import Column, DataFrame
@@ -11,21 +12,23 @@ from tripmill.functions.times import day_of, time_bucket, utc_now, week_of
 from tripmill.operators.frames import with_computed
 from tripmill.schemas import ENDS
 
+AddColumns = Callable[[DataFrame, dict[str, Column]], DataFrame]
+
 
 def with_calendar(trips: DataFrame) -> DataFrame:
     """Add ``time_bucket``, ``day_date`` and ``week_start``, from ``trip_ts``."""
     return trips.withColumns(_calendar())
 
 
-def with_coordinates(trips: DataFrame) -> DataFrame:
+def with_coordinates(trips: DataFrame, add: AddColumns = with_computed) -> DataFrame:
     """Add the numbers of both stored points. Those of a point that is unreadable or off the globe are null."""
-    points = with_computed(trips.withColumns(_number_texts()), _stored_points())
+    points = add(trips.withColumns(_number_texts()), _stored_points())
     return points.withColumns(_coordinates()).drop(*_number_texts(), *_stored_points())
 
 
-def with_cells(trips: DataFrame) -> DataFrame:
+def with_cells(trips: DataFrame, add: AddColumns = with_computed) -> DataFrame:
     """Add ``origin_geohash`` and ``destination_geohash``, from the coordinates."""
-    return with_computed(trips, _grid_positions()).withColumns(_cells()).drop(*_grid_positions())
+    return add(trips, _grid_positions()).withColumns(_cells()).drop(*_grid_positions())
 
 
 def with_grouping_columns(trips: DataFrame) -> DataFrame:
@@ -33,9 +36,14 @@ def with_grouping_columns(trips: DataFrame) -> DataFrame:
     return with_calendar(with_cells(trips))
 
 
-def with_derived_columns(trips: DataFrame) -> DataFrame:
-    """Add every derived column to trips that have only their stored text."""
-    return with_grouping_columns(with_coordinates(trips))
+def with_derived_columns(trips: DataFrame, on_demand: bool = False) -> DataFrame:
+    """Add every derived column to trips that have only their stored text.
+
+    Points are parsed once per row. With ``on_demand`` they are parsed only for a query that uses them, though maybe
+    more than once, which suits a view whose queries are not known yet.
+    """
+    add = type(trips).withColumns if on_demand else with_computed
+    return with_calendar(with_cells(with_coordinates(trips, add), add))
 
 
 def with_lineage(trips: DataFrame) -> DataFrame:

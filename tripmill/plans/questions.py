@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tripmill.operators import averages, groups, regions, requests
+from tripmill.operators.enrich import with_derived_columns
 from tripmill.operators.filters import Box, TripFilter, extract_trips
 from tripmill.plans.outputs import saved
 from tripmill.session import materialize
@@ -145,5 +146,6 @@ def filtered_trip_extract(spark: SparkSession, data_dir: str, only: TripFilter =
 
 def source_lineage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open trips and jobs to SQL by name, and trace the stored trips back to the feeds that delivered them."""
-    register_views(read_trips(spark, data_dir), read_table(spark, data_dir, "ingestion_jobs"))
+    trips = with_derived_columns(read_table(spark, data_dir, "trips"), on_demand=True)
+    register_views(trips, read_table(spark, data_dir, "ingestion_jobs"))
     return spark.sql(_LINEAGE)

@@ -31,7 +31,7 @@ _BLANK = "".join(map(chr, range(ord(" ") + 1)))
 _WHOLE_LINES = {"header": True, "sep": "\x1e\x1f", "quote": "", "inputBufferSize": 4096, "pathGlobFilter": CSV_NAMES}
 
 # Checking a row costs far more than reading it, so splits are smaller than usual and small files packed more tightly.
-_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "32k"}
+SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "32k"}
 
 
 def inspect_headers(jobs: DataFrame) -> DataFrame:
@@ -46,7 +46,7 @@ def data_lines(files: DataFrame, location: str | Sequence[str]) -> DataFrame:
     ``location`` is the one folder that holds the files, or a list of them. Large files are split over many tasks.
     """
     paths = [location] if isinstance(location, str) else location
-    spark = session_with(files.sparkSession, {**_SPLITS, **listing_settings(files.sparkSession)})
+    spark = session_with(files.sparkSession, {**SPLIT_SETTINGS, **listing_settings(files.sparkSession)})
     lines = spark.read.schema(f"`{_HEADER}` string").options(**_WHOLE_LINES).csv(list(map(without_wildcards, paths)))
     name = "_metadata.file_name"
     decoded = f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"

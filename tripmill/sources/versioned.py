@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.schemas import Schema, ddl
-from tripmill.sources.folders import Folder
+from tripmill.sources.folders import Folder, without_wildcards
 
 
 class Batch(NamedTuple):
@@ -171,4 +171,6 @@ class VersionedTable:
 
     def _scan(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**self.schema, "write": "string"}))
-        return (reader.option("basePath", self.path) if folders else reader).parquet(*folders).select(*self.schema)
+        if folders:
+            reader = reader.option("basePath", self.path)
+        return reader.parquet(*map(without_wildcards, folders)).select(*self.schema)

@@ -41,8 +41,10 @@ class FileIngest(StreamJob):
         return stream.select(F.col("path").alias("storage_path"), in_utc(F.col("modificationTime")).alias("created_at"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        paths = [row.storage_path for row in rows.collect()]
-        load_files(self.warehouse, describe_files(rows.union(self._unreported_empty_files())), paths, batch)
+        # A batch has at most ``files_per_batch`` paths. Spark names them twice if the folder looks like a pattern.
+        paths = sorted({row.storage_path for row in rows.collect()})
+        files = rows.union(self._unreported_empty_files()).distinct()
+        load_files(self.warehouse, describe_files(files), paths, batch)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived, including empty files that came alone and so started no batch."""

@@ -15,7 +15,6 @@ from tripmill.operators.dedupe import LOAD_ORDER, new_trips
 from tripmill.operators.enrich import with_grouping_columns, with_lineage
 from tripmill.operators.load_reports import row_counts, trips_per_job
 from tripmill.operators.uploads import HEADER_ERROR
-from tripmill.schemas import COUNTERS
 from tripmill.session import cached, materialize, run_together
 from tripmill.sources.csv_files import inspect_headers, scan_trips
 from tripmill.sources.versioned import Batch, VersionedTable
@@ -35,27 +34,37 @@ def append_new_trips(
     return store.append(with_grouping_columns(with_lineage(fresh)), batch)
 
 
+def quarantine(warehouse: Warehouse, checked: DataFrame, batch: Batch | None = None) -> None:
+    """Set aside the invalid rows of ``check_rows``, unless an earlier attempt at their job has done so."""
+    failed = failed_rows(checked)
+    if batch is None and warehouse.failed_rows.version().number:
+        earlier = materialize(warehouse.failed_rows.read().select("job_id").distinct())
+        failed = failed.join(earlier, "job_id", "left_anti")
+    warehouse.failed_rows.append(failed, batch)
+
+
 def load_rows(warehouse: Warehouse, raw: DataFrame, batch: Batch | None = None) -> None:
     """Load rows with the columns of ``schemas.RAW_TRIPS``, and record each of their jobs in the job log.
 
     A stream passes its ``batch``; the load is then applied once, however often it is replayed.
     """
-    checked = check_rows(raw)
-    with _running(warehouse.log, _jobs_of(raw), batch) as started:
-        warehouse.log.finish(started, _store_rows(warehouse, checked, batch), batch)
+    attempt = JobLog.new_attempt(_jobs_of(raw))
+    with _stored(warehouse, attempt, check_rows(raw), batch) as counters:
+        warehouse.log.finish(attempt, counters, batch)
 
 
-def load_files(warehouse: Warehouse, jobs: DataFrame, location: str | Sequence[str], batch: Batch | None = None) -> None:
+def load_files(
+    warehouse: Warehouse, jobs: DataFrame, location: str | Sequence[str], batch: Batch | None = None
+) -> None:
     """Load the CSV file of each job from ``location``, which is their folder or a list of them.
 
     A file with a bad header fails alone. Where files share a trip, the job created first gets it. The files stay.
     """
     files = inspect_headers(jobs)
-    judged = files.withColumn("error_message", F.when(~F.col("header_ok"), HEADER_ERROR))
-    with _running(warehouse.log, files, batch) as started:
-        counters = _store_rows(warehouse, check_rows(scan_trips(files, location)), batch)
-        with_errors = started.drop("error_message").join(judged.select("job_id", "error_message"), "job_id")
-        warehouse.log.finish(with_errors, counters, batch)
+    attempt = JobLog.new_attempt(files)
+    judged = attempt.withColumn("error_message", F.when(~F.col("header_ok"), HEADER_ERROR))
+    with _stored(warehouse, attempt, check_rows(scan_trips(files, location)), batch) as counters:
+        warehouse.log.finish(judged, counters, batch)
 
 
 def resume_loads(warehouse: Warehouse, raw: DataFrame, statuses: DataFrame) -> DataFrame:
@@ -64,59 +73,50 @@ def resume_loads(warehouse: Warehouse, raw: DataFrame, statuses: DataFrame) -> D
     What they had stored stays, and only the rest is added. ``rows_processed`` is counted in the store afterwards,
     so it is right however often the run itself was interrupted.
     """
-    interrupted = statuses.where(F.col("status").isin("processing", "failed"))
-    interrupted = materialize(interrupted.selectExpr("job_id", "status as previous_status"))
-    rows = raw.join(interrupted, "job_id", "left_semi")
-    checked = check_rows(rows)
-    with _running(warehouse.log, _as_registered(warehouse.log, _jobs_of(rows)), newly_queued=False) as started:
-        read = _store_rows(warehouse, checked).drop("rows_processed")
+    unfinished = statuses.where(F.col("status").isin("processing", "failed"))
+    jobs = materialize(_jobs_of(raw).join(unfinished.selectExpr("job_id", "status as previous_status"), "job_id"))
+    attempt = JobLog.new_attempt(_as_registered(warehouse.log, jobs))
+    checked = check_rows(raw.join(jobs, "job_id", "left_semi"))
+    with _stored(warehouse, attempt, checked, newly_queued=False) as this_run:
         held = trips_per_job(warehouse.trips.read(), "rows_processed")
-        counters = materialize(read.join(held, "job_id", "left").fillna(0))
-        warehouse.log.finish(started, counters)
-    return counters.join(interrupted, "job_id")
-
-
-def _store_rows(warehouse: Warehouse, checked: DataFrame, batch: Batch | None = None) -> DataFrame:
-    """Write the new trips and the failed rows from one pass of checking, and return the counters of each job."""
-    with cached(checked):
-        added, _ = run_together(
-            warehouse.spark,
-            lambda: append_new_trips(warehouse.trips, valid_trips(checked), batch=batch),
-            lambda: quarantine(warehouse, checked, batch),
-        )
-        counters = row_counts(checked).join(trips_per_job(added, "rows_processed"), "job_id", "left")
-        return materialize(counters.fillna(0).select("job_id", *COUNTERS))
-
-
-def quarantine(warehouse: Warehouse, checked: DataFrame, batch: Batch | None = None) -> DataFrame:
-    """Set aside the invalid rows of ``check_rows``, unless an earlier run did so for their job, and return them."""
-    failed = failed_rows(checked)
-    if batch is None and warehouse.failed_rows.version().number:
-        failed = failed.join(materialize(warehouse.failed_rows.read().select("job_id").distinct()), "job_id", "left_anti")
-    return warehouse.failed_rows.append(failed, batch)
+        counters = materialize(this_run.drop("rows_processed").join(held, "job_id", "left").fillna(0))
+        warehouse.log.finish(attempt, counters)
+    return counters.join(jobs.select("job_id", "previous_status"), "job_id")
 
 
 @contextmanager
-def _running(log: JobLog, jobs: DataFrame, batch: Batch | None = None, newly_queued: bool = True) -> Iterator[DataFrame]:
-    """Show jobs as processing during a block, and as failed if it breaks. A stream retries, so it shows neither."""
-    if batch is not None:
-        yield log.as_started(jobs)
-        return
-    started = log.start(jobs, newly_queued)
+def _stored(
+    warehouse: Warehouse, attempt: DataFrame, checked: DataFrame, batch: Batch | None = None, newly_queued: bool = True
+) -> Iterator[DataFrame]:
+    """Write the new trips and the failed rows from one pass of checking, and give the counters of each job.
+
+    The jobs show as processing before anything is written, and as failed if this or the block breaks. A stream's
+    batch is simply tried again, so its jobs show only their outcome.
+    """
+    spark, log = warehouse.spark, warehouse.log
     try:
-        yield started
+        with cached(checked):
+            if batch is None:
+                run_together(spark, lambda: log.start(attempt, newly_queued), checked.count)
+            added, _ = run_together(
+                spark,
+                lambda: append_new_trips(warehouse.trips, valid_trips(checked), batch=batch),
+                lambda: quarantine(warehouse, checked, batch),
+            )
+            yield row_counts(checked).join(trips_per_job(added, "rows_processed"), "job_id", "left")
     except Exception as error:
-        log.fail(started, error)
+        if batch is None:
+            log.fail(attempt, error)
         raise
 
 
 def _jobs_of(raw: DataFrame) -> DataFrame:
-    return materialize(raw.groupBy("job_id").agg(F.min("received_at").alias("created_at"), F.lit("spark").alias("execution_mode")))
+    return raw.groupBy("job_id").agg(F.min("received_at").alias("created_at"), F.lit("spark").alias("execution_mode"))
 
 
 def _as_registered(log: JobLog, jobs: DataFrame) -> DataFrame:
-    """The jobs with the registration that the log already has for them, if any."""
+    """The jobs, with the registration that the log already has for them if there is one."""
     if not log.jobs.version().number:
         return jobs
-    known = log.records().drop("error_message").join(jobs, "job_id", "left_semi")
-    return materialize(known.unionByName(jobs.join(known, "job_id", "left_anti"), allowMissingColumns=True))
+    known = materialize(log.records().join(jobs, "job_id", "left_semi"))
+    return known.unionByName(jobs.join(known, "job_id", "left_anti"), allowMissingColumns=True)

@@ -124,6 +124,16 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return other
 
 
+def moved_to(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """A frame of another session of this application, as a frame of ``spark``."""
+    name = f"moved_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def listing_settings(spark: SparkSession) -> dict[str, str]:
     """Settings under which Spark checks a long list of files with a task per slot instead of a task per file."""
     return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}

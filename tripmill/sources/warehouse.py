@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.times import day_of, utc_now, week_of
 from tripmill.operators.events import is_final, with_payload
-from tripmill.schemas import COUNTERS, DAILY_GROUPS, FAILURE, JOB_RECORDS, RAW_TRIPS, STORED_TRIPS, TYPED_EVENTS
-from tripmill.session import run_together
+from tripmill.schemas import (
+    COUNTERS,
+    DAILY_GROUPS,
+    FAILURE,
+    INGESTION_JOBS,
+    JOB_RECORDS,
+    RAW_TRIPS,
+    STORED_TRIPS,
+    TYPED_EVENTS,
+)
+from tripmill.session import cached, run_together
 from tripmill.sources.versioned import Batch, VersionedTable
 
-MAX_ERROR_LENGTH = 4000
-
 # Within a week, files are sorted so that Parquet statistics skip row groups for a region or a box.
 _CLUSTERING = ("region", "origin_geohash")
 
@@ -36,8 +43,9 @@ class Warehouse:
 class JobLog:
     """A table with one row per load job, and a table of the events published about them.
 
-    The methods take jobs with the columns of ``schemas.INGESTION_JOBS`` and read them several times. A job's
-    ``created_at`` decides its partition, so it must be the same in every call.
+    The methods take jobs with the columns of ``schemas.INGESTION_JOBS``, of which only ``job_id`` and ``created_at``
+    are needed. The latter decides a job's partition, so it must be the same in every call. A job's row describes its
+    latest attempt; the events keep them all.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -58,26 +66,25 @@ class JobLog:
         """Register jobs as queued."""
         self._record(_blank(jobs, "queued"))
 
-    def start(self, jobs: DataFrame, newly_queued: bool = True) -> DataFrame:
-        """Mark jobs as processing, and return their records for ``finish`` or ``fail``."""
-        started = self.as_started(jobs)
-        self._record(started, passing=["queued"] if newly_queued else [])
-        return started
-
     @staticmethod
-    def as_started(jobs: DataFrame) -> DataFrame:
-        """The records that ``start`` would write, for a caller that reports only the outcome."""
+    def new_attempt(jobs: DataFrame) -> DataFrame:
+        """The records of jobs that begin processing now, to be passed to ``start``, ``finish`` and ``fail``."""
         return _blank(jobs, "processing").withColumn("started_at", utc_now())
 
-    def finish(self, started: DataFrame, counters: DataFrame, batch: Batch | None = None) -> None:
+    def start(self, attempt: DataFrame, newly_queued: bool = True) -> None:
+        """Show jobs as processing. Unless that was done before, their queued event is published first."""
+        self._record(attempt, passing=["queued"] if newly_queued else [])
+
+    def finish(self, attempt: DataFrame, counters: DataFrame, batch: Batch | None = None) -> None:
         """Give jobs their ``counters``, zero by default, and mark them completed, or failed if they have an error."""
-        counted = started.drop(*COUNTERS).join(counters, "job_id", "left").fillna(0, COUNTERS)
-        self._record(counted.withColumn("status", F.expr("if(error_message is null, 'completed', 'failed')")), batch=batch)
+        counted = attempt.drop(*COUNTERS).join(counters, "job_id", "left").fillna(0, COUNTERS)
+        status = F.when(F.isnull("error_message"), "completed").otherwise("failed")
+        self._record(counted.withColumn("status", status), batch=batch)
 
-    def fail(self, started: DataFrame, error: BaseException) -> None:
+    def fail(self, attempt: DataFrame, error: BaseException) -> None:
         """Mark jobs as failed because their run broke."""
-        message = f"{type(error).__name__}: {error}"[:MAX_ERROR_LENGTH]
-        self._record(started.withColumns({"status": F.lit("failed"), "error_message": F.lit(message)}))
+        message = f"{type(error).__name__}: {error}"
+        self._record(attempt.withColumns({"status": F.lit("failed"), "error_message": F.lit(message)}))
 
     def publish(self, events: DataFrame, batch: Batch | None = None) -> DataFrame:
         """Append typed events, each with its JSON payload, and return them as written."""
@@ -86,18 +93,22 @@ class JobLog:
     def _record(self, records: DataFrame, passing: Sequence[str] = (), batch: Batch | None = None) -> None:
         """Upsert job records, and publish an event for each status in ``passing`` and then for their own."""
         now = utc_now()
-        records = _with_week(records.withColumns({"updated_at": now, "finished_at": F.when(is_final(), now)}))
+        stamped = _with_week(records.withColumns({"updated_at": now, "finished_at": F.when(is_final(), now)}))
         statuses = F.posexplode(F.array(*map(F.lit, passing), "status")).alias("step", "event")
         # Numbers taken from the clock rise from one attempt at a job to the next without a look at its past events.
         numbered = {"event_no": F.col("step") + time.time_ns() // 1000, "status": F.col("event"), "event_ts": now}
-        events = records.select("*", statuses).withColumns(numbered)
-        run_together(self.spark, lambda: self.jobs.upsert(records, ["job_id"], batch), lambda: self.publish(events, batch))
+        with cached(stamped.select(*self.jobs.schema)) as rows:
+            run_together(
+                self.spark,
+                lambda: self.jobs.upsert(rows, ["job_id"], batch),
+                lambda: self.publish(rows.select("*", statuses).withColumns(numbered), batch),
+            )
 
 
 def _blank(jobs: DataFrame, status: str) -> DataFrame:
-    known = {"status": F.lit(status), **dict.fromkeys(COUNTERS, F.lit(0).cast("long"))}
-    unknown = {name: F.lit(None).cast(kind) for name, kind in JOB_RECORDS.items() if name not in jobs.columns}
-    return jobs.withColumns(unknown | known).select(*JOB_RECORDS)
+    unknown = JOB_RECORDS.keys() - (INGESTION_JOBS.keys() & set(jobs.columns))
+    nulls = {name: F.expr(f"cast(null as {JOB_RECORDS[name]})") for name in sorted(unknown)}
+    return jobs.withColumns(nulls | {"status": F.lit(status), **dict.fromkeys(COUNTERS, F.expr("0L"))})
 
 
 def _with_week(records: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tripmill.session import cached, configured, is_single_machine, listing_settings, short_lived_steps
+from tripmill.session import cached, configured, is_single_machine, moved_to, short_lived_steps
+from tripmill.sources.folders import Folder
 from tripmill.sources.versioned import Batch
 
 STATE_SETTINGS = {
@@ -16,6 +17,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# On a local disk, Spark's default way of renaming checkpoint files starts several processes for each.
+_LOCAL_DISK_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 class StreamJob(ABC):
     """A streaming query whose checkpoint, and any tables of its own, lie under ``path``.
@@ -26,7 +34,7 @@ class StreamJob(ABC):
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, str(path)
+        self.spark, self.path = spark, Folder(spark.sparkContext, path).uri
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -48,17 +56,16 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
 
     def _settings(self) -> dict[str, str]:
-        settings = {**STATE_SETTINGS, **listing_settings(self.spark)}
+        settings = dict(STATE_SETTINGS)
         if is_single_machine(self.spark):
             # Every shuffle partition opens a state store of its own, which is wasted beyond the cores of one machine.
             settings["spark.sql.shuffle.partitions"] = str(self.spark.sparkContext.defaultParallelism)
-        return settings
+        return settings | _LOCAL_DISK_SETTINGS if self.path.startswith("file:") else settings
 
     def _on_batch(self, rows: DataFrame, number: int) -> None:
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        # A stateful stream's session has adaptive execution off. A union belongs to the session of its left side.
-        adopted = self.spark.read.schema(rows.schema).parquet().limit(0).union(rows)
-        with short_lived_steps(self.spark), cached(adopted):
+        # A stateful stream's session has adaptive execution off, which the writes need against skew.
+        with short_lived_steps(self.spark), cached(moved_to(self.spark, rows)) as adopted:
             # The state store commits only once all rows are read, which a replay that skips its writes would not do.
             if adopted.count():
                 self.apply(adopted, Batch(query_id, number))

@@ -12,7 +12,7 @@ from tripmill.operators.cleaning import check_rows, failed_rows, split_messages,
 from tripmill.operators.events import parse_events
 from tripmill.operators.frames import broadcast_if_small
 from tripmill.schemas import FAILURE, TRIP_MESSAGES
-from tripmill.session import run_together
+from tripmill.session import listing_settings, moved_to, run_together, session_with
 from tripmill.sources.csv_files import CSV_NAMES
 from tripmill.sources.folders import without_wildcards
 from tripmill.sources.landing import describe_files, list_csv_files
@@ -35,7 +35,8 @@ class FileIngest(StreamJob):
         # By default Spark would skip a file whose modification time is a week behind the newest.
         options = {"pathGlobFilter": CSV_NAMES, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        return self.spark.readStream.load(without_wildcards(self.folder), "binaryFile", schema, **options)
+        reader = session_with(self.spark, listing_settings(self.spark)).readStream
+        return moved_to(self.spark, reader.load(without_wildcards(self.folder), "binaryFile", schema, **options))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(F.col("path").alias("storage_path"), in_utc(F.col("modificationTime")).alias("created_at"))

@@ -1,4 +1,4 @@
-"""A small set of all input tables, full of odd rows. Everything, the corrupted text included, is made up for the tests."""
+"""Small input tables full of odd rows. Everything, the corrupted text included, is made up for the tests."""
 
 import csv
 import io
@@ -41,12 +41,13 @@ ODD_FIELDS = [
 
 def build() -> dict[str, list[dict]]:
     chance = random.Random(7)
+    jobs = [rows.job(f"job-{n}", file_hash=str(n % 9), original_filename=f"{n % 2}.csv") for n in range(14)]
     return {
         "trips": _trips(chance),
         "raw_trips": _raw_trips(),
         "uploads": _uploads(),
         "trip_messages": _messages(chance),
-        "ingestion_jobs": [rows.job(f"job-{n}", file_hash=str(n % 9), original_filename=f"{n % 2}.csv") for n in range(14)],
+        "ingestion_jobs": jobs,
         "job_events": _events(chance),
         "average_requests": _average_requests(),
         "group_requests": _group_requests(),
@@ -78,12 +79,14 @@ def _trips(chance):
         region = chance.choices(list(_CENTRES), (5, 2, 2, 1))[0]
         day = datetime(2024, 12, 15) + timedelta(weeks=chance.choices(range(8), (2, 2, 2, 2, 12, 2, 0, 2))[0])
         at = day + timedelta(hours=chance.choice((9, 12, 24)), seconds=chance.randint(-1500, 1500))
-        loaded = {"ingestion_job_id": f"job-{chance.randint(3, 16)}", "created_at": at + timedelta(chance.expovariate(0.2))}
-        made.append(trip(0, near(region), near(region), at, region=region, datasource=chance.choice(_SOURCES), **loaded))
+        job_id, loaded_at = f"job-{chance.randint(3, 16)}", at + timedelta(days=chance.expovariate(0.2))
+        labels = {"region": region, "ingestion_job_id": job_id, "created_at": loaded_at}
+        made.append(trip(0, near(region), near(region), at, datasource=chance.choice(_SOURCES), **labels))
     made += [trip(0), trip(0, "POINT (21.30 47.900)"), trip(0, "POINT (21.300 47.9)", datasource="kerb_hop")]
     made += [trip(0, region=label, datasource="kerb_hop") for label in (*_LABELS, "two\nlines", "cr\r\nlf\r")]
     made += [trip(0, origin=text) for text in (*_BAD_POINTS, *_OFF_GLOBE)]
-    made += [trip(0, destination="nowhere"), trip(0, (180, 90), (-180, -90)), trip(0, (5e-05, -1.25e-07), (-0.0, -1e-20))]
+    made += [trip(0, destination="nowhere"), trip(0, (180, 90), (-180, -90))]
+    made.append(trip(0, (5e-05, -1.25e-07), (-0.0, -1e-20)))
     made += [trip(0, at=time, ingestion_job_id="job-1") for time in _ODD_TIMES]
     return [row | {"trip_id": 3 * at - 50} for at, row in enumerate(made)]
 
@@ -108,7 +111,9 @@ def _uploads():
         *(f"{header}\n{line(3)}\n" for header in (HEADER + ",region", HEADER + ",", HEADER.upper(), '"a,b",region')),
         line(4) + "\n" + line(5),
     ]
-    made = [upload(f"upload-{at}", text, received_at=NOON + timedelta(seconds=at // 2)) for at, text in enumerate(texts)]
+    made = [
+        upload(f"upload-{at}", text, received_at=NOON + timedelta(seconds=at // 2)) for at, text in enumerate(texts)
+    ]
     forms = [
         *({"filename": name} for name in (None, "trips.txt", "trips.csv ", ".csv", "a/b c/Trips.v2.CSV")),
         *({"execution_mode": mode} for mode in ("", " ", " Spark\xa0", "fast")),
@@ -133,7 +138,8 @@ def _events(chance):
         status = chance.choices(("queued", "processing", "completed", "failed"), (2, 12, 1, 1))[0]
         job_id, second = f"job-{chance.randint(4, 16)}", event_no * 1.25 + chance.randint(-30, 5)
         counters = {"rows_total": event_no + chance.randint(0, 20), "rows_processed": event_no}
-        made.append(event(100 + event_no * 9000, job_id, status, second, event=chance.choice(("progress", status)), **counters))
+        kind = chance.choice(("progress", status))
+        made.append(event(100 + event_no * 9000, job_id, status, second, event=kind, **counters))
     whole = event(0, "job-3", "completed")["payload"]
     broken = (None, "", "ping", "null", "[]", f"[{whole}]", whole[:-1], whole + whole, whole.replace('"', "'"))
     made += [{"event_no": 10 + at, "payload": payload} for at, payload in enumerate(broken)]
@@ -180,6 +186,7 @@ def _group_requests():
 
 def _with_date_ranges(asked):
     early, late = date(2024, 12, 23), date(2025, 1, 12)
-    ranges = [{}, {"start_date": early}, {"start_date": early, "end_date": late}, {"start_date": late, "end_date": early}]
+    bounds = ((None, None), (early, None), (early, late), (late, early))
+    ranges = [{"start_date": start, "end_date": end} for start, end in bounds]
     dated = (request | dates for request in asked for dates in ranges)
     return [request | {"request_id": at} for at, request in enumerate(dated)]

@@ -16,7 +16,8 @@ def test_spellings_of_one_trip_share_a_fingerprint(spark):
         fields(datetime="2025-3-4  12:0:0"),
     ]
     text = "Veldmarrow|POINT (21.3 47.9)|POINT (21.4 47.8)|2025-03-04 12:00:00|amber_cab"
-    hashes = [row.row_hash for row in clean_trips(rows.raw(spark, a=[*spellings, fields(region="veldmarrow")])).collect()]
+    raw = rows.raw(spark, a=[*spellings, fields(region="veldmarrow")])
+    hashes = [row.row_hash for row in clean_trips(raw).collect()]
     assert hashes[:4] == [hashlib.sha256(text.encode()).hexdigest()] * 4
     assert hashes[4] != hashes[0]
 

@@ -48,7 +48,8 @@ def test_box_counts_are_right_to_one_cell(spark, data_dir):
             SELECT * REPLACE (min_lon - 0.011 * {cells} AS min_lon, max_lon + 0.011 * {cells} AS max_lon,
                 min_lat - 0.0055 * {cells} AS min_lat, max_lat + 0.0055 * {cells} AS max_lat)
             FROM asked WHERE filter_type = 'bounding_box')"""
-        counts = f"SELECT request_id, count(trip_id) FROM resized LEFT JOIN placed ON {IN_BOX} AND {IN_DATES} GROUP BY 1"
+        counts = f"""SELECT request_id, count(trip_id)
+            FROM resized LEFT JOIN placed ON {IN_BOX} AND {IN_DATES} GROUP BY request_id"""
         return dict(sql_rows(data_dir, statement(counts, STORED, AVERAGE_REQUESTS, resized)))
 
     found, least, most = dict(estimates.approx_box_trip_counts(spark, data_dir).collect()), exact(-1), exact(1)

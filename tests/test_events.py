@@ -39,7 +39,7 @@ def test_a_follower_gets_a_snapshot_heartbeats_and_the_events_up_to_the_end(spar
         ("heartbeat", None),
     ]
     attempt = log.new_attempt(jobs)
-    log.start(attempt, newly_queued=False)
+    log.start(attempt)
     log.finish(attempt, jobs.selectExpr("job_id", *(f"2L as {counter}" for counter in COUNTERS)))
     assert [(sent["event"], sent["rows_total"]) for sent in feed] == [("processing", 0), ("completed", 2)]
     assert [sent["status"] for sent in follow_job(log, "a")] == ["completed"]

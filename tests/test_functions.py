@@ -24,7 +24,8 @@ def evaluate(spark):
 
 
 def test_strip_removes_exactly_unicode_white_space(evaluate):
-    assert set(text.WHITE_SPACE) == {c for c in map(chr, range(sys.maxunicode)) if c.isspace()} - set("\x1c\x1d\x1e\x1f")
+    separators = set("\x1c\x1d\x1e\x1f")
+    assert set(text.WHITE_SPACE) == set(filter(str.isspace, map(chr, range(sys.maxunicode)))) - separators
     kept = "\N{ZERO WIDTH SPACE}a \N{EM DASH}"
     assert evaluate(text.strip, [f"{text.WHITE_SPACE}{kept}{text.WHITE_SPACE}", "\t", None]) == [kept, "", None]
 
@@ -38,7 +39,8 @@ def test_csv_fields_survive_writing_and_splitting(evaluate):
     written = io.StringIO()
     for record in records:
         csv.writer(written, quoting=chance.choice((csv.QUOTE_ALL, csv.QUOTE_MINIMAL))).writerow(record)
-    assert evaluate(lambda line: F.transform(text.split_csv(line), text.unquote), written.getvalue().splitlines()) == records
+    lines = written.getvalue().splitlines()
+    assert evaluate(lambda line: F.transform(text.split_csv(line), text.unquote), lines) == records
 
 
 def test_canonical_numbers_are_the_shortest_that_read_back(evaluate):

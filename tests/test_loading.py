@@ -13,7 +13,7 @@ from tripmill.sources.tables import read_table
 
 
 def outcomes(warehouse):
-    return {job_id: tuple(state) for job_id, *state in warehouse.log.records().select("job_id", "status", *COUNTERS).collect()}
+    return {job[0]: job[1:] for job in warehouse.log.records().select("job_id", "status", *COUNTERS).collect()}
 
 
 def test_a_load_counts_sets_aside_and_stores_each_trip_once(spark, warehouse):

@@ -64,7 +64,7 @@ def test_compaction_rewrites_only_fragmented_weeks_and_only_once(spark, warehous
     assert maintenance.compact(store, rows_per_file=100) == ["2025-03-03"]
     assert maintenance.compact(store, rows_per_file=100) == []
     assert_same_rows(store.read(), before)
-    files = dict(maintenance.file_counts(store).select("week_start", "files").collect())
+    files = dict(maintenance.partition_sizes(store).select("week_start", "files").collect())
     assert files[date(2024, 1, 1)] == 1 and files[date(2025, 3, 3)] <= 2
 
 

@@ -1,4 +1,4 @@
-"""Models are compared with exact solutions where there are any, and with simple baselines on held-out data elsewhere."""
+"""Models are compared with exact solutions where there are any, and otherwise with simple baselines."""
 
 import math
 from collections import Counter
@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows, sql_rows
 from tests.rows import NOON, trip
 from tripmill.models import demand, destinations, gravity, hubs, pickup, region_map, unusual, zones
 from tripmill.plans import learning
+from tripmill.plans.catalog import all_plans
 from tripmill.plans.shared_sql import RAW_ROWS, STORED, statement
 from tripmill.sources.tables import read_dated_trips, read_trips
 
@@ -36,7 +37,8 @@ def test_the_forecast_beats_each_regions_flat_average(spark, request, folder, er
     happened = per_region(data_dir, "(day_date, time_bucket)", "day_date BETWEEN '2025-03-17' AND '2025-03-30'")
     forecast = learning.demand_forecast(spark, data_dir).collect()
     assert len({row[:3] for row in forecast}) == len(forecast) == len(training) * 14 * 4
-    assert all(row.actual_trips == happened[row.region].count(row[1:3]) and row.predicted_trips >= 0 for row in forecast)
+    assert all(row.actual_trips == happened[row.region].count(row[1:3]) for row in forecast)
+    assert all(0 <= row.predicted_trips < math.inf for row in forecast)
     flat_error = sum((row.actual_trips - len(training[row.region]) / 412) ** 2 for row in forecast)
     assert sum((row.actual_trips - row.predicted_trips) ** 2 for row in forecast) <= error_share * flat_error
 
@@ -66,7 +68,8 @@ def test_a_destination_is_predicted_for_places_never_seen(spark):
 
 def test_missing_regions_follow_the_majority_of_their_area(spark, medium_dir):
     lacking = "SELECT job_id, row_no FROM judged WHERE region_fault = 'missing' AND list_count(faults) = 1"
-    labels = brute.grouped(sql_rows(medium_dir, statement("SELECT origin_geohash[:4], region FROM placed WHERE region != ''", STORED)))
+    labelled = statement("SELECT origin_geohash[:4], region FROM placed WHERE region != ''", STORED)
+    labels = brute.grouped(sql_rows(medium_dir, labelled))
     predicted = learning.missing_region_prediction(spark, medium_dir).collect()
     assert_same_rows((row[:2] for row in predicted), sql_rows(medium_dir, statement(lacking, RAW_ROWS)))
     known = [row for row in predicted if row.origin_geohash[:4] in labels]
@@ -75,9 +78,11 @@ def test_missing_regions_follow_the_majority_of_their_area(spark, medium_dir):
 
 
 def test_an_unknown_area_gets_the_region_of_the_smallest_known_cell_around_it(spark):
-    stored = [trip(1, (21, 47), region="Near"), *(trip(at, (-60, -30), region=name) for at, name in enumerate(["Far", "Far", "", "", ""]))]
+    stored = [trip(at, (-60, -30), region=name) for at, name in enumerate(["Far", "Far", "", "", ""])]
+    stored.append(trip(5, (21, 47), region="Near"))
     origins = ["POINT (15 49)", "POINT (150 10)"]
-    lacking = region_map.rows_lacking_region(rows.raw(spark, a=[rows.fields(region=" ", origin_coord=at) for at in origins]))
+    raw = rows.raw(spark, a=[rows.fields(region=" ", origin_coord=origin) for origin in origins])
+    lacking = region_map.rows_lacking_region(raw)
     predicted = region_map.predict_regions(region_map.fit_region_map(rows.trips(spark, stored)), lacking)
     assert_same_rows(predicted.select("row_no", "predicted_region"), [(1, "Near"), (2, "Far")])
 
@@ -114,7 +119,8 @@ def test_hub_scores_are_the_walkers_long_run_shares(spark, odd_dir, max_task_lin
 @pytest.mark.parametrize(("folder", "max_task_links"), [("small_dir", 10**6), ("odd_dir", 10**6), ("small_dir", 500)])
 def test_zones_are_about_as_modular_as_greedy_merging_makes_them(spark, request, folder, max_task_links):
     data_dir = request.getfixturevalue(folder)
-    links, found = links_between_cells(data_dir), zones.travel_zones(read_trips(spark, data_dir), max_task_links).collect()
+    links = links_between_cells(data_dir)
+    found = zones.travel_zones(read_trips(spark, data_dir), max_task_links).collect()
     ends = Counter((region, cell) for region in links for link in links[region] for cell in link)
     assert_same_rows((row[:3] for row in found), [(*key, count) for key, count in ends.items()])
     members = brute.grouped(((row.region, row.zone_id), row.cell) for row in found)
@@ -136,7 +142,8 @@ def test_pickup_centres_are_closer_than_the_busiest_cells(spark, request, folder
     assert regions.keys() == {region for region in cells if len(set(cells[region])) >= 8}
     for region, own in regions.items():
         centres = [(row.centre_lon, row.centre_lat) for row in own]
-        nearest = [min((brute.metres(origin, at), no) for no, at in enumerate(centres, 1)) for origin in origins[region]]
+        numbered = list(enumerate(centres, 1))
+        nearest = [min((brute.metres(origin, at), no) for no, at in numbered) for origin in origins[region]]
         assert centres == sorted(centres) and len(centres) == 8
         assert {row.centre_no: row.trip_count for row in own} == Counter(no for _, no in nearest)
         assert {row.region_trips for row in own} == {len(nearest)}
@@ -174,6 +181,6 @@ def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark):
     assert newcomer.datasource_surprise > max(row.datasource_surprise for row in scored)
 
 
-@pytest.mark.parametrize("plan", [plan for plan in vars(learning).values() if getattr(plan, "__module__", "") == learning.__name__])
+@pytest.mark.parametrize("plan", [plan for plan in all_plans().values() if plan.__module__ == learning.__name__])
 def test_no_trips_give_no_rows(spark, empty_dir, plan):
     assert plan(spark, empty_dir).collect() == []

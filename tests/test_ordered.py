@@ -11,7 +11,8 @@ SCHEMA = {"key": "string", "value": "bigint"}
 
 
 def table(spark, groups):
-    return rows.frame(spark, [{"key": key, "value": value} for key, values in groups.items() for value in values], SCHEMA)
+    content = [{"key": key, "value": value} for key, values in groups.items() for value in values]
+    return rows.frame(spark, content, SCHEMA)
 
 
 def test_percentiles_are_exact_when_it_takes_many_passes(spark):

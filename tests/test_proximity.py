@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute, rows
 from tests.compare import assert_same_rows
@@ -72,16 +73,21 @@ def test_nearest_trips(trips, pairs, max_per_cell):
     def time_slice(trip):
         return trip["trip_ts"].date(), trip["trip_ts"].hour // 6
 
-    near = [(a["trip_id"], b["trip_id"], sum(m)) for a, b, _, *m in pairs if time_slice(a) == time_slice(b) and sum(m) <= 1000]
+    near = [
+        (a["trip_id"], b["trip_id"], sum(metres))
+        for a, b, _, *metres in pairs
+        if time_slice(a) == time_slice(b) and sum(metres) <= 1000
+    ]
     candidates = brute.grouped(entry for a, b, gap in near for entry in ((a, (gap, b)), (b, (gap, a))))
     expected = [(trip, min(found)[1], min(found)[0]) for trip, found in candidates.items()]
     assert_same_rows(nearest_trips(trips, max_sites_per_cell=max_per_cell), expected)
 
 
 def test_a_flood_of_copies_is_not_compared_pair_by_pair(spark):
-    copies = rows.trips(spark, [rows.trip(0)]).drop("trip_id").selectExpr("*", "explode(sequence(1L, 200000L)) as trip_id")
+    copies = rows.trips(spark, [rows.trip(0)]).withColumn("trip_id", F.expr("explode(sequence(1L, 200000L))"))
     assert proximity.cross_source_pairs(copies).isEmpty()
-    assert proximity.trip_clusters(copies).groupBy("cluster_id", "cluster_size").count().collect() == [(1, 200_000, 200_000)]
+    clusters = proximity.trip_clusters(copies).groupBy("cluster_id", "cluster_size").count()
+    assert clusters.collect() == [(1, 200_000, 200_000)]
     assert dict(nearest_trips(copies).groupBy("match_trip_id").count().collect()) == {1: 199_999, 2: 1}
 
 

@@ -1,5 +1,5 @@
 import math
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -42,7 +42,7 @@ def test_a_box_holds_a_trip_by_either_end_but_not_by_crossing(spark):
 
 
 def test_both_dates_of_a_range_are_whole_days(spark):
-    moments = [datetime(2025, 3, 4, 23, 59, 59), datetime(2025, 3, 5), datetime(2025, 3, 10, 23, 59, 59), datetime(2025, 3, 11)]
+    moments = [datetime(2025, 3, day) - timedelta(seconds=before) for day in (5, 11) for before in (1, 0)]
     trips = rows.trips(spark, [trip(at, at=moment) for at, moment in enumerate(moments)])
     kept = TripFilter(start_date=date(2025, 3, 5), end_date=date(2025, 3, 10)).apply(trips)
     assert [row.trip_id for row in kept.collect()] == [1, 2]
@@ -58,7 +58,7 @@ def test_early_weeks_fill_the_limit_of_groups(spark):
 
 def test_ties_between_regions_and_datasources_go_to_the_first_name(spark):
     labels = [(region, source) for region in ("b", "", "a") for source in ("y", "X")]
-    trips = rows.trips(spark, [trip(at, region=region, datasource=source) for at, (region, source) in enumerate(labels)])
+    trips = rows.trips(spark, [trip(0, region=region, datasource=source) for region, source in labels])
     assert regions.latest_datasources(trips).collect() == [("", "X", rows.NOON), ("a", "X", rows.NOON)]
 
 

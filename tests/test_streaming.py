@@ -15,6 +15,7 @@ from tests.rows import HEADER, event, fields, line
 from tripmill.plans import shared_sql, streams, streams_sql
 from tripmill.schemas import COUNTERS, INPUT_TABLES, ddl
 from tripmill.sources.kafka import as_trip_messages
+from tripmill.sources.landing import land_uploads
 from tripmill.sources.tables import read_table, read_trips
 from tripmill.streaming.ingest import ControlIngest, FileIngest, MessageIngest
 from tripmill.streaming.job_status import EventArchive, LiveJobTable, SilenceWatch, StatusFeed
@@ -126,6 +127,16 @@ def test_each_landed_file_gets_one_outcome_despite_a_crash(warehouse, tmp_path):
     assert (warehouse.trips.read().count(), warehouse.log.events.read().count()) == (2, 4)
 
 
+def test_a_registered_upload_keeps_its_one_record_when_the_stream_loads_it(spark, warehouse, tmp_path):
+    uploads = [rows.upload("first", f"{HEADER}\n{line()}", filename="out/monday.csv")]
+    job = FileIngest(warehouse, tmp_path / "landing")
+    for _ in range(2):
+        warehouse.log.queue(land_uploads(rows.frame(spark, uploads, INPUT_TABLES["uploads"]), job.folder))
+        job.catch_up(job.arrivals())
+    records = warehouse.log.records().select("job_id", "source_name", "created_at", "status", "rows_processed")
+    assert records.collect() == [("first", "monday", rows.NOON, "completed", 1)]
+
+
 def test_streamed_files_add_each_new_trip_under_a_job_that_holds_it(spark, odd_dir):
     added = streams.stream_ingest_files(spark, odd_dir).collect()
     columns = "row_hash, region, datasource, trip_ts, week_start"
@@ -155,5 +166,6 @@ def test_announced_jobs_store_all_their_unseen_trips_between_them(spark, small_d
 def test_kafka_records_become_trip_messages(spark):
     sent = datetime(2025, 3, 30, 2, 30, tzinfo=UTC)
     records = [(partition, 7, sent, line().encode()) for partition in (0, 1)]
-    messages = as_trip_messages(spark.createDataFrame(records, "partition int, offset long, timestamp timestamp, value binary"))
+    schema = "partition int, offset long, timestamp timestamp, value binary"
+    messages = as_trip_messages(spark.createDataFrame(records, schema))
     assert messages.collect() == [(number, sent.replace(tzinfo=None), line()) for number in (7, 2**48 + 7)]

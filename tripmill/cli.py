@@ -15,6 +15,7 @@ from tripmill.operators import averages, groups, regions
 from tripmill.operators.audit import JobNotFoundError, find_job
 from tripmill.operators.enrich import with_derived_columns
 from tripmill.operators.filters import Box, TripFilter, extract_trips
+from tripmill.plans.catalog import all_plans
 from tripmill.session import build_session, materialize
 from tripmill.sources.catalog import register_views
 from tripmill.sources.csv_files import as_raw_trips, write_trips_csv
@@ -43,6 +44,8 @@ _OPTIONS = {
     "--end-date": {"type": date.fromisoformat, "help": "the last day, YYYY-MM-DD"},
     "--box": {"type": float, "nargs": 4, "metavar": ("MIN_LON", "MIN_LAT", "MAX_LON", "MAX_LAT")},
     "--limit": {"type": int, "default": groups.DEFAULT_GROUP_LIMIT, "help": "how many groups to list"},
+    "--data": {"required": True, "help": "the folder of input tables"},
+    "plan": {"choices": all_plans(), "metavar": "plan", "help": "one of the names that the command plans lists"},
     "job_id": {},
     "datasource": {},
     "statement": {},
@@ -202,6 +205,12 @@ def _delete_failed(spark: SparkSession, args: Namespace) -> Result:
     return maintenance.delete_failed_jobs(Warehouse(spark, args.store))
 
 
+@_command("size", "--store")
+def _size(spark: SparkSession, args: Namespace) -> Result:
+    """Show the rows, bytes and files of each week of the trip store."""
+    return maintenance.partition_sizes(Warehouse(spark, args.store).trips).orderBy("week_start")
+
+
 @_command("retired", "--store")
 def _retired(spark: SparkSession, args: Namespace) -> Result:
     """List the folders that only earlier versions of the tables use."""
@@ -209,6 +218,18 @@ def _retired(spark: SparkSession, args: Namespace) -> Result:
     return [{"folder": folder} for table in tables for folder in table.retired_folders()]
 
 
+@_command("plans")
+def _plans(spark: SparkSession, args: Namespace) -> Result:
+    """List the ready-made jobs and reports that work on a folder of input tables."""
+    return [{"plan": name, "purpose": plan.__doc__.splitlines()[0]} for name, plan in all_plans().items()]
+
+
+@_command("run", "--data", "plan")
+def _run(spark: SparkSession, args: Namespace) -> Result:
+    """Run a ready-made job or report on a folder of input tables."""
+    return all_plans()[args.plan](spark, args.data)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status: 0, or 2 if the request was refused."""
     args = _parser().parse_args(argv)

@@ -59,9 +59,10 @@ def canonical_number(value: Column) -> Column:
 
 def plain_decimal_point(point: Column) -> Column:
     """A stored point in the form that senders use: exponents written out, every digit kept."""
-    lon, lat = number_texts(point)
-    has_exponent = (point.contains("e") | point.contains("E")) & point.rlike(rf"^POINT \({_SCIENTIFIC} {_SCIENTIFIC}\)\z")
-    return F.when(has_exponent, point_text(_plain_decimal(lon), _plain_decimal(lat))).otherwise(point)
+    has_exponent = point.contains("e") | point.contains("E")
+    well_formed = point.rlike(rf"^POINT \({_SCIENTIFIC} {_SCIENTIFIC}\)\z")
+    plain = F.transform(F.array(*number_texts(point)), _plain_decimal)
+    return F.when(has_exponent & well_formed, point_text(plain[0], plain[1])).otherwise(point)
 
 
 def _numbers(lon: Column, lat: Column) -> Column:

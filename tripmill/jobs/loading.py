@@ -18,7 +18,7 @@ from tripmill.operators.uploads import HEADER_ERROR
 from tripmill.session import cached, materialize, run_together
 from tripmill.sources.csv_files import inspect_headers, scan_trips
 from tripmill.sources.versioned import Batch, VersionedTable
-from tripmill.sources.warehouse import JobLog, Warehouse
+from tripmill.sources.warehouse import Warehouse
 
 
 def append_new_trips(
@@ -48,7 +48,7 @@ def load_rows(warehouse: Warehouse, raw: DataFrame, batch: Batch | None = None)
 
     A stream passes its ``batch``; the load is then applied once, however often it is replayed.
     """
-    attempt = JobLog.new_attempt(_jobs_of(raw))
+    attempt = warehouse.log.new_attempt(_jobs_of(raw))
     with _stored(warehouse, attempt, check_rows(raw), batch) as counters:
         warehouse.log.finish(attempt, counters, batch)
 
@@ -61,7 +61,7 @@ def load_files(
     A file with a bad header fails alone. Where files share a trip, the job created first gets it. The files stay.
     """
     files = inspect_headers(jobs)
-    attempt = JobLog.new_attempt(files)
+    attempt = warehouse.log.new_attempt(files)
     judged = attempt.withColumn("error_message", F.when(~F.col("header_ok"), HEADER_ERROR))
     with _stored(warehouse, attempt, check_rows(scan_trips(files, location)), batch) as counters:
         warehouse.log.finish(judged, counters, batch)
@@ -75,9 +75,9 @@ def resume_loads(warehouse: Warehouse, raw: DataFrame, statuses: DataFrame) -> D
     """
     unfinished = statuses.where(F.col("status").isin("processing", "failed"))
     jobs = materialize(_jobs_of(raw).join(unfinished.selectExpr("job_id", "status as previous_status"), "job_id"))
-    attempt = JobLog.new_attempt(_as_registered(warehouse.log, jobs))
+    attempt = warehouse.log.new_attempt(jobs)
     checked = check_rows(raw.join(jobs, "job_id", "left_semi"))
-    with _stored(warehouse, attempt, checked, newly_queued=False) as this_run:
+    with _stored(warehouse, attempt, checked) as this_run:
         held = trips_per_job(warehouse.trips.read(), "rows_processed")
         counters = materialize(this_run.drop("rows_processed").join(held, "job_id", "left").fillna(0))
         warehouse.log.finish(attempt, counters)
@@ -86,7 +86,7 @@ def resume_loads(warehouse: Warehouse, raw: DataFrame, statuses: DataFrame) -> D
 
 @contextmanager
 def _stored(
-    warehouse: Warehouse, attempt: DataFrame, checked: DataFrame, batch: Batch | None = None, newly_queued: bool = True
+    warehouse: Warehouse, attempt: DataFrame, checked: DataFrame, batch: Batch | None = None
 ) -> Iterator[DataFrame]:
     """Write the new trips and the failed rows from one pass of checking, and give the counters of each job.
 
@@ -97,7 +97,7 @@ def _stored(
     try:
         with cached(checked):
             if batch is None:
-                run_together(spark, lambda: log.start(attempt, newly_queued), checked.count)
+                run_together(spark, lambda: log.start(attempt), checked.count)
             added, _ = run_together(
                 spark,
                 lambda: append_new_trips(warehouse.trips, valid_trips(checked), batch=batch),
@@ -112,11 +112,3 @@ def _stored(
 
 def _jobs_of(raw: DataFrame) -> DataFrame:
     return raw.groupBy("job_id").agg(F.min("received_at").alias("created_at"), F.lit("spark").alias("execution_mode"))
-
-
-def _as_registered(log: JobLog, jobs: DataFrame) -> DataFrame:
-    """The jobs, with the registration that the log already has for them if there is one."""
-    if not log.jobs.version().number:
-        return jobs
-    known = materialize(log.records().join(jobs, "job_id", "left_semi"))
-    return known.unionByName(jobs.join(known, "job_id", "left_anti"), allowMissingColumns=True)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.operators.dedupe import first_copies, rehashed
+from tripmill.operators.dedupe import first_copies, rehashed, repair_actions
 from tripmill.operators.enrich import with_grouping_columns
 from tripmill.operators.groups import daily_groups
 from tripmill.schemas import COORDINATES, TRIPS
@@ -36,15 +36,10 @@ def canonicalize(store: VersionedTable, trips: DataFrame) -> DataFrame:
     Of the rows that spell one trip, the one loaded first is kept. Returns a row for each trip that was ``dropped``
     or ``rehashed``. To repair a store in place, pass its own content.
     """
+    load_order = ["created_at", "trip_id", "old_hash"]
     with cached(rehashed(trips.select(*TRIPS, *COORDINATES))) as rewritten:
-        store.overwrite(with_grouping_columns(first_copies(rewritten, ["created_at", "trip_id", "old_hash"])))
-        shared = rewritten.groupBy("row_hash").agg(F.min(F.struct("created_at", "trip_id", "old_hash")).alias("kept"), F.count("*").alias("copies"))
-        compared = rewritten.join(materialize(shared.where("copies > 1")), "row_hash", "left")
-        action = "case when old_hash != kept.old_hash then 'dropped' when old_hash != row_hash then 'rehashed' end"
-        changes = compared.selectExpr(
-            "trip_id", "old_hash", f"{action} as action", "row_hash as new_hash", "if(copies > 1, kept.trip_id, trip_id) as kept_trip_id"
-        )
-        return materialize(changes.where("action is not null"))
+        store.overwrite(with_grouping_columns(first_copies(rewritten, load_order)))
+        return materialize(repair_actions(rewritten, load_order))
 
 
 def delete_failed_jobs(warehouse: Warehouse) -> DataFrame:
@@ -73,24 +68,29 @@ def delete_jobs(warehouse: Warehouse, jobs: DataFrame) -> DataFrame:
     return removed
 
 
-def file_counts(store: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Per week of the store as it is now: its rows, its data files, and those under half of ``rows_per_file``."""
-    files = store.read().select("week_start", F.input_file_name().alias("file")).groupBy("week_start", "file").count()
-    return files.groupBy("week_start").agg(
-        F.sum("count").alias("rows"),
-        F.count("*").alias("files"),
-        F.count_if(F.col("count") * 2 < rows_per_file).alias("small_files"),
+def partition_sizes(table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+    """Per partition of a table as it is now: rows, bytes, files, and files with under half of ``rows_per_file``."""
+    return (
+        table.files()
+        .groupBy(table.partition_by)
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.sum("bytes").alias("bytes"),
+            F.count("*").alias("files"),
+            F.count_if(F.col("rows") * 2 < rows_per_file).alias("small_files"),
+        )
     )
 
 
-def compact(store: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
-    """Rewrite the weeks that have several small files into files of about ``rows_per_file``, and return those weeks."""
-    fragmented = file_counts(store, rows_per_file).where("small_files > 1")
-    wanted = materialize(fragmented.selectExpr("week_start", f"greatest(rows div {rows_per_file}, 1) as files"))
-    per_week = dict(wanted.selectExpr("string(week_start)", "files").collect())
-    if per_week:
-        # One row per calendar week is small enough to broadcast. A large week is dealt out over several tasks.
-        rows = store.read(per_week).join(F.broadcast(wanted), "week_start")
-        dealt = rows.repartition(sum(per_week.values()), "week_start", F.expr("pmod(xxhash64(row_hash), files)"))
-        store.replace(per_week, dealt, keep_layout=True)
-    return sorted(per_week)
+def compact(table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
+    """Rewrite the partitions that have several small files into files of about ``rows_per_file``, and return them."""
+    date = table.partition_by
+    fragmented = partition_sizes(table, rows_per_file).where("small_files > 1")
+    wanted = materialize(fragmented.selectExpr(date, f"greatest(rows div {rows_per_file}, 1) as files"))
+    files = dict(wanted.selectExpr(f"string({date})", "files").collect())
+    if files:
+        # One row per date is small enough to broadcast. A large partition is dealt out over several tasks.
+        rows = table.read(files).join(F.broadcast(wanted), date)
+        dealt = rows.repartition(sum(files.values()), date, F.pmod(F.xxhash64(*table.schema), "files"))
+        table.replace(files, dealt, keep_layout=True)
+    return sorted(files)

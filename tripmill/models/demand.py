@@ -29,11 +29,10 @@ def fit_demand(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
 
     weight = F.expr(f"pow(0.5, datediff(date'{last_day}', day_date) / {HALF_LIFE_DAYS})")
     training = TripFilter(start_date=first_day, end_date=last_day).apply(trips)
-    observed = materialize(
-        training.groupBy("region", F.weekday("day_date").alias("weekday"), "time_bucket").agg(F.sum(weight).alias("seen"))
-    )
+    by_slot = training.groupBy("region", F.weekday("day_date").alias("weekday"), "time_bucket")
+    observed = materialize(by_slot.agg(F.sum(weight).alias("seen")))
+    rhythm = observed.groupBy(*_SLOT).agg(F.sum("seen").alias("in_slot"))
     everywhere = observed.select(F.sum("seen")).scalar()
-    rhythm = observed.groupBy(*_SLOT).agg(F.sum("seen").alias("in_slot")).withColumn("share", F.col("in_slot") / everywhere)
     slots = (
         observed.groupBy("region")
         .agg(F.sum("seen").alias("level"))
@@ -43,7 +42,7 @@ def fit_demand(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
         .join(observed, ["region", *_SLOT], "left")
         .fillna(0.0)
     )
-    expected = F.col("level") * F.col("share")
+    expected = F.col("level") * F.col("in_slot") / everywhere
     adjusted = expected * (F.col("seen") + PRIOR_TRIPS) / (expected + PRIOR_TRIPS)
     rate = F.zeroifnull(F.try_divide(adjusted, F.get(F.lit(days_seen), F.col("weekday"))))
     # The last digits of a sum depend on the order of its terms, so they are cut to make the model repeatable.
@@ -53,7 +52,8 @@ def fit_demand(trips: DataFrame, first_day: date, last_day: date) -> DataFrame:
 def forecast_demand(model: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """``predicted_trips`` for every region of the model, every given day and every time of day."""
     days = model.withColumn("day_date", F.explode(F.expr(f"sequence(date'{first_day}', date'{last_day}')")))
-    return days.where("weekday(day_date) = weekday").selectExpr("region", "day_date", "time_bucket", "rate as predicted_trips")
+    matching = days.where("weekday(day_date) = weekday")
+    return matching.selectExpr("region", "day_date", "time_bucket", "rate as predicted_trips")
 
 
 def backtest_demand(model: DataFrame, trips: DataFrame, first_day: date, last_day: date) -> DataFrame:

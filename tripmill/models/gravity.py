@@ -4,6 +4,7 @@ F is the number of trips from one cell to another, O all that leave the first, D
 distance between them. Spark aggregates the covariances, and the three normal equations are solved in columns.
 """
 
+from collections.abc import Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import DataFrame
@@ -27,7 +28,8 @@ def fit_gravity(trips: DataFrame, min_pairs: int = 30) -> DataFrame:
     """The coefficients and R² of each region with at least ``min_pairs`` cell pairs; null if the fit is not unique."""
     variables = (*_FACTORS, "flow")
     moments = [f"avg(ln_{name}) as mean_{name}" for name in variables]
-    moments += [f"covar_pop(ln_{a}, ln_{b}) as {_covariance(a, b)}" for a, b in combinations_with_replacement(variables, 2)]
+    for a, b in combinations_with_replacement(variables, 2):
+        moments.append(f"covar_pop(ln_{a}, ln_{b}) as {_covariance(a, b)}")
     regions = _observations(trips).groupBy("region").agg(F.count("*").alias("pair_count"), *map(F.expr, moments))
 
     variances = [_covariance(name, name) for name in _FACTORS]
@@ -38,7 +40,8 @@ def fit_gravity(trips: DataFrame, min_pairs: int = 30) -> DataFrame:
     weights = {}
     for name in _FACTORS:
         with_flow = ["flow" if factor == name else factor for factor in _FACTORS]
-        weights[f"{name}_weight"] = F.expr(f"if({unique}, try_divide({_determinant(with_flow)}, {_determinant(_FACTORS)}), null)")
+        quotient = f"try_divide({_determinant(with_flow)}, {_determinant(_FACTORS)})"
+        weights[f"{name}_weight"] = F.expr(f"if({unique}, {quotient}, null)")
 
     explained = " + ".join(f"{name}_weight * {_covariance(name, 'flow')}" for name in _FACTORS)
     return with_computed(regions.where(F.col("pair_count") >= min_pairs), weights).selectExpr(
@@ -63,7 +66,7 @@ def _covariance(a: str, b: str) -> str:
     return "_by_".join(sorted((a, b)))
 
 
-def _determinant(columns: list[str] | tuple[str, ...]) -> str:
+def _determinant(columns: Sequence[str]) -> str:
     """The determinant of the covariances of the three factors with three ``columns``, for Cramer's rule."""
     (a, b, c), (d, e, f), (g, h, i) = ([_covariance(row, column) for column in columns] for row in _FACTORS)
     return f"({a} * ({e} * {i} - {f} * {h}) - {b} * ({d} * {i} - {f} * {g}) + {c} * ({d} * {h} - {e} * {g}))"

@@ -19,7 +19,7 @@ _STEPS_PER_CHECK = 8
 def hub_scores(
     trips: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, max_task_links: int = MAX_TASK_LINKS
 ) -> DataFrame:
-    """The ``score`` of each region's cells. It is final once no step changes it by more than the share ``tolerance``."""
+    """The ``score`` of each region's cells, final once no step changes one by more than the share ``tolerance``."""
 
     def score_region(links: pd.DataFrame) -> pd.DataFrame:
         return _score_in_task(links, damping, tolerance)
@@ -58,6 +58,7 @@ def _score_with_joins(links: DataFrame, damping: float, tolerance: float) -> Dat
             arriving = shares.join(visits, node).selectExpr("region", "destination", "visits * passed_on")
             visits = start.union(arriving).groupBy(*node).agg(F.sum("visits").alias("visits"))
         visits = materialize(visits)
-        settled = visits.join(before, node).where(f"visits - before > visits * {tolerance * _STEPS_PER_CHECK}").isEmpty()
+        changed = visits.join(before, node).where(f"visits - before > visits * {tolerance * _STEPS_PER_CHECK}")
+        settled = changed.isEmpty()
     totals = materialize(visits.groupBy("region").agg(F.sum("visits").alias("total")))
     return visits.join(totals, "region").selectExpr(*node, "visits / total as score")

@@ -23,21 +23,24 @@ _LEVELS = 19
 _SWEEPS = 4
 _TRIALS = 24
 
+_CENTRES = "region string, centres array<struct<lon double, lat double>>"
+
 
 def pickup_centres(trips: DataFrame, count: int = 8, max_cells: int = MAX_SUMMARY_CELLS) -> DataFrame:
     """``count`` centres, numbered from west to east, for each region with origins in at least that many cells.
 
     Every centre is a real origin, so it lies on the globe and has at least one trip.
     """
-    origins = materialize(located(trips).selectExpr("region", "origin_geohash", "origin_lon as lon", "origin_lat as lat"))
 
     def choose(summary: pd.DataFrame) -> pd.DataFrame:
-        summary = summary.sort_values(["lon", "lat"])
-        chosen = summary.iloc[_medoids(summary["lon"].to_numpy(), summary["lat"].to_numpy(), summary["trips"].to_numpy(), count)]
-        return pd.DataFrame({"region": [summary["region"].iloc[0]], "centres": [chosen[["lon", "lat"]].to_dict("records")]})
+        lon, lat, weight = summary.sort_values(["lon", "lat"])[["lon", "lat", "trips"]].to_numpy().T
+        chosen = [{"lon": lon[at], "lat": lat[at]} for at in _medoids(lon, lat, weight, count)]
+        return pd.DataFrame({"region": [summary["region"].iloc[0]], "centres": [chosen]})
 
-    summaries = spread(_summarize(origins, count, max_cells), "region").groupBy("region")
-    centres = materialize(summaries.applyInPandas(choose, "region string, centres array<struct<lon double, lat double>>"))
+    columns = ("region", "origin_geohash", "origin_lon as lon", "origin_lat as lat")
+    origins = materialize(located(trips).selectExpr(*columns))
+    summaries = spread(_summarize(origins, count, max_cells), "region")
+    centres = materialize(summaries.groupBy("region").applyInPandas(choose, _CENTRES))
 
     own = [F.get("centres", at) for at in range(count)]
     distances = F.array(*(distance_metres(F.col("lon"), F.col("lat"), centre["lon"], centre["lat"]) for centre in own))
@@ -61,9 +64,11 @@ def _summarize(origins: DataFrame, min_geohashes: int, max_cells: int) -> DataFr
     """At most ``max_cells`` rows per region: one origin from each grid cell, and the cell's number of ``trips``."""
     one_origin = [F.expr(f"min_by({axis}, xxhash64(lon, lat)) as {axis}") for axis in ("lon", "lat")]
     position = [F.expr(f"floor(lon / {_FINEST[0]}D) as x"), F.expr(f"floor(lat / {_FINEST[1]}D) as y")]
-    finest = materialize(origins.groupBy("region", "origin_geohash", *position).agg(F.count("*").alias("trips"), *one_origin))
+    by_cell = origins.groupBy("region", "origin_geohash", *position)
+    finest = materialize(by_cell.agg(F.count("*").alias("trips"), *one_origin))
 
-    sizes = finest.groupBy("region").agg(F.count("*").alias("cells"), F.count_distinct("origin_geohash").alias("geohashes"))
+    geohashes = F.count_distinct("origin_geohash").alias("geohashes")
+    sizes = finest.groupBy("region").agg(F.count("*").alias("cells"), geohashes)
     regions = materialize(sizes.where(F.col("geohashes") >= min_geohashes))
     coarsened = (
         finest.join(regions.where(F.col("cells") > max_cells), "region", "left_semi")

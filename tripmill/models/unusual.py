@@ -19,7 +19,7 @@ ASPECTS = ("origin", "destination", "length", "hour", "year", "datasource", "reg
 
 
 def fit_normal_mix(trips: DataFrame) -> DataFrame:
-    """The ``surprise`` of each ``value`` of each ``aspect`` within a ``scope``, which is a region or, as 0, all trips."""
+    """The ``surprise`` of each hashed ``value`` of each ``aspect``, per ``scope``: a hashed region, or 0 for all."""
     values = ", ".join(f"'{aspect}', {aspect}_scope, {aspect}_value" for aspect in ASPECTS)
     stacked = _with_aspects(trips).selectExpr(f"stack({len(ASPECTS)}, {values}) as (aspect, scope, value)")
     counts = materialize(stacked.groupBy("aspect", "scope", "value").count())

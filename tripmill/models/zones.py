@@ -19,7 +19,7 @@ _NODES_TO_TRY = 300
 
 
 def travel_zones(trips: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
-    """Each cell with its ``end_count`` and ``zone_id``, the first geohash of its zone. Trips within a cell are ignored."""
+    """Each cell with its ``end_count`` and ``zone_id``, its zone's first geohash. Trips within a cell don't count."""
     both_ways = "stack(2, origin_geohash, destination_geohash, destination_geohash, origin_geohash) as (zone, other)"
     between = located(trips).where("origin_geohash != destination_geohash").selectExpr("region", both_ways)
     links = materialize(between.groupBy("region", "zone", "other").agg(F.count("*").alias("trips")))

@@ -4,7 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.times import day_of, micros_between
-from tripmill.operators.events import EVENTS_PER_BLOCK, current_events, histories, in_sequence, job_records, state_or_queued
+from tripmill.operators.events import (
+    EVENTS_PER_BLOCK,
+    current_events,
+    histories,
+    in_sequence,
+    job_records,
+    state_or_queued,
+)
 from tripmill.operators.load_reports import trips_per_job
 from tripmill.operators.ordered import exact_percentiles, running_totals
 from tripmill.schemas import COUNTERS, JOB_STATE
@@ -57,6 +64,7 @@ def reconcile_counters(jobs: DataFrame, events: DataFrame, trips: DataFrame) ->
 def daily_throughput(jobs: DataFrame, events: DataFrame) -> DataFrame:
     """Per day and execution mode: jobs, failures, rows, and the end-to-end time and speed of the completed jobs."""
     completed = F.col("status") == "completed"
+    stored = F.when(completed, F.col("rows_processed"))
     seconds = F.when(completed, F.greatest(micros_between(F.col("created_at"), F.col("finished_at")), F.lit(0)) / 1e6)
     return (
         job_records(jobs, events)
@@ -67,7 +75,7 @@ def daily_throughput(jobs: DataFrame, events: DataFrame) -> DataFrame:
             F.count_if(F.col("status") == "failed").alias("jobs_failed"),
             *(F.sum(counter).alias(counter) for counter in COUNTERS),
             F.avg(seconds).alias("mean_seconds"),
-            F.try_divide(F.sum(F.when(completed, F.col("rows_processed"))), F.sum(seconds) / 60).alias("rows_per_minute"),
+            F.try_divide(F.sum(stored), F.sum(seconds) / 60).alias("rows_per_minute"),
         )
     )
 

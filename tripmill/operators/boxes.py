@@ -61,10 +61,11 @@ def match_boxes(trips: DataFrame, boxes: DataFrame) -> DataFrame:
 
 def _tiles_of_boxes(boxes: DataFrame) -> DataFrame:
     edges = {"west": ("min_lon", 180), "south": ("min_lat", 90), "east": ("max_lon", 180), "north": ("max_lat", 90)}
+    on_globe = (f"least(greatest({bound}, -{most}), {most}) as {edge}" for edge, (bound, most) in edges.items())
     zoom = " + ".join(f"int(greatest(east - west, north - south) > {size * _TILES_ACROSS})" for size in _TILE_DEGREES)
     sizes = ", ".join(f"{size}D" for size in _TILE_DEGREES)
     return (
-        boxes.selectExpr("*", *(f"least(greatest({b}, -{most}), {most}) as {edge}" for edge, (b, most) in edges.items()))
+        boxes.selectExpr("*", *on_globe)
         .selectExpr("*", f"{zoom} as zoom", f"array({sizes})[{zoom}] as size")
         .selectExpr("*", "explode(sequence(floor(west / size), floor(east / size))) as tile_column")
         .selectExpr("*", "explode(sequence(floor(south / size), floor(north / size))) as tile_row")

@@ -31,7 +31,8 @@ def require_raw_fields(rows: DataFrame) -> None:
 
 def split_messages(messages: DataFrame) -> DataFrame:
     """Add the five raw fields to rows that carry them, in the standard order, in ``csv_line``."""
-    return with_computed(messages, {"_fields": split_csv(F.col("csv_line"))}).withColumns(_message_fields()).drop("_fields")
+    split = with_computed(messages, {"_fields": split_csv(F.col("csv_line"))})
+    return split.withColumns(_message_fields()).drop("_fields")
 
 
 def strip_fields(rows: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def valid_trips(checked: DataFrame) -> DataFrame:
 
 def failed_rows(checked: DataFrame) -> DataFrame:
     """The invalid rows of ``check_rows`` as they came, with the first field that fails, why, and how many fail."""
-    return checked.where("not is_valid").drop("region", "datasource", *_TYPED).select("*", "failure.*").drop("is_valid", "failure")
+    failed = checked.where("not is_valid").drop("is_valid", "region", "datasource", *_TYPED)
+    return failed.select("*", "failure.*").drop("failure")
 
 
 def clean_trips(rows: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tripmill.functions.text import strip
 from tripmill.operators.cleaning import fingerprint
 from tripmill.operators.frames import MAX_BROADCAST_ROWS, first_per_key, with_computed
 from tripmill.schemas import ENDS
+from tripmill.session import materialize
 
 LOAD_ORDER = ("received_at", "job_id", "row_no")
 
@@ -49,3 +50,19 @@ def rehashed(trips: DataFrame) -> DataFrame:
     unreadable = F.isnull("origin_lon") | F.isnull("destination_lon")
     rewritten = trips.withColumns(canonical).withColumnRenamed("row_hash", "old_hash")
     return with_computed(rewritten, {"row_hash": F.when(unreadable, F.col("old_hash")).otherwise(fingerprint(*parts))})
+
+
+def repair_actions(rewritten: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The rows of ``rehashed`` that are ``dropped`` for an earlier one in ``order``, or kept but ``rehashed``.
+
+    ``order`` must include ``trip_id`` and ``old_hash``.
+    """
+    spellings = rewritten.groupBy("row_hash").agg(F.min(F.struct(*order)).alias("kept"), F.count("*").alias("copies"))
+    changes = rewritten.join(materialize(spellings.where("copies > 1")), "row_hash", "left").selectExpr(
+        "trip_id",
+        "old_hash",
+        "case when old_hash != kept.old_hash then 'dropped' when old_hash != row_hash then 'rehashed' end as action",
+        "row_hash as new_hash",
+        "if(copies > 1, kept.trip_id, trip_id) as kept_trip_id",
+    )
+    return changes.where("action is not null")

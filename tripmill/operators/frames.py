@@ -44,5 +44,6 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     The task count is explicit because adaptive execution, which goes by bytes, would merge these tasks.
     """
     spark = frame.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    return frame.repartition(tasks, *keys)
+    before_merging = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    usual = int(before_merging or spark.conf.get("spark.sql.shuffle.partitions"))
+    return frame.repartition(max(spark.sparkContext.defaultParallelism, usual), *keys)

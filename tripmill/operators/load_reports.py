@@ -29,9 +29,8 @@ def trips_per_job(trips: DataFrame, name: str) -> DataFrame:
 
 def breakdown_of_repeats(raw: DataFrame, stored: DataFrame) -> DataFrame:
     """A dry run: per job, how many rows are invalid, already stored, repeats within it, repeats of others, or new."""
-    copies = materialize(
-        check_rows(raw).groupBy("row_hash", "job_id").agg(F.count("*").alias("copies"), F.min("received_at").alias("at"))
-    )
+    by_trip_and_job = check_rows(raw).groupBy("row_hash", "job_id")
+    copies = materialize(by_trip_and_job.agg(F.count("*").alias("copies"), F.min("received_at").alias("at")))
     read = copies.groupBy("job_id").agg(
         F.sum("copies").alias("rows_total"), F.expr("sum(if(row_hash is null, copies, 0)) as rows_failed")
     )
@@ -140,7 +139,6 @@ def job_overlaps(raw: DataFrame, stripe_size: int = JOBS_PER_STRIPE) -> DataFram
     return (
         shared.join(sizes.toDF("job_a", "trips_a"), "job_a")
         .join(sizes.toDF("job_b", "trips_b"), "job_b")
-        .selectExpr(
-            "job_a", "job_b", "trips_a", "trips_b", "shared_trips", "shared_trips / least(trips_a, trips_b) as containment"
-        )
+        .select("job_a", "job_b", "trips_a", "trips_b", "shared_trips")
+        .withColumn("containment", F.expr("shared_trips / least(trips_a, trips_b)"))
     )

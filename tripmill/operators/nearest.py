@@ -12,11 +12,12 @@ from tripmill.operators.enrich import located
 from tripmill.operators.frames import prefixed, spread, with_computed
 from tripmill.operators.search_grid import SLACK_METRES, cover, own_cell
 from tripmill.schemas import COORDINATES, ENDS
-from tripmill.session import materialize
+from tripmill.session import materialize, run_together
 
 MAX_SITES_PER_CELL = 500
 
 _SLICE = ["region", "day_date", "time_bucket"]
+_SITE = [*_SLICE, *COORDINATES]
 
 # Search cells are this many times the reach: wide where sites are sparse, and from narrow to twice that in a crowd.
 _WIDE, _NARROW = 8, 2
@@ -27,27 +28,31 @@ def nearest_trips(trips: DataFrame, max_gap: float = 1000, max_sites_per_cell: i
 
     Ties go to the lowest ``trip_id``. The search is exact; in a crowd it only looks as far as it has to.
     """
-    placed = materialize(located(trips).select("trip_id", *_SLICE, *COORDINATES))
-    sites = materialize(placed.groupBy(*_SLICE, *COORDINATES).agg(F.min("trip_id").alias("id"), F.count("*").alias("trips")))
-
-    copies = placed.join(sites.where("trips > 1"), [*_SLICE, *COORDINATES]).where("trip_id != id")
-    among_copies = (
-        copies.selectExpr("stack(2, trip_id, id, id, trip_id) as (trip_id, other)")
-        .groupBy("trip_id")
-        .agg(F.min("other").alias("match_trip_id"), F.lit(0.0).alias("gap_metres"))
-    )
+    placed = materialize(located(trips).select("trip_id", *_SITE))
+    sites = materialize(placed.groupBy(*_SITE).agg(F.min("trip_id").alias("id"), F.count("*").alias("trips")))
 
-    far_sighted = {"reach": F.lit(float(max_gap)), "size": F.lit(float(max_gap * _WIDE))}
-    seekers = targets = sites.withColumns(far_sighted)
+    seekers = targets = sites.withColumns({"reach": F.lit(float(max_gap)), "size": F.lit(float(max_gap * _WIDE))})
     cells = seekers.groupBy(*_SLICE, own_cell("size")).count()
-    crowded = materialize(cells.where(F.col("count") > max_sites_per_cell).select(*_SLICE).distinct())
+    crowded, shared = run_together(
+        trips.sparkSession,
+        lambda: materialize(cells.where(F.col("count") > max_sites_per_cell).select(*_SLICE).distinct()),
+        lambda: materialize(sites.where("trips > 1")),
+    )
     if not crowded.isEmpty():
-        near_sighted = materialize(_with_short_reach(sites.join(crowded, _SLICE, "left_semi"), max_gap))
-        sizes = materialize(near_sighted.where("trips = 1").select(*_SLICE, "size").distinct())
+        dense = materialize(_with_short_reach(sites.join(crowded, _SLICE, "left_semi"), max_gap))
+        sizes = materialize(dense.where("trips = 1").select(*_SLICE, "size").distinct())
         sparse = seekers.join(crowded, _SLICE, "left_anti")
-        seekers = sparse.unionByName(near_sighted)
-        targets = sparse.unionByName(near_sighted.drop("size").join(sizes, _SLICE))
-    return _nearest_within_reach(seekers.where("trips = 1"), targets, max_gap).unionByName(among_copies)
+        seekers = sparse.unionByName(dense)
+        targets = sparse.unionByName(dense.drop("size").join(sizes, _SLICE))
+    alone = _nearest_within_reach(seekers.where("trips = 1"), targets, max_gap)
+    return alone.unionByName(_nearest_at_same_site(placed, shared))
+
+
+def _nearest_at_same_site(placed: DataFrame, shared_sites: DataFrame) -> DataFrame:
+    """A site's lowest trip is the match of all its others, and the lowest of those is its own."""
+    others = placed.join(shared_sites, _SITE).where("trip_id != id")
+    both_ways = others.selectExpr("stack(2, trip_id, id, id, trip_id) as (trip_id, other)")
+    return both_ways.groupBy("trip_id").agg(F.min("other").alias("match_trip_id"), F.lit(0.0).alias("gap_metres"))
 
 
 def _nearest_within_reach(seekers: DataFrame, targets: DataFrame, max_gap: float) -> DataFrame:

@@ -83,4 +83,5 @@ def exact_percentiles(
 def _bin_at_position(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The bin that holds the value at ``position``, with that position now counted from the start of the bin."""
     below = F.sum("candidates").over(Window.partitionBy(*keys, "percent").orderBy("low")) - F.col("candidates")
-    return histogram.withColumn("position", F.col("position") - below).where("position between 1 and candidates").drop("bin")
+    within = histogram.withColumn("position", F.col("position") - below)
+    return within.where("position between 1 and candidates").drop("bin")

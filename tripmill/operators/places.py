@@ -25,7 +25,8 @@ def cell_flows(trips: DataFrame, lengths: Sequence[int] = (4, 5, 6)) -> DataFram
 
     The trips are counted once, in the finest cells. The coarser layers are summed from those counts.
     """
-    ends = located(trips).selectExpr("*", "stack(2, true, origin_geohash, false, destination_geohash) as (leaves, cell)")
+    both_ends = "stack(2, true, origin_geohash, false, destination_geohash) as (leaves, cell)"
+    ends = located(trips).selectExpr("*", both_ends)
     leaves = F.col("leaves")
     stays = [leaves & (coarser("origin_geohash", n) == coarser("destination_geohash", n)) for n in lengths]
     finest = ends.groupBy("cell", "time_bucket").agg(
@@ -105,7 +106,8 @@ def hotspots(trips: DataFrame, times_mean: int = 2) -> DataFrame:
         .selectExpr("node as a", f"(y + north) * {GRID_SIDE}L + pmod(x + east, {GRID_SIDE}) as b")
         .join(busy.selectExpr("node as b"), "b", "left_semi")
     )
-    cells = busy.join(connected_components(touching), "node", "left").withColumn("area", F.coalesce("component", "node"))
+    connected = busy.join(connected_components(touching), "node", "left")
+    cells = connected.withColumn("area", F.coalesce("component", "node"))
     areas = cells.groupBy("area").agg(
         F.min("cell").alias("area_id"), F.count("*").alias("area_cells"), F.sum("end_count").alias("area_ends")
     )

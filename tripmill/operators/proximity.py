@@ -70,8 +70,9 @@ def trip_clusters(
     else:
         links = _measured(_neighbours(_as_extents(points), close, _CELL_WIDTHS[0]), close)
         components = connected_components(links.selectExpr("a_trip_id as a", "b_trip_id as b"))
-    clusters = components.groupBy("component").agg(F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size"))
-    return components.join(materialize(clusters), "component").selectExpr("node as trip_id", "cluster_id", "cluster_size")
+    described = [F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")]
+    clusters = materialize(components.groupBy("component").agg(*described))
+    return components.join(clusters, "component").selectExpr("node as trip_id", "cluster_id", "cluster_size")
 
 
 def _components_through_bundles(points: DataFrame, close: Closeness, max_per_cell: int) -> DataFrame:
@@ -97,8 +98,11 @@ def _components_through_bundles(points: DataFrame, close: Closeness, max_per_cel
         links = _close_trips(doubtful, bundles, members, close).selectExpr("a_id as a", "b_id as b").distinct()
         components = connected_components(links.union(components))
 
-    labelled = bundles.join(components.toDF("id", "component"), "id", "left").where("trips > 1 or component is not null")
-    labelled = materialize(labelled.select("bundle", F.coalesce("component", "id").alias("component")))
+    labelled = materialize(
+        bundles.join(components.toDF("id", "component"), "id", "left")
+        .where("trips > 1 or component is not null")
+        .select("bundle", F.coalesce("component", "id").alias("component"))
+    )
     return materialize(members.join(labelled, "bundle").selectExpr("trip_id as node", "component"))
 
 
@@ -182,12 +186,11 @@ def _close_trips(pairs: DataFrame, bundles: DataFrame, members: DataFrame, close
     """The close trips of each pair of bundles, found in tiles of bounded size."""
     own = bundles.selectExpr("id as own", "bundle", f"ceil(trips / {TRIPS_PER_TILE}) as own_tiles")
     other = prefixed(bundles.selectExpr("id as other", *_EXTENT), "b_", keep=["other"])
+    both_ways = pairs.selectExpr("*", "stack(2, a_id, b_id, b_id, a_id) as (own, other)")
+    sides = materialize(both_ways.join(own, "own").join(other, "other"))
     # Only the trips that come near the other bundle's extent take part.
     facing = materialize(
-        pairs.selectExpr("*", "stack(2, a_id, b_id, b_id, a_id) as (own, other)")
-        .join(own, "own")
-        .join(other, "other")
-        .join(prefixed(_as_extents(members).drop("id"), "a_", keep=["bundle"]), "bundle")
+        sides.join(prefixed(_as_extents(members).drop("id"), "a_", keep=["bundle"]), "bundle")
         .where(_extents_near(close))
         .selectExpr(
             "a_id",

@@ -28,9 +28,8 @@ def route_sketches(trips: DataFrame) -> DataFrame:
 
 def route_estimates(sketches: DataFrame) -> DataFrame:
     """Distinct routes per region and week, per region and in all, from ``route_sketches`` alone. Null means "all"."""
-    return sketches.rollup("region", "week_start").agg(
-        F.sum("trip_count").alias("trip_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("route_estimate")
-    )
+    routes = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("route_estimate")
+    return sketches.rollup("region", "week_start").agg(F.sum("trip_count").alias("trip_count"), routes)
 
 
 def length_profile(trips: DataFrame, percents: Sequence[int] = (50, 90, 99), accuracy: int = 2000) -> DataFrame:

@@ -14,6 +14,7 @@ def daily_growth(trips: DataFrame) -> DataFrame:
     """Per load day: trips added and held so far, jobs, and the weeks that it touched and that it reopened."""
     loads = trips.groupBy(day_of(F.col("created_at")).alias("load_date"), "week_start", "ingestion_job_id").count()
     weeks = loads.groupBy("load_date", "week_start").agg(F.sum("count").alias("trips"))
+    # The filter keeps every row. It makes both uses of ``loads`` need the same columns, so they share one scan.
     jobs = loads.where("count > 0").groupBy("load_date").agg(F.count_distinct("ingestion_job_id").alias("job_count"))
     days = (
         weeks.withColumn("reopened", F.col("load_date") > F.min("load_date").over(Window.partitionBy("week_start")))
@@ -31,7 +32,7 @@ def daily_growth(trips: DataFrame) -> DataFrame:
 
 
 def arrival_lags(trips: DataFrame) -> DataFrame:
-    """Per datasource, exact percentiles of the seconds from a trip to its load, and the trips loaded after their week."""
+    """Per datasource: exact percentiles of the seconds from trip to load, and the trips loaded after their week."""
     late = F.expr("int(date(created_at) >= date_add(week_start, 7))")
     lags = trips.withColumns({"lag": micros_between(F.col("trip_ts"), F.col("created_at")), "after_week_end": late})
     sources = exact_percentiles(lags, ["datasource"], "lag", (50, 90, 99), sums=["after_week_end"])
@@ -73,6 +74,7 @@ def volume_anomalies(trips: DataFrame, factor: float = 2, margin: float = 5) ->
     )
     count, baseline = F.col("trip_count"), F.col("baseline")
     kind = F.when(count > baseline * factor + margin, "spike").when(baseline > count * factor + margin, "drop")
+    # The filter keeps every row. It makes both uses of ``counts`` need the same columns, so they share one scan.
     active_days = counts.where("trips > 0").select("day_date").distinct()
     flagged = days.withColumn("kind", kind).where("kind is not null")
     return flagged.join(active_days, "day_date", "left_semi").select(*flagged.columns)

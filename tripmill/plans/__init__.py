@@ -3,5 +3,5 @@
 A plan only wires sources, operators and jobs together. One that writes tables puts them under ``output``, or by
 default in a scratch folder that lasts as long as the application. The input tables are never changed.
 
-Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL. The tests compare the two.
+Where a result is fixed, ``<module>_sql`` states it in DuckDB's SQL, and the tests compare the two.
 """

@@ -11,7 +11,8 @@ from tripmill.sources.tables import read_dated_trips, read_raw_rows, read_table,
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store a route sketch per region and week, and estimate distinct routes at every level from those alone."""
-    return sketches.route_estimates(saved(sketches.route_sketches(read_trips(spark, data_dir)), output, "route_sketches"))
+    stored = saved(sketches.route_sketches(read_trips(spark, data_dir)), output, "route_sketches")
+    return sketches.route_estimates(stored)
 
 
 def approx_distance_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,8 +20,8 @@ def register_uploads(spark: SparkSession, data_dir: str, output: str | None = No
     log = open_warehouse(spark, output).log
     log.queue(_land(spark, data_dir, output)[0])
     verdicts = screen_uploads(read_table(spark, data_dir, "uploads")).select("job_id", "refusal")
-    registered = log.records().select("job_id", "original_filename", "source_name", "execution_mode", "file_hash", "status")
-    return verdicts.join(registered, "job_id", "left")
+    columns = ("job_id", "original_filename", "source_name", "execution_mode", "file_hash", "status")
+    return verdicts.join(log.records().select(*columns), "job_id", "left")
 
 
 def file_manifest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -54,7 +54,8 @@ def uploads_to_weekly_averages(spark: SparkSession, data_dir: str, output: str |
 
 def export_trips_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the stored trips as CSV files that a load accepts, and return them as read back."""
-    return _write_and_read(csv_files.as_raw_trips(read_table(spark, data_dir, "trips")), output_path(spark, output, "export"))
+    trips = csv_files.as_raw_trips(read_table(spark, data_dir, "trips"))
+    return _write_and_read(trips, output_path(spark, output, "export"))
 
 
 def load_test_files(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = 0) -> DataFrame:

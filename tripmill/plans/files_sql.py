@@ -17,7 +17,8 @@ FILE_MANIFEST = statement("SELECT job_id, sha256(csv_text) AS file_hash FROM scr
 CSV_HEADER_REPORT = statement(
     f"""
     SELECT job_id, header_ok,
-        coalesce(array_to_string([r FOR r IN {REQUIRED_NAMES} IF NOT list_contains(names, r)], ','), '') AS missing_names,
+        coalesce(array_to_string([r FOR r IN {REQUIRED_NAMES} IF NOT list_contains(names, r)], ','), '')
+            AS missing_names,
         len([n FOR n IN names IF NOT list_contains({REQUIRED_NAMES}, n)]) AS unexpected_count,
         len([r FOR r IN {REQUIRED_NAMES} IF len([n FOR n IN names IF n = r]) > 1]) AS repeated_count,
         greatest(len(lines) - 1, 0) AS data_rows
@@ -40,7 +41,8 @@ INGEST_CSV_UPLOADS = statement(
 
 UPLOADS_TO_WEEKLY_AVERAGES = statement(
     """
-    SELECT region, count(*) FILTER (added) AS trips_added, count(*) AS trip_count, count(DISTINCT week_start) AS week_count,
+    SELECT region, count(*) FILTER (added) AS trips_added, count(*) AS trip_count,
+        count(DISTINCT week_start) AS week_count,
         (trip_count - trips_added) / greatest(count(DISTINCT week_start) FILTER (NOT added), 1) AS average_before,
         trip_count / week_count AS average_after
     FROM (SELECT region, week_start, false AS added FROM stored UNION ALL SELECT region, week_start, true FROM fresh)

@@ -22,7 +22,8 @@ def demand_forecast(
     """Forecast trips per region, day and time of day for the days after training, beside what really happened."""
     trips = read_dated_trips(spark, data_dir)
     model = saved(demand.fit_demand(trips, train_from, train_until), output, "demand_model")
-    return demand.backtest_demand(model, trips, train_until + timedelta(days=1), train_until + timedelta(days=days_ahead))
+    first_day, last_day = train_until + timedelta(days=1), train_until + timedelta(days=days_ahead)
+    return demand.backtest_demand(model, trips, first_day, last_day)
 
 
 def destination_prediction(

@@ -13,7 +13,8 @@ BULK_LOAD_TRIPS = statement(
 RESUME_INTERRUPTED_LOADS = statement(
     """
     SELECT job_id, status AS previous_status, count(*) AS rows_total, count(*) FILTER (NOT is_valid) AS rows_failed,
-        any_value(kept) AS rows_kept, coalesce(any_value(added), 0) AS rows_added, rows_kept + rows_added AS rows_processed
+        any_value(kept) AS rows_kept, coalesce(any_value(added), 0) AS rows_added,
+        rows_kept + rows_added AS rows_processed
     FROM judged JOIN interrupted USING (job_id) LEFT JOIN additions USING (job_id)
     GROUP BY job_id, status""",
     RAW_ROWS,
@@ -46,7 +47,8 @@ INGEST_PROGRESS_EVENTS = statement(
 
 STAGED_DATABASE_MERGE = statement(
     """
-    SELECT week_start, count(*) FILTER (kind = 'before') AS rows_before, count(*) FILTER (kind = 'staged') AS rows_staged,
+    SELECT week_start, count(*) FILTER (kind = 'before') AS rows_before,
+        count(*) FILTER (kind = 'staged') AS rows_staged,
         count(*) FILTER (kind = 'inserted') AS rows_inserted, rows_before + rows_inserted AS rows_after
     FROM (SELECT week_start, 'before' AS kind FROM stored
           UNION ALL SELECT week_start, 'staged' FROM valid
@@ -66,7 +68,9 @@ QUARANTINE_FAILED_ROWS = statement(
 )
 
 NORMALIZE_TRIP_ROWS = statement(
-    f"SELECT job_id, row_no, region, {COORDINATES}, origin_wkt, destination_wkt, trip_ts, datasource, row_hash FROM valid",
+    f"""
+    SELECT job_id, row_no, region, {COORDINATES}, origin_wkt, destination_wkt, trip_ts, datasource, row_hash
+    FROM valid""",
     RAW_ROWS,
 )
 
@@ -103,5 +107,6 @@ OVERLAPPING_LOADS = statement(
         count(*) / least(a.size, b.size) AS containment
     FROM held a JOIN held b ON a.row_hash = b.row_hash AND a.job_id < b.job_id GROUP BY 1, 2, 3, 4""",
     RAW_ROWS,
-    "held AS (SELECT *, count(*) OVER (PARTITION BY job_id) AS size FROM (SELECT DISTINCT job_id, row_hash FROM valid))",
+    """held AS (
+        SELECT *, count(*) OVER (PARTITION BY job_id) AS size FROM (SELECT DISTINCT job_id, row_hash FROM valid))""",
 )

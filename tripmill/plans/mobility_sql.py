@@ -12,19 +12,22 @@ roots AS (SELECT node, min(root) AS root FROM reached GROUP BY node)"""
 
 CELL_FLOW_HEATMAP = statement(
     """
-    SELECT cell_length, cell, time_bucket, count(*) FILTER (cell = a) AS departures, count(*) FILTER (cell = b) AS arrivals,
+    SELECT cell_length, cell, time_bucket, count(*) FILTER (cell = a) AS departures,
+        count(*) FILTER (cell = b) AS arrivals,
         count(*) FILTER (a = b) AS internal_trips, arrivals - departures AS net_inflow
     FROM (SELECT *, unnest(list_distinct([a, b])) AS cell FROM layers) GROUP BY 1, 2, 3""",
     STORED,
     """layers AS (
-        SELECT cell_length, time_bucket, left(origin_geohash, cell_length) AS a, left(destination_geohash, cell_length) AS b
+        SELECT cell_length, time_bucket, left(origin_geohash, cell_length) AS a,
+            left(destination_geohash, cell_length) AS b
         FROM placed, (VALUES (4), (5), (6)) v(cell_length))""",
 )
 
 COMMUTE_PAIRS = statement(
     """
     SELECT region, home_cell, work_cell, sum(there)::BIGINT AS outbound_trips, sum(back)::BIGINT AS return_trips,
-        (sum(least(there, back)) FILTER (there + back > 0))::BIGINT AS matched_trips, count(there + back) AS matched_days
+        (sum(least(there, back)) FILTER (there + back > 0))::BIGINT AS matched_trips,
+        count(there + back) AS matched_days
     FROM outbound FULL JOIN returns USING (region, home_cell, work_cell, day_date)
     WHERE home_cell != work_cell GROUP BY ALL HAVING matched_days > 0""",
     STORED,
@@ -49,7 +52,8 @@ HOTSPOT_AREAS = statement(
               UNION ALL SELECT destination_geohash, destination_lon, destination_lat FROM placed)
         GROUP BY cell QUALIFY count(*) * count(*) OVER () >= 2 * sum(count(*)) OVER ())""",
     """links AS MATERIALIZED (
-        SELECT p.cell AS a, q.cell AS b FROM busy p, busy q WHERE abs(p.y - q.y) <= 1 AND abs(p.x - q.x) IN (0, 1, 32767))""",
+        SELECT p.cell AS a, q.cell AS b FROM busy p, busy q
+        WHERE abs(p.y - q.y) <= 1 AND abs(p.x - q.x) IN (0, 1, 32767))""",
     _ROOTS,
 )
 
@@ -89,7 +93,8 @@ SIMILAR_TRIP_CLUSTERS = statement(
     "SELECT node AS trip_id, root AS cluster_id, count(*) OVER (PARTITION BY root) AS cluster_size FROM roots",
     STORED,
     f"""links AS MATERIALIZED (
-        SELECT a.trip_id AS a, b.trip_id AS b FROM placed a JOIN placed b ON a.region = b.region AND a.trip_id != b.trip_id
+        SELECT a.trip_id AS a, b.trip_id AS b
+        FROM placed a JOIN placed b ON a.region = b.region AND a.trip_id != b.trip_id
             AND b.trip_ts BETWEEN a.trip_ts - INTERVAL 900 SECONDS AND a.trip_ts + INTERVAL 900 SECONDS
         WHERE {_ORIGINS_APART} <= 500 AND {_DESTINATIONS_APART} <= 500)""",
     _ROOTS,

@@ -3,7 +3,9 @@
 from tripmill.plans.shared_sql import EVENTS, STATE, STORED, percentile, statement
 
 JOB_SNAPSHOTS = statement(
-    f"SELECT job_id, source_name, execution_mode, {STATE}, created_at, started_at, finished_at, updated_at FROM snapshots",
+    f"""
+    SELECT job_id, source_name, execution_mode, {STATE}, created_at, started_at, finished_at, updated_at
+    FROM snapshots""",
     EVENTS,
 )
 
@@ -17,7 +19,8 @@ JOB_COUNTER_RECONCILIATION = statement(
               (SELECT count(*) FROM trips WHERE ingestion_job_id = ids.job_id) AS rows_stored
           FROM ids LEFT JOIN latest USING (job_id))""",
     EVENTS,
-    "ids AS (SELECT job_id FROM ingestion_jobs UNION SELECT job_id FROM reports UNION SELECT ingestion_job_id FROM trips)",
+    """ids AS (
+        SELECT job_id FROM ingestion_jobs UNION SELECT job_id FROM reports UNION SELECT ingestion_job_id FROM trips)""",
 )
 
 LOAD_THROUGHPUT_DAILY = statement(
@@ -81,7 +84,8 @@ STORE_GROWTH_DAILY = statement(
 
 LATE_ARRIVAL_PROFILE = statement(
     f"""
-    SELECT datasource, count(*) AS trip_count, {percentile("delay", 50)} AS p50_lag, {percentile("delay", 90)} AS p90_lag,
+    SELECT datasource, count(*) AS trip_count,
+        {percentile("delay", 50)} AS p50_lag, {percentile("delay", 90)} AS p90_lag,
         {percentile("delay", 99)} AS p99_lag, count(*) FILTER (created_at >= week_start + 7) AS after_week_end
     FROM (SELECT *, (epoch_us(created_at) - epoch_us(trip_ts)) / 1e6 AS delay FROM stored) GROUP BY datasource""",
     STORED,
@@ -90,7 +94,8 @@ LATE_ARRIVAL_PROFILE = statement(
 DATASOURCE_OUTAGES = statement(
     """
     SELECT datasource, day_date + 1 AS first_silent_day, lead(day_date) OVER w - 1 AS last_silent_day,
-        lead(day_date) OVER w - day_date - 1 AS silent_days, count(*) AS trips_before, lead(count(*)) OVER w AS trips_after
+        lead(day_date) OVER w - day_date - 1 AS silent_days,
+        count(*) AS trips_before, lead(count(*)) OVER w AS trips_after
     FROM stored GROUP BY datasource, day_date WINDOW w AS (PARTITION BY datasource ORDER BY day_date)
     QUALIFY silent_days > 0""",
     STORED,
@@ -98,7 +103,8 @@ DATASOURCE_OUTAGES = statement(
 
 DAILY_VOLUME_ANOMALIES = statement(
     """
-    SELECT *, CASE WHEN trip_count > 2 * baseline + 5 THEN 'spike' WHEN baseline > 2 * trip_count + 5 THEN 'drop' END AS kind
+    SELECT *, CASE WHEN trip_count > 2 * baseline + 5 THEN 'spike'
+        WHEN baseline > 2 * trip_count + 5 THEN 'drop' END AS kind
     FROM (SELECT region, day_date, coalesce(n, 0) AS trip_count, baseline
           FROM baselines LEFT JOIN daily USING (region, day_date))
     WHERE kind IS NOT NULL""",

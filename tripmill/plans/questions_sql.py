@@ -20,7 +20,8 @@ SIMILAR_TRIP_GROUPS = statement(
 
 SIMILAR_GROUP_REQUESTS = statement(
     f"""
-    SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY week_start, count(*) DESC, {GROUP}) AS row_rank,
+    SELECT request_id,
+        row_number() OVER (PARTITION BY request_id ORDER BY week_start, count(*) DESC, {GROUP}) AS row_rank,
         {GROUP}, week_start, count(*) AS trip_count
     FROM placed JOIN (SELECT * RENAME (region AS r, time_bucket AS b) FROM group_requests)
         ON (r IS NULL OR r = region) AND (b IS NULL OR b = time_bucket) AND {IN_DATES}
@@ -85,7 +86,8 @@ WEEKLY_AVERAGE_REQUESTS = statement(
     f"""matches AS (
         SELECT request_id, week_start FROM asked, stored WHERE region = asked_region AND {IN_DATES}
         UNION ALL
-        SELECT request_id, week_start FROM asked, placed WHERE filter_type = 'bounding_box' AND {IN_BOX} AND {IN_DATES})""",
+        SELECT request_id, week_start FROM asked, placed
+        WHERE filter_type = 'bounding_box' AND {IN_BOX} AND {IN_DATES})""",
 )
 
 WEEKLY_REGION_TREND = statement(
@@ -116,7 +118,8 @@ LATEST_DATASOURCE_TOP_REGIONS = f"""
     FROM ({TOP_REGION_TRIPS}) GROUP BY region"""
 
 REGIONS_FOR_DATASOURCE = """
-    SELECT region, row_number() OVER (ORDER BY region) AS row_rank FROM trips WHERE datasource = 'kerb_hop' GROUP BY region"""
+    SELECT region, row_number() OVER (ORDER BY region) AS row_rank
+    FROM trips WHERE datasource = 'kerb_hop' GROUP BY region"""
 
 FILTERED_TRIP_EXTRACT = statement(
     f"""
@@ -131,6 +134,7 @@ FILTERED_TRIP_EXTRACT = statement(
 )
 
 SOURCE_LINEAGE_REPORT = """
-    SELECT source_name, execution_mode, datasource, count(*) AS trip_count, count(DISTINCT ingestion_job_id) AS job_count,
+    SELECT source_name, execution_mode, datasource, count(*) AS trip_count,
+        count(DISTINCT ingestion_job_id) AS job_count,
         count(DISTINCT region) AS region_count, min(trip_ts) AS first_trip_ts, max(trip_ts) AS last_trip_ts
     FROM trips LEFT JOIN ingestion_jobs ON job_id = ingestion_job_id GROUP BY ALL"""

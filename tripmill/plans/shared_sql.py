@@ -23,7 +23,8 @@ def _numbers(point: str, number: str) -> str:
 def _geohash(end: str) -> str:
     x = f"least(floor({end}_lon * 4096 / 45)::BIGINT + 16384, 32767)"
     y = f"least(floor({end}_lat * 8192 / 45)::BIGINT + 16384, 32767)"
-    code = f"list_sum([(({x} >> i) & 1) * (2::BIGINT << (2 * i)) + (({y} >> i) & 1) * (1 << (2 * i)) FOR i IN range(15)])"
+    bits = f"(({x} >> i) & 1) * (2::BIGINT << (2 * i)) + (({y} >> i) & 1) * (1 << (2 * i))"
+    code = f"list_sum([{bits} FOR i IN range(15)])"
     digit = f"'0123456789bcdefghjkmnpqrstuvwxyz'[(({code}::BIGINT >> (25 - 5 * k)) & 31) + 1]"
     return f"CASE WHEN {end}_lon IS NOT NULL THEN array_to_string([{digit} FOR k IN range(6)], '') END"
 
@@ -64,7 +65,8 @@ FINGERPRINT = f"""sha256({_strip("region")} || '|' || origin_text || '|' || dest
 # stored: trips with derived columns. placed: those with two readable points.
 STORED = rf"""
 stored_numbers AS (
-    SELECT *, {_numbers("origin_wkt", _STORED_NUMBER)} AS o, {_numbers("destination_wkt", _STORED_NUMBER)} AS d FROM trips
+    SELECT *, {_numbers("origin_wkt", _STORED_NUMBER)} AS o, {_numbers("destination_wkt", _STORED_NUMBER)} AS d
+    FROM trips
 ),
 stored_points AS (
     SELECT *, abs(o[1]) <= 180 AND abs(o[2]) <= 90 AS o_ok, abs(d[1]) <= 180 AND abs(d[2]) <= 90 AS d_ok,
@@ -115,7 +117,9 @@ valid AS (
         origin_text AS origin_wkt, destination_text AS destination_wkt, trip_ts, s AS datasource, row_hash, {_DERIVED}
     FROM spelled
 ),
-firsts AS (SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY row_hash ORDER BY received_at, job_id, row_no) = 1),
+firsts AS (
+    SELECT * FROM valid QUALIFY row_number() OVER (PARTITION BY row_hash ORDER BY received_at, job_id, row_no) = 1
+),
 fresh AS (SELECT * FROM firsts WHERE row_hash NOT IN (SELECT row_hash FROM trips))"""
 
 RAW_ROWS = f"incoming AS (SELECT * FROM raw_trips), {_CLEANED}"
@@ -130,7 +134,7 @@ incoming AS (
 
 REQUIRED_NAMES = "['datasource', 'datetime', 'destination_coord', 'origin_coord', 'region']"
 
-# screened: every upload with its refusal. files: the accepted ones, split into lines. incoming: rows under good headers.
+# screened: every upload with its refusal. files: the accepted ones, in lines. incoming: rows under good headers.
 UPLOADS = rf"""
 screened AS (
     SELECT *, lower({_strip("coalesce(nullif(execution_mode, ''), 'local')")}) AS mode,

@@ -45,10 +45,10 @@ def control_event_ingest(spark: SparkSession, data_dir: str, output: str | None
     warehouse = stocked_warehouse(spark, data_dir, output)
     raw = read_raw_rows(spark, data_dir)
     _play_events(ControlIngest(warehouse, raw), data_dir)
-    unseen = not_yet_stored(clean_trips(raw).select("job_id", "row_hash").distinct(), read_table(spark, data_dir, "trips"))
-    return warehouse.log.records().join(unseen.groupBy("job_id").count(), "job_id", "left").selectExpr(
-        "job_id", "rows_total", "rows_failed", "zeroifnull(count) as unseen_trips", "rows_processed"
-    )
+    held = clean_trips(raw).select("job_id", "row_hash").distinct()
+    unseen = not_yet_stored(held, read_table(spark, data_dir, "trips")).groupBy("job_id").count()
+    jobs = warehouse.log.records().join(unseen.toDF("job_id", "unseen_trips"), "job_id", "left").fillna(0)
+    return jobs.select("job_id", "rows_total", "rows_failed", "unseen_trips", "rows_processed")
 
 
 def stream_daily_groups(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -60,7 +60,8 @@ def stream_daily_groups(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_box_weekly_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Weekly trip counts for the boxes in ``average_requests``, kept live from the trip messages."""
-    job = LiveBoxCounts(spark, output_path(spark, output, "live_boxes"), read_table(spark, data_dir, "average_requests"))
+    requests = read_table(spark, data_dir, "average_requests")
+    job = LiveBoxCounts(spark, output_path(spark, output, "live_boxes"), requests)
     _play_messages(job, data_dir)
     return job.table.read()
 

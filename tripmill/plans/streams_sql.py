@@ -76,7 +76,8 @@ JOB_STATUS_FEED = statement(
 STREAM_SILENT_JOBS = statement(
     """
     SELECT job_id, event_no, event_ts AS silent_from,
-        (epoch_us(coalesce(next_ts, newest)) - epoch_us(event_ts)) / 1e6 AS silent_seconds, next_ts IS NULL AS still_open
+        (epoch_us(coalesce(next_ts, newest)) - epoch_us(event_ts)) / 1e6 AS silent_seconds,
+        next_ts IS NULL AS still_open
     FROM (SELECT *, lead(event_ts) OVER (PARTITION BY job_id ORDER BY event_no) AS next_ts FROM history),
         (SELECT max(event_ts) AS newest FROM reports)
     WHERE status = 'processing' AND silent_seconds > 15""",

@@ -29,7 +29,9 @@ def canonicalize_stored_trips(spark: SparkSession, data_dir: str, output: str |
     return maintenance.canonicalize(open_warehouse(spark, output).trips, trips).drop("old_hash")
 
 
-def incremental_daily_groups(spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2) -> DataFrame:
+def incremental_daily_groups(
+    spark: SparkSession, data_dir: str, output: str | None = None, loads: int = 2
+) -> DataFrame:
     """Load the raw rows as they arrived, refreshing the daily groups after each load, and return those that changed."""
     warehouse = stocked_warehouse(spark, data_dir, output)
     maintenance.refresh_daily_groups(warehouse)
@@ -64,13 +66,14 @@ def compact_trip_store(spark: SparkSession, data_dir: str, output: str | None =
     store = open_warehouse(spark, output).trips
     for number, trips in enumerate(arrival_waves(read_table(spark, data_dir, "trips"), "created_at", loads)):
         store.append(with_derived_columns(trips), Batch("history", number))
-    before = maintenance.file_counts(store).selectExpr("week_start", "files as files_before")
+    before = maintenance.partition_sizes(store).selectExpr("week_start", "files as files_before")
     maintenance.compact(store)
-    after = maintenance.file_counts(store).selectExpr("week_start", "files as files_after")
-    weeks = store.read().groupBy("week_start").agg(
+    after = maintenance.partition_sizes(store).selectExpr("week_start", "files as files_after")
+    content = [
         F.count("*").alias("trip_count"),
         F.count_distinct("ingestion_job_id").alias("job_count"),
         F.min("row_hash").alias("least_hash"),
         F.max("row_hash").alias("greatest_hash"),
-    )
+    ]
+    weeks = store.read().groupBy("week_start").agg(*content)
     return weeks.join(before, "week_start").join(after, "week_start")

@@ -12,14 +12,17 @@ from tripmill.plans.shared_sql import (
 )
 
 BACKFILL_DERIVED_COLUMNS = statement(
-    f"SELECT row_hash, {COORDINATES}, origin_geohash, destination_geohash, time_bucket, week_start, day_date FROM stored",
+    f"""
+    SELECT row_hash, {COORDINATES}, origin_geohash, destination_geohash, time_bucket, week_start, day_date
+    FROM stored""",
     STORED,
 )
 
 CANONICALIZE_STORED_TRIPS = statement(
     """
     SELECT trip_id, if(trip_id = kept_trip_id, 'rehashed', 'dropped') AS action, new_hash, kept_trip_id
-    FROM (SELECT *, first(trip_id) OVER (PARTITION BY new_hash ORDER BY created_at, trip_id) AS kept_trip_id FROM hashed)
+    FROM (SELECT *, first(trip_id) OVER (PARTITION BY new_hash ORDER BY created_at, trip_id) AS kept_trip_id
+          FROM hashed)
     WHERE trip_id != kept_trip_id OR new_hash != row_hash""",
     STORED,
     f"hashed AS (SELECT *, {CANONICAL_POINTS}, coalesce({FINGERPRINT}, row_hash) AS new_hash FROM stored_points)",

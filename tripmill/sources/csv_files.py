@@ -60,9 +60,8 @@ def scan_trips(files: DataFrame, location: str | Sequence[str]) -> DataFrame:
     A file may be read in several splits, so ``row_no`` is unknown.
     """
     lines = with_computed(data_lines(files.where("header_ok"), location), {"fields": split_csv(F.col("line"))})
-    fields = (
-        empty_to_null(unquote(F.expr(f"get(fields, positions[{at}])"))).alias(field) for at, field in enumerate(RAW_FIELDS)
-    )
+    written = {field: F.expr(f"get(fields, positions[{at}])") for at, field in enumerate(RAW_FIELDS)}
+    fields = (empty_to_null(unquote(text)).alias(field) for field, text in written.items())
     return lines.select("job_id", F.expr("bigint(null) as row_no"), F.expr("created_at as received_at"), *fields)
 
 

@@ -82,7 +82,8 @@ def parquet_shape(context: SparkContext, url: str) -> ParquetShape:
     """The shape of a file that ``DataFrame.inputFiles`` has named."""
     jvm = context._jvm
     path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(url))
-    file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, context._jsc.hadoopConfiguration())
+    settings = context._jsc.hadoopConfiguration()
+    file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
     with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
         return ParquetShape(reader.getRowGroups().size(), reader.getRecordCount())
 

@@ -38,7 +38,8 @@ def list_csv_files(spark: SparkSession, location: str, empty_only: bool = False)
     uri = Folder(spark.sparkContext, location).uri
     files, path = arrow_location(uri)
     top = files.get_file_info(path)
-    folder, entries = (uri.rpartition("/")[0], [top]) if top.is_file else (uri, files.get_file_info(fs.FileSelector(path)))
+    folder = uri.rpartition("/")[0] if top.is_file else uri
+    entries = [top] if top.is_file else files.get_file_info(fs.FileSelector(path))
     found = [entry for entry in entries if _is_visible_csv(entry) and not (empty_only and entry.size)]
     columns = {
         "storage_path": pa.array([f"{folder}/{entry.base_name}" for entry in found], pa.string()),

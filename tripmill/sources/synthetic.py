@@ -38,12 +38,12 @@ def synthetic_trips(
     def of_region(values: list) -> Column:
         return F.get(F.lit(values), F.col("region_no"))
 
+    def edge(bound: str) -> Column:
+        return of_region([int(getattr(box, bound) * _STEPS_PER_DEGREE) for box in regions.values()]).cast("long")
+
     def steps(coordinate: str) -> Column:
         axis = coordinate.rpartition("_")[2]
-        low, high = (
-            of_region([int(getattr(box, f"{bound}_{axis}") * _STEPS_PER_DEGREE) for box in regions.values()]).cast("long")
-            for bound in ("min", "max")
-        )
+        low, high = edge(f"min_{axis}"), edge(f"max_{axis}")
         return low + draw(coordinate, high - low + 1)
 
     tasks = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_TASK)

@@ -73,6 +73,12 @@ class VersionedTable:
         """The rows written between two versions. If the table was only appended to, these are its new rows."""
         return self._scan(sorted(self._folders(self.version(until)) - self._folders(self.version(since))))
 
+    def files(self) -> DataFrame:
+        """The table's data files, each with its partition, ``path``, ``bytes`` and ``rows``."""
+        file = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")]
+        content = self._open(sorted(self._folders(self.version())))
+        return content.groupBy(*self._partition_columns, *file).agg(F.count("*").alias("rows"))
+
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into. They are dates, so the calendar bounds their number."""
         return sorted(row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect())
@@ -170,7 +176,10 @@ class VersionedTable:
         return {self._folder(write, value) for value, writes in version.partitions.items() for write in writes}
 
     def _scan(self, folders: list[str]) -> DataFrame:
+        return self._open(folders).selectExpr(*self.schema)
+
+    def _open(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(ddl({**self.schema, "write": "string"}))
         if folders:
             reader = reader.option("basePath", self.path)
-        return reader.parquet(*map(without_wildcards, folders)).select(*self.schema)
+        return reader.parquet(*map(without_wildcards, folders))

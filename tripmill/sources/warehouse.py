@@ -1,7 +1,7 @@
 """The written tables of one installation: trips, their daily groups, failed rows, jobs and job events."""
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from tripmill.schemas import (
     STORED_TRIPS,
     TYPED_EVENTS,
 )
-from tripmill.session import cached, run_together
+from tripmill.session import cached, materialize, run_together
 from tripmill.sources.versioned import Batch, VersionedTable
 
 # Within a week, files are sorted so that Parquet statistics skip row groups for a region or a box.
@@ -43,9 +43,8 @@ class Warehouse:
 class JobLog:
     """A table with one row per load job, and a table of the events published about them.
 
-    The methods take jobs with the columns of ``schemas.INGESTION_JOBS``, of which only ``job_id`` and ``created_at``
-    are needed. The latter decides a job's partition, so it must be the same in every call. A job's row describes its
-    latest attempt; the events keep them all.
+    Jobs are given with the columns of ``schemas.INGESTION_JOBS``, of which only ``job_id`` and ``created_at`` are
+    needed. A job's row describes its latest attempt; the events keep them all.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -63,17 +62,16 @@ class JobLog:
         self.jobs.overwrite(_with_week(records))
 
     def queue(self, jobs: DataFrame) -> None:
-        """Register jobs as queued."""
-        self._record(_blank(jobs, "queued"))
+        """Register as queued the jobs that are not known yet."""
+        self._record(_blank(self._as_registered(jobs).where("not registered"), "queued"))
 
-    @staticmethod
-    def new_attempt(jobs: DataFrame) -> DataFrame:
+    def new_attempt(self, jobs: DataFrame) -> DataFrame:
         """The records of jobs that begin processing now, to be passed to ``start``, ``finish`` and ``fail``."""
-        return _blank(jobs, "processing").withColumn("started_at", utc_now())
+        return _blank(self._as_registered(jobs), "processing").withColumn("started_at", utc_now())
 
-    def start(self, attempt: DataFrame, newly_queued: bool = True) -> None:
-        """Show jobs as processing. Unless that was done before, their queued event is published first."""
-        self._record(attempt, passing=["queued"] if newly_queued else [])
+    def start(self, attempt: DataFrame) -> None:
+        """Show jobs as processing. Those that were not registered get their queued event first."""
+        self._record(attempt, events="if(registered, array(status), array('queued', status))")
 
     def finish(self, attempt: DataFrame, counters: DataFrame, batch: Batch | None = None) -> None:
         """Give jobs their ``counters``, zero by default, and mark them completed, or failed if they have an error."""
@@ -90,14 +88,24 @@ class JobLog:
         """Append typed events, each with its JSON payload, and return them as written."""
         return self.events.append(with_payload(events).withColumn("event_day", day_of(F.col("event_ts"))), batch)
 
-    def _record(self, records: DataFrame, passing: Sequence[str] = (), batch: Batch | None = None) -> None:
-        """Upsert job records, and publish an event for each status in ``passing`` and then for their own."""
+    def _as_registered(self, jobs: DataFrame) -> DataFrame:
+        """Add the flag ``registered``. A job that the table already has keeps its names, file and creation time."""
+        if not self.jobs.version().number:
+            return jobs.withColumn("registered", F.lit(False))
+        jobs = materialize(_with_nulls(jobs, INGESTION_JOBS.keys() - set(jobs.columns)))
+        known = self.records().select("job_id", F.struct(*INGESTION_JOBS).alias("known"))
+        joined = jobs.join(known.join(jobs.select("job_id"), "job_id", "left_semi"), "job_id", "left")
+        kept = {name: F.coalesce(f"known.{name}", name) for name in INGESTION_JOBS if name != "job_id"}
+        return joined.withColumns({**kept, "registered": F.isnotnull("known")}).drop("known")
+
+    def _record(self, records: DataFrame, events: str = "array(status)", batch: Batch | None = None) -> None:
+        """Upsert job records, and publish an event for each status in the array expression ``events``."""
         now = utc_now()
         stamped = _with_week(records.withColumns({"updated_at": now, "finished_at": F.when(is_final(), now)}))
-        statuses = F.posexplode(F.array(*map(F.lit, passing), "status")).alias("step", "event")
+        statuses = F.posexplode(F.expr(events)).alias("step", "event")
         # Numbers taken from the clock rise from one attempt at a job to the next without a look at its past events.
         numbered = {"event_no": F.col("step") + time.time_ns() // 1000, "status": F.col("event"), "event_ts": now}
-        with cached(stamped.select(*self.jobs.schema)) as rows:
+        with cached(stamped.select(*self.jobs.schema, "registered")) as rows:
             run_together(
                 self.spark,
                 lambda: self.jobs.upsert(rows, ["job_id"], batch),
@@ -106,9 +114,13 @@ class JobLog:
 
 
 def _blank(jobs: DataFrame, status: str) -> DataFrame:
-    unknown = JOB_RECORDS.keys() - (INGESTION_JOBS.keys() & set(jobs.columns))
-    nulls = {name: F.expr(f"cast(null as {JOB_RECORDS[name]})") for name in sorted(unknown)}
-    return jobs.withColumns(nulls | {"status": F.lit(status), **dict.fromkeys(COUNTERS, F.expr("0L"))})
+    """Full records for jobs that have a registration and nothing else yet."""
+    records = _with_nulls(jobs, JOB_RECORDS.keys() - (INGESTION_JOBS.keys() & set(jobs.columns)))
+    return records.withColumns({"status": F.lit(status), **dict.fromkeys(COUNTERS, F.expr("0L"))})
+
+
+def _with_nulls(jobs: DataFrame, names: Iterable[str]) -> DataFrame:
+    return jobs.withColumns({name: F.expr(f"cast(null as {JOB_RECORDS[name]})") for name in sorted(names)})
 
 
 def _with_week(records: DataFrame) -> DataFrame:

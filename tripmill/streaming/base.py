@@ -45,7 +45,7 @@ class StreamJob(ABC):
         """Write one cached micro-batch. Passing ``batch`` to every write makes a replay harmless."""
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Start or resume. With ``every``, such as ``"1 minute"``, it runs until stopped; else until it has caught up."""
+        """Start or resume. It stops once it has caught up, unless ``every`` gives an interval such as "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.transform(stream).writeStream.outputMode(self.output_mode).trigger(**trigger)
         with configured(self.spark, self._settings()):

@@ -142,7 +142,8 @@ class SilenceWatch(StreamJob):
 
     def _update_ended(self, touched: DataFrame, events: DataFrame, weeks: list[str], batch: Batch) -> None:
         judged = ended_silences(events, self.longer_than).withColumn("week", week_of(F.col("silent_from")))
-        self.ended.replace(weeks, self.ended.read(weeks).join(touched, "job_id", "left_anti").unionByName(judged), batch)
+        others = self.ended.read(weeks).join(touched, "job_id", "left_anti")
+        self.ended.replace(weeks, others.unionByName(judged), batch)
 
     def _update_ongoing(self, touched: DataFrame, events: DataFrame, batch: Batch) -> None:
         others = self._running.read().join(touched, "job_id", "left_anti")

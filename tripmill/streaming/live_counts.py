@@ -103,10 +103,10 @@ class LiveRegionBoard(StreamJob):
         trip = {"row_hash": "string", "region": "string", "datasource": "string", "trip_ts": "timestamp_ntz"}
         latest = {"latest_trip_ts": "timestamp_ntz", "latest_datasource": "string"}
         tally = {"region": "string", "week_start": "date", "trip_count": "bigint", **latest}
-        ranks = {"region": "string", "region_rank": "bigint", "trip_count": "bigint", "average_trips_per_week": "double"}
+        ranks = {"region": "string", "region_rank": "bigint", "trip_count": "bigint"}
         self._counted = VersionedTable(spark, f"{path}/counted_trips", {**trip, "week_start": "date"}, "week_start")
         self._tallies = VersionedTable(spark, f"{path}/weekly_tallies", tally)
-        self.table = VersionedTable(spark, f"{path}/board", {**ranks, **latest})
+        self.table = VersionedTable(spark, f"{path}/board", {**ranks, "average_trips_per_week": "double", **latest})
         if not self.table.version().number:
             self._start_from(with_calendar(history))
 

@@ -124,7 +124,10 @@ def test_each_landed_file_gets_one_outcome_despite_a_crash(warehouse, tmp_path):
     expected = [("a 100%", "completed", 1, 1, 0), ("b", "completed", 3, 1, 1)]
     expected += [("c", "failed", 0, 0, 0), ("empty", "failed", 0, 0, 0)]
     assert_same_rows(warehouse.log.records().select("source_name", "status", *COUNTERS), expected)
-    assert (warehouse.trips.read().count(), warehouse.log.events.read().count()) == (2, 4)
+    assert warehouse.trips.read().count() == 2
+    # The empty file started no batch, so it went through an ordinary load with its two opening events.
+    published = dict(warehouse.log.events.read().groupBy("event").count().collect())
+    assert published == {"completed": 2, "failed": 2, "queued": 1, "processing": 1}
 
 
 def test_a_registered_upload_keeps_its_one_record_when_the_stream_loads_it(spark, warehouse, tmp_path):

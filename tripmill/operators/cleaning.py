@@ -17,7 +17,6 @@ from tripmill.schemas import COORDINATES, ENDS, RAW_FIELDS
 
 MAX_LABEL_LENGTH = 255
 
-_STRIPPED = [f"{field}_stripped" for field in RAW_FIELDS]
 _FAULTS = [f"{field}_fault" for field in RAW_FIELDS]
 _TYPED = [*COORDINATES, "origin_wkt", "destination_wkt", "trip_ts", "row_hash"]
 

@@ -13,7 +13,10 @@ _FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 def strip(text: Column) -> Column:
     """Remove outer Unicode white space; ``trim`` alone removes only plain spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Nearly all text starts and ends with a visible ASCII character, which is several times quicker to see.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    unpadded = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(unpadded, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def empty_to_null(text: Column) -> Column:

@@ -94,10 +94,10 @@ def _stored(
     batch is simply tried again, so its jobs show only their outcome.
     """
     spark, log = warehouse.spark, warehouse.log
+    if batch is None:
+        log.start(attempt)
     try:
         with cached(checked):
-            if batch is None:
-                run_together(spark, lambda: log.start(attempt), checked.count)
             added, _ = run_together(
                 spark,
                 lambda: append_new_trips(warehouse.trips, valid_trips(checked), batch=batch),

@@ -92,23 +92,26 @@ def in_sequence(events: DataFrame, block_size: int = EVENTS_PER_BLOCK) -> DataFr
     A job's events are ordered in blocks of consecutive event numbers. Only one summary per block is ordered across
     the whole job, so a job that floods the channel is still spread over many tasks.
     """
-    entry = F.struct("event_no", "event_ts", "status", *COUNTERS)
-    final_no = F.when(is_final(), F.col("event_no"))
-    blocked = events.withColumn("block", F.expr(f"event_no div {block_size}"))
-
-    earlier_blocks = Window.partitionBy("job_id").orderBy("block")
-    summaries = blocked.groupBy("job_id", "block").agg(F.max(entry).alias("tail"), F.min(final_no).alias("final_no"))
+    details = ["event_no", *(name for name in events.columns if name not in ("event_no", "job_id"))]
+    packed = events.select("job_id", F.expr(f"event_no div {block_size} as block"), F.struct(*details).alias("this"))
+    # Both uses of ``blocked`` read its whole struct under the same filter, so they share one scan and one shuffle.
+    blocked = packed.where("job_id is not null and block is not null").repartition("job_id", "block")
+
+    final_no = F.min(F.when(F.col("this.status").isin(*FINAL_STATUSES), F.col("this.event_no")))
+    summaries = blocked.groupBy("job_id", "block").agg(F.max("this").alias("tail"), final_no.alias("final_no"))
+    up_to_block = Window.partitionBy("job_id").orderBy("block")
     carried = summaries.select(
         "job_id",
         "block",
-        F.lag("tail").over(earlier_blocks).alias("carried"),
-        F.min("final_no").over(earlier_blocks).alias("final_no"),
+        F.lag("tail").over(up_to_block).alias("carried"),
+        F.min("final_no").over(up_to_block).alias("final_no"),
     )
 
-    before = F.lag(entry).over(Window.partitionBy("job_id", "block").orderBy("event_no"))
-    ordered = blocked.join(carried, ["job_id", "block"]).withColumn("previous", F.coalesce(before, "carried"))
-    once = ordered.where("not (event_no <=> previous.event_no)")
-    return once.select(*events.columns, "previous", F.expr("(event_no > final_no) is true as after_final"))
+    before = F.lag("this").over(Window.partitionBy("job_id", "block").orderBy("this.event_no"))
+    ordered = blocked.join(carried.hint("merge"), ["job_id", "block"])
+    linked = ordered.withColumn("previous", F.coalesce(before, "carried"))
+    once = linked.where("not this.event_no <=> previous.event_no")
+    return once.selectExpr("job_id", "this.*", "previous", "(this.event_no > final_no) is true as after_final")
 
 
 def histories(events: DataFrame) -> DataFrame:

@@ -42,7 +42,7 @@ def top_groups(trips: DataFrame, per_week: int = 5) -> DataFrame:
     by_size = Window.partitionBy("region", "week_start").orderBy(F.desc("trip_count"), *GROUP_KEYS[1:])
     # Spark applies this rank filter in each task before the shuffle, so a busy region's week is never gathered.
     top = groups.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= per_week)
-    return top.join(totals, ["region", "week_start"], "left").selectExpr(
+    return top.join(totals, ["region", "week_start"]).selectExpr(
         "region",
         "week_start",
         "bigint(place) as group_rank",

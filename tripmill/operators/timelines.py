@@ -1,6 +1,6 @@
 """Trips over time: growth of the store, late arrivals, outages, anomalies and peaks.
 
-Every window here runs over counts per day or per second, so the calendar bounds it, not the number of trips.
+Every window here runs over counts per day or per second, never over single trips.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -12,23 +12,24 @@ from tripmill.operators.ordered import exact_percentiles
 
 def daily_growth(trips: DataFrame) -> DataFrame:
     """Per load day: trips added and held so far, jobs, and the weeks that it touched and that it reopened."""
-    loads = trips.groupBy(day_of(F.col("created_at")).alias("load_date"), "week_start", "ingestion_job_id").count()
-    weeks = loads.groupBy("load_date", "week_start").agg(F.sum("count").alias("trips"))
-    # The filter keeps every row. It makes both uses of ``loads`` need the same columns, so they share one scan.
-    jobs = loads.where("count > 0").groupBy("load_date").agg(F.count_distinct("ingestion_job_id").alias("job_count"))
-    days = (
-        weeks.withColumn("reopened", F.col("load_date") > F.min("load_date").over(Window.partitionBy("week_start")))
-        .groupBy("load_date")
-        .agg(
-            F.sum("trips").alias("trips_added"),
-            F.count("*").alias("weeks_touched"),
-            F.count_if("reopened").alias("weeks_reopened"),
-        )
+    # One pass counts both per week and per job. The rows of jobs have no week, and then fold into one row per day.
+    by_week, by_job = ["load_date", "week_start"], ["load_date", "ingestion_job_id"]
+    weeks = (
+        trips.withColumn("load_date", day_of(F.col("created_at")))
+        .groupingSets([by_week, by_job], *by_week, "ingestion_job_id")
+        .agg(F.count("*").alias("trips"))
+        .groupBy(*by_week)
+        .agg(F.sum("trips").alias("trips"), F.count("ingestion_job_id").alias("jobs"))
+        .withColumn("opened", F.min("load_date").over(Window.partitionBy("week_start")))
     )
-    held = F.sum("trips_added").over(Window.orderBy("load_date")).alias("trips_total")
-    return days.join(jobs, "load_date").select(
-        "load_date", "trips_added", "job_count", held, "weeks_touched", "weeks_reopened"
+    days = weeks.groupBy("load_date").agg(
+        F.expr("sum(trips) filter (where week_start is not null) as trips_added"),
+        F.sum("jobs").alias("job_count"),
+        F.count("week_start").alias("weeks_touched"),
+        F.expr("count(week_start) filter (where opened < load_date) as weeks_reopened"),
     )
+    held = F.sum("trips_added").over(Window.orderBy("load_date")).alias("trips_total")
+    return days.select("load_date", "trips_added", "job_count", held, "weeks_touched", "weeks_reopened")
 
 
 def arrival_lags(trips: DataFrame) -> DataFrame:
@@ -59,6 +60,7 @@ def volume_anomalies(trips: DataFrame, factor: float = 2, margin: float = 5) ->
     """The days on which a region's trips spiked or dropped against the median of the four same weekdays before.
 
     One of the two must exceed ``factor`` times the other plus ``margin``, and all four days must have had trips.
+    A day on which no region has a trip is not judged.
     """
     counts = trips.groupBy("region", "day_date").agg(F.count("*").alias("trips"))
     # Each count is sent forward to the days that it is a baseline for, which also gives days without trips a row.
@@ -69,15 +71,13 @@ def volume_anomalies(trips: DataFrame, factor: float = 2, margin: float = 5) ->
             F.expr("sum(if(days_on = 0, trips, 0)) as trip_count"),
             F.expr("sort_array(collect_list(if(days_on > 0, trips, null))) as earlier"),
         )
-        .where("size(earlier) = 4")
+        .withColumn("all_regions", F.sum("trip_count").over(Window.partitionBy("day_date")))
+        .where("size(earlier) = 4 and all_regions > 0")
         .selectExpr("region", "day_date", "trip_count", "(get(earlier, 1) + get(earlier, 2)) / 2 as baseline")
     )
     count, baseline = F.col("trip_count"), F.col("baseline")
     kind = F.when(count > baseline * factor + margin, "spike").when(baseline > count * factor + margin, "drop")
-    # The filter keeps every row. It makes both uses of ``counts`` need the same columns, so they share one scan.
-    active_days = counts.where("trips > 0").select("day_date").distinct()
-    flagged = days.withColumn("kind", kind).where("kind is not null")
-    return flagged.join(active_days, "day_date", "left_semi").select(*flagged.columns)
+    return days.withColumn("kind", kind).where("kind is not null")
 
 
 def peak_hours(trips: DataFrame) -> DataFrame:

@@ -110,6 +110,7 @@ def _uploads():
         *("", BOM, "\r\n \r\n", HEADER),
         *(f"{header}\n{line(3)}\n" for header in (HEADER + ",region", HEADER + ",", HEADER.upper(), '"a,b",region')),
         line(4) + "\n" + line(5),
+        f"{HEADER}\n{BOM}{line(6)}\n\0{line(7)}\n\t\n{line(8, region='a\x1e\x1fb')}\n",
     ]
     made = [
         upload(f"upload-{at}", text, received_at=NOON + timedelta(seconds=at // 2)) for at, text in enumerate(texts)

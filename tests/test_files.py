@@ -5,6 +5,8 @@ from collections import Counter
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pytest
+
 from tests import odd_tables, rows
 from tests.compare import assert_same_rows
 from tripmill.operators.cleaning import clean_trips
@@ -25,9 +27,12 @@ def test_uploads_are_stored_byte_for_byte_and_announced_once(spark, odd_dir, tmp
     assert_same_rows(log.events.read().select("job_id", "event"), [(job_id, "queued") for job_id in paths])
 
 
-def test_awkward_names_and_split_files_are_read_whole(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("small_file_bytes", [100, 10**6])
+def test_awkward_names_and_split_files_are_read_whole(spark, tmp_path, monkeypatch, small_file_bytes):
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", small_file_bytes)
     monkeypatch.setitem(csv_files.SPLIT_SETTINGS, "spark.sql.files.maxPartitionBytes", "4096")
-    content = [rows.fields(minute) for minute in range(200)]
+    repeated_header = {name: name for name in rows.fields()}
+    content = [rows.fields(minute) if minute % 30 else repeated_header for minute in range(200)]
     text = odd_tables.BOM + odd_tables.csv_text(content, sorted(content[0]))
     names = ["a b+c%20.csv", "relev\xe9 [1]{2}*.CSV"]
     for name in (*names, "notes.txt", "_draft.csv"):
@@ -41,6 +46,14 @@ def test_awkward_names_and_split_files_are_read_whole(spark, tmp_path, monkeypat
         assert_same_rows(scanned, [row.values() for row in content] * 2)
 
 
+def test_quoted_line_breaks_can_be_allowed(spark, tmp_path):
+    content = [rows.fields(region='two\n"lines"'), rows.fields(1, datasource=None)]
+    (tmp_path / "trips.csv").write_text(odd_tables.csv_text(content, sorted(content[0]), lineterminator="\n"))
+    jobs = csv_files.inspect_headers(describe_files(list_csv_files(spark, tmp_path)))
+    scanned = csv_files.scan_trips(jobs, str(tmp_path), multi_line=True).select(*content[0])
+    assert_same_rows(scanned, [row.values() for row in content])
+
+
 def test_every_exported_file_has_the_header(spark, tmp_path):
     csv_files.write_trips_csv(synthetic.synthetic_trips(spark, 100), str(tmp_path / "out"), rows_per_file=5)
     written = list((tmp_path / "out").glob("*.csv"))

@@ -33,6 +33,7 @@ _OPTIONS = {
     "--input": {"required": True, "help": "the file or folder to read"},
     "--output": {"required": True, "help": "a new folder to write"},
     "--source-name": {"help": "the feed that the files come from; by default each file's name"},
+    "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted fields; files are then not split"},
     "--every": {"help": "keep running and look for files at this interval, such as '30 seconds'"},
     "--url": {"required": True, "help": "the JDBC address of the serving database"},
     "--rows": {"type": int, "default": 100_000, "help": "how many trips to make"},
@@ -64,7 +65,7 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("ingest", "--input", "--store", "--source-name")
+@_command("ingest", "--input", "--store", "--source-name", "--multi-line")
 def _ingest(spark: SparkSession, args: Namespace) -> Result:
     """Load a CSV file, or all in a folder, and show the outcome of each."""
     files = list_csv_files(spark, args.input)
@@ -72,7 +73,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> Result:
         raise ValueError(f"There is no file ending in .csv at {args.input}.")
     warehouse = Warehouse(spark, args.store)
     jobs = materialize(describe_files(files, args.source_name, run_id=uuid.uuid4().hex))
-    loading.load_files(warehouse, jobs, args.input)
+    loading.load_files(warehouse, jobs, args.input, multi_line=args.multi_line)
     return warehouse.log.records().join(jobs, "job_id", "left_semi")
 
 

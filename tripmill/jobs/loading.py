@@ -16,7 +16,7 @@ from tripmill.operators.enrich import with_grouping_columns, with_lineage
 from tripmill.operators.load_reports import row_counts, trips_per_job
 from tripmill.operators.uploads import HEADER_ERROR
 from tripmill.session import cached, materialize, run_together
-from tripmill.sources.csv_files import inspect_headers, scan_trips
+from tripmill.sources.csv_files import Location, inspect_headers, scan_trips
 from tripmill.sources.versioned import Batch, VersionedTable
 from tripmill.sources.warehouse import Warehouse
 
@@ -49,12 +49,12 @@ def load_rows(warehouse: Warehouse, raw: DataFrame, batch: Batch | None = None)
     A stream passes its ``batch``; the load is then applied once, however often it is replayed.
     """
     attempt = warehouse.log.new_attempt(_jobs_of(raw))
-    with _stored(warehouse, attempt, check_rows(raw), batch) as counters:
+    with _storing(warehouse, attempt, check_rows(raw), batch) as counters:
         warehouse.log.finish(attempt, counters, batch)
 
 
 def load_files(
-    warehouse: Warehouse, jobs: DataFrame, location: str | Sequence[str], batch: Batch | None = None
+    warehouse: Warehouse, jobs: DataFrame, location: Location, batch: Batch | None = None, multi_line: bool = False
 ) -> None:
     """Load the CSV file of each job from ``location``, which is their folder or a list of them.
 
@@ -63,7 +63,7 @@ def load_files(
     files = inspect_headers(jobs)
     attempt = warehouse.log.new_attempt(files)
     judged = attempt.withColumn("error_message", F.when(~F.col("header_ok"), HEADER_ERROR))
-    with _stored(warehouse, attempt, check_rows(scan_trips(files, location)), batch) as counters:
+    with _storing(warehouse, attempt, check_rows(scan_trips(files, location, multi_line)), batch) as counters:
         warehouse.log.finish(judged, counters, batch)
 
 
@@ -77,7 +77,7 @@ def resume_loads(warehouse: Warehouse, raw: DataFrame, statuses: DataFrame) -> D
     jobs = materialize(_jobs_of(raw).join(unfinished.selectExpr("job_id", "status as previous_status"), "job_id"))
     attempt = warehouse.log.new_attempt(jobs)
     checked = check_rows(raw.join(jobs, "job_id", "left_semi"))
-    with _stored(warehouse, attempt, checked) as this_run:
+    with _storing(warehouse, attempt, checked) as this_run:
         held = trips_per_job(warehouse.trips.read(), "rows_processed")
         counters = materialize(this_run.drop("rows_processed").join(held, "job_id", "left").fillna(0))
         warehouse.log.finish(attempt, counters)
@@ -85,7 +85,7 @@ def resume_loads(warehouse: Warehouse, raw: DataFrame, statuses: DataFrame) -> D
 
 
 @contextmanager
-def _stored(
+def _storing(
     warehouse: Warehouse, attempt: DataFrame, checked: DataFrame, batch: Batch | None = None
 ) -> Iterator[DataFrame]:
     """Write the new trips and the failed rows from one pass of checking, and give the counters of each job.

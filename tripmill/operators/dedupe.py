@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tripmill.functions.points import canonical_point
 from tripmill.functions.text import strip
 from tripmill.operators.cleaning import fingerprint
-from tripmill.operators.frames import MAX_BROADCAST_ROWS, first_per_key, with_computed
+from tripmill.operators.frames import first_per_key, with_computed
 from tripmill.schemas import ENDS
 from tripmill.session import materialize
 
 LOAD_ORDER = ("received_at", "job_id", "row_no")
 
+# The largest load whose eight-byte digests are sent to every executor.
+MAX_SIFTING_ROWS = 2_000_000
+
 
 def first_copies(trips: DataFrame, order: Sequence[str] = LOAD_ORDER) -> DataFrame:
     """Of the rows that share a fingerprint, the first in ``order``, so that the same job always gets the trip."""
@@ -31,10 +34,11 @@ def new_trips(
     """The first copy of each trip that is not stored yet.
 
     Copies collapse before the join, so no fingerprint is hot in it. If ``row_count``, the counted size of ``trips``,
-    shows a small load, the stored hashes are sifted as they are scanned instead of being shuffled.
+    allows it, the stored hashes are sifted as they are scanned, and only likely matches are shuffled.
     """
-    if row_count is not None and row_count <= MAX_BROADCAST_ROWS:
-        stored = stored.select("row_hash").join(F.broadcast(trips.select("row_hash")), "row_hash", "left_semi")
+    if row_count is not None and row_count <= MAX_SIFTING_ROWS:
+        digest = F.xxhash64("row_hash").alias("digest")
+        stored = stored.select("row_hash", digest).join(F.broadcast(trips.select(digest)), "digest", "left_semi")
     return not_yet_stored(first_copies(trips, order), stored)
 
 

@@ -6,6 +6,7 @@ header is looked at first, and the fields of its lines are then picked by the po
 
 import io
 from collections.abc import Sequence
+from operator import countOf
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,58 +20,49 @@ from tripmill.schemas import ENDS, RAW_FIELDS, ddl
 from tripmill.session import listing_settings, materialize, session_with
 from tripmill.sources.folders import arrow_location, without_wildcards
 
+# The one folder that holds some files, or a list of files in one folder.
+Location = str | Sequence[str]
+
 CSV_NAMES = "*.[cC][sS][vV]"
 ROWS_PER_FILE = 1_000_000
+SMALL_FILE_BYTES = 1 << 20
 
-_HEADER = ",".join(RAW_FIELDS)
-
-# Spark's CSV reader skips a line that has only these characters.
-_BLANK = "".join(map(chr, range(ord(" ") + 1)))
-
-# The reader only skips headers and blank lines. Its own field splitting would fail a job on one overlong line.
-_WHOLE_LINES = {"header": True, "sep": "\x1e\x1f", "quote": "", "inputBufferSize": 4096, "pathGlobFilter": CSV_NAMES}
+_FIVE_TEXTS = ddl(dict.fromkeys(RAW_FIELDS, "string"))
 
 # Checking a row costs far more than reading it, so splits are smaller than usual and small files packed more tightly.
 SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "32k"}
 
 
 def inspect_headers(jobs: DataFrame) -> DataFrame:
-    """Add the verdict on each job's file (see ``judge_headers``). Only the start of each file is fetched."""
-    header = F.arrow_udf(_first_lines, "string")("storage_path")
-    return materialize(judge_headers(jobs.withColumn("header", header)).drop("header"))
-
-
-def data_lines(files: DataFrame, location: str | Sequence[str]) -> DataFrame:
-    """Every non-blank ``line`` after the header of the given files, beside its file's columns.
-
-    ``location`` is the one folder that holds the files, or a list of them. Large files are split over many tasks.
-    """
-    paths = [location] if isinstance(location, str) else location
-    spark = session_with(files.sparkSession, {**SPLIT_SETTINGS, **listing_settings(files.sparkSession)})
-    lines = spark.read.schema(f"`{_HEADER}` string").options(**_WHOLE_LINES).csv(list(map(without_wildcards, paths)))
-    name = "_metadata.file_name"
-    decoded = f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})"
-    named = lines.selectExpr(f"{decoded} as name", f"`{_HEADER}` as line")
-    return files.withColumn("name", F.substring_index("storage_path", "/", -1)).join(named, "name").drop("name")
+    """Add each job's ``header`` and the verdict of ``judge_headers`` on it. Of a large file, only the start is read."""
+    inspect = F.arrow_udf(_find_headers, "header string, header_copies bigint")
+    found = jobs.withColumn("found", inspect("storage_path")).select(*jobs.columns, "found.*")
+    return materialize(judge_headers(found))
 
 
-def scan_trips(files: DataFrame, location: str | Sequence[str]) -> DataFrame:
+def scan_trips(files: DataFrame, location: Location, multi_line: bool = False) -> DataFrame:
     """The data rows of the files with a good header, as raw trips. ``files`` comes from ``inspect_headers``.
 
-    A file may be read in several splits, so ``row_no`` is unknown.
+    A large file is read by many tasks, so ``row_no`` is unknown. With ``multi_line``, quoted fields may hold line
+    breaks, at the price that each file is read by one task.
     """
-    lines = with_computed(data_lines(files.where("header_ok"), location), {"fields": split_csv(F.col("line"))})
-    written = {field: F.expr(f"get(fields, positions[{at}])") for at, field in enumerate(RAW_FIELDS)}
-    fields = (empty_to_null(unquote(text)).alias(field) for field, text in written.items())
-    return lines.select("job_id", F.expr("bigint(null) as row_no"), F.expr("created_at as received_at"), *fields)
-
-
-def header_report(files: DataFrame, location: str | Sequence[str]) -> DataFrame:
+    good = files.where("header_ok")
+    picked = [F.expr(f"get(fields, positions[{at}])") for at in range(len(RAW_FIELDS))]
+    if multi_line:
+        records = _read(good, location, "csv", _FIVE_TEXTS, header=True, multiLine=True, escape='"')
+        rows = records.withColumn("fields", F.array(*RAW_FIELDS))
+    else:
+        rows = with_computed(_data_lines(good, location), {"fields": split_csv(F.col("line"))})
+        picked = [empty_to_null(unquote(field)) for field in picked]
+    fields = (field.alias(name) for field, name in zip(picked, RAW_FIELDS, strict=True))
+    return rows.select("job_id", F.expr("bigint(null) as row_no"), F.expr("created_at as received_at"), *fields)
+
+
+def header_report(files: DataFrame, location: Location) -> DataFrame:
     """For each file of ``inspect_headers``, what is wrong with its header and how many data rows follow it."""
-    rows = data_lines(files, location).groupBy("job_id").count()
-    return files.join(rows, "job_id", "left").selectExpr(
-        "job_id", "header_ok", "missing_names", "unexpected_count", "repeated_count", "zeroifnull(count) as data_rows"
-    )
+    rows = _lines(files, location).groupBy("job_id").agg((F.count("*") - 1).alias("data_rows"))
+    verdicts = files.select("job_id", "header_ok", "missing_names", "unexpected_count", "repeated_count")
+    return verdicts.join(rows, "job_id", "left").fillna({"data_rows": 0})
 
 
 def as_raw_trips(trips: DataFrame) -> DataFrame:
@@ -88,14 +80,54 @@ def write_trips_csv(raw: DataFrame, folder: str, rows_per_file: int = ROWS_PER_F
 
 def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly what ``write_trips_csv`` wrote, including empty labels and labels with line breaks."""
-    reader = spark.read.schema(ddl(dict.fromkeys(RAW_FIELDS, "string")))
+    reader = spark.read.schema(_FIVE_TEXTS)
     return reader.csv(folder, header=True, escape='"', lineSep="\n", multiLine=True).fillna("")
 
 
-def _first_lines(uris: pa.Array) -> pa.Array:
-    headers = []
+def _read(files: DataFrame, location: Location, kind: str, schema: str, **options) -> DataFrame:
+    """The records of the given files, each beside its file's row and Spark's metadata on that ``file``."""
+    paths = [without_wildcards(path) for path in ([location] if isinstance(location, str) else location)]
+    spark = session_with(files.sparkSession, {**SPLIT_SETTINGS, **listing_settings(files.sparkSession)})
+    name = "_metadata.file_name"
+    decoded = F.expr(f"if(contains({name}, '%'), url_decode(replace({name}, '+', '%2B')), {name})")
+    records = spark.read.load(paths, kind, schema, pathGlobFilter=CSV_NAMES, **options)
+    placed = records.withColumns({"name": decoded, "file": F.col("_metadata")})
+    return files.withColumn("name", F.substring_index("storage_path", "/", -1)).join(placed, "name")
+
+
+def _lines(files: DataFrame, location: Location) -> DataFrame:
+    """Each ``line`` that is not blank. Spark's CSV parser would fail the whole job on one with very many fields."""
+    return _read(files, location, "text", "line string").where("ltrim(line) != ''")
+
+
+def _data_lines(files: DataFrame, location: Location) -> DataFrame:
+    """Each ``line`` that is not blank, but for one header per file.
+
+    A task that reads part of a file cannot tell which line came first, and need not: of the lines that equal the
+    header, as in files that were glued together, all but any one are data rows. In small files, which cost more to
+    open than to read, they were counted along with the header. In large ones they are counted here, split by split.
+    """
+    lines, carried = _lines(files, location), ["job_id", "created_at", "positions"]
+    in_small = files.where("header_copies > 1").select(*carried, "header", F.lit(0).alias("offset"), "header_copies")
+    in_large = (
+        lines.where(f"line = header and file.file_size > {SMALL_FILE_BYTES}")
+        .groupBy(*carried, "header", "file.file_block_start")
+        .count()
+    )
+    surplus = "int(header_copies) - int(row_number() over (partition by job_id order by offset) = 1) as surplus"
+    repeated = in_small.union(in_large).selectExpr("*", surplus)
+    others = lines.where("line != header").select(*carried, "line")
+    return others.union(repeated.selectExpr(*carried, "explode(array_repeat(header, surplus))"))
+
+
+def _find_headers(uris: pa.Array) -> pa.Array:
+    found = []
     for uri in uris.to_pylist():
         files, path = arrow_location(uri)
-        with io.TextIOWrapper(files.open_input_stream(path), encoding="utf-8-sig", errors="replace") as text:
-            headers.append(next((line.removesuffix("\n") for line in text if line.strip(_BLANK)), None))
-    return pa.array(headers, pa.string())
+        file = files.open_input_file(path)
+        is_small = file.size() <= SMALL_FILE_BYTES
+        with io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace") as text:
+            lines = (line.removesuffix("\n") for line in text if line.strip(" \n"))
+            header = next(lines, None)
+            found.append((header, 1 + countOf(lines, header) if is_small else None))
+    return pa.array(found, pa.struct({"header": pa.string(), "header_copies": pa.int64()}))

@@ -142,7 +142,7 @@ class VersionedTable:
         write = uuid.uuid4().hex
         typed = rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in self.schema.items()))
         ordered = typed.sortWithinPartitions(*self._sort_by) if self._sort_by else typed
-        ordered.write.partitionBy(*self._partition_columns).parquet(self._folder(write))
+        ordered.write.partitionBy(*self._partition_columns).parquet(self._folder(write), compression="zstd")
 
         partitions = {value: writes for value, writes in current.partitions.items() if not is_replaced(value)}
         for value in self._partitions_in(write):

@@ -60,7 +60,10 @@ class FileIngest(StreamJob):
 
 
 class MessageIngest(StreamJob):
-    """Loads a stream of single trips. Each invalid message goes to the table ``dead_letters`` once, with its reason."""
+    """Loads a stream of single trips, with the id of the streaming query as their job.
+
+    Each invalid message goes to the table ``dead_letters`` once, with its reason.
+    """
 
     def __init__(self, warehouse: Warehouse, name: str = "messages"):
         super().__init__(warehouse.spark, f"{warehouse.path}/streams/{name}")

@@ -9,6 +9,7 @@ from tests.rows import HEADER, fields, line
 from tripmill.cli import main
 from tripmill.operators.uploads import HEADER_ERROR
 from tripmill.sources.database import embedded_database_url
+from tripmill.sources.warehouse import Warehouse
 
 
 @pytest.fixture
@@ -83,10 +84,13 @@ def test_tables_are_loaded_and_kept_in_order(spark, run, tmp_path):
     assert run("deliver", "--input", raw, "--url", embedded_database_url(spark))[0]["rows_inserted"] == 2
 
 
-def test_unusable_requests_are_refused(run, tmp_path):
+def test_unusable_requests_are_refused(spark, run, tmp_path):
     store = ("--store", tmp_path / "store")
     (tmp_path / "trips.txt").write_text(HEADER)
     run("ingest", "--input", tmp_path / "trips.txt", *store, status=2)
     run("ingest", "--input", tmp_path / "absent", *store, status=2)
+    run("weekly-average", *store, "--region", "Veldmarrow", status=2)
+    Warehouse(spark, tmp_path / "store").trips.overwrite(rows.trips(spark, [rows.trip(1)]))
+    run("weekly-average", *store, "--region", "Veldmarrow")
     run("weekly-average", *store, status=2)
     run("weekly-average", *store, "--box", 2, 0, 1, 1, status=2)

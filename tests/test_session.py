@@ -43,3 +43,8 @@ def test_actions_run_together_all_finish_before_a_failure_is_raised(spark):
     with pytest.raises(ZeroDivisionError):
         session.run_together(spark, lambda: 1 / 0, lambda: finished.append(spark.range(5).count()))
     assert finished == [5]
+
+
+def test_a_second_session_can_be_made_after_the_builder_was_given_fixed_settings(spark):
+    type(spark).builder.config("spark.executor.memory", "3g").getOrCreate()
+    assert session.session_with(spark, {}).range(2).count() == 2

@@ -99,7 +99,7 @@ def _bulk_load(spark: SparkSession, args: Namespace) -> Result:
 @_command("resume", "--input", "--store")
 def _resume(spark: SparkSession, args: Namespace) -> Result:
     """Finish the bulk loads that failed or stalled, from their Parquet table of raw rows."""
-    warehouse = Warehouse(spark, args.store)
+    warehouse = _existing(spark, args)
     return loading.resume_loads(warehouse, spark.read.parquet(args.input), warehouse.log.records())
 
 
@@ -119,13 +119,13 @@ def _backfill(spark: SparkSession, args: Namespace) -> Result:
 @_command("job", "--store", "job_id")
 def _job(spark: SparkSession, args: Namespace) -> Result:
     """Show one job's status, counters and times."""
-    return [find_job(Warehouse(spark, args.store).log.records(), args.job_id)]
+    return [find_job(_existing(spark, args).log.records(), args.job_id)]
 
 
 @_command("follow", "--store", "job_id")
 def _follow(spark: SparkSession, args: Namespace) -> Result:
     """Show a job's snapshot, then its events as they are published, until it ends."""
-    return follow_job(Warehouse(spark, args.store).log, args.job_id)
+    return follow_job(_existing(spark, args).log, args.job_id)
 
 
 @_command("groups", "--store", *_FILTERS, "--limit")
@@ -162,7 +162,7 @@ def _regions(spark: SparkSession, args: Namespace) -> Result:
 @_command("sql", "--store", "statement")
 def _sql(spark: SparkSession, args: Namespace) -> Result:
     """Run a statement over the views trips, trip_groups_daily and ingestion_jobs."""
-    warehouse = Warehouse(spark, args.store)
+    warehouse = _existing(spark, args)
     register_views(warehouse.trips.read(), warehouse.log.records())
     return spark.sql(args.statement)
 
@@ -184,38 +184,38 @@ def _generate(spark: SparkSession, args: Namespace) -> Result:
 @_command("refresh-groups", "--store")
 def _refresh_groups(spark: SparkSession, args: Namespace) -> Result:
     """Bring the table of daily groups up to date, and list the weeks counted anew."""
-    return [{"week_start": week} for week in maintenance.refresh_daily_groups(Warehouse(spark, args.store))]
+    return [{"week_start": week} for week in maintenance.refresh_daily_groups(_existing(spark, args))]
 
 
 @_command("compact", "--store")
 def _compact(spark: SparkSession, args: Namespace) -> Result:
     """Merge the small files of the trip store, and list the weeks rewritten."""
-    return [{"week_start": week} for week in maintenance.compact(Warehouse(spark, args.store).trips)]
+    return [{"week_start": week} for week in maintenance.compact(_existing(spark, args).trips)]
 
 
 @_command("canonicalize", "--store")
 def _canonicalize(spark: SparkSession, args: Namespace) -> Result:
     """Give every stored trip its canonical spelling, and merge those stored twice."""
-    store = Warehouse(spark, args.store).trips
+    store = _existing(spark, args).trips
     return maintenance.canonicalize(store, store.read())
 
 
 @_command("delete-failed", "--store")
 def _delete_failed(spark: SparkSession, args: Namespace) -> Result:
     """Delete the failed jobs and the trips that they had stored."""
-    return maintenance.delete_failed_jobs(Warehouse(spark, args.store))
+    return maintenance.delete_failed_jobs(_existing(spark, args))
 
 
 @_command("size", "--store")
 def _size(spark: SparkSession, args: Namespace) -> Result:
     """Show the rows, bytes and files of each week of the trip store."""
-    return maintenance.partition_sizes(Warehouse(spark, args.store).trips).orderBy("week_start")
+    return maintenance.partition_sizes(_existing(spark, args).trips).orderBy("week_start")
 
 
 @_command("retired", "--store")
 def _retired(spark: SparkSession, args: Namespace) -> Result:
     """List the folders that only earlier versions of the tables use."""
-    tables = Warehouse(spark, args.store).tables()
+    tables = _existing(spark, args).tables()
     return [{"folder": folder} for table in tables for folder in table.retired_folders()]
 
 
@@ -254,8 +254,15 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
+    warehouse = Warehouse(spark, args.store)
+    if not any(table.exists() for table in warehouse.tables()):
+        raise FileNotFoundError(f"There is no warehouse at {args.store}.")
+    return warehouse
+
+
 def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
-    return Warehouse(spark, args.store).trips.read()
+    return _existing(spark, args).trips.read()
 
 
 def _filter(args: Namespace) -> TripFilter:

@@ -29,6 +29,7 @@ def append_new_trips(
     A fingerprint covers the trip's time, so only the weeks that ``trips`` falls into can hold a copy, and no others
     are read. ``trips`` is read more than once, so cache it.
     """
+    # The calendar bounds this result: one row per week.
     per_week = dict(trips.groupBy(week_of(F.col("trip_ts")).cast("string")).count().collect())
     fresh = new_trips(trips, store.read(per_week), order, row_count=sum(per_week.values()))
     return store.append(with_grouping_columns(with_lineage(fresh)), batch)
@@ -37,7 +38,7 @@ def append_new_trips(
 def quarantine(warehouse: Warehouse, checked: DataFrame, batch: Batch | None = None) -> None:
     """Set aside the invalid rows of ``check_rows``, unless an earlier attempt at their job has done so."""
     failed = failed_rows(checked)
-    if batch is None and warehouse.failed_rows.version().number:
+    if batch is None and warehouse.failed_rows.exists():
         earlier = materialize(warehouse.failed_rows.read().select("job_id").distinct())
         failed = failed.join(earlier, "job_id", "left_anti")
     warehouse.failed_rows.append(failed, batch)

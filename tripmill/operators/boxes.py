@@ -1,7 +1,7 @@
 """Matching trips with many bounding boxes at once, by an equi-join on map tiles.
 
 Each box is listed under the tiles that it overlaps, at the finest zoom at which they are few. Each end of a trip looks
-up its own tile at every zoom, so a street corner and the whole world are found alike.
+up its own tile at every zoom in use, so a street corner and the whole world are found alike.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,6 @@ BOUNDS = ("min_lon", "min_lat", "max_lon", "max_lat")
 
 _TILE_DEGREES = (1 / 32, 1 / 4, 2, 16, 128)
 _TILES_ACROSS = 8
-_MAX_TILES_PER_BOX = (_TILES_ACROSS + 1) ** 2
 
 
 def has_box() -> Column:
@@ -44,18 +43,20 @@ def match_boxes(trips: DataFrame, boxes: DataFrame) -> DataFrame:
 
     ``trips`` may be a stream. ``boxes`` comes from ``box_requests``.
     """
-    tiles = broadcast_if_small(_tiles_of_boxes(boxes), boxes.count() * _MAX_TILES_PER_BOX)
+    listed = _tiles_of_boxes(boxes)
+    tiles_per_zoom = dict(listed.groupBy("zoom").count().collect()) or {0: 0}  # At most five rows.
+    tiles = broadcast_if_small(listed.drop("zoom"), sum(tiles_per_zoom.values()))
     own_tiles = ", ".join(
-        _tile(zoom, f"floor({end}_lon / {size}D)", f"floor({end}_lat / {size}D)")
+        _tile(zoom, f"floor({end}_lon / {_TILE_DEGREES[zoom]}D)", f"floor({end}_lat / {_TILE_DEGREES[zoom]}D)")
         for end in ENDS
-        for zoom, size in enumerate(_TILE_DEGREES)
+        for zoom in sorted(tiles_per_zoom)
     )
     lookups = trips.selectExpr("*", f"posexplode(array({own_tiles})) as (lookup, tile)")
     origin, destination = (
         f"({end}_lon between min_lon and max_lon and {end}_lat between min_lat and max_lat)" for end in ENDS
     )
     # A trip with both ends inside is matched through its origin only.
-    inside = F.expr(f"if(lookup < {len(_TILE_DEGREES)}, {origin}, {destination} and not {origin})")
+    inside = F.expr(f"if(lookup < {len(tiles_per_zoom)}, {origin}, {destination} and not {origin})")
     return lookups.join(tiles, "tile").where(inside & within_dates()).select("request_id", *trips.columns)
 
 
@@ -69,7 +70,7 @@ def _tiles_of_boxes(boxes: DataFrame) -> DataFrame:
         .selectExpr("*", f"{zoom} as zoom", f"array({sizes})[{zoom}] as size")
         .selectExpr("*", "explode(sequence(floor(west / size), floor(east / size))) as tile_column")
         .selectExpr("*", "explode(sequence(floor(south / size), floor(north / size))) as tile_row")
-        .selectExpr(*boxes.columns, f"{_tile('zoom', 'tile_column', 'tile_row')} as tile")
+        .selectExpr(*boxes.columns, "zoom", f"{_tile('zoom', 'tile_column', 'tile_row')} as tile")
     )
 
 

@@ -93,8 +93,9 @@ def in_sequence(events: DataFrame, block_size: int = EVENTS_PER_BLOCK) -> DataFr
     the whole job, so a job that floods the channel is still spread over many tasks.
     """
     details = ["event_no", *(name for name in events.columns if name not in ("event_no", "job_id"))]
-    packed = events.select("job_id", F.expr(f"event_no div {block_size} as block"), F.struct(*details).alias("this"))
-    # Both uses of ``blocked`` read its whole struct under the same filter, so they share one scan and one shuffle.
+    block = F.expr(f"event_no div {block_size} as block")
+    packed = events.distinct().select("job_id", block, F.struct(*details).alias("this"))
+    # Both uses of ``blocked`` read its whole struct under the same filter, so they share its scan and shuffles.
     blocked = packed.where("job_id is not null and block is not null").repartition("job_id", "block")
 
     final_no = F.min(F.when(F.col("this.status").isin(*FINAL_STATUSES), F.col("this.event_no")))
@@ -110,8 +111,7 @@ def in_sequence(events: DataFrame, block_size: int = EVENTS_PER_BLOCK) -> DataFr
     before = F.lag("this").over(Window.partitionBy("job_id", "block").orderBy("this.event_no"))
     ordered = blocked.join(carried.hint("merge"), ["job_id", "block"])
     linked = ordered.withColumn("previous", F.coalesce(before, "carried"))
-    once = linked.where("not this.event_no <=> previous.event_no")
-    return once.selectExpr("job_id", "this.*", "previous", "(this.event_no > final_no) is true as after_final")
+    return linked.selectExpr("job_id", "this.*", "previous", "(this.event_no > final_no) is true as after_final")
 
 
 def histories(events: DataFrame) -> DataFrame:

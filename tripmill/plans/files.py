@@ -11,7 +11,7 @@ from tripmill.session import run_together
 from tripmill.sources import csv_files
 from tripmill.sources.landing import describe_files, land_uploads, list_csv_files
 from tripmill.sources.synthetic import synthetic_trips
-from tripmill.sources.tables import read_dated_trips, read_table
+from tripmill.sources.tables import read_dated_trips, read_table, read_uploads
 from tripmill.sources.warehouse import Warehouse
 
 
@@ -66,7 +66,7 @@ def load_test_files(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def _land(spark: SparkSession, data_dir: str, output: str | None) -> tuple[DataFrame, str]:
     folder = output_path(spark, output, "landing")
-    return land_uploads(read_table(spark, data_dir, "uploads"), folder), folder
+    return land_uploads(read_uploads(spark, data_dir), folder), folder
 
 
 def _load_uploads(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:

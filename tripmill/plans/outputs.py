@@ -16,7 +16,8 @@ def output_path(spark: SparkSession, output: str | None, name: str) -> str:
 def saved(frame: DataFrame, output: str | None, name: str) -> DataFrame:
     """Write ``frame`` as the table ``name``, in place of its earlier content, and read it back."""
     spark = frame.sparkSession
-    return VersionedTable(spark, output_path(spark, output, name), dict(frame.dtypes)).overwrite(frame)
+    table = VersionedTable(spark, output_path(spark, output, name), dict(frame.dtypes))
+    return table.overwrite(frame, keep_layout=True)
 
 
 def open_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
@@ -27,6 +28,6 @@ def open_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
 def stocked_warehouse(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
     """The plan's warehouse, whose trip store starts as the table ``trips`` unless an earlier run has written it."""
     warehouse = open_warehouse(spark, output)
-    if not warehouse.trips.version().number:
+    if not warehouse.trips.exists():
         warehouse.trips.overwrite(read_trips(spark, data_dir))
     return warehouse

@@ -12,7 +12,7 @@ from tripmill.operators.dedupe import not_yet_stored
 from tripmill.plans.outputs import output_path, stocked_warehouse
 from tripmill.sources.landing import land_uploads
 from tripmill.sources.replay import arrival_waves, replay
-from tripmill.sources.tables import read_raw_rows, read_table
+from tripmill.sources.tables import read_raw_rows, read_table, read_uploads
 from tripmill.streaming.base import StreamJob
 from tripmill.streaming.ingest import ControlIngest, FileIngest, MessageIngest
 from tripmill.streaming.job_status import EventArchive, LiveJobTable, SilenceWatch, StatusFeed
@@ -24,7 +24,7 @@ def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None =
     warehouse = stocked_warehouse(spark, data_dir, output)
     before = warehouse.trips.version().number
     job = FileIngest(warehouse, output_path(spark, output, "landing"))
-    for uploads in arrival_waves(read_table(spark, data_dir, "uploads"), "received_at"):
+    for uploads in arrival_waves(read_uploads(spark, data_dir), "received_at"):
         land_uploads(uploads, job.folder)
         job.catch_up(job.arrivals())
     added = warehouse.trips.appended_since(before)

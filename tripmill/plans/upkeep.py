@@ -51,7 +51,7 @@ def incremental_daily_groups(
 def delete_failed_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Roll back the failed loads, deleting their jobs and trips, and count each week's trips before and after."""
     warehouse = open_warehouse(spark, output)
-    if not warehouse.log.jobs.version().number or not warehouse.trips.version().number:
+    if not warehouse.log.jobs.exists() or not warehouse.trips.exists():
         records = job_records(read_table(spark, data_dir, "ingestion_jobs"), read_events(spark, data_dir))
         trips = read_trips(spark, data_dir)
         run_together(spark, lambda: warehouse.trips.overwrite(trips), lambda: warehouse.log.adopt(records))

@@ -120,7 +120,8 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     """A second session like ``spark`` but for ``settings``. Files opened through it are split by its settings."""
     other = spark.newSession()
     for key, value in dict(spark.conf.getAll.items() - other.conf.getAll.items(), **settings).items():
-        other.conf.set(key, value)
+        if other.conf.isModifiable(key) or not key.startswith("spark."):
+            other.conf.set(key, value)
     return other
 
 

@@ -3,7 +3,6 @@
 import re
 import uuid
 from contextlib import closing
-from typing import NamedTuple
 
 from pyarrow import fs
 from pyspark import SparkContext
@@ -71,21 +70,20 @@ class TemporaryFolder(Folder):
         self._files.deleteOnExit(self._path)
 
 
-class ParquetShape(NamedTuple):
-    """What the footer of a Parquet file says about its size."""
-
-    row_groups: int
-    rows: int
-
-
-def parquet_shape(context: SparkContext, url: str) -> ParquetShape:
-    """The shape of a file that ``DataFrame.inputFiles`` has named."""
-    jvm = context._jvm
-    path = getattr(jvm, "org.apache.hadoop.fs.Path")(getattr(jvm, "java.net.URI")(url))
-    settings = context._jsc.hadoopConfiguration()
-    file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromPath(path, settings)
-    with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
-        return ParquetShape(reader.getRowGroups().size(), reader.getRecordCount())
+def parquet_shape(context: SparkContext, path: str, max_files: int) -> tuple[int, int] | None:
+    """The rows and row groups of a Parquet file or flat folder; None if it has more than ``max_files`` entries."""
+    jvm, settings = context._jvm, context._jsc.hadoopConfiguration()
+    root = getattr(jvm, "org.apache.hadoop.fs.Path")(path)
+    entries = root.getFileSystem(settings).listStatus(root)
+    if len(entries) > max_files or any(entry.isDirectory() for entry in entries):
+        return None
+    rows = row_groups = 0
+    for entry in entries:
+        if entry.getLen() and not entry.getPath().getName().startswith(("_", ".")):
+            file = getattr(jvm, "org.apache.parquet.hadoop.util.HadoopInputFile").fromStatus(entry, settings)
+            with closing(getattr(jvm, "org.apache.parquet.hadoop.ParquetFileReader").open(file)) as reader:
+                rows, row_groups = rows + reader.getRecordCount(), row_groups + reader.getRowGroups().size()
+    return rows, row_groups
 
 
 def without_wildcards(path: str) -> str:

@@ -7,8 +7,8 @@ from tripmill.operators.events import parse_events
 from tripmill.schemas import INPUT_TABLES, ddl
 from tripmill.sources.folders import parquet_shape
 
-# Fewer rows than this are parsed sooner than a task is started for them.
-_MIN_ROWS_PER_TASK = 4000
+# Fewer rows than these are dealt with sooner than a task is started for them.
+_MIN_ROWS_PER_TASK = {"trips": 10_000, "raw_trips": 4000, "job_events": 4000, "uploads": 500}
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -23,28 +23,33 @@ def read_dated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """All trips with every derived column, just as a trip store holds them."""
-    return with_derived_columns(_ready_to_parse(read_table(spark, data_dir, "trips"), "trip_id"))
+    return with_derived_columns(_read_to_parse(spark, data_dir, "trips", "trip_id"))
 
 
 def read_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that wait for loading."""
-    return _ready_to_parse(read_table(spark, data_dir, "raw_trips"), "job_id", "row_no")
+    return _read_to_parse(spark, data_dir, "raw_trips", "job_id", "row_no")
+
+
+def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded files, whole, with their form fields."""
+    return _read_to_parse(spark, data_dir, "uploads")
 
 
 def read_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable messages of the job status channel, as typed rows."""
-    return parse_events(_ready_to_parse(read_table(spark, data_dir, "job_events"), "event_no"))
+    return parse_events(_read_to_parse(spark, data_dir, "job_events"))
 
 
-def _ready_to_parse(table: DataFrame, *key: str) -> DataFrame:
-    """Deal out a table that has too few row groups to keep the cluster busy. A large table is left as it is.
+def _read_to_parse(spark: SparkSession, data_dir: str, name: str, *key: str) -> DataFrame:
+    """Deal out a table that has too few row groups to keep the cluster busy. A large table is read as it is.
 
     A row group is read by one task, and parsing a row's text costs many times more than shuffling it.
+    With a unique ``key``, the rows need no sorting to be dealt out the same way when a task is retried.
     """
-    context = table.sparkSession.sparkContext
-    slots, files = context.defaultParallelism, table.inputFiles()
-    if len(files) * 2 > slots:
-        return table
-    shapes = [parquet_shape(context, file) for file in files]
-    tasks = min(slots, sum(shape.rows for shape in shapes) // _MIN_ROWS_PER_TASK)
-    return table.repartition(tasks, *key) if tasks >= 2 * max(sum(shape.row_groups for shape in shapes), 1) else table
+    table, slots = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    if shape := parquet_shape(spark.sparkContext, f"{data_dir}/{name}.parquet", max_files=slots):
+        rows, row_groups = shape
+        if (tasks := min(slots, rows // _MIN_ROWS_PER_TASK[name])) >= 2 * max(row_groups, 1):
+            return table.repartition(tasks, *key)
+    return table

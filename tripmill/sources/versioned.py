@@ -58,6 +58,10 @@ class VersionedTable:
         self._versions = Folder(spark.sparkContext, f"{path}/_versions")
         self.path = self._versions.uri.removesuffix("/_versions")
 
+    def exists(self) -> bool:
+        """Whether anything has been written to the table yet."""
+        return self._versions.contains("1.json")
+
     def version(self, number: int | None = None) -> Version:
         """The given or the latest version. Version 0 is the empty table."""
         number = self._latest_number() if number is None else number
@@ -96,17 +100,14 @@ class VersionedTable:
         """Add rows, and return them as written. A repeated batch adds nothing and returns what it added before."""
         return self._commit(self._balanced(rows), lambda value: False, batch)
 
-    def overwrite(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Make ``rows`` the whole table."""
-        return self._commit(self._balanced(rows), lambda value: True, batch)
+    def overwrite(self, rows: DataFrame, batch: Batch | None = None, keep_layout: bool = False) -> DataFrame:
+        """Make ``rows`` the whole table. With ``keep_layout`` they are written as they lie, without a shuffle."""
+        return self._commit(rows if keep_layout else self._balanced(rows), lambda value: True, batch)
 
     def replace(
         self, partitions: Iterable[str], rows: DataFrame, batch: Batch | None = None, keep_layout: bool = False
     ) -> DataFrame:
-        """Make ``rows`` the content of some partitions; those that get no row are emptied.
-
-        With ``keep_layout`` the caller has already partitioned the rows into the files that it wants.
-        """
+        """Make ``rows`` the content of some partitions; those that get no row are emptied."""
         return self._commit(rows if keep_layout else self._balanced(rows), set(partitions).__contains__, batch)
 
     def upsert(

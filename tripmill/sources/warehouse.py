@@ -90,7 +90,7 @@ class JobLog:
 
     def _as_registered(self, jobs: DataFrame) -> DataFrame:
         """Add the flag ``registered``. A job that the table already has keeps its names, file and creation time."""
-        if not self.jobs.version().number:
+        if not self.jobs.exists():
             return jobs.withColumn("registered", F.lit(False))
         jobs = materialize(_with_nulls(jobs, INGESTION_JOBS.keys() - set(jobs.columns)))
         known = self.records().select("job_id", F.struct(*INGESTION_JOBS).alias("known"))

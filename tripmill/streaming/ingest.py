@@ -19,6 +19,7 @@ from tripmill.sources.landing import describe_files, list_csv_files
 from tripmill.sources.versioned import Batch, VersionedTable
 from tripmill.sources.warehouse import Warehouse
 from tripmill.streaming.base import StreamJob
+from tripmill.streaming.dedupe import first_arrivals
 
 MAX_FILES_PER_BATCH = 10_000
 
@@ -97,7 +98,7 @@ class ControlIngest(StreamJob):
         self.warehouse, self.raw = warehouse, raw
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return parse_events(stream).where("status = 'queued'").select("job_id").dropDuplicates()
+        return first_arrivals(parse_events(stream).where("status = 'queued'").select("job_id"), "job_id")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         announced = broadcast_if_small(rows, rows.count())

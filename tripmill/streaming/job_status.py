@@ -10,6 +10,7 @@ from tripmill.schemas import JOB_EVENTS, JOB_STATE, TYPED_EVENTS
 from tripmill.session import materialize, run_together
 from tripmill.sources.versioned import Batch, VersionedTable
 from tripmill.streaming.base import StreamJob
+from tripmill.streaming.dedupe import first_arrivals
 
 _ARCHIVED_EVENTS = {**TYPED_EVENTS, "event_week": "date"}
 
@@ -27,7 +28,7 @@ class EventArchive(StreamJob):
         self.dead_letters = VersionedTable(spark, f"{path}/dead_letters", JOB_EVENTS)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return read_payloads(stream).dropDuplicates(["event_no", "job_id"])
+        return first_arrivals(read_payloads(stream), "event_no", "job_id")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         run_together(
@@ -79,7 +80,7 @@ class StatusFeed(StreamJob):
         self._events = VersionedTable(spark, f"{path}/events", {**TYPED_EVENTS, "week": "date"}, "week")
         columns = {"job_id": "string", "seq": "bigint", "event": "string", **JOB_STATE, "week": "date"}
         self.table = VersionedTable(spark, f"{path}/feeds", columns, "week", ["job_id", "seq"])
-        if not self.table.version().number:
+        if not self.table.exists():
             self.table.overwrite(status_feeds(self._subscriptions, self._events.read().drop("week").limit(0)))
 
     def transform(self, stream: DataFrame) -> DataFrame:

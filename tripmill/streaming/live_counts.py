@@ -13,6 +13,7 @@ from tripmill.schemas import COORDINATES, DAILY_GROUPS, GROUP_KEYS
 from tripmill.session import run_together
 from tripmill.sources.versioned import Batch, VersionedTable
 from tripmill.streaming.base import StreamJob
+from tripmill.streaming.dedupe import first_arrivals
 
 
 def _trips(messages: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ class LiveDailyGroups(StreamJob):
         self.table = VersionedTable(spark, f"{path}/daily_groups", DAILY_GROUPS, "week_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        once = with_cells(_trips(stream)).select("row_hash", *self._KEYS).dropDuplicates(["row_hash"])
+        once = first_arrivals(with_cells(_trips(stream)).select("row_hash", *self._KEYS), "row_hash")
         return once.groupBy(*self._KEYS).agg(F.count("*").alias("trip_count"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -49,7 +50,7 @@ class LiveBoxCounts(StreamJob):
         self.table = VersionedTable(spark, f"{path}/box_counts", columns, "week_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        once = _trips(stream).select("row_hash", *COORDINATES, "week_start", "day_date").dropDuplicates(["row_hash"])
+        once = first_arrivals(_trips(stream).select("row_hash", *COORDINATES, "week_start", "day_date"), "row_hash")
         return match_boxes(once, self.boxes).groupBy("request_id", "week_start").agg(F.count("*").alias("trip_count"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
@@ -79,7 +80,7 @@ class LiveFailureRates(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         judged = judge_fields(split_messages(stream)).select("message_id", "published_at", "is_valid")
-        windows = judged.dropDuplicates(["message_id"]).groupBy(F.window("published_at", "60 minutes", "15 minutes"))
+        windows = first_arrivals(judged, "message_id").groupBy(F.window("published_at", "60 minutes", "15 minutes"))
         return windows.agg(F.count("*").alias("messages"), F.count_if(~F.col("is_valid")).alias("failed")).selectExpr(
             "window.start as window_start",
             "messages as message_count",
@@ -107,7 +108,7 @@ class LiveRegionBoard(StreamJob):
         self._counted = VersionedTable(spark, f"{path}/counted_trips", {**trip, "week_start": "date"}, "week_start")
         self._tallies = VersionedTable(spark, f"{path}/weekly_tallies", tally)
         self.table = VersionedTable(spark, f"{path}/board", {**ranks, "average_trips_per_week": "double", **latest})
-        if not self.table.version().number:
+        if not self.table.exists():
             self._start_from(with_calendar(history))
 
     def transform(self, stream: DataFrame) -> DataFrame:

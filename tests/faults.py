@@ -1,4 +1,4 @@
-"""Making a job break at a chosen write."""
+"""Making a job break, or lose what its executors hold, at a chosen write."""
 
 from contextlib import contextmanager
 from unittest.mock import patch
@@ -22,3 +22,19 @@ def breaks_when_committing(table, after_commits=0):
 
     with patch.object(Folder, "publish_text", failing), pytest.raises(Exception, match=MESSAGE):
         yield
+
+
+@contextmanager
+def losing_executors(spark):
+    """Before every commit, discard all cached blocks and shuffle output, as losing the executors would."""
+    publish, context = Folder.publish_text, spark.sparkContext
+    environment = context._jvm.org.apache.spark.SparkEnv.get()
+
+    def after_a_loss(folder, name, text):
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached_id in list(context._jsc.getPersistentRDDs()):
+            environment.blockManager().master().removeRdd(cached_id, True)
+        publish(folder, name, text)
+
+    with patch.object(Folder, "publish_text", after_a_loss):
+        yield

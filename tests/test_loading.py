@@ -56,6 +56,13 @@ def test_a_broken_load_marks_its_jobs_failed_and_can_be_resumed(spark, warehouse
     assert (warehouse.trips.read().count(), warehouse.failed_rows.read().count()) == (3, 1)
 
 
+def test_counters_stay_right_when_work_has_to_be_redone_after_the_append(spark, warehouse):
+    with faults.losing_executors(spark):
+        load_rows(warehouse, rows.raw(spark, a=[fields(0), fields(0), fields(1), fields(region="")]))
+    assert outcomes(warehouse) == {"a": ("completed", 4, 2, 1)}
+    assert warehouse.trips.read().count() == 2
+
+
 def test_small_and_large_loads_find_the_same_new_trips(spark, tiny_dir):
     trips, stored = clean_trips(read_table(spark, tiny_dir, "raw_trips")), read_table(spark, tiny_dir, "trips")
     assert_same_rows(new_trips(trips, stored, row_count=500), new_trips(trips, stored, row_count=10**12))

@@ -34,8 +34,12 @@ def test_a_load_counts_sets_aside_and_stores_each_trip_once(spark, warehouse):
     assert all(len(json.loads(row.payload)) == 8 for row in published.collect())
     assert_same_rows(parse_events(published.select("event_no", "payload")), published.select(*TYPED_EVENTS))
 
+    records = warehouse.log.records().collect()
+    with faults.breaks_when_committing(warehouse.trips):
+        load_rows(warehouse, raw)
     load_rows(warehouse, raw)
     assert_same_rows(warehouse.trips.read(), stored)
+    assert_same_rows(warehouse.log.records(), records)
     assert warehouse.failed_rows.read().select("job_id", "row_no", "reason").collect() == [("b", 3, "malformed")]
 
 

@@ -96,10 +96,11 @@ def test_messages_are_stored_or_set_aside_exactly_once(spark, warehouse, odd_dir
     assert_same_rows(job.dead_letters.read().where("reason is not null").select("message_id"), bad)
 
 
-def test_an_announced_job_is_loaded_and_reported_once(spark, warehouse, play_roughly):
+@pytest.mark.parametrize("breaking_table", ["warehouse.log.events", "warehouse.log.jobs"])
+def test_an_announced_job_is_loaded_and_reported_once(spark, warehouse, play_roughly, breaking_table):
     raw = rows.raw(spark, **{name: [fields(at), fields(at), fields(region="")] for at, name in enumerate("abcdefg")})
     announcements = [event(at, name, "queued") for at, name in enumerate("aabcdef")] + [event(9, "g", "processing")]
-    play_roughly(ControlIngest(warehouse, raw), "job_events", "warehouse.log.jobs", announcements)
+    play_roughly(ControlIngest(warehouse, raw), "job_events", breaking_table, announcements)
     expected = [(name, "completed", 3, 1, 1) for name in "abcdef"]
     assert_same_rows(warehouse.log.records().select("job_id", "status", *COUNTERS), expected)
     assert_same_rows(warehouse.log.events.read().select("job_id", "event", *COUNTERS), expected)

@@ -115,7 +115,8 @@ class VersionedTable:
     ) -> None:
         """Put ``rows`` in the place of those with the same keys, rewriting only the partitions that they fall into.
 
-        A key must stay in its partition. ``rows`` is read more than once, so cache it if it is costly.
+        A key must stay in its partition. ``rows`` is read more than once, so cache it if it is costly, and pass its
+        ``partitions`` if they are known.
         """
         partitions = self.partitions_of(rows) if partitions is None else partitions
         merged = rows.select(*self.schema)

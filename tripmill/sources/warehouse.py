@@ -63,15 +63,19 @@ class JobLog:
 
     def queue(self, jobs: DataFrame) -> None:
         """Register as queued the jobs that are not known yet."""
-        self._record(_blank(self._as_registered(jobs).where("not registered"), "queued"))
+        self._record(_blank(self._as_registered(jobs).where("known_status is null"), "queued"))
 
     def new_attempt(self, jobs: DataFrame) -> DataFrame:
-        """The records of jobs that begin processing now, to be passed to ``start``, ``finish`` and ``fail``."""
-        return _blank(self._as_registered(jobs), "processing").withColumn("started_at", utc_now())
+        """The records of jobs that begin processing now, to be passed to ``start``, ``finish`` and ``fail``.
+
+        Jobs that have completed before are left out, so that running a load again cannot change their outcome.
+        """
+        unfinished = self._as_registered(jobs).where("known_status is distinct from 'completed'")
+        return _blank(unfinished, "processing").withColumn("started_at", utc_now())
 
     def start(self, attempt: DataFrame) -> None:
         """Show jobs as processing. Those that were not registered get their queued event first."""
-        self._record(attempt, events="if(registered, array(status), array('queued', status))")
+        self._record(attempt, events="if(known_status is null, array('queued', status), array(status))")
 
     def finish(self, attempt: DataFrame, counters: DataFrame, batch: Batch | None = None) -> None:
         """Give jobs their ``counters``, zero by default, and mark them completed, or failed if they have an error."""
@@ -89,14 +93,14 @@ class JobLog:
         return self.events.append(with_payload(events).withColumn("event_day", day_of(F.col("event_ts"))), batch)
 
     def _as_registered(self, jobs: DataFrame) -> DataFrame:
-        """Add the flag ``registered``. A job that the table already has keeps its names, file and creation time."""
+        """Add ``known_status``. A job that the table already has also keeps its names, file and creation time."""
         if not self.jobs.exists():
-            return jobs.withColumn("registered", F.lit(False))
+            return jobs.withColumn("known_status", F.lit(None).cast("string"))
         jobs = materialize(_with_nulls(jobs, INGESTION_JOBS.keys() - set(jobs.columns)))
-        known = self.records().select("job_id", F.struct(*INGESTION_JOBS).alias("known"))
+        known = self.records().select("job_id", F.struct(*INGESTION_JOBS, "status").alias("known"))
         joined = jobs.join(known.join(jobs.select("job_id"), "job_id", "left_semi"), "job_id", "left")
         kept = {name: F.coalesce(f"known.{name}", name) for name in INGESTION_JOBS if name != "job_id"}
-        return joined.withColumns({**kept, "registered": F.isnotnull("known")}).drop("known")
+        return joined.withColumns({**kept, "known_status": F.col("known.status")}).drop("known")
 
     def _record(self, records: DataFrame, events: str = "array(status)", batch: Batch | None = None) -> None:
         """Upsert job records, and publish an event for each status in the array expression ``events``."""
@@ -105,12 +109,14 @@ class JobLog:
         statuses = F.posexplode(F.expr(events)).alias("step", "event")
         # Numbers taken from the clock rise from one attempt at a job to the next without a look at its past events.
         numbered = {"event_no": F.col("step") + time.time_ns() // 1000, "status": F.col("event"), "event_ts": now}
-        with cached(stamped.select(*self.jobs.schema, "registered")) as rows:
-            run_together(
+        with cached(stamped.select(*self.jobs.schema, "known_status")) as rows:
+            # The events go first: once the table shows a job as completed, no later attempt would publish them.
+            weeks, _ = run_together(
                 self.spark,
-                lambda: self.jobs.upsert(rows, ["job_id"], batch),
+                lambda: self.jobs.partitions_of(rows),
                 lambda: self.publish(rows.select("*", statuses).withColumns(numbered), batch),
             )
+            self.jobs.upsert(rows, ["job_id"], batch, weeks)
 
 
 def _blank(jobs: DataFrame, status: str) -> DataFrame:

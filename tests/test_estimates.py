@@ -6,10 +6,10 @@ from collections import Counter
 import pytest
 
 from tests import brute
-from tests.compare import assert_same_rows, sql_rows
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tripmill.operators.sampling import stratified_sample
-from tripmill.plans import estimates
-from tripmill.plans.shared_sql import AVERAGE_REQUESTS, GROUP, IN_BOX, IN_DATES, RAW_ROWS, STORED, metres, statement
+from tripmill.plans import estimates, estimates_sql
+from tripmill.plans.shared_sql import STORED, statement
 from tripmill.sources.tables import read_dated_trips
 
 
@@ -19,16 +19,13 @@ def data_dir(request):
 
 
 def test_distinct_routes(spark, data_dir):
-    routes = """SELECT region, week_start, count(*), count(DISTINCT (origin_geohash, destination_geohash))
-        FROM placed GROUP BY ROLLUP (region, week_start) HAVING count(*) > 0"""
-    exact = {row[:3]: row[3] for row in sql_rows(data_dir, statement(routes, STORED))}
+    exact = {row[:3]: row[3] for row in sql_rows(data_dir, estimates_sql.DISTINCT_ROUTES)}
     found = {row[:3]: row[3] for row in estimates.approx_distinct_routes(spark, data_dir).collect()}
     assert found == pytest.approx(exact, rel=0.05, abs=1)
 
 
 def test_length_percentiles(spark, data_dir):
-    measured = statement(f"SELECT (region, time_bucket), {metres('origin', 'destination')} FROM placed", STORED)
-    lengths = brute.grouped(sql_rows(data_dir, measured))
+    lengths = {row[:2]: row[2] for row in sql_rows(data_dir, estimates_sql.TRIP_LENGTHS)}
     profile = estimates.approx_distance_percentiles(spark, data_dir).collect()
     assert_same_rows((row[:4] for row in profile), [(*key, len(v), sum(v) / len(v)) for key, v in lengths.items()])
     for row in profile:
@@ -38,28 +35,19 @@ def test_length_percentiles(spark, data_dir):
 
 
 def test_heavy_groups_are_found_and_counted_exactly(spark, data_dir):
-    heavy = f"SELECT {GROUP}, count(*) FROM placed GROUP BY ALL HAVING 1000 * count(*) >= (SELECT count(*) FROM placed)"
-    assert_same_rows(estimates.approx_heavy_groups(spark, data_dir), sql_rows(data_dir, statement(heavy, STORED)))
+    assert_matches_sql(estimates.approx_heavy_groups(spark, data_dir), data_dir, estimates_sql.APPROX_HEAVY_GROUPS)
 
 
 def test_box_counts_are_right_to_one_cell(spark, data_dir):
-    def exact(cells):
-        resized = f"""resized AS (
-            SELECT * REPLACE (min_lon - 0.011 * {cells} AS min_lon, max_lon + 0.011 * {cells} AS max_lon,
-                min_lat - 0.0055 * {cells} AS min_lat, max_lat + 0.0055 * {cells} AS max_lat)
-            FROM asked WHERE filter_type = 'bounding_box')"""
-        counts = f"""SELECT request_id, count(trip_id)
-            FROM resized LEFT JOIN placed ON {IN_BOX} AND {IN_DATES} GROUP BY request_id"""
-        return dict(sql_rows(data_dir, statement(counts, STORED, AVERAGE_REQUESTS, resized)))
-
-    found, least, most = dict(estimates.approx_box_trip_counts(spark, data_dir).collect()), exact(-1), exact(1)
+    found = dict(estimates.approx_box_trip_counts(spark, data_dir).collect())
+    least = dict(sql_rows(data_dir, estimates_sql.TRIPS_IN_SHRUNK_BOXES))
+    most = dict(sql_rows(data_dir, estimates_sql.TRIPS_IN_GROWN_BOXES))
     assert found.keys() == least.keys()
     assert all(least[request] <= count <= most[request] for request, count in found.items())
 
 
 def test_the_fingerprint_screen_misses_nothing_and_is_small(spark, data_dir, tmp_path):
-    known = "SELECT row_hash, count(*), row_hash IN (SELECT row_hash FROM trips) FROM valid GROUP BY row_hash"
-    exact = sql_rows(data_dir, statement(known, RAW_ROWS))
+    exact = sql_rows(data_dir, estimates_sql.STORED_FINGERPRINTS)
     screened = estimates.stored_fingerprint_screen(spark, data_dir, str(tmp_path)).collect()
     assert_same_rows((row[:2] for row in screened), (row[:2] for row in exact))
     stored, flagged = ({row[0] for row in result if row[2]} for result in (exact, screened))

@@ -8,7 +8,7 @@ from tripmill.jobs.loading import append_new_trips
 from tripmill.operators.cleaning import clean_trips
 from tripmill.operators.events import job_records
 from tripmill.operators.groups import daily_groups
-from tripmill.plans import upkeep
+from tripmill.plans import upkeep, upkeep_sql
 from tripmill.schemas import INGESTION_JOBS
 
 OLD = datetime(2024, 1, 3)
@@ -70,8 +70,6 @@ def test_compaction_rewrites_only_fragmented_weeks_and_only_once(spark, warehous
 
 def test_a_compacted_store_has_one_file_for_each_small_week(spark, odd_dir):
     weeks = upkeep.compact_trip_store(spark, odd_dir).collect()
-    content = "count(*), count(DISTINCT ingestion_job_id), min(row_hash), max(row_hash)"
-    expected = sql_rows(odd_dir, f"SELECT date_trunc('week', trip_ts)::DATE, {content} FROM trips GROUP BY 1")
-    assert_same_rows((week[:5] for week in weeks), expected)
+    assert_same_rows((week[:5] for week in weeks), sql_rows(odd_dir, upkeep_sql.WEEK_CONTENTS))
     assert {week.files_after for week in weeks} == {1}
     assert max(week.files_before for week in weeks) > 1

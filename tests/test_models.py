@@ -12,9 +12,9 @@ from tests import brute, rows
 from tests.compare import assert_same_rows, sql_rows
 from tests.rows import NOON, trip
 from tripmill.models import demand, destinations, gravity, hubs, pickup, region_map, unusual, zones
-from tripmill.plans import learning
+from tripmill.plans import learning, learning_sql
 from tripmill.plans.catalog import all_plans
-from tripmill.plans.shared_sql import RAW_ROWS, STORED, statement
+from tripmill.plans.shared_sql import STORED, statement
 from tripmill.sources.tables import read_dated_trips, read_trips
 
 
@@ -67,11 +67,10 @@ def test_a_destination_is_predicted_for_places_never_seen(spark):
 
 
 def test_missing_regions_follow_the_majority_of_their_area(spark, medium_dir):
-    lacking = "SELECT job_id, row_no FROM judged WHERE region_fault = 'missing' AND list_count(faults) = 1"
     labelled = statement("SELECT origin_geohash[:4], region FROM placed WHERE region != ''", STORED)
     labels = brute.grouped(sql_rows(medium_dir, labelled))
     predicted = learning.missing_region_prediction(spark, medium_dir).collect()
-    assert_same_rows((row[:2] for row in predicted), sql_rows(medium_dir, statement(lacking, RAW_ROWS)))
+    assert_same_rows((row[:2] for row in predicted), sql_rows(medium_dir, learning_sql.ROWS_LACKING_REGION))
     known = [row for row in predicted if row.origin_geohash[:4] in labels]
     assert len(known) >= 20
     assert all([row.predicted_region] == commonest(labels[row.origin_geohash[:4]]) for row in known)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests import faults, odd_tables, rows
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.rows import HEADER, event, fields, line
-from tripmill.plans import shared_sql, streams, streams_sql
+from tripmill.plans import streams, streams_sql
 from tripmill.schemas import COUNTERS, INPUT_TABLES, ddl
 from tripmill.sources.kafka import as_trip_messages
 from tripmill.sources.landing import land_uploads
@@ -90,8 +90,8 @@ def test_silences(spark, tmp_path, odd_dir, play_roughly):
 def test_messages_are_stored_or_set_aside_exactly_once(spark, warehouse, odd_dir, play_roughly):
     warehouse.trips.overwrite(read_trips(spark, odd_dir))
     job = play_roughly(MessageIngest(warehouse), "trip_messages", "dead_letters")
-    new = sql_rows(odd_dir, shared_sql.statement("SELECT row_hash FROM fresh", shared_sql.MESSAGES))
-    bad = sql_rows(odd_dir, shared_sql.statement("SELECT row_no FROM judged WHERE NOT is_valid", shared_sql.MESSAGES))
+    new = [trip[:1] for trip in sql_rows(odd_dir, streams_sql.MESSAGE_STREAM_INGEST)]
+    bad = sql_rows(odd_dir, streams_sql.INVALID_MESSAGES)
     assert_same_rows(warehouse.trips.appended_since(1).select("row_hash"), new)
     assert_same_rows(job.dead_letters.read().where("reason is not null").select("message_id"), bad)
 
@@ -143,25 +143,14 @@ def test_a_registered_upload_keeps_its_one_record_when_the_stream_loads_it(spark
 
 def test_streamed_files_add_each_new_trip_under_a_job_that_holds_it(spark, odd_dir):
     added = streams.stream_ingest_files(spark, odd_dir).collect()
-    columns = "row_hash, region, datasource, trip_ts, week_start"
-    new = sql_rows(odd_dir, shared_sql.statement(f"SELECT {columns} FROM fresh", shared_sql.UPLOADS))
-    held = sql_rows(odd_dir, shared_sql.statement("SELECT row_hash, job_id FROM valid", shared_sql.UPLOADS))
-    assert_same_rows((trip[:5] for trip in added), new)
-    assert {(trip.row_hash, trip.ingestion_job_id) for trip in added} <= set(held)
+    holders = {trip[:5]: trip[5] for trip in sql_rows(odd_dir, streams_sql.NEW_TRIPS_IN_FILES)}
+    assert_same_rows((trip[:5] for trip in added), holders)
+    assert all(trip.ingestion_job_id in holders[trip[:5]] for trip in added)
 
 
 def test_announced_jobs_store_all_their_unseen_trips_between_them(spark, small_dir):
     jobs = streams.control_event_ingest(spark, small_dir).collect()
-    counted = shared_sql.statement(
-        """
-        SELECT job_id, count(*), count(*) FILTER (NOT is_valid), count(DISTINCT row_hash)
-        FROM judged LEFT JOIN (FROM valid ANTI JOIN trips USING (row_hash)) USING (job_id, row_no)
-        WHERE job_id IN (SELECT job_id FROM reports WHERE status = 'queued')
-        GROUP BY ROLLUP (job_id) ORDER BY job_id NULLS LAST""",
-        shared_sql.RAW_ROWS,
-        shared_sql.EVENTS,
-    )
-    *expected, overall = sql_rows(small_dir, counted)
+    *expected, overall = sql_rows(small_dir, streams_sql.ANNOUNCED_JOBS_AND_TOTAL)
     assert_same_rows((job[:4] for job in jobs), expected)
     assert sum(job.rows_processed for job in jobs) == overall[3]
     assert all(job.rows_processed <= job.unseen_trips for job in jobs)

@@ -9,6 +9,7 @@ from tripmill.plans.shared_sql import (
     MESSAGES,
     STATE,
     STORED,
+    UPLOADS,
     statement,
 )
 
@@ -83,3 +84,25 @@ STREAM_SILENT_JOBS = statement(
     WHERE status = 'processing' AND silent_seconds > 15""",
     EVENTS,
 )
+
+INVALID_MESSAGES = statement("SELECT row_no AS message_id FROM judged WHERE NOT is_valid", MESSAGES)
+
+# Which of several jobs gets a trip depends on the order of arrival, so these state only the rest.
+
+NEW_TRIPS_IN_FILES = statement(
+    """
+    SELECT row_hash, region, datasource, trip_ts, week_start, list(job_id) AS holders
+    FROM valid ANTI JOIN trips USING (row_hash) GROUP BY ALL""",
+    UPLOADS,
+)
+
+ANNOUNCED_JOBS_AND_TOTAL = statement(
+    """
+    SELECT job_id, count(*) AS rows_total, count(*) FILTER (NOT is_valid) AS rows_failed,
+        count(DISTINCT row_hash) AS unseen_trips
+    FROM judged LEFT JOIN (FROM valid ANTI JOIN trips USING (row_hash)) USING (job_id, row_no)
+    WHERE job_id IN (SELECT job_id FROM reports WHERE status = 'queued')
+    GROUP BY ROLLUP (job_id) ORDER BY job_id NULLS LAST""",
+    RAW_ROWS,
+    EVENTS,
+)

@@ -47,3 +47,9 @@ DELETE_FAILED_JOBS = statement(
     STORED,
     EVENTS,
 )
+
+# What a compacted store holds. How many files it takes is not fixed.
+WEEK_CONTENTS = """
+    SELECT date_trunc('week', trip_ts)::DATE AS week_start, count(*) AS trip_count,
+        count(DISTINCT ingestion_job_id) AS job_count, min(row_hash) AS least_hash, max(row_hash) AS greatest_hash
+    FROM trips GROUP BY 1"""

@@ -7,6 +7,7 @@ from tripmill.plans.shared_sql import (
     IN_BOX,
     IN_DATES,
     MESSAGES,
+    RAW_ROWS,
     STATE,
     STORED,
     UPLOADS,

@@ -47,6 +47,21 @@ def test_daily_groups(spark, tmp_path, odd_dir, play_roughly):
     assert_matches_sql(job.table.read(), odd_dir, streams_sql.STREAM_DAILY_GROUPS)
 
 
+def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
+    schema, inbox = INPUT_TABLES["trip_messages"], tmp_path / "inbox"
+    inbox.mkdir()
+    job = LiveDailyGroups(spark, tmp_path / "live")
+    query = job.start(spark.readStream.schema(ddl(schema)).parquet(str(inbox)), every="100 milliseconds")
+    try:
+        for distinct in (2, 5):
+            flood = [rows.message(at, line(at % distinct)) for at in range(1000)]
+            rows.frame(spark, flood, schema).coalesce(1).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert [group.trip_count for group in job.table.read().collect()] == [distinct]
+    finally:
+        query.stop()
+
+
 def test_box_counts(spark, tmp_path, odd_dir, play_roughly):
     job = LiveBoxCounts(spark, tmp_path, read_table(spark, odd_dir, "average_requests"))
     play_roughly(job, "trip_messages", "table")

@@ -91,6 +91,19 @@ def test_a_flood_of_copies_is_not_compared_pair_by_pair(spark):
     assert dict(nearest_trips(copies).groupBy("match_trip_id").count().collect()) == {1: 199_999, 2: 1}
 
 
+def test_two_floods_that_are_almost_close_are_not_compared_pair_by_pair(spark):
+    # The floods are 105 m apart. A stray beside each widens its bundle until the extents alone leave a doubt.
+    made = [
+        rows.trip(copies, (lon, lat), datasource=source)
+        for lon, source in ((0.00001, "x"), (0.00095, "y"))
+        for lat, copies in ((0.00001, 150_000), (0.00055, 1))
+    ]
+    numbered = rows.trips(spark, made).withColumn("copy", F.expr("explode(sequence(1L, trip_id))"))
+    floods, close = numbered.withColumn("trip_id", F.xxhash64("row_hash", "copy")), proximity.Closeness(60, 100)
+    assert proximity.cross_source_pairs(floods, close).isEmpty()
+    assert proximity.trip_clusters(floods, close).groupBy("cluster_size").count().collect() == [(150_001, 300_002)]
+
+
 @pytest.mark.parametrize("max_task_edges", [10**6, 40])
 def test_components_of_long_chains_stars_and_pairs(spark, max_task_edges):
     nodes = random.Random(8).sample(range(-(10**17), 10**17), 900)

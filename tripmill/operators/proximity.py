@@ -47,7 +47,8 @@ def cross_source_pairs(
         members, bundles = _bundle(points, close, ["region", "datasource"])
         neighbours = _neighbours(bundles, close, _fitting_width(bundles, close, max_per_cell))
         across = neighbours.where("a_bundle.datasource != b_bundle.datasource").select("a_id", "b_id")
-        pairs = _close_trips(materialize(across.distinct()), bundles, members, close)
+        confirmed = _confirmed(materialize(across.distinct()), bundles, members, close)
+        pairs = _close_trips(confirmed, bundles, members, close)
     else:
         neighbours = _neighbours(_as_extents(points), close, _CELL_WIDTHS[0])
         pairs = _measured(neighbours.where("a_datasource != b_datasource"), close)
@@ -95,7 +96,7 @@ def _components_through_bundles(points: DataFrame, close: Closeness, max_per_cel
         .select("a_id", "b_id")
     )
     if not doubtful.isEmpty():
-        links = _close_trips(doubtful, bundles, members, close).selectExpr("a_id as a", "b_id as b").distinct()
+        links = _confirmed(doubtful, bundles, members, close).toDF("a", "b")
         components = connected_components(links.union(components))
 
     labelled = materialize(
@@ -182,6 +183,15 @@ def _extents_near(close: Closeness) -> Column:
     return near
 
 
+def _confirmed(pairs: DataFrame, bundles: DataFrame, members: DataFrame, close: Closeness) -> DataFrame:
+    """The pairs of bundles that really hold close trips. Of the copies of a trip, only one is compared."""
+    involved = materialize(bundles.join(pairs.selectExpr("stack(2, a_id, b_id) as id"), "id", "left_semi"))
+    copies = members.join(involved, "bundle", "left_semi").groupBy("bundle", "second", *COORDINATES)
+    distinct = materialize(copies.agg(F.min("trip_id").alias("trip_id")))
+    resized = involved.drop("trips").join(distinct.groupBy("bundle").agg(F.count("*").alias("trips")), "bundle")
+    return materialize(_close_trips(pairs, resized, distinct, close).select("a_id", "b_id").distinct())
+
+
 def _close_trips(pairs: DataFrame, bundles: DataFrame, members: DataFrame, close: Closeness) -> DataFrame:
     """The close trips of each pair of bundles, found in tiles of bounded size."""
     own = bundles.selectExpr("id as own", "bundle", f"ceil(trips / {TRIPS_PER_TILE}) as own_tiles")

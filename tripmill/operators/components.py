@@ -52,13 +52,13 @@ def _spanning_forests(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> It
         chunk.append(np.stack([batch["a"].to_numpy(), batch["b"].to_numpy()]))
         size += batch.num_rows
         if size > chunk_edges:
-            yield _link_to_lowest(np.hstack(chunk))
+            yield link_to_lowest(np.hstack(chunk))
             chunk, size = [], 0
     if size:
-        yield _link_to_lowest(np.hstack(chunk))
+        yield link_to_lowest(np.hstack(chunk))
 
 
-def _link_to_lowest(edges: np.ndarray) -> pa.RecordBatch:
+def link_to_lowest(edges: np.ndarray) -> pa.RecordBatch:
     """One edge from each node to the lowest node that these edges connect it with."""
     nodes, positions = np.unique(edges, return_inverse=True)
     a, b = positions.reshape(2, -1)

@@ -7,8 +7,9 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import cache
+from functools import cache, partial
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext, StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ SESSION_DEFAULTS = {
 }
 
 _step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+_step_files: WeakKeyDictionary[DataFrame, TemporaryFolder] = WeakKeyDictionary()
 _settings_lock = threading.RLock()
 
 
@@ -46,7 +48,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 
     All such paths lie in one folder that this application makes for itself and that goes when the application ends.
     """
-    return f"{_own_folder(spark.sparkContext, _shared_folder(spark))}/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{_scratch_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return _own_folder(spark.sparkContext, _shared_folder(spark))
 
 
 @cache
@@ -71,24 +77,40 @@ def materialize(frame: DataFrame) -> DataFrame:
     The result survives the loss of executors and has no lineage. Spark also knows its true size, so it broadcasts
     it in a join only if it is small, and can split the hot keys of the other side if it is not.
     """
-    scope = _step_folder.get()
-    path = f"{scope}/{uuid.uuid4().hex}" if scope else scratch_path(frame.sparkSession, "step")
-    frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    return _written(frame, _step_folder.get())
+
+
+def discard(*frames: DataFrame) -> None:
+    """Free the files behind results of ``materialize`` that are no longer needed. Other frames are left alone."""
+    for frame in frames:
+        if folder := _step_files.pop(frame, None):
+            folder.remove()
 
 
 @contextmanager
-def short_lived_steps(spark: SparkSession) -> Iterator[None]:
-    """Discard what ``materialize`` writes during a block when it ends, so that a long-running stream leaves nothing."""
-    folder = TemporaryFolder(spark.sparkContext, _own_folder(spark.sparkContext, _shared_folder(spark)), "steps")
+def short_lived_steps(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Discard what ``materialize`` writes during a block when it ends, so that long-running jobs leave nothing.
+
+    It yields a function that materializes a result which is to outlast the block.
+    """
+    folder, outer = TemporaryFolder(spark.sparkContext, _scratch_folder(spark), "steps"), _step_folder.get()
     token = _step_folder.set(folder.uri)
     try:
-        yield
+        yield partial(_written, parent=outer)
     finally:
         _step_folder.reset(token)
         folder.remove()
 
 
+def _written(frame: DataFrame, parent: str | None) -> DataFrame:
+    spark = frame.sparkSession
+    folder = TemporaryFolder(spark.sparkContext, parent or _scratch_folder(spark), "step")
+    frame.write.parquet(f"{folder.uri}/rows")
+    result = spark.read.schema(frame.schema).parquet(f"{folder.uri}/rows")
+    _step_files[result] = folder
+    return result
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` for the length of a block. Parts lost with an executor are computed again from the source."""

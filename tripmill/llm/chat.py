@@ -116,10 +116,11 @@ def format_conversations(turns: DataFrame, visitor: PartVisitor = PartVisitor(),
     size = F.aggregate("parts.text", F.lit(-1).cast("long"), lambda total, text: total + F.length(text) + 1)
     size = F.length(opener) + F.greatest(size, F.lit(0)) + F.length(closer)
     before = F.zeroifnull(F.sum(size).over(earlier.rowsBetween(Window.unboundedPreceding, -1)))
+    span = F.struct("start", F.length(body).cast("long").alias("length"))
     written = F.struct(
         "start",
         F.concat(opener, body, closer).alias("text"),
-        F.when(F.col("role") == "assistant", F.struct("start", F.length(body).cast("long").alias("length"))).alias("loss"),
+        F.when(F.col("role") == "assistant", span).alias("loss"),
         _attachments(F.col("parts"), F.col("start")).alias("attachments"),
     )
     return (

@@ -97,7 +97,7 @@ def fit_secret_filter(
 
 
 def find_secrets(documents: DataFrame, model: SecretFilter, path: str = "source", threshold: float = 0.5) -> DataFrame:
-    """A row for each secret: ``doc_id``, ``start`` (in code points, from 0), ``length``, ``probability`` and ``sha256``.
+    """Per secret: ``doc_id``, ``start`` (in code points, from 0), ``length``, ``probability`` and ``sha256``.
 
     The secret itself is not repeated. ``path`` names the column that says where a document came from, and may be
     null. Null and empty texts have no secrets, and repeated rows repeat theirs. Other columns are ignored.
@@ -121,7 +121,8 @@ def find_secrets(documents: DataFrame, model: SecretFilter, path: str = "source"
     # Repeated rows were counted, not shuffled. With different paths they still share a place, which advances once.
     in_text = Window.partitionBy("doc_id", "text_hash").orderBy("place")
     advance = F.when(~F.lag("place").over(in_text).eqNullSafe(F.col("place")), F.col("gap") + F.col("length"))
-    placed = candidates.withColumn("advance", advance).withColumn("start", F.sum("advance").over(in_text) - F.col("length"))
+    start = F.sum("advance").over(in_text) - F.col("length")
+    placed = candidates.withColumn("advance", advance).withColumn("start", start)
     secrets = placed.where(F.col("probability") >= threshold).withColumn("copy", F.expr("explode(sequence(1, count))"))
     return secrets.select("doc_id", "start", "length", "probability", "sha256")
 

@@ -100,7 +100,7 @@ _KINDS = [
     (False, _PROSE, _IDENTIFIERS + _RANDOM + _STAND_INS[2:3]),
 ]
 
-_AFTER = [_one(" ", " ", '" ', "\n", ". ", "; ", "!! "), _spelled("{} ", 0, 3), _one("", "", "", "token ", "password ")]
+_AFTER = [_one(" ", " ", '" ', "\n", ". ", "; "), _spelled("{} ", 0, 3), _one("", "", "", "token ", "password ")]
 _ANY_PATH = ("src/app.py", "web", "forum/thread", "notes.txt", "", "config/app.yaml", "tests/test_api.py")
 _PATHS = {True: [_one(*_ANY_PATH, ".env", "deploy/settings.ini")], False: [_one(*_ANY_PATH, "README.md", "yarn.lock")]}
 

@@ -6,14 +6,13 @@ pieces for the first kind and bars transitions for the second, and so gives the
 which is used only to read the model and to normalize text.
 """
 
-import re
 from array import array
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import pairwise
+from itertools import repeat
 from math import inf
+from operator import add
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from tripmill.llm.texts import as_list, flat_bytes, per_text
+from tripmill.llm.texts import as_list, flat_bytes, per_text, struct_of
 from tripmill.llm.word_cache import WordCache, once_per_worker
 
 # What stands for a blank in pieces.
@@ -29,8 +28,11 @@ BLANK = "▁"
 
 _START = -1
 
-# The position of a piece's last character; then its length, id and score.
-Match = tuple[int, tuple[int, int, float]]
+# The best path to a position: its score, its last piece and that piece's length, which is the backpointer; and the
+# longest text before the position that begins some piece.
+Step = tuple[float, int, int, str]
+
+_FIRST_STEP = (0.0, _START, 0, "")
 
 
 class SentencePieces:
@@ -55,91 +57,125 @@ class SentencePieces:
 
         return decoded(F.coalesce(ids, F.array()).cast("array<int>"))
 
+    def encode_and_verify(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and whether decoding them ``restores_text``, from one Python worker."""
+        encoder, decoder = self._encoder, self._decoder
+
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = encoder()(texts)
+            return struct_of(ids=ids, restores_text=pc.equal(decoder()(ids).cast(texts.type), texts))
+
+        return per_text(round_trip, "ids array<int>, restores_text boolean", text)
+
 
 def encode_documents(documents: DataFrame, model_path: str) -> DataFrame:
-    """For every row: ``doc_id``, ``ids``, ``n_tokens``, and whether decoding the ids ``restores_text``.
+    """For every row: ``doc_id``, ``ids``, whether decoding them ``restores_text``, and ``n_tokens``.
 
     A null text counts as empty. A text is not restored if the model normalizes it, has no way to spell one of its
     characters, or if it holds ``BLANK`` itself. Other columns are ignored.
     """
     pieces = SentencePieces(documents.sparkSession, model_path)
-    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    return texts.withColumn("ids", pieces.encode(F.col("text"))).select(
-        "doc_id",
-        "ids",
-        F.size("ids").cast("long").alias("n_tokens"),
-        (pieces.decode(F.col("ids")) == F.col("text")).alias("restores_text"),
-    )
-
-
-def streaming_viterbi(
-    matches: Iterable[Match], longest: int, may_follow: Callable[[int, int], bool]
-) -> Iterator[list[int]]:
-    """The best path through the pieces that match a text, in stretches, each yielded as soon as it is certain.
-
-    ``matches`` come in the order of their ends, longer pieces first, which win ties. A piece reaches back at most
-    ``longest`` characters, so only the paths that end in that window survive. Once their backpointers all lead
-    through one boundary, the ids before it are committed and forgotten.
+    encoded = documents.select("doc_id", pieces.encode_and_verify(F.col("text")).alias("found"))
+    return encoded.select("doc_id", "found.*").withColumn("n_tokens", F.size("ids").cast("long"))
+
+
+class StreamingViterbi:
+    """Splits texts into ``pieces``, each given with its id and score. Their characters must be pieces themselves.
+
+    ``window`` holds a step for each position since the last committed id. No piece can start further back than the
+    longest one reaches, so only the paths to the last few positions survive. Whenever the window is full and their
+    backpointers all lead through one boundary, the ids before it are committed and their steps forgotten.
+
+    Other characters become their ``byte_ids`` or, if there are none, each run of them becomes ``unknown_id``.
     """
-    best = {0: (0.0, _START, 0)}
-    committed, end, next_look = 0, 0, 2 * longest
-    for last, (length, piece, score) in matches:
-        if last >= next_look:
-            boundary = _meeting_point(best, range(last + 1 - longest, last + 1))
-            yield _path(best, committed, boundary)
-            for position in range(committed, boundary):
-                best.pop(position, None)
-            committed, next_look = boundary, last + max(longest, last - boundary)
-        end = last + 1
-        if before := best.get(end - length):
-            score += before[0]
-            if (end not in best or score > best[end][0]) and may_follow(before[1], piece):
-                best[end] = (score, piece, end - length)
-    yield _path(best, committed, end)
-
-
-def _meeting_point(best: dict, window: range) -> int:
-    heads = {position for position in window if position in best}
-    while len(heads) > 1:
-        heads.remove(furthest := max(heads))
-        heads.add(best[furthest][2])
-    return heads.pop()
-
-
-def _path(best: dict, start: int, end: int) -> list[int]:
-    pieces = []
-    while end > start:
-        _, piece, end = best[end]
-        pieces.append(piece)
-    return pieces[::-1]
-
-
-class Segmenter:
-    """Splits texts into ``pieces``, each given with its id and score. Every character must be a piece itself."""
-
-    def __init__(self, pieces: dict[str, tuple[int, float]], merging: bool):
+
+    def __init__(self, pieces: dict[str, tuple[int, float]], merging: bool, byte_ids: list[int], unknown_id: int):
+        self._merging, self._byte_ids, self._unknown_id = merging, byte_ids, unknown_id
         self._texts = {number: piece for piece, (number, _) in pieces.items()} | {_START: ""}
         self._scores = {piece: score for piece, (_, score) in pieces.items()}
         self._longest = max(map(len, pieces))
-        self._may_follow = lru_cache(1 << 18)(self._stay_apart) if merging else lambda left, right: True
-        self._matcher = ahocorasick.Automaton()
-        for piece, (number, score) in pieces.items():
-            self._matcher.add_word(piece, (len(piece), number, 0.0 if merging else score))
-        self._matcher.make_automaton()
+        self._may_follow = lru_cache(1 << 19)(self._stay_apart)
 
-    def __call__(self, text: str) -> Iterator[list[int]]:
-        return streaming_viterbi(self._matcher.iter(text), self._longest, self._may_follow)
+        # For each beginning of a piece, the pieces that it ends with. Longer ones come first, and win ties.
+        described = {piece: (len(piece), number, score) for piece, (number, score) in pieces.items()}
+        self._endings = {
+            begun: tuple(filter(None, (described.get(begun[skip:]) for skip in range(len(begun)))))
+            for begun in {piece[:size] for piece in pieces for size in range(len(piece) + 1)}
+        }
+        self.window: list[Step] = []
+        self._in_window = ""
+
+    def __call__(self, text: str) -> array:
+        """The ids of a text. Steps that it shares with the start of the one before are reused, so sort texts first."""
+        shared, window, endings, merging = self._in_window, self.window, self._endings, self._merging
+        while not text.startswith(shared):
+            shared = shared[:-1]
+        window[:] = window[: len(shared) + 1] if shared else [_FIRST_STEP]
+        ids, begun, full = array("i"), window[-1][3], 2 * self._longest
+
+        for character in text[len(shared) :]:
+            begun += character
+            while (candidates := endings.get(begun)) is None:
+                begun = begun[1:]
+            best = None
+            for length, piece, score in candidates:
+                before = window[-length]
+                if merging:
+                    if self._may_follow(before[1], piece):
+                        best = (0.0, piece, length, begun)
+                        break
+                elif best is None or before[0] + score > best[0]:
+                    best = (before[0] + score, piece, length, begun)
+
+            if best is None:
+                self._commit(ids, len(window) - 1)
+                self._spell_out(ids, character)
+                window[:] = [_FIRST_STEP]
+                continue
+            window.append(best)
+            if len(window) > full:
+                self._commit(ids, boundary := self._meeting_point())
+                del window[:boundary]
+                full = 2 * max(self._longest, len(window))
+
+        self._in_window = "" if ids else text
+        self._commit(ids, len(window) - 1)
+        return ids
+
+    def _meeting_point(self) -> int:
+        """The last position in the window that all surviving paths lead through."""
+        heads = set(range(len(self.window) - 1 - len(self.window[-1][3]), len(self.window)))
+        while len(heads) > 1:
+            heads.remove(furthest := max(heads))
+            heads.add(furthest - self.window[furthest][2])
+        return heads.pop()
+
+    def _commit(self, ids: array, position: int) -> None:
+        path, window = [], self.window
+        while position:
+            _, piece, length, _ = window[position]
+            path.append(piece)
+            position -= length
+        ids.fromlist(path[::-1])
+
+    def _spell_out(self, ids: array, character: str) -> None:
+        if self._byte_ids:
+            ids.fromlist([self._byte_ids[value] for value in character.encode()])
+        elif not ids or ids[-1] != self._unknown_id:
+            ids.append(self._unknown_id)
 
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of two pieces, best score first and then leftmost, gives these two."""
-        symbols = list(self._texts[left] + self._texts[right])
-        while len(symbols) > 1:
-            scores = [self._scores.get(first + second, -inf) for first, second in pairwise(symbols)]
+        symbols, on_left = [*self._texts[left], *self._texts[right]], len(self._texts[left])
+        while scores := list(map(self._scores.get, map(add, symbols, symbols[1:]), repeat(-inf))):
             if (top := max(scores)) == -inf:
                 break
             place = scores.index(top)
+            if place + 1 == on_left:
+                return False
+            on_left -= place < on_left
             symbols[place] += symbols.pop(place + 1)
-        return symbols[-1] == self._texts[right] and len(symbols) == 1 + (left != _START)
+        return on_left <= 1 and len(symbols) == on_left + 1
 
 
 class PieceEncoder:
@@ -156,11 +192,11 @@ class PieceEncoder:
             for number in range(len(model))
             if not any(is_special(number) for is_special in kinds)
         }
-        self._segment = Segmenter(pieces, merging=all(score.is_integer() for _, score in pieces.values()))
-        self._byte_ids = [number for number in range(len(model)) if model.is_byte(number)]
-        self._unknown = re.compile(f"([^{re.escape(''.join(piece for piece in pieces if len(piece) == 1))}]+)")
+        merging = all(score.is_integer() for _, score in pieces.values())
+        self._search = StreamingViterbi(pieces, merging, list(filter(model.is_byte, range(len(model)))), model.unk_id())
+        # Where no piece spans the start of a word, all paths meet there, and words can be searched on their own.
         self._by_word = not any(" " in piece.lstrip(" ") for piece in pieces)
-        self._cache = WordCache(lambda words: map(self._encode, words))
+        self._cache = WordCache(self._encode)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         normal = [self._model.normalize(text.decode(errors="replace")).replace(BLANK, " ") for text in as_list(texts)]
@@ -169,17 +205,8 @@ class PieceEncoder:
         cuts = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1 if self._by_word else offsets
         return self._cache.ids(data, offsets, cuts)
 
-    def _encode(self, word: bytes) -> bytes:
-        ids = array("i")
-        for place, part in enumerate(self._unknown.split(word.decode())):
-            if place % 2 == 0:
-                for stretch in self._segment(part):
-                    ids.fromlist(stretch)
-            elif self._byte_ids:
-                ids.fromlist([self._byte_ids[value] for value in part.encode()])
-            else:
-                ids.append(self._model.unk_id())
-        return ids.tobytes()
+    def _encode(self, words: list[bytes]) -> Iterator[bytes]:
+        return (self._search(word.decode()).tobytes() for word in words)
 
 
 class PieceDecoder:

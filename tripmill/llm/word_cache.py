@@ -32,7 +32,7 @@ def once_per_worker(spark: SparkSession, build: Callable[[bytes], Any], vocabula
 
 
 class WordCache:
-    """Remembers what ``encode`` makes of words: for each, its ids as the bytes of 32-bit integers."""
+    """Remembers what ``encode`` makes of sorted words: for each, its ids as the bytes of 32-bit integers."""
 
     def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]):
         self._encode, self._known = encode, {}
@@ -49,7 +49,7 @@ class WordCache:
 
     def _look_up(self, words: list[bytes]) -> pa.Array:
         found = list(map(self._known.get, words))
-        missing = [place for place, ids in enumerate(found) if ids is None]
+        missing = sorted((place for place, ids in enumerate(found) if ids is None), key=words.__getitem__)
         for place, ids in zip(missing, self._encode([words[place] for place in missing]), strict=True):
             found[place] = ids
             if len(self._known) < MAX_CACHED_WORDS and len(words[place]) <= MAX_CACHED_WORD_BYTES:

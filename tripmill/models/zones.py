@@ -1,116 +1,85 @@
 """Travel zones: each region's cells divided so that modularity, the excess of trips within zones, is high.
 
-A region with too many links for one task is first coarsened with joins, merging zones wherever that raises
-modularity. Once it fits, the Louvain method (Blondel and others, 2008) finishes it.
+This is the Louvain method (Blondel and others, 2008) with joins, for all regions at once and alike at every size.
+Nodes move to the neighbouring zones that gain most, the zones become the nodes of a smaller graph, and that is
+repeated until no two zones would gain by merging.
 """
 
-import numpy as np
-import pandas as pd
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.models.cell_graph import MAX_TASK_LINKS, split_by_size
 from tripmill.operators.enrich import located
 from tripmill.operators.frames import first_per_key
-from tripmill.session import materialize
+from tripmill.session import discard, materialize, run_together, short_lived_steps
+
+_NODE = ["region", "node"]
 
-_MERGES = "region string, zone string, target string"
-_NODES_TO_TRY = 300
+# After their first move, nodes get this many chances to correct it before their zones are contracted.
+_SWEEPS = 3
 
 
-def travel_zones(trips: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+def travel_zones(trips: DataFrame) -> DataFrame:
     """Each cell with its ``end_count`` and ``zone_id``, its zone's first geohash. Trips within a cell don't count."""
-    both_ways = "stack(2, origin_geohash, destination_geohash, destination_geohash, origin_geohash) as (zone, other)"
+    spark = trips.sparkSession
+    both_ways = "stack(2, origin_geohash, destination_geohash, destination_geohash, origin_geohash) as (node, other)"
     between = located(trips).where("origin_geohash != destination_geohash").selectExpr("region", both_ways)
-    links = materialize(between.groupBy("region", "zone", "other").agg(F.count("*").alias("trips")))
-    cells = _ends(links).selectExpr("region", "zone as cell", "ends as end_count", "zone")
-
-    small, large = split_by_size(links, max_task_links)
-    cells = _renamed(cells, "zone", _finish(small))
-    if large is None:
-        return cells.selectExpr("region", "cell", "end_count", "zone as zone_id")
-
-    seed = 0
-    while large is not None and not (choices := materialize(_best_merges(large))).isEmpty():
-        # A coin decides which zones may move and which may receive, so that merges never form chains.
-        seed += 1
-        merges = choices.where(f"xxhash64({seed}, zone) < 0 and xxhash64({seed}, target) >= 0")
-        merged = _renamed(_renamed(large, "zone", merges), "other", merges)
-        links = materialize(merged.groupBy("region", "zone", "other").agg(F.sum("trips").alias("trips")))
-        small, large = split_by_size(links, max_task_links)
-        cells = materialize(_renamed(_renamed(cells, "zone", merges), "zone", _finish(small)))
-    names = materialize(cells.groupBy("region", "zone").agg(F.min("cell").alias("zone_id")))
-    return cells.join(names, ["region", "zone"]).select("region", "cell", "end_count", "zone_id")
-
-
-def _ends(links: DataFrame) -> DataFrame:
-    return links.groupBy("region", "zone").agg(F.sum("trips").alias("ends"))
-
-
-def _renamed(frame: DataFrame, column: str, merges: DataFrame) -> DataFrame:
-    moved = frame.join(merges.toDF("region", column, "target"), ["region", column], "left")
-    return moved.withColumn(column, F.coalesce("target", column)).drop("target")
-
-
-def _best_merges(links: DataFrame) -> DataFrame:
-    """For each zone, the ``target`` whose merger with it would raise modularity most, if any would."""
-    ends = materialize(_ends(links))
-    totals = materialize(ends.groupBy("region").agg(F.sum("ends").alias("all_ends")))
-    gains = (
-        links.where("zone != other")
-        .join(ends, ["region", "zone"])
-        .join(ends.toDF("region", "other", "other_ends"), ["region", "other"])
-        .join(totals, "region")
-        .selectExpr("region", "zone", "other as target", "trips - ends / all_ends * other_ends as gain")
+    with short_lived_steps(spark) as keep:
+        links = materialize(between.groupBy(*_NODE, "other").agg(F.count("*").alias("trips")))
+        totals = links.groupBy("region").agg(F.sum("trips").alias("all_ends"))
+        nodes = materialize(links.groupBy(*_NODE).agg(F.sum("trips").alias("ends")).join(totals, "region"))
+        cells = nodes.selectExpr(*_NODE, "node as cell", "ends as end_count")
+        while (placed := _local_moves(nodes, links)) is not None:
+            finer = (nodes, links, cells)
+            nodes, links, cells = run_together(spark, *_contractions(placed, links, cells))
+            discard(placed, *finer)
+        names = materialize(cells.groupBy(*_NODE).agg(F.min("cell").alias("zone_id")))
+        return keep(cells.join(names, _NODE).select("region", "cell", "end_count", "zone_id"))
+
+
+def _local_moves(nodes: DataFrame, links: DataFrame) -> DataFrame | None:
+    """The nodes with their ``zone``, of which there are fewer than nodes; None if no move gains."""
+    wishes = materialize(_moved(nodes.withColumn("zone", F.col("node")), links, "true"))
+    if wishes.where("zone != node").isEmpty():
+        return None
+    # Two nodes that choose each other would only swap places, so they meet in the zone that sorts first.
+    answers = wishes.selectExpr("region", "node as zone", "zone as answer")
+    met = F.expr("if(answer = node, least(node, zone), zone)")
+    placed = materialize(wishes.join(answers, ["region", "zone"]).withColumn("zone", met).drop("answer"))
+    discard(wishes)
+    for sweep in range(_SWEEPS):
+        # Half of the nodes stand still, so that the zones that the others aim for are still there.
+        before, placed = placed, materialize(_moved(placed, links, f"xxhash64({sweep}, node) < 0"))
+        discard(before)
+    return placed
+
+
+def _moved(placed: DataFrame, links: DataFrame, may_move: str) -> DataFrame:
+    """Each node in the zone, its own or a neighbour's, where it adds most to modularity."""
+    zone_ends = placed.groupBy("region", "zone").agg(F.sum("ends").alias("zone_ends"))
+    neighbours = placed.selectExpr("region", "node as other", "zone")
+    towards = links.where(f"node != other and {may_move}").join(neighbours, ["region", "other"])
+    options = towards.select(*_NODE, "zone", "trips").union(placed.selectExpr(*_NODE, "zone", "0L"))
+    weighed = (
+        options.groupBy(*_NODE, "zone")
+        .agg(F.sum("trips").alias("trips"))
+        .join(placed.withColumnRenamed("zone", "own"), _NODE)
+        .join(zone_ends, ["region", "zone"])
     )
-    return first_per_key(gains.where("gain > 0"), ["region", "zone"], [-F.col("gain"), "target"]).drop("gain")
-
-
-def _finish(links: DataFrame) -> DataFrame:
-    return links.groupBy("region").applyInPandas(_best_zones, _MERGES)
-
-
-def _best_zones(links: pd.DataFrame) -> pd.DataFrame:
-    """For each zone of one region, the first name among the zones that it ends up with."""
-    positions, names = pd.factorize(pd.concat([links["zone"], links["other"]]), sort=True)
-    (a, b), trips = positions.reshape(2, -1), links["trips"].to_numpy()
-    # The outcome on a small graph depends much on the order of moves, and trying several orders is cheap there.
-    attempts = (_louvain(a, b, trips, seed) for seed in range(max(_NODES_TO_TRY // len(names), 1)))
-    _, membership = max(attempts, key=lambda attempt: attempt[0])
-    _, first = np.unique(membership, return_index=True)
-    return pd.DataFrame({"region": links["region"].iloc[0], "zone": names, "target": names[first[membership]]})
-
-
-def _louvain(a: np.ndarray, b: np.ndarray, trips: np.ndarray, seed: int) -> tuple[float, np.ndarray]:
-    """The modularity reached, and each node's community. Communities become nodes until no move helps."""
-    random, size = np.random.default_rng(seed), a.max() + 1
-    membership = np.arange(size)
-    while True:
-        pairs, pair_of = np.unique(a * size + b, return_inverse=True)
-        (a, b), trips = np.divmod(pairs, size), np.bincount(pair_of, trips)
-        kept, merged = np.unique(_move_nodes(a, b, trips, random.permutation(size)), return_inverse=True)
-        if len(kept) == size:
-            shares = trips / trips.sum()
-            return shares[a == b].sum() - (np.bincount(a, shares) ** 2).sum(), membership
-        a, b, membership, size = merged[a], merged[b], merged[membership], len(kept)
-
-
-def _move_nodes(a: np.ndarray, b: np.ndarray, trips: np.ndarray, order: np.ndarray) -> np.ndarray:
-    """Move each node to the neighbouring community that gains most, until none moves. Links are sorted by ``a``."""
-    ends = np.bincount(a, trips)
-    community, community_ends, all_ends = np.arange(len(ends)), ends.copy(), ends.sum()
-    outward = np.where(a == b, 0, trips)
-    starts = np.searchsorted(a, np.arange(len(ends) + 1))
-    moved = True
-    while moved:
-        moved = False
-        for node in order:
-            own, links = community[node], slice(starts[node], starts[node + 1])
-            community_ends[own] -= ends[node]
-            options, option_of = np.unique(np.append(community[b[links]], own), return_inverse=True)
-            by_chance = ends[node] * community_ends[options] / all_ends
-            gain = np.bincount(option_of[:-1], outward[links], len(options)) - by_chance
-            if gain.max() > gain[option_of[-1]] + 1e-9 * ends[node]:
-                community[node], moved = options[gain.argmax()], True
-            community_ends[community[node]] += ends[node]
-    return community
+    loss = F.expr("double(ends) * (zone_ends - if(zone = own, ends, 0)) / all_ends - trips")
+    best = first_per_key(weighed, _NODE, [loss, F.expr("zone != own"), "zone"])
+    return best.select(*_NODE, "ends", "all_ends", "zone")
+
+
+def _contractions(placed: DataFrame, links: DataFrame, cells: DataFrame) -> list[Callable[[], DataFrame]]:
+    """Actions that write the nodes, links and cells of the graph whose nodes are the zones of ``placed``."""
+
+    def renamed(frame: DataFrame, column: str) -> DataFrame:
+        zones = placed.selectExpr("region", f"node as {column}", "zone")
+        return frame.join(zones, ["region", column]).drop(column).withColumnRenamed("zone", column)
+
+    nodes = placed.groupBy("region", F.col("zone").alias("node"), "all_ends").agg(F.sum("ends").alias("ends"))
+    links = renamed(renamed(links, "node"), "other").groupBy(*_NODE, "other").agg(F.sum("trips").alias("trips"))
+    return [partial(materialize, frame) for frame in (nodes, links, renamed(cells, "node"))]

@@ -1,47 +1,84 @@
 """Pickup points for each region, by k-medoids: the origins with the least summed distance to all other origins.
 
-Spark condenses all of a region's origins into weighted grid cells, as fine as a fixed budget of cells allows. The
-centres are chosen from that summary, and Spark then assigns every single trip to its nearest centre.
+Origins are counted on a grid of about 75 m, whatever their number. In each round, one aggregate over that grid draws
+trial centres and another sums the distances that each would leave. The best trial joins the centres, in the place of
+the oldest once there are enough. All regions advance together, and no task holds one.
 """
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripmill.functions.geohash import CELL_HEIGHT, CELL_WIDTH
 from tripmill.functions.sphere import distance_metres
 from tripmill.operators.enrich import located
-from tripmill.operators.frames import spread
-from tripmill.session import materialize
+from tripmill.operators.frames import broadcast_if_small, first_per_key, spread, with_computed
+from tripmill.session import discard, materialize, short_lived_steps
 
-MAX_SUMMARY_CELLS = 30_000
+_GRID = (CELL_WIDTH / 16, CELL_HEIGHT / 8)
+_SWEEPS = 2
+_TRIALS = 32
 
-# The finest summary cells are about 75 m across. Each coarser level doubles that; the last spans half the globe.
-_FINEST = (CELL_WIDTH / 16, CELL_HEIGHT / 8)
-_LEVELS = 19
-_SWEEPS = 4
-_TRIALS = 24
+# An origin in degrees, and as a point of the unit sphere.
+_PLACE = ("lon", "lat", "x", "y", "z")
+_CHORD = "sqrt(pow(x - place.x, 2) + pow(y - place.y, 2) + pow(z - place.z, 2))"
 
-_CENTRES = "region string, centres array<struct<lon double, lat double>>"
 
-
-def pickup_centres(trips: DataFrame, count: int = 8, max_cells: int = MAX_SUMMARY_CELLS) -> DataFrame:
+def pickup_centres(trips: DataFrame, count: int = 8) -> DataFrame:
     """``count`` centres, numbered from west to east, for each region with origins in at least that many cells.
 
     Every centre is a real origin, so it lies on the globe and has at least one trip.
     """
-
-    def choose(summary: pd.DataFrame) -> pd.DataFrame:
-        lon, lat, weight = summary.sort_values(["lon", "lat"])[["lon", "lat", "trips"]].to_numpy().T
-        chosen = [{"lon": lon[at], "lat": lat[at]} for at in _medoids(lon, lat, weight, count)]
-        return pd.DataFrame({"region": [summary["region"].iloc[0]], "centres": [chosen]})
-
-    columns = ("region", "origin_geohash", "origin_lon as lon", "origin_lat as lat")
-    origins = materialize(located(trips).selectExpr(*columns))
-    summaries = spread(_summarize(origins, count, max_cells), "region")
-    centres = materialize(summaries.groupBy("region").applyInPandas(choose, _CENTRES))
-
+    with short_lived_steps(trips.sparkSession) as keep:
+        columns = ("region", "origin_geohash", "origin_lon as lon", "origin_lat as lat")
+        origins = materialize(located(trips).selectExpr(*columns))
+        grid = materialize(spread(_on_grid(origins), "lon", "lat"))
+        regions = grid.groupBy("region").agg(F.count_distinct("origin_geohash").alias("geohashes"))
+        none = F.array().cast(f"array<struct<{', '.join(f'{axis} double' for axis in _PLACE)}>>")
+        regions = regions.where(F.col("geohashes") >= count)
+        centres = materialize(regions.select("region", F.lit(0).alias("turn"), none.alias("centres")))
+        places = centres.count() * (count + _TRIALS)
+        for _ in range(count * _SWEEPS):
+            before, centres = centres, materialize(_improved(centres, grid, count, places))
+            discard(before)
+        numbered = broadcast_if_small(centres.withColumn("centres", F.sort_array("centres")), places)
+        return keep(_assigned(origins, numbered, count))
+
+
+def _on_grid(origins: DataFrame) -> DataFrame:
+    """One origin from each grid cell, and the cell's number of ``trips``."""
+    position = (F.expr(f"floor({axis} / {size}D)") for axis, size in zip(("lon", "lat"), _GRID))
+    one_origin = (F.expr(f"min_by({axis}, xxhash64(lon, lat)) as {axis}") for axis in ("lon", "lat"))
+    cells = origins.groupBy("region", "origin_geohash", *position).agg(F.count("*").alias("trips"), *one_origin)
+    lon, lat = F.radians("lon"), F.radians("lat")
+    on_sphere = {"x": F.cos(lat) * F.cos(lon), "y": F.cos(lat) * F.sin(lon), "z": F.sin(lat)}
+    return cells.withColumns(on_sphere).select("region", "origin_geohash", "trips", *_PLACE)
+
+
+def _improved(centres: DataFrame, grid: DataFrame, count: int, places: int) -> DataFrame:
+    """Each region's centres with the best of some trials added. The oldest, if it makes way, is one of the trials."""
+    oldest = F.slice("centres", 1, (F.size("centres") == count).cast("int"))
+    split = centres.select("region", "turn", oldest.alias("oldest"), F.array_except("centres", oldest).alias("others"))
+    nearest = f"coalesce(array_min(transform({{}}, place -> {_CHORD})), 2D)"
+    reach = {f"to_{name}": F.expr(nearest.format(name)) for name in ("oldest", "others")}
+    cells = with_computed(grid.join(broadcast_if_small(split, places), "region"), reach).drop("oldest", "others")
+
+    # Some trials are far from the other centres, to find a missed cluster; others fine-tune the oldest centre.
+    chance = f"trips * if(turn >= {count} and trial % 2 = 0, if(to_oldest < to_others, 1, 1e-9), to_others)"
+    wait = F.expr(f"-ln((shiftrightunsigned(xxhash64(turn, trial, lon, lat), 11) + 1) / {2.0**53}D) / ({chance})")
+    drawn = cells.where("to_others > 0").withColumn("trial", F.explode(F.lit(list(range(_TRIALS)))))
+    drawn = with_computed(drawn, {"wait": wait}).groupBy("region", "trial")
+    drawn = drawn.agg(F.struct(*(F.min_by(axis, "wait").alias(axis) for axis in _PLACE)).alias("place"))
+    trials = drawn.drop("trial").union(split.select("region", F.explode("oldest"))).distinct()
+
+    # Whole numbers add up the same in any order. The unit is about six metres.
+    left = F.expr(f"bigint(rint(1e6 * least(to_others, {_CHORD})))")
+    tried = cells.join(broadcast_if_small(trials, places), "region").groupBy("region", "place")
+    best = first_per_key(tried.agg(F.sum(F.col("trips") * left).alias("cost")), ["region"], ["cost", "place"])
+    extended = F.array_compact(F.array_append("others", F.col("place"))).alias("centres")
+    return split.join(best, "region", "left").select("region", F.expr("turn + 1 as turn"), extended)
+
+
+def _assigned(origins: DataFrame, centres: DataFrame, count: int) -> DataFrame:
     own = [F.get("centres", at) for at in range(count)]
     distances = F.array(*(distance_metres(F.col("lon"), F.col("lat"), centre["lon"], centre["lat"]) for centre in own))
     assigned = (
@@ -58,47 +95,3 @@ def pickup_centres(trips: DataFrame, count: int = 8, max_cells: int = MAX_SUMMAR
         "trip_count",
         "sum(trip_count) over (partition by region) as region_trips",
     )
-
-
-def _summarize(origins: DataFrame, min_geohashes: int, max_cells: int) -> DataFrame:
-    """At most ``max_cells`` rows per region: one origin from each grid cell, and the cell's number of ``trips``."""
-    one_origin = [F.expr(f"min_by({axis}, xxhash64(lon, lat)) as {axis}") for axis in ("lon", "lat")]
-    position = [F.expr(f"floor(lon / {_FINEST[0]}D) as x"), F.expr(f"floor(lat / {_FINEST[1]}D) as y")]
-    by_cell = origins.groupBy("region", "origin_geohash", *position)
-    finest = materialize(by_cell.agg(F.count("*").alias("trips"), *one_origin))
-
-    geohashes = F.count_distinct("origin_geohash").alias("geohashes")
-    sizes = finest.groupBy("region").agg(F.count("*").alias("cells"), geohashes)
-    regions = materialize(sizes.where(F.col("geohashes") >= min_geohashes))
-    coarsened = (
-        finest.join(regions.where(F.col("cells") > max_cells), "region", "left_semi")
-        .selectExpr("*", f"explode(sequence(1, {_LEVELS})) as level")
-        .groupBy("region", "level")
-        .agg(F.expr("count(distinct x >> level, y >> level) as cells"))
-    )
-    fitting = regions.selectExpr("region", "0 as level", "cells").union(coarsened).where(F.col("cells") <= max_cells)
-    levels = fitting.groupBy("region").agg(F.min("level").alias("level"))
-    cells = finest.join(levels, "region").groupBy("region", F.expr("x >> level"), F.expr("y >> level"))
-    return cells.agg(F.sum("trips").alias("trips"), *one_origin).select("region", "lon", "lat", "trips")
-
-
-def _medoids(lon: np.ndarray, lat: np.ndarray, weight: np.ndarray, count: int) -> list[int]:
-    """The positions, ascending, of ``count`` different points. Each in turn is swapped for the best of some trials."""
-    lon, lat = np.radians(lon), np.radians(lat)
-    points = np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
-
-    def chords(positions: list[int] | np.ndarray) -> np.ndarray:
-        return np.sqrt(np.abs(2 - 2 * points[positions] @ points.T), dtype=np.float32)
-
-    random = np.random.default_rng(0)
-    chosen: list[int] = []
-    for _ in range(count * _SWEEPS):
-        trials = [chosen.pop(0)] if len(chosen) == count else []
-        to_others = chords(chosen).min(axis=0, initial=2)
-        # Some trials are far from the other centres, to find a missed cluster; others fine-tune the present one.
-        for odds in (to_others, chords(trials).min(axis=0, initial=2) <= to_others):
-            chances = weight * (odds.astype(float) + 1e-12)
-            chances[chosen] = 0
-            trials = [*trials, *random.choice(len(points), _TRIALS, p=chances / chances.sum())]
-        chosen.append(trials[np.argmin(np.minimum(chords(trials), to_others) @ weight.astype(np.float32))])
-    return sorted(chosen)

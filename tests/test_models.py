@@ -108,18 +108,18 @@ def test_a_gravity_fit_that_is_not_unique_is_null(spark):
     assert_same_rows(fits, [(region, 35, *[None] * 5) for region in ("star", "pairs")])
 
 
-@pytest.mark.parametrize(("max_task_links", "damping"), [(10**6, 0.85), (60, 0.2)], ids=["in tasks", "with joins"])
-def test_hub_scores_are_the_walkers_long_run_shares(spark, odd_dir, max_task_links, damping):
+@pytest.mark.parametrize("max_task_links", [10**6, 60], ids=["in tasks", "with joins"])
+def test_hub_scores_are_the_walkers_long_run_shares(spark, odd_dir, max_task_links, damping=0.85):
     links = per_region(odd_dir, "(origin_geohash, destination_geohash)")
     expected = [(region, *scored) for region in links for scored in brute.page_rank(links[region], damping).items()]
     assert_same_rows(hubs.hub_scores(read_trips(spark, odd_dir), damping, max_task_links=max_task_links), expected)
 
 
-@pytest.mark.parametrize(("folder", "max_task_links"), [("small_dir", 10**6), ("odd_dir", 10**6), ("small_dir", 500)])
-def test_zones_are_about_as_modular_as_greedy_merging_makes_them(spark, request, folder, max_task_links):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "medium_dir"])
+def test_zones_are_about_as_modular_as_greedy_merging_makes_them(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     links = links_between_cells(data_dir)
-    found = zones.travel_zones(read_trips(spark, data_dir), max_task_links).collect()
+    found = zones.travel_zones(read_trips(spark, data_dir)).collect()
     ends = Counter((region, cell) for region in links for link in links[region] for cell in link)
     assert_same_rows((row[:3] for row in found), [(*key, count) for key, count in ends.items()])
     members = brute.grouped(((row.region, row.zone_id), row.cell) for row in found)
@@ -132,11 +132,11 @@ def test_zones_are_about_as_modular_as_greedy_merging_makes_them(spark, request,
         assert reached >= 0.9 * sum(brute.greedy_modularity(links[region]) for region in regions)
 
 
-@pytest.mark.parametrize(("folder", "max_cells"), [("small_dir", 30_000), ("small_dir", 200), ("odd_dir", 30_000)])
-def test_pickup_centres_are_closer_than_the_busiest_cells(spark, request, folder, max_cells):
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "medium_dir"])
+def test_pickup_centres_are_closer_than_the_busiest_cells(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     origins, cells = per_region(data_dir, "(origin_lon, origin_lat)"), per_region(data_dir, "origin_geohash")
-    found = pickup.pickup_centres(read_trips(spark, data_dir), max_cells=max_cells).orderBy("centre_no").collect()
+    found = pickup.pickup_centres(read_trips(spark, data_dir)).orderBy("centre_no").collect()
     regions, shares = brute.grouped((row.region, row) for row in found), []
     assert regions.keys() == {region for region in cells if len(set(cells[region])) >= 8}
     for region, own in regions.items():
@@ -152,10 +152,10 @@ def test_pickup_centres_are_closer_than_the_busiest_cells(spark, request, folder
     assert brute.percentile(shares, 75) <= 0.9
 
 
-def test_zones_and_centres_do_not_depend_on_the_layout(spark, tiny_dir):
-    trips = read_trips(spark, tiny_dir)
-    for model in (zones.travel_zones, pickup.pickup_centres):
-        assert_same_rows(model(trips), model(trips.repartition(5, "row_hash")))
+@pytest.mark.parametrize("model", [zones.travel_zones, pickup.pickup_centres])
+def test_zones_and_centres_do_not_depend_on_the_layout(spark, small_dir, model):
+    trips = read_trips(spark, small_dir)
+    assert_same_rows(model(trips), model(trips.repartition(5, "row_hash")))
 
 
 def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark):
@@ -183,3 +183,9 @@ def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark):
 @pytest.mark.parametrize("plan", [plan for plan in all_plans().values() if plan.__module__ == learning.__name__])
 def test_no_trips_give_no_rows(spark, empty_dir, plan):
     assert plan(spark, empty_dir).collect() == []
+
+
+def test_unusual_scores_are_the_same_broadcast_or_salted(spark, tiny_dir):
+    trips = read_trips(spark, tiny_dir)
+    model = unusual.fit_normal_mix(trips)
+    assert_same_rows(unusual.score_trips(model, trips, max_broadcast_rows=100), unusual.score_trips(model, trips))

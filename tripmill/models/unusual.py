@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.geohash import coarser
 from tripmill.functions.sphere import metres_between
-from tripmill.operators.frames import with_computed
+from tripmill.operators.frames import MAX_BROADCAST_ROWS, with_computed
 from tripmill.schemas import ENDS
 from tripmill.session import materialize
 
 ASPECTS = ("origin", "destination", "length", "hour", "year", "datasource", "region")
 
+_SALTS = 16
+
 
 def fit_normal_mix(trips: DataFrame) -> DataFrame:
     """The ``surprise`` of each hashed ``value`` of each ``aspect``, per ``scope``: a hashed region, or 0 for all."""
@@ -29,17 +31,26 @@ def fit_normal_mix(trips: DataFrame) -> DataFrame:
     )
 
 
-def score_trips(model: DataFrame, trips: DataFrame, key: str = "trip_id") -> DataFrame:
+def score_trips(
+    model: DataFrame, trips: DataFrame, key: str = "trip_id", max_broadcast_rows: int = MAX_BROADCAST_ROWS
+) -> DataFrame:
     """Every trip's ``score``, the sum of its surprises; the surprises themselves; and the greatest as ``main_reason``.
 
     A value that the model has never seen is one bit more surprising than the rarest that it knows.
+    Each aspect's values are broadcast if their count allows it. Otherwise the trips of each value are salted.
     """
-    unseen = (model.select(F.max("surprise")).first()[0] or 0.0) + 1
-    scored = _with_aspects(trips)
+    aspects = model.groupBy("aspect").agg(F.count("*"), F.max("surprise")).collect()
+    sizes, unseen = {row[0]: row[1] for row in aspects}, max((row[2] for row in aspects), default=0.0) + 1
+    scored = _with_aspects(trips).withColumn("salt", F.pmod(F.xxhash64(key), F.lit(_SALTS)))
     for aspect in ASPECTS:
         keys = [f"{aspect}_scope", f"{aspect}_value"]
         known = model.where(F.col("aspect") == aspect).select("scope", "value", "surprise")
-        scored = scored.join(known.toDF(*keys, f"{aspect}_surprise"), keys, "left")
+        known = known.toDF(*keys, f"{aspect}_surprise")
+        if sizes.get(aspect, 0) <= max_broadcast_rows:
+            scored = scored.join(F.broadcast(known), keys, "left")
+        else:
+            copies = known.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+            scored = scored.join(copies, [*keys, "salt"], "left")
 
     surprises = [f"{aspect}_surprise" for aspect in ASPECTS]
     score = " + ".join(surprises)

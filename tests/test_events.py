@@ -38,8 +38,16 @@ def test_a_follower_gets_a_snapshot_heartbeats_and_the_events_up_to_the_end(spar
         ("snapshot", "queued"),
         ("heartbeat", None),
     ]
+    assert next(feed)["timestamp"] > log.records().first().updated_at
     attempt = log.new_attempt(jobs)
     log.start(attempt)
     log.finish(attempt, jobs.selectExpr("job_id", *(f"2L as {counter}" for counter in COUNTERS)))
     assert [(sent["event"], sent["rows_total"]) for sent in feed] == [("processing", 0), ("completed", 2)]
     assert [sent["status"] for sent in follow_job(log, "a")] == ["completed"]
+
+
+def test_text_after_the_object_makes_a_payload_no_event(spark):
+    payload = rows.event(0, "a", "queued")["payload"]
+    endings = ["", " \n", "] junk", "]", ",{}", ',{"rows_total":0}] junk', " junk"]
+    messages = [{"event_no": number, "payload": payload + ending} for number, ending in enumerate(endings)]
+    assert sorted(row.event_no for row in rows.events(spark, messages).collect()) == [0, 1]

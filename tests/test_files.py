@@ -24,7 +24,7 @@ def test_uploads_are_stored_byte_for_byte_and_announced_once(spark, odd_dir, tmp
     paths = {job.job_id: Path(job.storage_path.removeprefix("file:")) for job in log.records().collect()}
     assert sorted(paths.values()) == sorted((tmp_path / "landing").iterdir())
     assert all(path.read_bytes() == texts[job_id].encode() for job_id, path in paths.items())
-    assert_same_rows(log.events.read().select("job_id", "event"), [(job_id, "queued") for job_id in paths])
+    assert_same_rows(log.events().select("job_id", "event"), [(job_id, "queued") for job_id in paths])
 
 
 @pytest.mark.parametrize("small_file_bytes", [100, 10**6])

@@ -25,11 +25,12 @@ def test_a_load_counts_sets_aside_and_stores_each_trip_once(spark, warehouse):
     job = warehouse.log.records().first()
     assert job.started_at <= stored[0].created_at <= job.finished_at
 
-    published = warehouse.log.events.read()
-    assert [row.event for row in published.where("job_id = 'a'").orderBy("event_no").collect()] == [
-        "queued",
-        "processing",
-        "completed",
+    published = warehouse.log.events()
+    assert published.where("job_id = 'b'").orderBy("event_no").select("event", *COUNTERS).collect() == [
+        ("queued", 0, 0, 0),
+        ("processing", 0, 0, 0),
+        ("progress", 3, 0, 1),
+        ("completed", 3, 1, 1),
     ]
     assert all(len(json.loads(row.payload)) == 8 for row in published.collect())
     assert_same_rows(parse_events(published.select("event_no", "payload")), published.select(*TYPED_EVENTS))
@@ -40,6 +41,7 @@ def test_a_load_counts_sets_aside_and_stores_each_trip_once(spark, warehouse):
     load_rows(warehouse, raw)
     assert_same_rows(warehouse.trips.read(), stored)
     assert_same_rows(warehouse.log.records(), records)
+    assert_same_rows(warehouse.log.events(), published)
     assert warehouse.failed_rows.read().select("job_id", "row_no", "reason").collect() == [("b", 3, "malformed")]
 
 
@@ -51,7 +53,7 @@ def test_a_broken_load_marks_its_jobs_failed_and_can_be_resumed(spark, warehouse
     assert faults.MESSAGE in warehouse.log.records().where("status = 'failed'").first().error_message
     assert warehouse.trips.read().count() == 1
 
-    with faults.breaks_when_committing(warehouse.log.jobs, after_commits=1):
+    with faults.breaks_when_committing(warehouse.log.states, after_commits=2):
         resume_loads(warehouse, raw, warehouse.log.records())
     assert warehouse.trips.read().count() == 3
 

@@ -44,7 +44,7 @@ def test_deleting_failed_jobs_can_empty_a_week_and_survives_a_stop(spark, wareho
     events = rows.events(spark, [event(at, *report) for at, report in enumerate(reports)])
     warehouse.log.adopt(job_records(rows.frame(spark, map(rows.job, ("bad", "good")), INGESTION_JOBS), events))
 
-    with faults.breaks_when_committing(warehouse.log.jobs):
+    with faults.breaks_when_committing(warehouse.log.states):
         maintenance.delete_failed_jobs(warehouse)
     assert maintenance.delete_failed_jobs(warehouse).isEmpty()
     assert sorted(row.trip_id for row in warehouse.trips.read().collect()) == [2, 3, 4]

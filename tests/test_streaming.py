@@ -93,7 +93,7 @@ def test_status_feed(spark, tmp_path, odd_dir, play_roughly):
     jobs = read_table(spark, odd_dir, "ingestion_jobs")
     job = StatusFeed(spark, tmp_path, jobs.withColumn("attached_at", F.expr("created_at + interval 3 seconds")))
     play_roughly(job, "job_events", "table")
-    assert_matches_sql(job.table.read().drop("week"), odd_dir, streams_sql.JOB_STATUS_FEED)
+    assert_matches_sql(job.table.read().drop("day"), odd_dir, streams_sql.JOB_STATUS_FEED)
     assert job.feed_of("job-1").select("event", "status").collect() == [("snapshot", "failed")]
 
 
@@ -107,18 +107,20 @@ def test_messages_are_stored_or_set_aside_exactly_once(spark, warehouse, odd_dir
     job = play_roughly(MessageIngest(warehouse), "trip_messages", "dead_letters")
     new = [trip[:1] for trip in sql_rows(odd_dir, streams_sql.MESSAGE_STREAM_INGEST)]
     bad = sql_rows(odd_dir, streams_sql.INVALID_MESSAGES)
-    assert_same_rows(warehouse.trips.appended_since(1).select("row_hash"), new)
+    assert_same_rows(warehouse.loaded_trips().select("row_hash"), new)
     assert_same_rows(job.dead_letters.read().where("reason is not null").select("message_id"), bad)
 
 
-@pytest.mark.parametrize("breaking_table", ["warehouse.log.events", "warehouse.log.jobs"])
+@pytest.mark.parametrize("breaking_table", ["warehouse.trips", "warehouse.log.states"])
 def test_an_announced_job_is_loaded_and_reported_once(spark, warehouse, play_roughly, breaking_table):
     raw = rows.raw(spark, **{name: [fields(at), fields(at), fields(region="")] for at, name in enumerate("abcdefg")})
     announcements = [event(at, name, "queued") for at, name in enumerate("aabcdef")] + [event(9, "g", "processing")]
     play_roughly(ControlIngest(warehouse, raw), "job_events", breaking_table, announcements)
     expected = [(name, "completed", 3, 1, 1) for name in "abcdef"]
     assert_same_rows(warehouse.log.records().select("job_id", "status", *COUNTERS), expected)
-    assert_same_rows(warehouse.log.events.read().select("job_id", "event", *COUNTERS), expected)
+    events = warehouse.log.events()
+    assert_same_rows(events.where("status = 'completed'").select("job_id", "event", *COUNTERS), expected)
+    assert events.count() == 4 * len(expected)
 
 
 def test_each_landed_file_gets_one_outcome_despite_a_crash(warehouse, tmp_path):
@@ -131,19 +133,19 @@ def test_each_landed_file_gets_one_outcome_despite_a_crash(warehouse, tmp_path):
     (folder / "b.csv").write_text(f"{HEADER}\n{line(0)}\n{line(1)}\nshort\n")
     os.utime(folder / "b.csv", (86_400, 86_400))
     (folder / "c.csv").write_text("bad,header\n1,2\n")
-    with faults.breaks_when_committing(warehouse.log.jobs):
+    with faults.breaks_when_committing(warehouse.log.states, after_commits=2):
         job.catch_up(job.arrivals())
     job.catch_up(job.arrivals())
     (folder / "empty.csv").touch()
+    (folder / "_hidden.csv").write_text(f"{HEADER}\n{line(5)}\n")
     job.catch_up(job.arrivals())
 
     expected = [("a 100%", "completed", 1, 1, 0), ("b", "completed", 3, 1, 1)]
-    expected += [("c", "failed", 0, 0, 0), ("empty", "failed", 0, 0, 0)]
+    expected += [("c", "failed", 0, 0, 0), ("empty", "failed", 0, 0, 0), ("_hidden", "failed", 0, 0, 0)]
     assert_same_rows(warehouse.log.records().select("source_name", "status", *COUNTERS), expected)
     assert warehouse.trips.read().count() == 2
-    # The empty file started no batch, so it went through an ordinary load with its two opening events.
-    published = dict(warehouse.log.events.read().groupBy("event").count().collect())
-    assert published == {"completed": 2, "failed": 2, "queued": 1, "processing": 1}
+    published = dict(warehouse.log.events().groupBy("event").count().collect())
+    assert published == {"queued": 5, "processing": 5, "progress": 2, "completed": 2, "failed": 3}
 
 
 def test_a_registered_upload_keeps_its_one_record_when_the_stream_loads_it(spark, warehouse, tmp_path):

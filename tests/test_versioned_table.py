@@ -42,7 +42,7 @@ def test_every_write_makes_a_version_and_leaves_the_earlier_ones_readable(table,
     table.replace(["2025-01-01"], entries(1))
     assert amounts(table.read()) == [("c", 3)]
     table.overwrite(entries(3, e=5))
-    assert amounts(table.read()) == amounts(table.appended_since(3)) == [("e", 5)]
+    assert amounts(table.read()) == [("e", 5)]
     assert amounts(first) == amounts(table.read(version=1)) == [("a", 1), ("b", 2), ("c", 3)]
 
 

@@ -74,7 +74,7 @@ def _ingest(spark: SparkSession, args: Namespace) -> Result:
     warehouse = Warehouse(spark, args.store)
     jobs = materialize(describe_files(files, args.source_name, run_id=uuid.uuid4().hex))
     loading.load_files(warehouse, jobs, args.input, multi_line=args.multi_line)
-    return warehouse.log.records().join(jobs, "job_id", "left_semi")
+    return warehouse.log.records(jobs)
 
 
 @_command("watch", "--input", "--store", "--every")
@@ -82,7 +82,7 @@ def _watch(spark: SparkSession, args: Namespace) -> Result:
     """Load the CSV files that have landed in a folder since the last run."""
     job = FileIngest(Warehouse(spark, args.store), args.input)
     if args.every:
-        job.start(job.arrivals(), args.every).awaitTermination()
+        job.watch(args.every)
     else:
         job.catch_up(job.arrivals())
     return []
@@ -93,7 +93,7 @@ def _bulk_load(spark: SparkSession, args: Namespace) -> Result:
     """Load a Parquet table of raw rows with job_id, row_no, received_at and the five fields."""
     warehouse, raw = Warehouse(spark, args.store), spark.read.parquet(args.input)
     loading.load_rows(warehouse, raw)
-    return warehouse.log.records().join(raw.select("job_id").distinct(), "job_id", "left_semi")
+    return warehouse.log.records(raw.select("job_id").distinct())
 
 
 @_command("resume", "--input", "--store")

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 from pyspark.sql import functions as F
 
@@ -21,19 +22,19 @@ def follow_job(
     status, taken_at = record["status"], record["updated_at"]
     yield {"event": "snapshot", "job_id": job_id, **{name: record[name] for name in JOB_STATE}, "timestamp": taken_at}
 
-    # Starting from the empty version of the event table means that no event can slip in behind the snapshot.
-    version, last_sent = 0, time.monotonic()
-    later = F.expr(f"event_day >= date'{taken_at.date()}' and event_ts > timestamp_ntz'{taken_at}'")
+    # Each look covers all days since the snapshot, so that no event can slip in behind it.
+    version, last_number, last_sent = 0, -1, time.monotonic()
+    later = (F.col("job_id") == job_id) & F.expr(f"event_ts > timestamp_ntz'{taken_at}'")
     while status not in FINAL_STATUSES:
-        if (latest := log.events.version().number) > version:
-            events = log.events.appended_since(version, latest).where(later & (F.col("job_id") == job_id))
-            for event in events.orderBy("event_no").toLocalIterator():
+        if (latest := log.states.version()).number > version:
+            events = log.events(day for day in latest.partitions if day >= str(taken_at.date()))
+            for event in events.where(later & (F.col("event_no") > last_number)).orderBy("event_no").toLocalIterator():
                 if status not in FINAL_STATUSES:
-                    status, last_sent = event.status, time.monotonic()
+                    status, last_number, last_sent = event.status, event.event_no, time.monotonic()
                     yield {key: event[key] for key in ("event", "job_id", *JOB_STATE)} | {"timestamp": event.event_ts}
-            version = latest
+            version = latest.number
         elif time.monotonic() - last_sent >= heartbeat_seconds:
             last_sent = time.monotonic()
-            yield {"event": "heartbeat", "job_id": job_id}
+            yield {"event": "heartbeat", "job_id": job_id, "timestamp": datetime.now(UTC).replace(tzinfo=None)}
         else:
             time.sleep(poll_seconds)

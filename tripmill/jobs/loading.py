@@ -1,57 +1,65 @@
 """Loading raw rows and CSV files into the trip store.
 
 Loads are idempotent: a trip that is stored is never added again. Invalid rows are set aside and never fail a load.
+A job's counters are read off the tables afterwards, so they are right however many attempts it took.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import week_of
+from tripmill.functions.times import day_of, week_of
 from tripmill.operators.cleaning import check_rows, failed_rows, valid_trips
 from tripmill.operators.dedupe import LOAD_ORDER, new_trips
 from tripmill.operators.enrich import with_grouping_columns, with_lineage
 from tripmill.operators.load_reports import row_counts, trips_per_job
 from tripmill.operators.uploads import HEADER_ERROR
-from tripmill.session import cached, materialize, run_together
-from tripmill.sources.csv_files import Location, inspect_headers, scan_trips
+from tripmill.session import cached, materialize, run_together, short_lived_steps
+from tripmill.sources.csv_files import HIDDEN_NAME_ERROR, Location, inspect_headers, is_hidden, scan_trips
 from tripmill.sources.versioned import Batch, VersionedTable
 from tripmill.sources.warehouse import Warehouse
 
 
 def append_new_trips(
     store: VersionedTable, trips: DataFrame, order: Sequence[str] = LOAD_ORDER, batch: Batch | None = None
-) -> DataFrame:
-    """Append the first copy of each cleaned trip that the store lacks, and return the rows added.
+) -> list[str]:
+    """Append the first copy of each cleaned trip that the store lacks, and return the weeks that ``trips`` falls into.
 
-    A fingerprint covers the trip's time, so only the weeks that ``trips`` falls into can hold a copy, and no others
-    are read. ``trips`` is read more than once, so cache it.
+    A fingerprint covers the trip's time, so only those weeks can hold a copy, and no others are read.
+    ``trips`` is read more than once, so cache it.
     """
     # The calendar bounds this result: one row per week.
     per_week = dict(trips.groupBy(week_of(F.col("trip_ts")).cast("string")).count().collect())
     fresh = new_trips(trips, store.read(per_week), order, row_count=sum(per_week.values()))
-    return store.append(with_grouping_columns(with_lineage(fresh)), batch)
+    store.append(with_grouping_columns(with_lineage(fresh)), batch)
+    return sorted(per_week)
 
 
-def quarantine(warehouse: Warehouse, checked: DataFrame, batch: Batch | None = None) -> None:
-    """Set aside the invalid rows of ``check_rows``, unless an earlier attempt at their job has done so."""
-    failed = failed_rows(checked)
-    if batch is None and warehouse.failed_rows.exists():
-        earlier = materialize(warehouse.failed_rows.read().select("job_id").distinct())
-        failed = failed.join(earlier, "job_id", "left_anti")
-    warehouse.failed_rows.append(failed, batch)
+def quarantine(warehouse: Warehouse, checked: DataFrame, batch: Batch | None = None) -> list[str] | None:
+    """Set aside the invalid rows of ``check_rows`` that no earlier attempt has, reading only the days they came on.
+
+    Returns those days, or None if the table held nothing before. Rows without a number are set aside once per job.
+    """
+    table, rows = warehouse.failed_rows, checked.withColumn("received_day", day_of(F.col("received_at")))
+    failed, days = failed_rows(rows), table.partitions_of(rows) if table.exists() else None
+    if days:
+        place = F.struct("job_id", "row_no").alias("place")
+        failed = failed.select("*", place).join(table.read(days).select(place).distinct(), "place", "left_anti")
+    table.append(failed, batch)
+    return days
 
 
 def load_rows(warehouse: Warehouse, raw: DataFrame, batch: Batch | None = None) -> None:
     """Load rows with the columns of ``schemas.RAW_TRIPS``, and record each of their jobs in the job log.
 
+    A job may come in parts, each either continuing the rows so far or repeating them all.
     A stream passes its ``batch``; the load is then applied once, however often it is replayed.
     """
-    attempt = warehouse.log.new_attempt(_jobs_of(raw))
-    with _storing(warehouse, attempt, check_rows(raw), batch) as counters:
-        warehouse.log.finish(attempt, counters, batch)
+    checked = check_rows(raw)
+    with short_lived_steps(warehouse.spark), cached(checked):
+        attempt = warehouse.log.new_attempt(_jobs_of(raw))
+        warehouse.log.finish(attempt, _store(warehouse, attempt, checked, batch), batch)
 
 
 def load_files(
@@ -59,56 +67,72 @@ def load_files(
 ) -> None:
     """Load the CSV file of each job from ``location``, which is their folder or a list of them.
 
-    A file with a bad header fails alone. Where files share a trip, the job created first gets it. The files stay.
+    A file with a bad header, or with a name that Spark's readers pass over, fails alone, and only once.
+    Where files share a trip, the job created first gets it. The files stay.
     """
-    files = inspect_headers(jobs)
-    attempt = warehouse.log.new_attempt(files)
-    judged = attempt.withColumn("error_message", F.when(~F.col("header_ok"), HEADER_ERROR))
-    with _storing(warehouse, attempt, check_rows(scan_trips(files, location, multi_line)), batch) as counters:
-        warehouse.log.finish(judged, counters, batch)
+    refusal = F.when(is_hidden(F.col("storage_path")), HIDDEN_NAME_ERROR).when(~F.col("header_ok"), HEADER_ERROR)
+    with short_lived_steps(warehouse.spark):
+        files = warehouse.log.new_attempt(inspect_headers(jobs))
+        attempt = files.where(refusal.isNull() | ~refusal.eqNullSafe(F.col("known.error_message")))
+        with cached(check_rows(scan_trips(files, location, multi_line))) as checked:
+            counters = _store(warehouse, attempt, checked, batch)
+            warehouse.log.finish(attempt.withColumn("error_message", refusal), counters, batch)
 
 
 def resume_loads(warehouse: Warehouse, raw: DataFrame, statuses: DataFrame) -> DataFrame:
     """Run again the jobs of ``raw`` whose ``status`` in ``statuses`` is processing or failed, and report on each.
 
-    What they had stored stays, and only the rest is added. ``rows_processed`` is counted in the store afterwards,
-    so it is right however often the run itself was interrupted.
+    What they had stored stays, and only the rest is added. ``rows_processed`` counts all their trips in the store,
+    also those that it was stocked with.
     """
     unfinished = statuses.where(F.col("status").isin("processing", "failed"))
     jobs = materialize(_jobs_of(raw).join(unfinished.selectExpr("job_id", "status as previous_status"), "job_id"))
-    attempt = warehouse.log.new_attempt(jobs)
-    checked = check_rows(raw.join(jobs, "job_id", "left_semi"))
-    with _storing(warehouse, attempt, checked) as this_run:
+    with short_lived_steps(warehouse.spark) as keep, cached(check_rows(raw.join(jobs, "job_id", "semi"))) as checked:
+        attempt = warehouse.log.new_attempt(jobs)
+        this_run = _store(warehouse, attempt, checked).drop("rows_processed")
         held = trips_per_job(warehouse.trips.read(), "rows_processed")
-        counters = materialize(this_run.drop("rows_processed").join(held, "job_id", "left").fillna(0))
+        counters = keep(this_run.join(held, "job_id", "left").fillna(0))
         warehouse.log.finish(attempt, counters)
     return counters.join(jobs.select("job_id", "previous_status"), "job_id")
 
 
-@contextmanager
-def _storing(
-    warehouse: Warehouse, attempt: DataFrame, checked: DataFrame, batch: Batch | None = None
-) -> Iterator[DataFrame]:
-    """Write the new trips and the failed rows from one pass of checking, and give the counters of each job.
+def _store(warehouse: Warehouse, attempt: DataFrame, checked: DataFrame, batch: Batch | None = None) -> DataFrame:
+    """Write the new trips and the failed rows of the cached frame ``checked``, and return the counters of each job.
 
-    The jobs show as processing before anything is written, and as failed if this or the block breaks. A stream's
-    batch is simply tried again, so its jobs show only their outcome.
+    The jobs show as processing before anything is written, and report their progress once their rows are checked.
+    If the writing breaks they show as failed, but not in a stream, whose batch is simply tried again.
     """
-    spark, log = warehouse.spark, warehouse.log
-    if batch is None:
-        log.start(attempt)
+    log = warehouse.log
+    log.start(attempt, batch)
     try:
-        with cached(checked):
-            added, _ = run_together(
-                spark,
-                lambda: append_new_trips(warehouse.trips, valid_trips(checked), batch=batch),
-                lambda: quarantine(warehouse, checked, batch),
-            )
-            yield row_counts(checked).join(trips_per_job(added, "rows_processed"), "job_id", "left")
+        weeks, days, _ = run_together(
+            warehouse.spark,
+            lambda: append_new_trips(warehouse.trips, valid_trips(checked), batch=batch),
+            lambda: quarantine(warehouse, checked, batch),
+            lambda: log.report_progress(attempt, row_counts(checked).withColumn("rows_processed", F.lit(0)), batch),
+        )
     except Exception as error:
         if batch is None:
             log.fail(attempt, error)
         raise
+    return _counters(attempt, checked, warehouse.trips.read(weeks), warehouse.failed_rows.read(days))
+
+
+def _counters(attempt: DataFrame, checked: DataFrame, stored: DataFrame, quarantined: DataFrame) -> DataFrame:
+    tallies = (
+        checked.selectExpr("job_id", "'read' as kind", "row_no as number")
+        .union(stored.where("trip_id is null").selectExpr("ingestion_job_id", "'stored'", "null"))
+        .union(quarantined.selectExpr("job_id", "'failed'", "null"))
+        .union(attempt.selectExpr("job_id", "'completed'", "if(known.status = 'completed', known.rows_total, 0)"))
+    )
+    read, first = "count_if(kind = 'read')", "min(number) filter (where kind = 'read')"
+    earlier = "max(number) filter (where kind = 'completed')"
+    counters = tallies.groupBy("job_id").agg(
+        F.expr(f"{read} + if({first} = {earlier} + 1, {earlier}, 0) as rows_total"),
+        F.expr("count_if(kind = 'stored') as rows_processed"),
+        F.expr("count_if(kind = 'failed') as rows_failed"),
+    )
+    return counters.where("rows_total > 0")
 
 
 def _jobs_of(raw: DataFrame) -> DataFrame:

@@ -54,7 +54,7 @@ def delete_jobs(warehouse: Warehouse, jobs: DataFrame) -> DataFrame:
     """
     doomed = materialize(jobs.select("job_id"))
     loaded_by = doomed.toDF("ingestion_job_id")
-    store, job_table = warehouse.trips, warehouse.log.jobs
+    store, job_table = warehouse.trips, warehouse.log.states
     removed = materialize(
         store.read()
         .join(loaded_by, "ingestion_job_id", "left_semi")

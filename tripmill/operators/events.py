@@ -121,8 +121,8 @@ def histories(events: DataFrame) -> DataFrame:
 
 @cache
 def _decoded_payload() -> dict[str, Column]:
-    # Inside brackets, text after the object makes the parser fail rather than go unnoticed.
-    bracketed = F.concat(F.lit("["), F.col("payload"), F.lit("]"))
+    # Text after the object makes the parser fail, or ends the array before the seal, which no payload can foresee.
+    bracketed = F.concat(F.lit("["), F.col("payload"), F.lit(',{"rows_total":'), F.xxhash64("payload"), F.lit("}]"))
     return {"_decoded": F.from_json(bracketed, f"array<struct<{ddl(PAYLOAD)}>>", {"allowSingleQuotes": "false"})}
 
 
@@ -132,7 +132,7 @@ def _typed_event() -> dict[str, Column]:
     job_id = message["job_id"]
     time = F.substring_index(message["timestamp"], "+", 1).try_cast("timestamp_ntz")
     is_event = (
-        (F.array_size("_decoded") == 1)
+        (F.get("_decoded", 1)["rows_total"] == F.xxhash64("payload"))
         & message["status"].isin(*STATUSES)
         & message["timestamp"].rlike(_TIMESTAMP)
         & (F.schema_of_variant(job_id) == "STRING")

@@ -22,21 +22,19 @@ from tripmill.streaming.live_counts import LiveBoxCounts, LiveDailyGroups, LiveF
 def stream_ingest_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the uploads as they land in a watched folder, and return the trips added to the store."""
     warehouse = stocked_warehouse(spark, data_dir, output)
-    before = warehouse.trips.version().number
     job = FileIngest(warehouse, output_path(spark, output, "landing"))
     for uploads in arrival_waves(read_uploads(spark, data_dir), "received_at"):
         land_uploads(uploads, job.folder)
         job.catch_up(job.arrivals())
-    added = warehouse.trips.appended_since(before)
+    added = warehouse.loaded_trips()
     return added.select("row_hash", "region", "datasource", "trip_ts", "week_start", "ingestion_job_id")
 
 
 def message_stream_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load the trip messages exactly once, setting bad ones aside, and return the trips added to the store."""
     warehouse = stocked_warehouse(spark, data_dir, output)
-    before = warehouse.trips.version().number
     _play_messages(MessageIngest(warehouse), data_dir)
-    added = warehouse.trips.appended_since(before)
+    added = warehouse.loaded_trips()
     return added.select("row_hash", "region", "origin_wkt", "destination_wkt", "trip_ts", "datasource", "week_start")
 
 
@@ -100,7 +98,7 @@ def job_status_feed(spark: SparkSession, data_dir: str, output: str | None = Non
     subscriptions = read_table(spark, data_dir, "ingestion_jobs").withColumn("attached_at", attached_at)
     job = StatusFeed(spark, output_path(spark, output, "status_feeds"), subscriptions)
     _play_events(job, data_dir)
-    return job.table.read().drop("week")
+    return job.table.read().drop("day")
 
 
 def stream_silent_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

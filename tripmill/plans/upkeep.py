@@ -9,9 +9,10 @@ from tripmill.operators.averages import weekly_counts
 from tripmill.operators.cleaning import clean_trips
 from tripmill.operators.enrich import with_derived_columns
 from tripmill.operators.events import job_records
+from tripmill.operators.groups import daily_groups
 from tripmill.plans.outputs import open_warehouse, stocked_warehouse
 from tripmill.schemas import COORDINATES, GROUP_KEYS
-from tripmill.session import cached, run_together
+from tripmill.session import cached, materialize, run_together
 from tripmill.sources.replay import arrival_waves
 from tripmill.sources.tables import read_events, read_raw_rows, read_table, read_trips
 from tripmill.sources.versioned import Batch
@@ -35,28 +36,29 @@ def incremental_daily_groups(
     """Load the raw rows as they arrived, refreshing the daily groups after each load, and return those that changed."""
     warehouse = stocked_warehouse(spark, data_dir, output)
     maintenance.refresh_daily_groups(warehouse)
-    table = warehouse.daily_groups
-    first = table.version().number
     for rows in arrival_waves(read_raw_rows(spark, data_dir), "received_at", loads):
         with cached(clean_trips(rows)) as trips:
             append_new_trips(warehouse.trips, trips)
         maintenance.refresh_daily_groups(warehouse)
 
-    keys, weeks = [*GROUP_KEYS, "week_start", "day_date"], table.changed_partitions(first)
-    before = table.read(weeks, first).withColumnRenamed("trip_count", "count_before")
-    compared = table.read(weeks).join(before, keys, "left").fillna(0)
+    keys, weeks = [*GROUP_KEYS, "week_start", "day_date"], warehouse.trips.partitions_of(warehouse.loaded_trips())
+    stocked = warehouse.trips.read(weeks).where("trip_id is not null")
+    before = daily_groups(stocked).withColumnRenamed("trip_count", "count_before")
+    compared = warehouse.daily_groups.read(weeks).join(before, keys, "left").fillna(0)
     return compared.where("trip_count != count_before").select(*keys, "count_before", "trip_count")
 
 
 def delete_failed_jobs(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Roll back the failed loads, deleting their jobs and trips, and count each week's trips before and after."""
     warehouse = open_warehouse(spark, output)
-    if not warehouse.log.jobs.exists() or not warehouse.trips.exists():
+    if not warehouse.log.states.exists() or not warehouse.trips.exists():
         records = job_records(read_table(spark, data_dir, "ingestion_jobs"), read_events(spark, data_dir))
         trips = read_trips(spark, data_dir)
         run_together(spark, lambda: warehouse.trips.overwrite(trips), lambda: warehouse.log.adopt(records))
-    before = weekly_counts(warehouse.trips.read()).withColumnRenamed("trip_count", "trips_before")
+    before = materialize(weekly_counts(warehouse.trips.read()).withColumnRenamed("trip_count", "trips_before"))
     removed = maintenance.delete_failed_jobs(warehouse)
+    for table in warehouse.tables():
+        table.expire()
     after = weekly_counts(warehouse.trips.read()).withColumnRenamed("trip_count", "trips_after")
     return before.join(removed, "week_start", "left").join(after, "week_start", "left").fillna(0)
 
@@ -66,8 +68,9 @@ def compact_trip_store(spark: SparkSession, data_dir: str, output: str | None =
     store = open_warehouse(spark, output).trips
     for number, trips in enumerate(arrival_waves(read_table(spark, data_dir, "trips"), "created_at", loads)):
         store.append(with_derived_columns(trips), Batch("history", number))
-    before = maintenance.partition_sizes(store).selectExpr("week_start", "files as files_before")
+    before = materialize(maintenance.partition_sizes(store).selectExpr("week_start", "files as files_before"))
     maintenance.compact(store)
+    store.expire()
     after = maintenance.partition_sizes(store).selectExpr("week_start", "files as files_after")
     content = [
         F.count("*").alias("trip_count"),

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from operator import countOf
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.functions.points import plain_decimal_point
@@ -24,6 +24,7 @@ from tripmill.sources.folders import arrow_location, without_wildcards
 Location = str | Sequence[str]
 
 CSV_NAMES = "*.[cC][sS][vV]"
+HIDDEN_NAME_ERROR = "A file whose name starts with _ or . cannot be loaded; send it under another name"
 ROWS_PER_FILE = 1_000_000
 SMALL_FILE_BYTES = 1 << 20
 
@@ -33,6 +34,11 @@ _FIVE_TEXTS = ddl(dict.fromkeys(RAW_FIELDS, "string"))
 SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "32k"}
 
 
+def is_hidden(path: Column) -> Column:
+    """Whether a file has a name that Spark's readers pass over."""
+    return path.rlike(r"/[_.][^/]*\z")
+
+
 def inspect_headers(jobs: DataFrame) -> DataFrame:
     """Add each job's ``header`` and the verdict of ``judge_headers`` on it. Of a large file, only the start is read."""
     inspect = F.arrow_udf(_find_headers, "header string, header_copies bigint")

@@ -31,6 +31,10 @@ class Folder:
         """The names of the files and subfolders."""
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._entry(name))
@@ -61,9 +65,9 @@ class TemporaryFolder(Folder):
         super().__init__(context, f"{parent}/{prefix}-{uuid.uuid4().hex}")
         self.create()
 
-    def remove(self) -> None:
-        """Remove the folder and its content now."""
-        self._files.delete(self._path, True)
+    def remove(self, subfolder: str | None = None) -> None:
+        """Remove the folder, or just one that was written into it, with its content now."""
+        self._files.delete(self._entry(subfolder) if subfolder else self._path, True)
 
     def remove_at_exit(self) -> None:
         """Remove the folder and its content when the application ends."""

@@ -33,14 +33,17 @@ def land_uploads(uploads: DataFrame, folder: str) -> DataFrame:
     return materialize(files.mapInArrow(_write_files, files.drop("csv_text").schema))
 
 
-def list_csv_files(spark: SparkSession, location: str, empty_only: bool = False) -> DataFrame:
-    """The ``storage_path`` and modification time (``created_at``) of one CSV file, or of those directly in a folder."""
+def list_csv_files(spark: SparkSession, location: str, unread_only: bool = False) -> DataFrame:
+    """The ``storage_path`` and modification time (``created_at``) of one CSV file, or of those directly in a folder.
+
+    With ``unread_only``, just of those that Spark's readers pass over: the empty and the hidden ones.
+    """
     uri = Folder(spark.sparkContext, location).uri
     files, path = arrow_location(uri)
     top = files.get_file_info(path)
     folder = uri.rpartition("/")[0] if top.is_file else uri
     entries = [top] if top.is_file else files.get_file_info(fs.FileSelector(path))
-    found = [entry for entry in entries if _is_visible_csv(entry) and not (empty_only and entry.size)]
+    found = [entry for entry in entries if _is_csv(entry) and (not unread_only or _is_unread(entry))]
     columns = {
         "storage_path": pa.array([f"{folder}/{entry.base_name}" for entry in found], pa.string()),
         "created_at": pa.array([entry.mtime_ns // 1000 for entry in found], pa.timestamp("us")),
@@ -71,8 +74,12 @@ def _id_from(text: Column) -> Column:
     return F.regexp_replace(F.md5(text), "(.{8})(.{4})(.{4})(.{4})(.{12})", "$1-$2-$3-$4-$5")
 
 
-def _is_visible_csv(entry: fs.FileInfo) -> bool:
-    return entry.is_file and entry.base_name.lower().endswith(".csv") and not entry.base_name.startswith(("_", "."))
+def _is_csv(entry: fs.FileInfo) -> bool:
+    return entry.is_file and entry.base_name.lower().endswith(".csv")
+
+
+def _is_unread(entry: fs.FileInfo) -> bool:
+    return not entry.size or entry.base_name.startswith(("_", "."))
 
 
 def _write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,9 @@ from itertools import pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripmill.session import materialize
+from tripmill.sources.folders import Folder
+
 WAVES = 3
 
 
@@ -22,8 +25,13 @@ def arrival_waves(table: DataFrame, arrival: str, count: int = WAVES) -> list[Da
 
 
 def replay(table: DataFrame, arrival: str, inbox: str, waves: int = WAVES) -> Iterator[DataFrame]:
-    """Publish the whole table to the folder ``inbox`` wave by wave, yielding that folder's stream after each wave."""
-    spark = table.sparkSession
+    """Publish the whole table to the folder ``inbox`` wave by wave, yielding that folder's stream after each wave.
+
+    Rows that an earlier replay has published there are not published again.
+    """
+    spark, folder = table.sparkSession, Folder(table.sparkSession.sparkContext, inbox)
+    if folder.contains("_SUCCESS"):
+        table = materialize(table.exceptAll(spark.read.schema(table.schema).parquet(inbox)))
     for wave in arrival_waves(table, arrival, waves):
         wave.hint("rebalance").write.mode("append").parquet(inbox)
         yield spark.readStream.schema(table.schema).parquet(inbox)

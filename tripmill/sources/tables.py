@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tripmill.operators.cleaning import require_raw_fields
 from tripmill.operators.enrich import with_calendar, with_derived_columns
 from tripmill.operators.events import parse_events
 from tripmill.schemas import INPUT_TABLES, ddl
@@ -31,6 +32,12 @@ def read_raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read_to_parse(spark, data_dir, "raw_trips", "job_id", "row_no")
 
 
+def read_rows_to_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows, refused if their files lack one of the five fields, which a declared schema would read as null."""
+    require_raw_fields(spark.read.parquet(f"{data_dir}/raw_trips.parquet"))
+    return read_raw_rows(spark, data_dir)
+
+
 def read_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The uploaded files, whole, with their form fields."""
     return _read_to_parse(spark, data_dir, "uploads")

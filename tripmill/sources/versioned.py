@@ -6,12 +6,12 @@ appends twice. So every write here goes to a new folder, and only then a small m
     <path>/write=<id>/<partition column>=<value>/part-*.parquet
     <path>/_versions/<n>.json
 
-Nothing is overwritten or removed, so a DataFrame read from a version stays valid while later ones are written.
-A table takes one writer at a time.
+Nothing is overwritten, so a DataFrame read from a version stays valid until ``expire`` is called. That removes only
+what this application wrote itself. A table takes one writer at a time.
 """
 
 import json
-import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
@@ -20,7 +20,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripmill.schemas import Schema, ddl
-from tripmill.sources.folders import Folder, without_wildcards
+from tripmill.sources.folders import Folder, TemporaryFolder, without_wildcards
+
+# A partition's small writes are merged once there are this many.
+MAX_SMALL_WRITES = 8
+SMALL_WRITE_BYTES = 64 << 20
+
+# By table, the folders that this application has written and not expired, and the partitions left in each.
+_own_writes: dict[str, dict[TemporaryFolder, list[str]]] = defaultdict(dict)
 
 
 class Batch(NamedTuple):
@@ -40,7 +47,7 @@ class Version:
 
 
 class VersionedTable:
-    """A Parquet table, optionally partitioned by one date column that is never null."""
+    """A Parquet table, optionally partitioned by one column of dates or bucket numbers that is never null."""
 
     def __init__(
         self,
@@ -73,10 +80,6 @@ class VersionedTable:
         wanted = live.keys() if partitions is None else live.keys() & set(partitions)
         return self._scan([self._folder(write, value) for value in sorted(wanted) for write in live[value]])
 
-    def appended_since(self, since: int, until: int | None = None) -> DataFrame:
-        """The rows written between two versions. If the table was only appended to, these are its new rows."""
-        return self._scan(sorted(self._folders(self.version(until)) - self._folders(self.version(since))))
-
     def files(self) -> DataFrame:
         """The table's data files, each with its partition, ``path``, ``bytes`` and ``rows``."""
         file = [F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("bytes")]
@@ -84,7 +87,7 @@ class VersionedTable:
         return content.groupBy(*self._partition_columns, *file).agg(F.count("*").alias("rows"))
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions that ``rows`` fall into. They are dates, so the calendar bounds their number."""
+        """The partitions that ``rows`` fall into. The calendar or the number of buckets bounds them."""
         return sorted(row[0] for row in rows.select(F.col(self.partition_by).cast("string")).distinct().collect())
 
     def changed_partitions(self, since: int, until: int | None = None) -> list[str]:
@@ -96,19 +99,20 @@ class VersionedTable:
         """The number of the latest batch that a writer has applied."""
         return self.version().batches.get(writer, {}).get("number")
 
-    def append(self, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Add rows, and return them as written. A repeated batch adds nothing and returns what it added before."""
-        return self._commit(self._balanced(rows), lambda value: False, batch)
+    def append(self, rows: DataFrame, batch: Batch | None = None, keep_layout: bool = False) -> DataFrame:
+        """Add rows, and return them as written. A repeated batch adds nothing and returns what is left of its write."""
+        return self._commit(rows if keep_layout else self._balanced(rows), lambda value, write: False, batch)
 
     def overwrite(self, rows: DataFrame, batch: Batch | None = None, keep_layout: bool = False) -> DataFrame:
         """Make ``rows`` the whole table. With ``keep_layout`` they are written as they lie, without a shuffle."""
-        return self._commit(rows if keep_layout else self._balanced(rows), lambda value: True, batch)
+        return self._commit(rows if keep_layout else self._balanced(rows), lambda value, write: True, batch)
 
     def replace(
         self, partitions: Iterable[str], rows: DataFrame, batch: Batch | None = None, keep_layout: bool = False
     ) -> DataFrame:
         """Make ``rows`` the content of some partitions; those that get no row are emptied."""
-        return self._commit(rows if keep_layout else self._balanced(rows), set(partitions).__contains__, batch)
+        emptied = set(partitions)
+        return self._commit(rows if keep_layout else self._balanced(rows), lambda value, write: value in emptied, batch)
 
     def upsert(
         self, rows: DataFrame, keys: Sequence[str], batch: Batch | None = None, partitions: Sequence[str] | None = None
@@ -125,29 +129,63 @@ class VersionedTable:
         if partitions:
             self.replace(partitions, merged, batch)
 
+    def merge_small_writes(self) -> None:
+        """Where a partition has gathered many small writes, make them one. Large writes are never written again."""
+        context, merged = self.spark.sparkContext, set()
+        for value, writes in self.version().partitions.items():
+            if len(writes) >= MAX_SMALL_WRITES:
+                folders = (self._folder(write, value) for write in writes)
+                small = [folder for folder in folders if Folder(context, folder).size() < SMALL_WRITE_BYTES]
+                merged.update(small if len(small) >= MAX_SMALL_WRITES else ())
+        if merged:
+            rows = self._balanced(self._scan(sorted(merged)))
+            self._commit(rows, lambda value, write: self._folder(write, value) in merged, None)
+
+    def expire(self, keep_versions: int = 1) -> None:
+        """Remove what this application has written to the table and none of its latest versions uses."""
+        if not (own := _own_writes[self.path]):
+            return
+        latest = self._latest_number()
+        kept = range(max(latest - keep_versions, 0) + 1, latest + 1)
+        in_use = {folder for number in kept for folder in self._folders(self.version(number))}
+        for folder, values in list(own.items()):
+            own[folder] = [value for value in values if self._folder(folder.uri.rpartition("=")[2], value) in in_use]
+            if own[folder]:
+                for value in set(values) - set(own[folder]):
+                    folder.remove(f"{self.partition_by}={value}")
+            else:
+                folder.remove()
+                del own[folder]
+
     def retired_folders(self) -> list[str]:
         """Folders that only earlier versions use. Whoever runs the storage may expire them once no reader is left."""
         latest = self.version()
         earlier = (self.version(number) for number in range(1, latest.number))
-        return sorted({folder for version in earlier for folder in self._folders(version)} - self._folders(latest))
+        retired = {folder for version in earlier for folder in self._folders(version)} - self._folders(latest)
+        root = Folder(self.spark.sparkContext, self.path)
+        return sorted(folder for folder in retired if root.contains(folder.removeprefix(f"{self.path}/")))
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         # Rebalancing merges small partitions into few files, and splits a hot one over many tasks.
         return rows.select(*self.schema).hint("rebalance", *self._partition_columns)
 
-    def _commit(self, rows: DataFrame, is_replaced: Callable[[str], bool], batch: Batch | None) -> DataFrame:
+    def _commit(self, rows: DataFrame, is_replaced: Callable[[str, str], bool], batch: Batch | None) -> DataFrame:
         current = self.version()
         applied = current.batches.get(batch.writer) if batch else None
         if applied and batch.number <= applied["number"]:
-            return self._scan([self._folder(applied["write"])] if batch.number == applied["number"] else [])
+            write = applied["write"] if batch.number == applied["number"] else None
+            return self._scan([self._folder(write, at) for at, writes in current.partitions.items() if write in writes])
 
-        write = uuid.uuid4().hex
+        folder = TemporaryFolder(self.spark.sparkContext, self.path, f"write={current.number + 1}")
+        write = folder.uri.rpartition("=")[2]
         typed = rows.selectExpr(*(f"cast({name} as {kind}) as {name}" for name, kind in self.schema.items()))
         ordered = typed.sortWithinPartitions(*self._sort_by) if self._sort_by else typed
-        ordered.write.partitionBy(*self._partition_columns).parquet(self._folder(write), compression="zstd")
+        ordered.write.partitionBy(*self._partition_columns).parquet(folder.uri, mode="append", compression="zstd")
+        written = _own_writes[self.path][folder] = self._partitions_in(write)
 
-        partitions = {value: writes for value, writes in current.partitions.items() if not is_replaced(value)}
-        for value in self._partitions_in(write):
+        kept = {at: [old for old in writes if not is_replaced(at, old)] for at, writes in current.partitions.items()}
+        partitions = {value: writes for value, writes in kept.items() if writes}
+        for value in written:
             partitions[value] = [*partitions.get(value, []), write]
         batches = current.batches | ({batch.writer: {"number": batch.number, "write": write}} if batch else {})
         following = Version(current.number + 1, partitions, batches)

@@ -1,13 +1,13 @@
-"""The written tables of one installation: trips, their daily groups, failed rows, jobs and job events."""
+"""The written tables of one installation: trips, their daily groups, failed rows, and the log of load jobs."""
 
-import time
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import day_of, utc_now, week_of
+from tripmill.functions.times import day_of, utc_now
 from tripmill.operators.events import is_final, with_payload
+from tripmill.operators.frames import first_per_key
 from tripmill.schemas import (
     COUNTERS,
     DAILY_GROUPS,
@@ -18,12 +18,15 @@ from tripmill.schemas import (
     STORED_TRIPS,
     TYPED_EVENTS,
 )
-from tripmill.session import cached, materialize, run_together
+from tripmill.session import materialize
 from tripmill.sources.versioned import Batch, VersionedTable
 
 # Within a week, files are sorted so that Parquet statistics skip row groups for a region or a box.
 _CLUSTERING = ("region", "origin_geohash")
 
+# The events of one commit are numbered in this many interleaved series, so that no task has to number them all.
+_NUMBER_SERIES = 64
+
 
 class Warehouse:
     """The tables under one path. Each comes into being with its first write."""
@@ -32,102 +35,114 @@ class Warehouse:
         self.spark, self.path = spark, str(path)
         self.trips = VersionedTable(spark, f"{path}/trips", STORED_TRIPS, "week_start", _CLUSTERING)
         self.daily_groups = VersionedTable(spark, f"{path}/daily_groups", DAILY_GROUPS, "week_start", _CLUSTERING)
-        self.failed_rows = VersionedTable(spark, f"{path}/failed_rows", {**RAW_TRIPS, **FAILURE})
+        failed_columns = {**RAW_TRIPS, **FAILURE, "received_day": "date"}
+        self.failed_rows = VersionedTable(spark, f"{path}/quarantine", failed_columns, "received_day")
         self.log = JobLog(spark, path)
 
     def tables(self) -> list[VersionedTable]:
-        """All five tables."""
-        return [self.trips, self.daily_groups, self.failed_rows, self.log.jobs, self.log.events]
+        """All four tables."""
+        return [self.trips, self.daily_groups, self.failed_rows, self.log.states]
+
+    def loaded_trips(self) -> DataFrame:
+        """The trips that loads have added. Those that the store was stocked with have a ``trip_id``."""
+        return self.trips.read().where("trip_id is null")
 
 
 class JobLog:
-    """A table with one row per load job, and a table of the events published about them.
+    """Every state that each load job has been in. A state is also an event, so one commit records and publishes it.
 
     Jobs are given with the columns of ``schemas.INGESTION_JOBS``, of which only ``job_id`` and ``created_at`` are
-    needed. A job's row describes its latest attempt; the events keep them all.
+    needed. No event ever follows a job's completion.
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.jobs = VersionedTable(spark, f"{path}/jobs", {**JOB_RECORDS, "created_week": "date"}, "created_week")
-        event_columns = {**TYPED_EVENTS, "payload": "string", "event_day": "date"}
-        self.events = VersionedTable(spark, f"{path}/job_events", event_columns, "event_day")
+        columns = {**JOB_RECORDS, "event_no": "bigint", "event": "string", "event_day": "date"}
+        self.states = VersionedTable(spark, f"{path}/job_states", columns, "event_day", ["job_id"])
 
-    def records(self) -> DataFrame:
-        """Every job's registration, status, counters and times."""
-        return self.jobs.read().select(*JOB_RECORDS)
+    def records(self, of: DataFrame | None = None) -> DataFrame:
+        """The registration, status, counters and times of every job, or of those with a ``job_id`` in ``of``."""
+        states = self.states.read() if of is None else self.states.read().join(of, "job_id", "left_semi")
+        return first_per_key(states, ["job_id"], [-F.col("event_no")]).select(*JOB_RECORDS)
+
+    def events(self, days: Iterable[str] | None = None) -> DataFrame:
+        """The events published, on all days or some, each with a number of its own and its JSON payload."""
+        published = self.states.read(days).where("event is not null").withColumnRenamed("updated_at", "event_ts")
+        return with_payload(published.select(*TYPED_EVENTS))
 
     def adopt(self, records: DataFrame) -> None:
-        """Make existing job records the whole job table."""
-        self.jobs.overwrite(_with_week(records))
+        """Make existing job records the whole log, without events."""
+        unpublished = {"event_no": F.lit(0), "event": F.lit(None), "event_day": day_of(utc_now())}
+        self.states.overwrite(records.withColumns(unpublished))
 
     def queue(self, jobs: DataFrame) -> None:
         """Register as queued the jobs that are not known yet."""
-        self._record(_blank(self._as_registered(jobs).where("known_status is null"), "queued"))
+        self._record(_blank(self._as_registered(jobs).where("known is null"), "queued"), "array(status)")
 
     def new_attempt(self, jobs: DataFrame) -> DataFrame:
-        """The records of jobs that begin processing now, to be passed to ``start``, ``finish`` and ``fail``.
-
-        Jobs that have completed before are left out, so that running a load again cannot change their outcome.
-        """
-        unfinished = self._as_registered(jobs).where("known_status is distinct from 'completed'")
-        return _blank(unfinished, "processing").withColumn("started_at", utc_now())
+        """The records of jobs that begin processing now, with what was ``known`` of each, for the methods below."""
+        return materialize(_blank(self._as_registered(jobs), "processing").withColumn("started_at", utc_now()))
 
-    def start(self, attempt: DataFrame) -> None:
+    def start(self, attempt: DataFrame, batch: Batch | None = None) -> None:
         """Show jobs as processing. Those that were not registered get their queued event first."""
-        self._record(attempt, events="if(known_status is null, array('queued', status), array(status))")
+        waiting = attempt.where("known is null or known.status in ('queued', 'failed')")
+        self._record(waiting, "if(known is null, array('queued', status), array(status))", _step(batch, "start"))
+
+    def report_progress(self, attempt: DataFrame, counters: DataFrame, batch: Batch | None = None) -> None:
+        """Publish the ``counters`` that running jobs have reached."""
+        counted = _unfinished(attempt).drop(*COUNTERS).join(counters, "job_id")
+        self._record(counted, "array('progress')", _step(batch, "progress"))
 
     def finish(self, attempt: DataFrame, counters: DataFrame, batch: Batch | None = None) -> None:
-        """Give jobs their ``counters``, zero by default, and mark them completed, or failed if they have an error."""
+        """Give jobs their ``counters``, zero by default, and mark them completed, or failed if they have an error.
+
+        A job that had completed keeps its record unless it has gained rows; its counters then change without an event.
+        """
         counted = attempt.drop(*COUNTERS).join(counters, "job_id", "left").fillna(0, COUNTERS)
+        changed = counted.where("known.status is distinct from 'completed' or rows_total > known.rows_total")
         status = F.when(F.isnull("error_message"), "completed").otherwise("failed")
-        self._record(counted.withColumn("status", status), batch=batch)
+        self._record(changed.withColumn("status", status), "array(if(known.status = 'completed', null, status))", batch)
 
     def fail(self, attempt: DataFrame, error: BaseException) -> None:
         """Mark jobs as failed because their run broke."""
-        message = f"{type(error).__name__}: {error}"
-        self._record(attempt.withColumns({"status": F.lit("failed"), "error_message": F.lit(message)}))
-
-    def publish(self, events: DataFrame, batch: Batch | None = None) -> DataFrame:
-        """Append typed events, each with its JSON payload, and return them as written."""
-        return self.events.append(with_payload(events).withColumn("event_day", day_of(F.col("event_ts"))), batch)
+        failure = {"status": F.lit("failed"), "error_message": F.lit(f"{type(error).__name__}: {error}")}
+        self._record(_unfinished(attempt).withColumns(failure), "array(status)")
 
     def _as_registered(self, jobs: DataFrame) -> DataFrame:
-        """Add ``known_status``. A job that the table already has also keeps its names, file and creation time."""
-        if not self.jobs.exists():
-            return jobs.withColumn("known_status", F.lit(None).cast("string"))
-        jobs = materialize(_with_nulls(jobs, INGESTION_JOBS.keys() - set(jobs.columns)))
-        known = self.records().select("job_id", F.struct(*INGESTION_JOBS, "status").alias("known"))
-        joined = jobs.join(known.join(jobs.select("job_id"), "job_id", "left_semi"), "job_id", "left")
-        kept = {name: F.coalesce(f"known.{name}", name) for name in INGESTION_JOBS if name != "job_id"}
-        return joined.withColumns({**kept, "known_status": F.col("known.status")}).drop("known")
-
-    def _record(self, records: DataFrame, events: str = "array(status)", batch: Batch | None = None) -> None:
-        """Upsert job records, and publish an event for each status in the array expression ``events``."""
-        now = utc_now()
-        stamped = _with_week(records.withColumns({"updated_at": now, "finished_at": F.when(is_final(), now)}))
-        statuses = F.posexplode(F.expr(events)).alias("step", "event")
-        # Numbers taken from the clock rise from one attempt at a job to the next without a look at its past events.
-        numbered = {"event_no": F.col("step") + time.time_ns() // 1000, "status": F.col("event"), "event_ts": now}
-        with cached(stamped.select(*self.jobs.schema, "known_status")) as rows:
-            # The events go first: once the table shows a job as completed, no later attempt would publish them.
-            weeks, _ = run_together(
-                self.spark,
-                lambda: self.jobs.partitions_of(rows),
-                lambda: self.publish(rows.select("*", statuses).withColumns(numbered), batch),
-            )
-            self.jobs.upsert(rows, ["job_id"], batch, weeks)
+        """Add the ``known`` record. A job that has one also keeps its names, file and creation time."""
+        jobs = _with_nulls(jobs, INGESTION_JOBS.keys() - set(jobs.columns))
+        records = self.records(jobs) if self.states.exists() else self.records().limit(0)
+        joined = jobs.join(records.select("job_id", F.struct("*").alias("known")), "job_id", "left")
+        return joined.withColumns({name: F.coalesce(f"known.{name}", name) for name in INGESTION_JOBS})
+
+    def _record(self, records: DataFrame, events: str, batch: Batch | None = None) -> None:
+        """Append a state of each job for every event name in the array expression ``events``."""
+        now, series = utc_now(), F.pmod(F.hash("job_id"), F.lit(_NUMBER_SERIES))
+        place = F.row_number().over(Window.partitionBy(series).orderBy("job_id", "step")).cast("long")
+        states = records.select("*", F.posexplode(F.expr(events)).alias("step", "event"))
+        states = states.withColumn("status", F.expr("if(event = 'queued', event, status)")).withColumns(
+            {
+                "event_no": (self.states.version().number << 32) + place * _NUMBER_SERIES + series,
+                "updated_at": now,
+                "finished_at": F.when(is_final(), now),
+                "event_day": day_of(now),
+            }
+        )
+        self.states.append(states, batch, keep_layout=True)
+
+
+def _step(batch: Batch | None, name: str) -> Batch | None:
+    return batch and Batch(f"{batch.writer}/{name}", batch.number)
+
+
+def _unfinished(attempt: DataFrame) -> DataFrame:
+    return attempt.where("known.status is distinct from 'completed'")
 
 
 def _blank(jobs: DataFrame, status: str) -> DataFrame:
     """Full records for jobs that have a registration and nothing else yet."""
-    records = _with_nulls(jobs, JOB_RECORDS.keys() - (INGESTION_JOBS.keys() & set(jobs.columns)))
+    records = _with_nulls(jobs, JOB_RECORDS.keys() - INGESTION_JOBS.keys())
     return records.withColumns({"status": F.lit(status), **dict.fromkeys(COUNTERS, F.expr("0L"))})
 
 
 def _with_nulls(jobs: DataFrame, names: Iterable[str]) -> DataFrame:
     return jobs.withColumns({name: F.expr(f"cast(null as {JOB_RECORDS[name]})") for name in sorted(names)})
-
-
-def _with_week(records: DataFrame) -> DataFrame:
-    return records.withColumn("created_week", week_of(F.col("created_at")))

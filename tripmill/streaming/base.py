@@ -1,5 +1,6 @@
 """What all streaming jobs share: the checkpoint, the state store, and applying each micro-batch exactly once."""
 
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,7 +8,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripmill.session import cached, configured, is_single_machine, moved_to, short_lived_steps
 from tripmill.sources.folders import Folder
-from tripmill.sources.versioned import Batch
+from tripmill.sources.versioned import Batch, VersionedTable
+
+# Readers have until this many later commits to finish with a version of a table that a stream writes.
+KEPT_VERSIONS = 8
 
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -35,6 +39,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, Folder(spark.sparkContext, path).uri
+        self._writing = threading.Lock()
 
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -44,6 +49,10 @@ class StreamJob(ABC):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         """Write one cached micro-batch. Passing ``batch`` to every write makes a replay harmless."""
 
+    def tables(self) -> list[VersionedTable]:
+        """The tables that the job writes, which are kept from growing ever more folders."""
+        return [value for value in vars(self).values() if isinstance(value, VersionedTable)]
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume. It stops once it has caught up, unless ``every`` gives an interval such as "1 minute"."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -68,4 +77,8 @@ class StreamJob(ABC):
         with short_lived_steps(self.spark), cached(moved_to(self.spark, rows)) as adopted:
             # The state store commits only once all rows are read, which a replay that skips its writes would not do.
             if adopted.count():
-                self.apply(adopted, Batch(query_id, number))
+                with self._writing:
+                    self.apply(adopted, Batch(query_id, number))
+                    for table in self.tables():
+                        table.merge_small_writes()
+                        table.expire(KEPT_VERSIONS)

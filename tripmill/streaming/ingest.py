@@ -11,7 +11,7 @@ from tripmill.jobs.loading import append_new_trips, load_files, load_rows
 from tripmill.operators.cleaning import check_rows, failed_rows, split_messages, valid_trips
 from tripmill.operators.events import parse_events
 from tripmill.operators.frames import broadcast_if_small
-from tripmill.schemas import FAILURE, TRIP_MESSAGES
+from tripmill.schemas import FAILURE, RAW_TRIPS, TRIP_MESSAGES
 from tripmill.session import listing_settings, moved_to, run_together, session_with
 from tripmill.sources.csv_files import CSV_NAMES
 from tripmill.sources.folders import without_wildcards
@@ -23,13 +23,28 @@ from tripmill.streaming.dedupe import first_arrivals
 
 MAX_FILES_PER_BATCH = 10_000
 
+# Raw rows that wait for their job's announcement are filed in buckets of about this many.
+ROWS_PER_BUCKET = 20_000
+MAX_BUCKETS = 4096
 
-class FileIngest(StreamJob):
+
+class _WarehouseStream(StreamJob):
+    """A stream that writes to a warehouse and keeps its checkpoint there."""
+
+    def __init__(self, warehouse: Warehouse, name: str):
+        super().__init__(warehouse.spark, f"{warehouse.path}/streams/{name}")
+        self.warehouse = warehouse
+
+    def tables(self) -> list[VersionedTable]:
+        return [*super().tables(), *self.warehouse.tables()]
+
+
+class FileIngest(_WarehouseStream):
     """Loads each CSV file that lands in a watched folder, and records its outcome once in the job log."""
 
     def __init__(self, warehouse: Warehouse, folder: str, name: str = "files"):
-        super().__init__(warehouse.spark, f"{warehouse.path}/streams/{name}")
-        self.warehouse, self.folder = warehouse, str(folder)
+        super().__init__(warehouse, name)
+        self.folder = str(folder)
 
     def arrivals(self, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
         """The stream of files in the watched folder. Later batches take what exceeds ``files_per_batch``."""
@@ -45,30 +60,38 @@ class FileIngest(StreamJob):
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         # A batch has at most ``files_per_batch`` paths. Spark names them twice if the folder looks like a pattern.
         paths = sorted({row.storage_path for row in rows.collect()})
-        files = rows.union(self._unreported_empty_files()).distinct()
-        load_files(self.warehouse, describe_files(files), paths, batch)
+        load_files(self.warehouse, describe_files(rows.distinct()), paths, batch)
 
     def catch_up(self, stream: DataFrame) -> None:
-        """Process what has arrived, including empty files that came alone and so started no batch."""
+        """Process what has arrived, and report the files that the stream passes over."""
         super().catch_up(stream)
-        if not (empty := self._unreported_empty_files()).isEmpty():
-            load_files(self.warehouse, describe_files(empty), [])
-
-    def _unreported_empty_files(self) -> DataFrame:
-        """Spark's file sources pass over files of no bytes, yet their senders are owed a failed job."""
-        empty = list_csv_files(self.spark, self.folder, empty_only=True)
-        return empty.join(self.warehouse.log.records().where("status = 'failed'"), "storage_path", "left_anti")
-
-
-class MessageIngest(StreamJob):
+        self.report_unread_files()
+
+    def watch(self, every: str, sweep_seconds: int = 60) -> None:
+        """Keep loading files at the interval ``every`` until the stream is stopped, sweeping up unread ones between."""
+        query = self.start(self.arrivals(), every)
+        while not query.awaitTermination(sweep_seconds):
+            self.report_unread_files()
+
+    def report_unread_files(self) -> None:
+        """Spark's file sources pass over empty and hidden files, yet their senders are owed a failed job."""
+        unread = list_csv_files(self.spark, self.folder, unread_only=True)
+        if unread.isEmpty():
+            return
+        with self._writing:
+            unreported = unread.join(self.warehouse.log.records().where("status = 'failed'"), "storage_path", "anti")
+            if not unreported.isEmpty():
+                load_files(self.warehouse, describe_files(unreported), [])
+
+
+class MessageIngest(_WarehouseStream):
     """Loads a stream of single trips, with the id of the streaming query as their job.
 
     Each invalid message goes to the table ``dead_letters`` once, with its reason.
     """
 
     def __init__(self, warehouse: Warehouse, name: str = "messages"):
-        super().__init__(warehouse.spark, f"{warehouse.path}/streams/{name}")
-        self.warehouse = warehouse
+        super().__init__(warehouse, name)
         columns = {**TRIP_MESSAGES, **FAILURE, "published_day": "date"}
         self.dead_letters = VersionedTable(self.spark, f"{self.path}/dead_letters", columns, "published_day")
 
@@ -90,16 +113,22 @@ class MessageIngest(StreamJob):
         self.dead_letters.append(failed.distinct().join(known, "message_id", "left_anti"), batch)
 
 
-class ControlIngest(StreamJob):
-    """Loads a job's rows from ``raw`` when its queued event arrives, and only the first time that it does."""
+class ControlIngest(_WarehouseStream):
+    """Loads a job's rows from ``raw`` when its queued event arrives, and only the first time that it does.
+
+    The rows are filed by a hash of their job when the stream is set up, so that a batch reads only its own buckets.
+    """
 
     def __init__(self, warehouse: Warehouse, raw: DataFrame, name: str = "control"):
-        super().__init__(warehouse.spark, f"{warehouse.path}/streams/{name}")
-        self.warehouse, self.raw = warehouse, raw
+        super().__init__(warehouse, name)
+        buckets = min(1 + raw.count() // ROWS_PER_BUCKET, MAX_BUCKETS)
+        self._bucket = F.pmod(F.xxhash64("job_id"), F.lit(buckets)).alias("bucket")
+        self.raw = VersionedTable(self.spark, f"{self.path}/raw", {**RAW_TRIPS, "bucket": "int"}, "bucket", ["job_id"])
+        self.raw.overwrite(raw.select(*RAW_TRIPS, self._bucket))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return first_arrivals(parse_events(stream).where("status = 'queued'").select("job_id"), "job_id")
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        announced = broadcast_if_small(rows, rows.count())
-        load_rows(self.warehouse, self.raw.join(announced, "job_id", "left_semi"), batch)
+        filed = self.raw.read(self.raw.partitions_of(rows.select(self._bucket))).drop("bucket")
+        load_rows(self.warehouse, filed.join(broadcast_if_small(rows, rows.count()), "job_id", "left_semi"), batch)

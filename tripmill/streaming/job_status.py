@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmill.functions.times import week_of
+from tripmill.functions.times import day_of, week_of
 from tripmill.operators.audit import HEARTBEAT_SECONDS, ended_silences, open_silences, running_jobs, status_feeds
 from tripmill.operators.events import parse_events, precedence, read_payloads
 from tripmill.schemas import JOB_EVENTS, JOB_STATE, TYPED_EVENTS
@@ -70,40 +70,40 @@ class StatusFeed(StreamJob):
     """Keeps ``table``, the messages due to each subscriber, current. See ``operators.audit.status_feeds``.
 
     ``subscriptions`` has a ``job_id`` and the time ``attached_at``. A late event can change a feed from its snapshot
-    on, so the feeds of the jobs in a batch are made anew. Events and feeds are both filed under the week of the
-    subscription, so a batch reads only the weeks of its own jobs.
+    on, so the feeds of the jobs in a batch are made anew. Events and feeds are both filed under the day of the
+    subscription, so a batch reads only the days of its own jobs.
     """
 
     def __init__(self, spark: SparkSession, path: str, subscriptions: DataFrame):
         super().__init__(spark, path)
-        self._subscriptions = subscriptions.select("job_id", "attached_at", week_of(F.col("attached_at")).alias("week"))
-        self._events = VersionedTable(spark, f"{path}/events", {**TYPED_EVENTS, "week": "date"}, "week")
-        columns = {"job_id": "string", "seq": "bigint", "event": "string", **JOB_STATE, "week": "date"}
-        self.table = VersionedTable(spark, f"{path}/feeds", columns, "week", ["job_id", "seq"])
+        self._subscriptions = subscriptions.select("job_id", "attached_at", day_of(F.col("attached_at")).alias("day"))
+        self._events = VersionedTable(spark, f"{path}/events", {**TYPED_EVENTS, "day": "date"}, "day")
+        columns = {"job_id": "string", "seq": "bigint", "event": "string", **JOB_STATE, "day": "date"}
+        self.table = VersionedTable(spark, f"{path}/feeds", columns, "day", ["job_id", "seq"])
         if not self.table.exists():
-            self.table.overwrite(status_feeds(self._subscriptions, self._events.read().drop("week").limit(0)))
+            self.table.overwrite(status_feeds(self._subscriptions, self._events.read().drop("day").limit(0)))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return parse_events(stream)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         touched = materialize(self._subscriptions.join(rows.select("job_id").distinct(), "job_id", "left_semi"))
-        weeks = self.table.partitions_of(touched)
+        days = self.table.partitions_of(touched)
         self._events.append(rows.distinct().join(touched, "job_id"), batch)
-        feeds = status_feeds(touched, self._events.read(weeks).drop("week").join(touched, "job_id", "left_semi"))
-        others = self.table.read(weeks).join(touched, "job_id", "left_anti")
-        self.table.replace(weeks, others.unionByName(feeds.drop("attached_at")), batch)
+        feeds = status_feeds(touched, self._events.read(days).drop("day").join(touched, "job_id", "left_semi"))
+        others = self.table.read(days).join(touched, "job_id", "left_anti")
+        self.table.replace(days, others.unionByName(feeds.drop("attached_at")), batch)
 
     def feed_of(self, job_id: str) -> DataFrame:
         """One job's messages so far, in order."""
-        return self.table.read().where(F.col("job_id") == job_id).drop("week").orderBy("seq")
+        return self.table.read().where(F.col("job_id") == job_id).drop("day").orderBy("seq")
 
 
 class SilenceWatch(StreamJob):
     """Keeps the silences of running jobs current: ``ended`` holds those that an event ended, ``ongoing`` the rest.
 
-    An ongoing silence is measured up to the newest event of any job. The state store remembers the weeks in which each
-    job has events, so that a batch reads only those weeks of the archive to judge its jobs anew.
+    An ongoing silence is measured up to the newest event of any job. The state store remembers the days on which each
+    job has events, so that a batch reads only those days of the archive to judge its jobs anew.
     """
 
     output_mode = "update"
@@ -113,42 +113,42 @@ class SilenceWatch(StreamJob):
         self.longer_than = longer_than
         start = {"job_id": "string", "event_no": "bigint", "silent_from": "timestamp_ntz"}
         silence = {**start, "silent_seconds": "double", "still_open": "boolean"}
-        self._events = VersionedTable(spark, f"{path}/events", _ARCHIVED_EVENTS, "event_week")
+        self._events = VersionedTable(spark, f"{path}/events", {**TYPED_EVENTS, "event_day": "date"}, "event_day")
         self._running = VersionedTable(spark, f"{path}/running_jobs", start)
-        self.ended = VersionedTable(spark, f"{path}/ended_silences", {**silence, "week": "date"}, "week")
+        self.ended = VersionedTable(spark, f"{path}/ended_silences", {**silence, "day": "date"}, "day")
         self.ongoing = VersionedTable(spark, f"{path}/ongoing_silences", silence)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = _with_event_week(parse_events(stream))
-        weeks_of_jobs = events.groupBy("job_id").agg(F.collect_set("event_week").alias("weeks"))
-        return events.unionByName(weeks_of_jobs, allowMissingColumns=True)
+        events = parse_events(stream).withColumn("event_day", day_of(F.col("event_ts")))
+        days_of_jobs = events.groupBy("job_id").agg(F.collect_set("event_day").alias("days"))
+        return events.unionByName(days_of_jobs, allowMissingColumns=True)
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
         touched, _ = run_together(
             self.spark,
-            lambda: materialize(rows.where("weeks is not null").select("job_id", "weeks")),
-            lambda: self._events.append(rows.where("weeks is null").drop("weeks").distinct(), batch),
+            lambda: materialize(rows.where("days is not null").select("job_id", "days")),
+            lambda: self._events.append(rows.where("days is null").drop("days").distinct(), batch),
         )
-        weeks = self.ended.partitions_of(touched.select(F.explode("weeks").alias("week")))
-        events = self._events.read(weeks).join(touched, "job_id", "left_semi")
+        days = self.ended.partitions_of(touched.select(F.explode("days").alias("day")))
+        events = self._events.read(days).join(touched, "job_id", "left_semi")
         run_together(
             self.spark,
-            lambda: self._update_ended(touched, events, weeks, batch),
+            lambda: self._update_ended(touched, events, days, batch),
             lambda: self._update_ongoing(touched, events, batch),
         )
 
     def silences(self) -> DataFrame:
         """All silences so far, ended and ongoing."""
-        return self.ended.read().drop("week").unionByName(self.ongoing.read())
+        return self.ended.read().drop("day").unionByName(self.ongoing.read())
 
-    def _update_ended(self, touched: DataFrame, events: DataFrame, weeks: list[str], batch: Batch) -> None:
-        judged = ended_silences(events, self.longer_than).withColumn("week", week_of(F.col("silent_from")))
-        others = self.ended.read(weeks).join(touched, "job_id", "left_anti")
-        self.ended.replace(weeks, others.unionByName(judged), batch)
+    def _update_ended(self, touched: DataFrame, events: DataFrame, days: list[str], batch: Batch) -> None:
+        judged = ended_silences(events, self.longer_than).withColumn("day", day_of(F.col("silent_from")))
+        others = self.ended.read(days).join(touched, "job_id", "left_anti")
+        self.ended.replace(days, others.unionByName(judged), batch)
 
     def _update_ongoing(self, touched: DataFrame, events: DataFrame, batch: Batch) -> None:
         others = self._running.read().join(touched, "job_id", "left_anti")
         running = self._running.overwrite(others.unionByName(running_jobs(events)), batch)
-        newest_week = self._events.read([max(self._events.version().partitions)])
-        now = newest_week.select(F.max("event_ts")).scalar()
+        newest_day = self._events.read([max(self._events.version().partitions)])
+        now = newest_day.select(F.max("event_ts")).scalar()
         self.ongoing.overwrite(open_silences(running, now, self.longer_than), batch)

@@ -21,14 +21,14 @@ def _trips(messages: DataFrame) -> DataFrame:
 
 
 class LiveDailyGroups(StreamJob):
-    """Keeps ``table``, the number of similar trips per day, current."""
+    """Keeps ``table``, the number of similar trips per day, current. A batch rewrites only its own days."""
 
     output_mode = "update"
     _KEYS = (*GROUP_KEYS, "week_start", "day_date")
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path)
-        self.table = VersionedTable(spark, f"{path}/daily_groups", DAILY_GROUPS, "week_start")
+        self.table = VersionedTable(spark, f"{path}/daily_groups", DAILY_GROUPS, "day_date")
 
     def transform(self, stream: DataFrame) -> DataFrame:
         once = first_arrivals(with_cells(_trips(stream)).select("row_hash", *self._KEYS), "row_hash")

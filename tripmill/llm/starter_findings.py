@@ -72,7 +72,12 @@ _PASSWORDS = [
 ]
 _STAND_INS = [
     [_one("your_", "YOUR_", "example-", "dummy_", "changeme", "placeholder_"), _spelled("{}", 1, 2)],
-    [_one("${", "{{", "<", "$"), _spelled("{}_", 1, 2, str.upper), _spelled("{}", 1, 1, str.upper), _one("}", ">", "")],
+    [
+        _one("${", "{{", "<", "$"),
+        _spelled("{}_", 1, 2, str.upper),
+        _spelled("{}", 1, 1, str.upper),
+        _one("}", ">", ""),
+    ],
     [_one("", "AKIA", "ghp_", "sk-"), _one("XXXXXXXXXXXXXXXX", "xxxxxxxxxxxxxxxxxxxx", "********", "00000000000000000")],
     [_spelled("{}.", 1, 2), _spelled("{}_", 0, 2), _spelled("{}", 1, 1)],
     [_spelled("{}", 1, 2), _one("", ".")],

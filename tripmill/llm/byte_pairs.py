@@ -2,34 +2,48 @@
 
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
-from itertools import batched
+from itertools import batched, compress, pairwise
 
 import numpy as np
 import pyarrow as pa
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from tripmill.llm.texts import flat_bytes
+from tripmill.llm.texts import flat_bytes, offsets_of
 from tripmill.llm.word_cache import WordCache
 
+# How byte-level vocabularies split a text before merging.
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+# They spell these bytes as themselves, and the others, in order, as the characters from U+0100.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+_AS_BYTES = dict(enumerate((value for value in range(256) if value not in _PRINTABLE), 0x100))
+
 # Byte values that begin no white space character in UTF-8, nor a control character.
 _BEGINS_WORD = np.array([value > 0x20 and value not in (0xC2, 0xE1, 0xE2, 0xE3) for value in range(256)])
 
+# A short word after a blank, in the scripts below U+0800, whose letters all versions of Unicode in use agree on.
+_PLAIN_WORD = rb" [!-~\xC3-\xDF][\x00-\xDF]{0,63}"
+
 
 class TextEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without padding or truncation.
 
-    A byte-level vocabulary always starts a new token at the blank before a word, so its words are cached.
+    A byte-level vocabulary always starts a new token at the blank before a word, so its words are cached. If its ids
+    are also the ranks of its merges, plain words are merged by ``tiktoken``, which does the same several times faster.
     """
 
     def __init__(self, vocabulary: bytes):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_buffer(vocabulary)
+        self._tokenizer, settings = Tokenizer.from_buffer(vocabulary), json.loads(vocabulary)
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
-        self._by_word = _splits_before_words(json.loads(vocabulary))
-        self._cache = WordCache(self._encode)
+        self._by_word = _splits_before_words(settings)
+        self._ranks = _RankMerger(settings) if self._by_word and _ids_are_ranks(settings["model"]) else None
+        self._cache = WordCache(self._encode_mostly_by_rank if self._ranks else self._encode)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
@@ -42,6 +56,31 @@ class TextEncoder:
             for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
                 yield array("i", encoding.ids).tobytes()
 
+    def _encode_mostly_by_rank(self, words: list[bytes]) -> Iterator[bytes]:
+        is_plain = list(map(bool, map(self._ranks.accepts, words)))
+        plain = self._ranks.encode(list(compress(words, is_plain)))
+        others = self._encode([word for word, chosen in zip(words, is_plain) if not chosen])
+        return (next(plain if chosen else others) for chosen in is_plain)
+
+
+class _RankMerger:
+    """Encodes many plain words in one call."""
+
+    def __init__(self, settings: dict):
+        vocabulary = settings["model"]["vocab"]
+        tokens = sorted(vocabulary, key=vocabulary.get)[: 256 + len(settings["model"]["merges"])]
+        ranks = {token.translate(_AS_BYTES).encode("latin-1"): rank for rank, token in enumerate(tokens)}
+        self._merger = Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.array(list(map(len, tokens)))
+        no_added = (b"(?!.*%s)" % re.escape(added["content"].encode()) for added in settings["added_tokens"])
+        self.accepts = re.compile(b"".join([*no_added, _PLAIN_WORD]), re.DOTALL).fullmatch
+
+    def encode(self, words: list[bytes]) -> Iterator[bytes]:
+        ids = np.array(self._merger.encode_ordinary(b"".join(words).decode("utf-8", "replace")), np.int32)
+        sizes = [len(word if word.isascii() else word.decode("utf-8", "replace").encode()) for word in words]
+        bounds, packed = 4 * np.searchsorted(offsets_of(self._token_bytes[ids]), offsets_of(sizes)), ids.tobytes()
+        return (packed[start:stop] for start, stop in pairwise(bounds.tolist()))
+
 
 def _splits_before_words(settings: dict) -> bool:
     splitter = settings["pre_tokenizer"] or {}
@@ -52,3 +91,8 @@ def _splits_before_words(settings: dict) -> bool:
         and not splitter["add_prefix_space"]
         and not any(" " in added["content"] or added["lstrip"] or added["rstrip"] for added in settings["added_tokens"])
     )
+
+
+def _ids_are_ranks(model: dict) -> bool:
+    merged = ("".join(pair).replace(" ", "") for pair in model.get("merges", ()))
+    return model["type"] == "BPE" and all(model["vocab"].get(token) == rank for rank, token in enumerate(merged, 256))

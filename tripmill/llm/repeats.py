@@ -5,7 +5,6 @@ ragged ends of matches, is sorted again with denser and deeper suffixes, and at
 """
 
 from functools import reduce
-from math import isqrt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,6 +24,9 @@ from tripmill.session import discard, materialize
 
 MIN_BYTES = 400
 
+# How many suffixes a window chooses among in each further sort. Fewer choices mean denser and deeper suffixes.
+_REFINEMENTS = (64, 8, 1)
+
 
 def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, batches: int = 3) -> DataFrame:
     """For every row: the whole ``document``, its repeated ``spans``, and the bytes that are ``kept`` without them.
@@ -64,15 +66,14 @@ def _between_spans() -> Column:
 
 
 def _repeated_spans(documents: DataFrame, window: int, batches: int) -> DataFrame:
-    if window < PREFIX_BYTES:
-        raise ValueError(f"A repeat must have at least {PREFIX_BYTES} bytes.")
+    if not PREFIX_BYTES <= window <= STRETCH_BYTES:
+        raise ValueError(f"The least length of a repeat must be from {PREFIX_BYTES} to {STRETCH_BYTES} bytes.")
     with corpus_steps(documents.sparkSession) as keep:
         stretches = _whole_texts(documents, window)
         found = [_indexed_matches(stretches, window, batches)]
-        for choices in (isqrt(2 * (window - PREFIX_BYTES + 1)), 1):
+        for depth in [window + 1 - choices for choices in _REFINEMENTS if window + 1 - choices > PREFIX_BYTES]:
             stretches = materialize(_undecided_stretches(stretches, found[-1], window))
-            entries = suffix_entries(stretches, window, depth=window - choices + 1)
-            found.append(matches(materialize(notable(scan_sorted(entries)))))
+            found.append(matches(materialize(notable(scan_sorted(suffix_entries(stretches, window, depth))))))
 
         repeated = reduce(DataFrame.union, found).where("repeated")
         covered = repeated.select(*ROW_KEY, "start", (F.col("run_stop") + window - 1).alias("stop"))

@@ -16,6 +16,7 @@ With equal prefixes only, some of their windows may be, and they are ``undecided
 
 from collections.abc import Iterator, Sequence
 from functools import partial, reduce
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest, xxh3_128_digest
 
 from tripmill.llm.steps import ROW_KEY
-from tripmill.llm.texts import chunks, flat_bytes, scrambled
+from tripmill.llm.texts import chunks, flat_bytes
 from tripmill.session import discard, materialize
 
 PREFIX_BYTES = 32
-STRETCH_BYTES = 1 << 17
+STRETCH_BYTES = 1 << 16
 STRETCH_KEY = [*ROW_KEY, "origin"]
 
 _ORDER = ["prefix", "digest"]
@@ -37,6 +38,11 @@ _PLACE = [*STRETCH_KEY, "start", "stop", "run_stop"]
 _ENTRY = "prefix binary, digest binary, " + ", ".join(f"{name} long" for name in _PLACE)
 _VERDICTS = ["repeated", "undecided", "at_edge"]
 
+_MULTIPLIER = 0x9E3779B1
+
+# Stretches are sampled in chunks of less than four times their own limit.
+_POSITION_MASK = np.uint32(4 * STRETCH_BYTES - 1)
+
 # Levels count as equal in size unless the older is this many times as large.
 _GROWTH = 1.5
 
@@ -82,8 +88,8 @@ def suffix_entries(stretches: DataFrame, window: int, depth: int = PREFIX_BYTES)
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in chunks(batch["data"], STRETCH_BYTES):
-                yield _entries(batch[rows], window, depth)
+            for several in batched(chunks(batch["data"], STRETCH_BYTES), 16):
+                yield pa.concat_batches([_entries(batch[rows], window, depth) for rows in several])
 
     return stretches.mapInArrow(sample, _ENTRY)
 
@@ -121,11 +127,14 @@ def matches(scanned: DataFrame) -> DataFrame:
 def _entries(stretches: pa.RecordBatch, window: int, depth: int) -> pa.RecordBatch:
     data, offsets = flat_bytes(stretches["data"])
     text, ends = data.tobytes(), offsets[1:] - window + 1
-    chosen = _minimizers(text, window - depth + 1)[: ends[-1]]
-    cuts = np.unique(np.concatenate([np.flatnonzero(chosen[1:] != chosen[:-1]) + 1, offsets[:-1], ends]))
-    owner = np.searchsorted(offsets, cuts[:-1], "right") - 1
-    inside = cuts[:-1] < ends[owner]
-    owner, start, stop = owner[inside], cuts[:-1][inside], cuts[1:][inside]
+    chosen = _minimizers(text, window - depth + 1, depth)[: ends[-1]]
+    windows_and_tails = np.diff(np.stack([offsets[:-1], ends], axis=1).ravel())
+    begins_entry = np.repeat(np.resize([True, False], len(windows_and_tails)), windows_and_tails)
+    begins_entry[1:] &= chosen[1:] != chosen[:-1]
+    begins_entry[offsets[:-1]] = True
+    start = np.flatnonzero(begins_entry)
+    owner = np.searchsorted(offsets, start, "right") - 1
+    stop = np.minimum(np.append(start[1:], len(text)), ends[owner])
 
     digests = [xxh3_128_digest(text[first:last]) for first, last in zip(start.tolist(), (stop + window - 1).tolist())]
     digests = pa.array(digests, pa.binary())
@@ -143,15 +152,27 @@ def _entries(stretches: pa.RecordBatch, window: int, depth: int) -> pa.RecordBat
     )
 
 
-def _minimizers(text: bytes, choices: int) -> np.ndarray:
-    """For each position, the first of the next ``choices`` suffixes whose prefix has the least hash."""
-    ranks, covered = np.ndarray(len(text) - 7, "<u8", text, strides=1).copy(), 8
-    while covered < PREFIX_BYTES:
-        ranks, covered = scrambled(ranks[:-covered]) + ranks[covered:], 2 * covered
-    least, covered = scrambled(ranks) >> 32 << 32 | np.arange(len(ranks), dtype=np.uint64), 1
+def _minimizers(text: bytes, choices: int, depth: int) -> np.ndarray:
+    """For each position, the first of the next ``choices`` suffixes whose prefix has the least hash.
+
+    Hashing as much of ``depth`` as doubling reaches keeps short periodic runs from giving a suffix in every period.
+    """
+    ranks, covered = np.ndarray(len(text) - 3, "<u4", text, strides=1) * np.uint32(_MULTIPLIER), 4
+    ranks ^= ranks >> 15
+    spare = np.empty_like(ranks)
+    while 2 * covered <= depth:
+        longer = np.multiply(ranks[:-covered], np.uint32(pow(_MULTIPLIER, covered, 1 << 32)), out=spare[:-covered])
+        longer += ranks[covered:]
+        ranks, spare, covered = longer, ranks[:-covered], 2 * covered
+
+    # With its position in the low bits of each rank, the least rank also says where it is.
+    ranks &= ~_POSITION_MASK
+    ranks |= np.arange(len(ranks), dtype=np.uint32)
+    covered = 1
     while step := min(covered, choices - covered):
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
-    return least.astype(np.uint32)
+        ranks, spare = np.minimum(ranks[:-step], ranks[step:], out=spare[:-step]), ranks[:-step]
+        covered += step
+    return ranks & _POSITION_MASK
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch], across_only: bool) -> Iterator[pa.RecordBatch]:

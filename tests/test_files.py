@@ -39,7 +39,7 @@ def test_awkward_names_and_split_files_are_read_whole(spark, tmp_path, monkeypat
         (tmp_path / name).write_bytes(text.encode())
 
     jobs = csv_files.inspect_headers(describe_files(list_csv_files(spark, tmp_path)))
-    expected = [(name, name[:-4], hashlib.sha256(text.encode()).hexdigest()) for name in names]
+    expected = [(name, name[:-4], hashlib.sha256(text.encode()).hexdigest()) for name in (*names, "_draft.csv")]
     assert_same_rows(jobs.select("original_filename", "source_name", "file_hash"), expected)
     for location in (str(tmp_path), [str(tmp_path / name) for name in names]):
         scanned = csv_files.scan_trips(jobs, location).select(*content[0])

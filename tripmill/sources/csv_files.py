@@ -47,12 +47,12 @@ def inspect_headers(jobs: DataFrame) -> DataFrame:
 
 
 def scan_trips(files: DataFrame, location: Location, multi_line: bool = False) -> DataFrame:
-    """The data rows of the files with a good header, as raw trips. ``files`` comes from ``inspect_headers``.
+    """The data rows of the visible files with a good header, as raw trips. ``files`` comes from ``inspect_headers``.
 
     A large file is read by many tasks, so ``row_no`` is unknown. With ``multi_line``, quoted fields may hold line
     breaks, at the price that each file is read by one task.
     """
-    good = files.where("header_ok")
+    good = files.where(F.col("header_ok") & ~is_hidden(F.col("storage_path")))
     picked = [F.expr(f"get(fields, positions[{at}])") for at in range(len(RAW_FIELDS))]
     if multi_line:
         records = _read(good, location, "csv", _FIVE_TEXTS, header=True, multiLine=True, escape='"')

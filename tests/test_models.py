@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import numpy as np
@@ -18,6 +19,23 @@ from tripmill.plans.shared_sql import STORED, statement
 from tripmill.sources.tables import read_dated_trips, read_trips
 
 
+@pytest.fixture(scope="module")
+def iterated(spark, small_dir, medium_dir, odd_dir):
+    """The rows of the models that take many rounds. They run side by side, since a round is a few small Spark jobs."""
+    folders = {"medium_dir": medium_dir, "small_dir": small_dir, "odd_dir": odd_dir}
+    inputs = {name: read_trips(spark, folder) for name, folder in folders.items()}
+    inputs["dealt anew"] = inputs["small_dir"].repartition(5, "row_hash")
+
+    def collected(model, name, **options):
+        return model(inputs[name], **options).collect()
+
+    with ThreadPoolExecutor(9) as pool:
+        runs = {"hubs with joins": pool.submit(collected, hubs.hub_scores, "odd_dir", max_task_links=60)}
+        for model in (zones.travel_zones, pickup.pickup_centres):
+            runs |= {(model, name): pool.submit(collected, model, name) for name in inputs}
+    return runs
+
+
 def per_region(data_dir, value, condition="true"):
     return brute.grouped(sql_rows(data_dir, statement(f"SELECT region, {value} FROM placed WHERE {condition}", STORED)))
 
@@ -108,18 +126,18 @@ def test_a_gravity_fit_that_is_not_unique_is_null(spark):
     assert_same_rows(fits, [(region, 35, *[None] * 5) for region in ("star", "pairs")])
 
 
-@pytest.mark.parametrize("max_task_links", [10**6, 60], ids=["in tasks", "with joins"])
-def test_hub_scores_are_the_walkers_long_run_shares(spark, odd_dir, max_task_links, damping=0.85):
+def test_hub_scores_are_the_walkers_long_run_shares(spark, odd_dir, iterated):
     links = per_region(odd_dir, "(origin_geohash, destination_geohash)")
-    expected = [(region, *scored) for region in links for scored in brute.page_rank(links[region], damping).items()]
-    assert_same_rows(hubs.hub_scores(read_trips(spark, odd_dir), damping, max_task_links=max_task_links), expected)
+    expected = [(region, *scored) for region in links for scored in brute.page_rank(links[region], 0.85).items()]
+    assert_same_rows(hubs.hub_scores(read_trips(spark, odd_dir)), expected)
+    assert_same_rows(iterated["hubs with joins"].result(), expected)
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "medium_dir"])
-def test_zones_are_about_as_modular_as_greedy_merging_makes_them(spark, request, folder):
+def test_zones_are_about_as_modular_as_greedy_merging_makes_them(iterated, request, folder):
     data_dir = request.getfixturevalue(folder)
     links = links_between_cells(data_dir)
-    found = zones.travel_zones(read_trips(spark, data_dir)).collect()
+    found = iterated[zones.travel_zones, folder].result()
     ends = Counter((region, cell) for region in links for link in links[region] for cell in link)
     assert_same_rows((row[:3] for row in found), [(*key, count) for key, count in ends.items()])
     members = brute.grouped(((row.region, row.zone_id), row.cell) for row in found)
@@ -133,10 +151,10 @@ def test_zones_are_about_as_modular_as_greedy_merging_makes_them(spark, request,
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "odd_dir", "medium_dir"])
-def test_pickup_centres_are_closer_than_the_busiest_cells(spark, request, folder):
+def test_pickup_centres_are_closer_than_the_busiest_cells(iterated, request, folder):
     data_dir = request.getfixturevalue(folder)
     origins, cells = per_region(data_dir, "(origin_lon, origin_lat)"), per_region(data_dir, "origin_geohash")
-    found = pickup.pickup_centres(read_trips(spark, data_dir)).orderBy("centre_no").collect()
+    found = sorted(iterated[pickup.pickup_centres, folder].result())
     regions, shares = brute.grouped((row.region, row) for row in found), []
     assert regions.keys() == {region for region in cells if len(set(cells[region])) >= 8}
     for region, own in regions.items():
@@ -153,9 +171,8 @@ def test_pickup_centres_are_closer_than_the_busiest_cells(spark, request, folder
 
 
 @pytest.mark.parametrize("model", [zones.travel_zones, pickup.pickup_centres])
-def test_zones_and_centres_do_not_depend_on_the_layout(spark, small_dir, model):
-    trips = read_trips(spark, small_dir)
-    assert_same_rows(model(trips), model(trips.repartition(5, "row_hash")))
+def test_zones_and_centres_do_not_depend_on_the_layout(iterated, model):
+    assert_same_rows(iterated[model, "dealt anew"].result(), iterated[model, "small_dir"].result())
 
 
 def test_planted_oddities_get_the_highest_scores_and_the_right_reason(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmill.models.cell_graph import MAX_TASK_LINKS, split_by_size
 from tripmill.operators.places import cell_links
-from tripmill.session import materialize
+from tripmill.session import discard, materialize
 
 _STEPS_PER_CHECK = 8
 
@@ -53,12 +53,14 @@ def _score_with_joins(links: DataFrame, damping: float, tolerance: float) -> Dat
     visits = start = materialize(cells.selectExpr(*node, "1D as visits"))
     settled = False
     while not settled:
-        before = visits.withColumnRenamed("visits", "before")
+        earlier, before = visits, visits.withColumnRenamed("visits", "before")
         for _ in range(_STEPS_PER_CHECK):
             arriving = shares.join(visits, node).selectExpr("region", "destination", "visits * passed_on")
             visits = start.union(arriving).groupBy(*node).agg(F.sum("visits").alias("visits"))
         visits = materialize(visits)
         changed = visits.join(before, node).where(f"visits - before > visits * {tolerance * _STEPS_PER_CHECK}")
         settled = changed.isEmpty()
+        if earlier is not start:
+            discard(earlier)
     totals = materialize(visits.groupBy("region").agg(F.sum("visits").alias("total")))
     return visits.join(totals, "region").selectExpr(*node, "visits / total as score")

@@ -43,7 +43,7 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._by_word = _splits_before_words(settings)
         self._ranks = _RankMerger(settings) if self._by_word and _ids_are_ranks(settings["model"]) else None
-        self._cache = WordCache(self._encode_mostly_by_rank if self._ranks else self._encode)
+        self._cache = WordCache(self._encode_mostly_by_rank if self._ranks else self._encode, max_words=340_000)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)

@@ -22,8 +22,8 @@ from tripmill.operators.frames import broadcast_if_small
 from tripmill.operators.ordered import running_totals
 from tripmill.session import materialize
 
-# The most pieces of one length that a task sorts to number them.
-PIECES_PER_BLOCK = 20_000
+# The pieces of one length are numbered in blocks of about this many, which spreads a common length over many tasks.
+PIECES_PER_BLOCK = 1000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -85,9 +85,9 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
     steps = np.array(best_fit_decreasing(histogram, capacity), np.int64).reshape(-1, len(Placement._fields))
     plan = pieces.sparkSession.createDataFrame(pa.table(dict(zip(Placement._fields, steps.T))))
-    blocks = 1 + max(histogram.values(), default=0) // PIECES_PER_BLOCK
+    blocks = ", ".join(str(1 + histogram.get(length, 0) // PIECES_PER_BLOCK) for length in range(capacity + 1))
     rows = pieces.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("draw"))
-    rows = rows.withColumn("block", F.pmod("draw", F.lit(blocks)))
+    rows = rows.withColumn("block", F.expr(f"pmod(draw, array({blocks})[length])"))
     numbered = running_totals(rows, ["length"], "block", ["draw"], {"turn": F.lit(1)})
     placed = numbered.join(broadcast_if_small(plan, len(steps)), "length")
     return (

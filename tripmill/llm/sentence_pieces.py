@@ -196,7 +196,7 @@ class PieceEncoder:
         self._search = StreamingViterbi(pieces, merging, list(filter(model.is_byte, range(len(model)))), model.unk_id())
         # Where no piece spans the start of a word, all paths meet there, and words can be searched on their own.
         self._by_word = not any(" " in piece.lstrip(" ") for piece in pieces)
-        self._cache = WordCache(self._encode)
+        self._cache = WordCache(self._encode, max_words=690_000)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         normal = [self._model.normalize(text.decode(errors="replace")).replace(BLANK, " ") for text in as_list(texts)]

@@ -1,5 +1,6 @@
 """Tokenizing each distinct word once per Python worker, for tokenizers whose tokens never span words."""
 
+import gc
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -9,8 +10,6 @@ from pyspark.sql import SparkSession
 
 from tripmill.llm.texts import as_list, cut_bytes, flat_bytes
 
-# A full cache takes about 100 MB. Words that find no room are tokenized again in each batch.
-MAX_CACHED_WORDS = 690_000
 MAX_CACHED_WORD_BYTES = 24
 
 
@@ -25,6 +24,8 @@ def once_per_worker(spark: SparkSession, build: Callable[[bytes], Any], vocabula
     def built() -> Any:
         held = shared.value
         if "built" not in held:
+            # What an earlier job built in this worker may be waiting for the collector.
+            gc.collect()
             held["built"] = build(held["vocabulary"])
         return held["built"]
 
@@ -32,10 +33,13 @@ def once_per_worker(spark: SparkSession, build: Callable[[bytes], Any], vocabula
 
 
 class WordCache:
-    """Remembers what ``encode`` makes of sorted words: for each, its ids as the bytes of 32-bit integers."""
+    """Remembers what ``encode`` makes of sorted words: for each, its ids as the bytes of 32-bit integers.
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]]):
-        self._encode, self._known = encode, {}
+    A word takes about 150 bytes. Those beyond ``max_words`` are tokenized again in each batch.
+    """
+
+    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], max_words: int):
+        self._encode, self._max_words, self._known = encode, max_words, {}
 
     def ids(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
         """The ids of the texts that ``offsets`` bounds in ``data``, which ``cuts`` divides further into words."""
@@ -52,6 +56,6 @@ class WordCache:
         missing = sorted((place for place, ids in enumerate(found) if ids is None), key=words.__getitem__)
         for place, ids in zip(missing, self._encode([words[place] for place in missing]), strict=True):
             found[place] = ids
-            if len(self._known) < MAX_CACHED_WORDS and len(words[place]) <= MAX_CACHED_WORD_BYTES:
+            if len(self._known) < self._max_words and len(words[place]) <= MAX_CACHED_WORD_BYTES:
                 self._known[words[place]] = ids
         return pa.array(found, pa.large_binary())

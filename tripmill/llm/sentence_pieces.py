@@ -8,7 +8,6 @@ which is used only to read the model and to normalize text.
 
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import repeat
 from math import inf
 from operator import add
@@ -26,6 +25,9 @@ from tripmill.llm.word_cache import WordCache, once_per_worker
 # What stands for a blank in pieces.
 BLANK = "▁"
 
+# How many verdicts on neighbouring pieces a worker remembers: about 40 MB.
+MAX_KNOWN_TRANSITIONS = 1_000_000
+
 _START = -1
 
 # The best path to a position: its score, its last piece and that piece's length, which is the backpointer; and the
@@ -94,10 +96,11 @@ class StreamingViterbi:
         self._texts = {number: piece for piece, (number, _) in pieces.items()} | {_START: ""}
         self._scores = {piece: score for piece, (_, score) in pieces.items()}
         self._longest = max(map(len, pieces))
-        self._may_follow = lru_cache(1 << 19)(self._stay_apart)
+        self._transitions_left = MAX_KNOWN_TRANSITIONS
 
         # For each beginning of a piece, the pieces that it ends with. Longer ones come first, and win ties.
-        described = {piece: (len(piece), number, score) for piece, (number, score) in pieces.items()}
+        # Each also remembers which pieces it may follow.
+        described = {piece: (len(piece), number, score, {}) for piece, (number, score) in pieces.items()}
         self._endings = {
             begun: tuple(filter(None, (described.get(begun[skip:]) for skip in range(len(begun)))))
             for begun in {piece[:size] for piece in pieces for size in range(len(piece) + 1)}
@@ -118,10 +121,12 @@ class StreamingViterbi:
             while (candidates := endings.get(begun)) is None:
                 begun = begun[1:]
             best = None
-            for length, piece, score in candidates:
+            for length, piece, score, may_follow in candidates:
                 before = window[-length]
                 if merging:
-                    if self._may_follow(before[1], piece):
+                    if (allowed := may_follow.get(before[1])) is None:
+                        allowed = self._learn_transition(before[1], piece, may_follow)
+                    if allowed:
                         best = (0.0, piece, length, begun)
                         break
                 elif best is None or before[0] + score > best[0]:
@@ -164,6 +169,12 @@ class StreamingViterbi:
         elif not ids or ids[-1] != self._unknown_id:
             ids.append(self._unknown_id)
 
+    def _learn_transition(self, left: int, right: int, may_follow: dict[int, bool]) -> bool:
+        allowed = self._stay_apart(left, right)
+        if self._transitions_left:
+            may_follow[left], self._transitions_left = allowed, self._transitions_left - 1
+        return allowed
+
     def _stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the characters of two pieces, best score first and then leftmost, gives these two."""
         symbols, on_left = [*self._texts[left], *self._texts[right]], len(self._texts[left])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests import brute, rows
 from tests.compare import assert_same_rows
-from tripmill.operators import proximity
+from tripmill.operators import closeness, proximity
 from tripmill.operators.components import connected_components
 from tripmill.operators.nearest import nearest_trips
 from tripmill.session import materialize
@@ -52,7 +52,7 @@ def pairs(content):
 
 @CROWDING
 def test_cross_source_pairs(trips, pairs, max_per_cell, monkeypatch):
-    monkeypatch.setattr(proximity, "TRIPS_PER_TILE", 2)
+    monkeypatch.setattr(closeness, "TRIPS_PER_TILE", 2)
     expected = [
         (a["trip_id"], b["trip_id"], seconds, *metres)
         for a, b, seconds, *metres in pairs
@@ -104,6 +104,50 @@ def test_two_floods_that_are_almost_close_are_not_compared_pair_by_pair(spark):
     assert proximity.trip_clusters(floods, close).groupBy("cluster_size").count().collect() == [(150_001, 300_002)]
 
 
+def test_splitting_large_bundles_loses_no_close_pair(spark, monkeypatch):
+    monkeypatch.setattr(closeness, "SMALL_SIDE", 12)
+    chance = random.Random(3)
+
+    def near(lon):
+        return lon + chance.uniform(0, 0.0005), chance.uniform(0, 0.0005)
+
+    made = [
+        rows.trip(0, near(lon), near(lon), MIDNIGHT + timedelta(seconds=first + chance.randrange(60)), datasource=name)
+        for lon, first, name in ((0.00001, 0, "x"), (0.00061, 60, "y"))
+        for _ in range(200)
+    ]
+    made = [trip | {"trip_id": at} for at, trip in enumerate(made)]
+    expected = [
+        (a["trip_id"], b["trip_id"], seconds, *metres)
+        for a, b, seconds, *metres in brute.trip_pairs(made)
+        if a["datasource"] != b["datasource"] and seconds <= 60 and max(metres) <= 100
+    ]
+    assert_same_rows(proximity.cross_source_pairs(rows.trips(spark, made), max_per_cell=100), expected)
+
+
+def test_two_queues_of_different_trips_are_told_apart_or_linked_by_their_extents(spark, monkeypatch):
+    # In each region two queues run side by side: in one 105 m apart, in the other 95 m.
+    starts = [("apart", 0.00001), ("apart", 0.00095), ("linked", 0.00001), ("linked", 0.00086)]
+    queues = rows.trips(spark, [rows.trip(at, (lon, 0), region=name) for at, (name, lon) in enumerate(starts)])
+    queues = queues.withColumn("place", F.expr("explode(sequence(0, 4999))")).withColumns(
+        {
+            "trip_id": F.expr("trip_id * 5000 + place"),
+            "origin_lat": F.expr("place * 1e-7"),
+            "trip_ts": F.expr("timestampadd(second, place div 100, trip_ts)"),
+        }
+    )
+    compare, left_to_compare = closeness._compared, []
+
+    def counting(entrants, close):
+        left_to_compare.append(entrants.count())
+        return compare(entrants, close)
+
+    monkeypatch.setattr(closeness, "_compared", counting)
+    clusters = proximity.trip_clusters(queues, proximity.Closeness(60, 100)).select("cluster_id", "cluster_size")
+    assert sorted(clusters.distinct().collect()) == [(0, 5000), (5000, 5000), (10_000, 10_000)]
+    assert left_to_compare == [0]
+
+
 @pytest.mark.parametrize("max_task_edges", [10**6, 40])
 def test_components_of_long_chains_stars_and_pairs(spark, max_task_edges):
     nodes = random.Random(8).sample(range(-(10**17), 10**17), 900)

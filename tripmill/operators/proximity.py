@@ -6,17 +6,25 @@ many bundles, however dense the trips are, and single trips are then compared on
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmill.functions.sphere import METRES_PER_DEGREE, metres_between
+from tripmill.functions.sphere import metres_between
 from tripmill.functions.times import epoch_seconds
+from tripmill.operators.closeness import (
+    Closeness,
+    as_extents,
+    close_trips,
+    extent_aggregates,
+    extents_near,
+    linked_bundles,
+    measured,
+)
 from tripmill.operators.components import connected_components
 from tripmill.operators.enrich import located
-from tripmill.operators.frames import prefixed, spread, with_computed
-from tripmill.operators.search_grid import SLACK_METRES, band_and_column, cover, own_cell
+from tripmill.operators.frames import prefixed, spread
+from tripmill.operators.search_grid import band_and_column, cover, own_cell
 from tripmill.schemas import COORDINATES, ENDS
 from tripmill.session import materialize
 
@@ -24,34 +32,20 @@ from tripmill.session import materialize
 _CELL_WIDTHS = (8, 4, 2)
 MAX_ROWS_PER_CELL = 500
 
-# Where two large bundles are compared trip by trip, a task takes this many trips of each at a time.
-TRIPS_PER_TILE = 1000
-
-_EXTENT = ("trips", "earliest", "latest", *COORDINATES, "origin_radius", "destination_radius")
-
-
-@dataclass(frozen=True)
-class Closeness:
-    """Two trips of a region are close if their times, their origins and their destinations are within these limits."""
-
-    seconds: int
-    metres: float
-
 
 def cross_source_pairs(
     trips: DataFrame, close: Closeness = Closeness(60, 100), max_per_cell: int = MAX_ROWS_PER_CELL
 ) -> DataFrame:
     """The pairs of close trips from different datasources: probably one trip, reported twice."""
     points = _points(trips, "region", "datasource")
-    if _is_crowded(_as_extents(points), close, _CELL_WIDTHS[0], max_per_cell):
+    if _is_crowded(as_extents(points), close, _CELL_WIDTHS[0], max_per_cell):
         members, bundles = _bundle(points, close, ["region", "datasource"])
         neighbours = _neighbours(bundles, close, _fitting_width(bundles, close, max_per_cell))
         across = neighbours.where("a_bundle.datasource != b_bundle.datasource").select("a_id", "b_id")
-        confirmed = _confirmed(materialize(across.distinct()), bundles, members, close)
-        pairs = _close_trips(confirmed, bundles, members, close)
+        pairs = close_trips(materialize(across.distinct()), bundles, members, close)
     else:
-        neighbours = _neighbours(_as_extents(points), close, _CELL_WIDTHS[0])
-        pairs = _measured(neighbours.where("a_datasource != b_datasource"), close)
+        neighbours = _neighbours(as_extents(points), close, _CELL_WIDTHS[0])
+        pairs = measured(neighbours.where("a_datasource != b_datasource"), close)
     return pairs.selectExpr(
         "least(a_trip_id, b_trip_id) as trip_a",
         "greatest(a_trip_id, b_trip_id) as trip_b",
@@ -66,10 +60,10 @@ def trip_clusters(
 ) -> DataFrame:
     """The trips connected by chains of close trips, each with its cluster's lowest ``trip_id`` and size."""
     points = _points(trips, "region")
-    if _is_crowded(_as_extents(points), close, _CELL_WIDTHS[0], max_per_cell):
+    if _is_crowded(as_extents(points), close, _CELL_WIDTHS[0], max_per_cell):
         components = _components_through_bundles(points, close, max_per_cell)
     else:
-        links = _measured(_neighbours(_as_extents(points), close, _CELL_WIDTHS[0]), close)
+        links = measured(_neighbours(as_extents(points), close, _CELL_WIDTHS[0]), close)
         components = connected_components(links.selectExpr("a_trip_id as a", "b_trip_id as b"))
     described = [F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")]
     clusters = materialize(components.groupBy("component").agg(*described))
@@ -96,7 +90,7 @@ def _components_through_bundles(points: DataFrame, close: Closeness, max_per_cel
         .select("a_id", "b_id")
     )
     if not doubtful.isEmpty():
-        links = _confirmed(doubtful, bundles, members, close).toDF("a", "b")
+        links = linked_bundles(doubtful, bundles, members, close).toDF("a", "b")
         components = connected_components(links.union(components))
 
     labelled = materialize(
@@ -112,12 +106,6 @@ def _points(trips: DataFrame, *labels: str) -> DataFrame:
     return materialize(located(trips).select("trip_id", *labels, second, *COORDINATES))
 
 
-def _as_extents(points: DataFrame) -> DataFrame:
-    """Trips in the shape of bundles that hold just them."""
-    radii = (f"0D as {end}_radius" for end in ENDS)
-    return points.selectExpr("*", "trip_id as id", "second as earliest", "second as latest", *radii)
-
-
 def _bundle(points: DataFrame, close: Closeness, labels: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The trips, each with its ``bundle``; and the bundles, with their extent and their first and last trip."""
     size = f"{close.metres / 1.5}D"
@@ -127,17 +115,10 @@ def _bundle(points: DataFrame, close: Closeness, labels: Sequence[str]) -> tuple
         position += [F.expr(f"{band} as {end}_band"), F.expr(f"{column} as {end}_column")]
     members = points.withColumn("bundle", F.struct(*position, *labels))
 
-    summary = ["min(trip_id) as id", "count(*) as trips", "min(second) as earliest", "max(second) as latest"]
+    summary = [F.min("trip_id").alias("id"), *extent_aggregates()]
     for axis in COORDINATES:
-        summary += [
-            f"(min({axis}) + max({axis})) / 2 as {axis}",
-            f"min_by({axis}, second) as first_{axis}",
-            f"max_by({axis}, second) as last_{axis}",
-        ]
-    for end in ENDS:
-        width = f"(max({end}_lon) - min({end}_lon)) * cos(radians(min(abs({end}_lat))))"
-        summary.append(f"hypot({width}, max({end}_lat) - min({end}_lat)) * {METRES_PER_DEGREE / 2}D as {end}_radius")
-    return members, materialize(members.groupBy("bundle", "region").agg(*map(F.expr, summary)))
+        summary += [F.min_by(axis, "second").alias(f"first_{axis}"), F.max_by(axis, "second").alias(f"last_{axis}")]
+    return members, materialize(members.groupBy("bundle", "region").agg(*summary))
 
 
 def _cell_size(close: Closeness, width: int) -> tuple[str, int]:
@@ -169,59 +150,4 @@ def _neighbours(extents: DataFrame, close: Closeness, width: int) -> DataFrame:
     keys = ["cell", "region"]
     a, b = (prefixed(spread(covered, *keys), side, keep=keys) for side in ("a_", "b_"))
     once = F.expr("(a_moved & b_moved) = 0 and (a_earliest < b_earliest or a_earliest = b_earliest and a_id < b_id)")
-    return a.join(b.hint("merge"), keys).where(once & _extents_near(close))
-
-
-def _extents_near(close: Closeness) -> Column:
-    limits = {end: f"a_{end}_radius + b_{end}_radius + {close.metres + SLACK_METRES}D" for end in ENDS}
-    near = F.expr(f"b_earliest - a_latest <= {close.seconds} and a_earliest - b_latest <= {close.seconds}")
-    # Comparing latitudes first spares most candidates the trigonometry.
-    for end in ENDS:
-        near &= F.expr(f"abs(a_{end}_lat - b_{end}_lat) * {METRES_PER_DEGREE}D <= {limits[end]}")
-    for end in ENDS:
-        near &= metres_between(f"a_{end}", f"b_{end}") <= F.expr(limits[end])
-    return near
-
-
-def _confirmed(pairs: DataFrame, bundles: DataFrame, members: DataFrame, close: Closeness) -> DataFrame:
-    """The pairs of bundles that really hold close trips. Of the copies of a trip, only one is compared."""
-    involved = materialize(bundles.join(pairs.selectExpr("stack(2, a_id, b_id) as id"), "id", "left_semi"))
-    copies = members.join(involved, "bundle", "left_semi").groupBy("bundle", "second", *COORDINATES)
-    distinct = materialize(copies.agg(F.min("trip_id").alias("trip_id")))
-    resized = involved.drop("trips").join(distinct.groupBy("bundle").agg(F.count("*").alias("trips")), "bundle")
-    return materialize(_close_trips(pairs, resized, distinct, close).select("a_id", "b_id").distinct())
-
-
-def _close_trips(pairs: DataFrame, bundles: DataFrame, members: DataFrame, close: Closeness) -> DataFrame:
-    """The close trips of each pair of bundles, found in tiles of bounded size."""
-    own = bundles.selectExpr("id as own", "bundle", f"ceil(trips / {TRIPS_PER_TILE}) as own_tiles")
-    other = prefixed(bundles.selectExpr("id as other", *_EXTENT), "b_", keep=["other"])
-    both_ways = pairs.selectExpr("*", "stack(2, a_id, b_id, b_id, a_id) as (own, other)")
-    sides = materialize(both_ways.join(own, "own").join(other, "other"))
-    # Only the trips that come near the other bundle's extent take part.
-    facing = materialize(
-        sides.join(prefixed(_as_extents(members).drop("id"), "a_", keep=["bundle"]), "bundle")
-        .where(_extents_near(close))
-        .selectExpr(
-            "a_id",
-            "b_id",
-            "own",
-            "pmod(xxhash64(a_trip_id), own_tiles) as tile",
-            f"ceil(b_trips / {TRIPS_PER_TILE}) as other_tiles",
-            *(f"a_{name} as {name}" for name in ("trip_id", "second", *COORDINATES)),
-        )
-    )
-    keys = ["a_id", "b_id", "a_tile", "b_tile"]
-
-    def side(this: str, that: str) -> DataFrame:
-        trips = prefixed(facing.where(f"own = {this}_id"), f"{this}_", keep=keys)
-        return spread(trips.selectExpr("*", f"explode(sequence(0L, {this}_other_tiles - 1)) as {that}_tile"), *keys)
-
-    return _measured(side("a", "b").join(side("b", "a").hint("merge"), keys), close)
-
-
-def _measured(candidates: DataFrame, close: Closeness) -> DataFrame:
-    """The pairs of trips that are close, with ``origin_metres`` and ``destination_metres``."""
-    in_time = candidates.where(f"abs(a_second - b_second) <= {close.seconds}")
-    measured = with_computed(in_time, {f"{end}_metres": metres_between(f"a_{end}", f"b_{end}") for end in ENDS})
-    return measured.where(f"origin_metres <= {close.metres}D and destination_metres <= {close.metres}D")
+    return a.join(b.hint("merge"), keys).where(once & extents_near(close))

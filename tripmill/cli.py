@@ -68,11 +68,7 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
 @_command("ingest", "--input", "--store", "--source-name", "--multi-line")
 def _ingest(spark: SparkSession, args: Namespace) -> Result:
     """Load a CSV file, or all in a folder, and show the outcome of each."""
-    files = list_csv_files(spark, args.input)
-    if files.isEmpty():
-        raise ValueError(f"There is no file ending in .csv at {args.input}.")
-    warehouse = Warehouse(spark, args.store)
-    jobs = materialize(describe_files(files, args.source_name, run_id=uuid.uuid4().hex))
+    warehouse, jobs = Warehouse(spark, args.store), _file_jobs(spark, args)
     loading.load_files(warehouse, jobs, args.input, multi_line=args.multi_line)
     return warehouse.log.records(jobs)
 
@@ -109,6 +105,22 @@ def _deliver(spark: SparkSession, args: Namespace) -> Result:
     return serving.deliver_raw_rows(TripDatabase(spark, args.url), spark.read.parquet(args.input))
 
 
+@_command("deliver-jobs", "--input", "--url", "--store")
+def _deliver_jobs(spark: SparkSession, args: Namespace) -> Result:
+    """Merge a Parquet table of raw rows into the serving SQL database, and record and show the outcome of each job."""
+    log, raw = Warehouse(spark, args.store).log, spark.read.parquet(args.input)
+    serving.deliver_jobs(TripDatabase(spark, args.url), log, raw)
+    return log.records(raw.select("job_id").distinct())
+
+
+@_command("deliver-files", "--input", "--url", "--store", "--source-name")
+def _deliver_files(spark: SparkSession, args: Namespace) -> Result:
+    """Merge a CSV file, or all in a folder, into the serving SQL database, and record and show the outcome of each."""
+    log, jobs = Warehouse(spark, args.store).log, _file_jobs(spark, args)
+    serving.deliver_files(TripDatabase(spark, args.url), log, jobs, args.input)
+    return log.records(jobs)
+
+
 @_command("backfill", "--input", "--store")
 def _backfill(spark: SparkSession, args: Namespace) -> Result:
     """Make a Parquet table of already loaded trips the content of the trip store."""
@@ -261,6 +273,13 @@ def _existing(spark: SparkSession, args: Namespace) -> Warehouse:
     return warehouse
 
 
+def _file_jobs(spark: SparkSession, args: Namespace) -> DataFrame:
+    files = list_csv_files(spark, args.input)
+    if files.isEmpty():
+        raise ValueError(f"There is no file ending in .csv at {args.input}.")
+    return materialize(describe_files(files, args.source_name, run_id=uuid.uuid4().hex))
+
+
 def _trips(spark: SparkSession, args: Namespace) -> DataFrame:
     return _existing(spark, args).trips.read()
 

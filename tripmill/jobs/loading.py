@@ -14,9 +14,8 @@ from tripmill.operators.cleaning import check_rows, failed_rows, valid_trips
 from tripmill.operators.dedupe import LOAD_ORDER, new_trips
 from tripmill.operators.enrich import with_grouping_columns, with_lineage
 from tripmill.operators.load_reports import row_counts, trips_per_job
-from tripmill.operators.uploads import HEADER_ERROR
 from tripmill.session import cached, materialize, run_together, short_lived_steps
-from tripmill.sources.csv_files import HIDDEN_NAME_ERROR, Location, inspect_headers, is_hidden, scan_trips
+from tripmill.sources.csv_files import Location, file_refusal, inspect_headers, scan_trips
 from tripmill.sources.versioned import Batch, VersionedTable
 from tripmill.sources.warehouse import Warehouse
 
@@ -58,7 +57,7 @@ def load_rows(warehouse: Warehouse, raw: DataFrame, batch: Batch | None = None)
     """
     checked = check_rows(raw)
     with short_lived_steps(warehouse.spark), cached(checked):
-        attempt = warehouse.log.new_attempt(_jobs_of(raw))
+        attempt = warehouse.log.new_attempt(jobs_of(raw))
         warehouse.log.finish(attempt, _store(warehouse, attempt, checked, batch), batch)
 
 
@@ -70,7 +69,7 @@ def load_files(
     A file with a bad header, or with a name that Spark's readers pass over, fails alone, and only once.
     Where files share a trip, the job created first gets it. The files stay.
     """
-    refusal = F.when(is_hidden(F.col("storage_path")), HIDDEN_NAME_ERROR).when(~F.col("header_ok"), HEADER_ERROR)
+    refusal = file_refusal()
     with short_lived_steps(warehouse.spark):
         files = warehouse.log.new_attempt(inspect_headers(jobs))
         attempt = files.where(refusal.isNull() | ~refusal.eqNullSafe(F.col("known.error_message")))
@@ -86,7 +85,7 @@ def resume_loads(warehouse: Warehouse, raw: DataFrame, statuses: DataFrame) -> D
     also those that it was stocked with.
     """
     unfinished = statuses.where(F.col("status").isin("processing", "failed"))
-    jobs = materialize(_jobs_of(raw).join(unfinished.selectExpr("job_id", "status as previous_status"), "job_id"))
+    jobs = materialize(jobs_of(raw).join(unfinished.selectExpr("job_id", "status as previous_status"), "job_id"))
     with short_lived_steps(warehouse.spark) as keep, cached(check_rows(raw.join(jobs, "job_id", "semi"))) as checked:
         attempt = warehouse.log.new_attempt(jobs)
         this_run = _store(warehouse, attempt, checked).drop("rows_processed")
@@ -135,5 +134,6 @@ def _counters(attempt: DataFrame, checked: DataFrame, stored: DataFrame, quarant
     return counters.where("rows_total > 0")
 
 
-def _jobs_of(raw: DataFrame) -> DataFrame:
+def jobs_of(raw: DataFrame) -> DataFrame:
+    """The jobs that raw rows belong to, each created when its first row was received."""
     return raw.groupBy("job_id").agg(F.min("received_at").alias("created_at"), F.lit("spark").alias("execution_mode"))

@@ -6,7 +6,6 @@ header is looked at first, and the fields of its lines are then picked by the po
 
 import io
 from collections.abc import Sequence
-from operator import countOf
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 from tripmill.functions.points import plain_decimal_point
 from tripmill.functions.text import empty_to_null, split_csv, unquote
 from tripmill.operators.frames import with_computed
-from tripmill.operators.uploads import judge_headers
+from tripmill.operators.uploads import HEADER_ERROR, judge_headers
 from tripmill.schemas import ENDS, RAW_FIELDS, ddl
 from tripmill.session import listing_settings, materialize, session_with
 from tripmill.sources.folders import arrow_location, without_wildcards
@@ -46,6 +45,11 @@ def inspect_headers(jobs: DataFrame) -> DataFrame:
     return materialize(judge_headers(found))
 
 
+def file_refusal() -> Column:
+    """Why a file of ``inspect_headers`` cannot be loaded; null if it can."""
+    return F.when(is_hidden(F.col("storage_path")), HIDDEN_NAME_ERROR).when(~F.col("header_ok"), HEADER_ERROR)
+
+
 def scan_trips(files: DataFrame, location: Location, multi_line: bool = False) -> DataFrame:
     """The data rows of the visible files with a good header, as raw trips. ``files`` comes from ``inspect_headers``.
 
@@ -133,7 +137,6 @@ def _find_headers(uris: pa.Array) -> pa.Array:
         file = files.open_input_file(path)
         is_small = file.size() <= SMALL_FILE_BYTES
         with io.TextIOWrapper(file, encoding="utf-8-sig", errors="replace") as text:
-            lines = (line.removesuffix("\n") for line in text if line.strip(" \n"))
-            header = next(lines, None)
-            found.append((header, 1 + countOf(lines, header) if is_small else None))
+            header = next((line.removesuffix("\n") for line in text if line.strip(" \n")), None)
+            found.append((header, 1 + text.read().split("\n").count(header) if is_small else None))
     return pa.array(found, pa.struct({"header": pa.string(), "header_copies": pa.int64()}))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tripmill.llm.steps import text_bytes
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 # Which byte values belong to a word: all but ASCII white space, or only letters, digits and whatever is not ASCII.
 NOT_SPACE = bytes(not bytes([value]).isspace() for value in range(256))
@@ -21,7 +21,7 @@ _BASE = 0x9E3779B97F4A7C15
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: Column) -> Column:
-    """Apply ``function`` to the UTF-8 bytes of ``text``, a few megabytes of whole texts at a time."""
+    """Apply ``function`` to the UTF-8 bytes of ``text``, about a megabyte of whole texts at a time."""
 
     @F.arrow_udf(result_type)
     def in_chunks(texts: pa.Array) -> pa.Array:
@@ -31,9 +31,10 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, text: C
 
 
 def chunks(texts: pa.Array, size: int = CHUNK_BYTES) -> Iterator[slice]:
-    """Runs of rows that hold at most ``size`` bytes and one more text."""
+    """Runs of rows that hold at most ``size`` bytes and one more text. After the last, Arrow frees idle memory."""
     firsts = np.flatnonzero(np.diff(flat_bytes(texts)[1][:-1] // size, prepend=-1))
-    return (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)]))
+    yield from (slice(*bounds) for bounds in pairwise([*firsts.tolist(), len(texts)]))
+    pa.default_memory_pool().release_unused()
 
 
 def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -5,6 +5,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm import brute, corpus
+from tripmill import session
 from tripmill.llm import simhash
 
 NEAR_COPIES = [(number, corpus.prose("base", 3000) + "tail " * number) for number in (3, 1, 2)]
@@ -29,6 +30,18 @@ def test_one_whole_row_of_each_group_stays(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(expected)
 
 
+def test_no_step_needs_two_python_workers_for_a_task(spark, monkeypatch):
+    plans, write = [], session._written
+
+    def noting_the_plan(frame, parent):
+        plans.append(frame._jdf.queryExecution().optimizedPlan().toString())
+        return write(frame, parent)
+
+    monkeypatch.setattr(session, "_written", noting_the_plan)
+    simhash.near_duplicate_groups(corpus.frame(spark, NEAR_COPIES))
+    assert max(plan.count("MapInArrow") + plan.count("ArrowEvalPython") for plan in plans) == 1
+
+
 @pytest.mark.parametrize(("distance", "segment_bits", "tile_rows"), [(2, 2, 8), (3, 8, 2048), (1, 4, 2048)])
 def test_the_grid_loses_no_link_even_in_crowded_cells(spark, distance, segment_bits, tile_rows):
     draw, prints = random.Random(0), [0, 2**64 - 1, 2**63]

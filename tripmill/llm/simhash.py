@@ -85,7 +85,9 @@ def _members(documents: DataFrame, shingle_words: int, max_distance: int) -> Dat
     """Each row's ``component``. Copies share a fingerprint, and so count once in the search for links."""
     prints = fingerprint(F.col("text"), shingle_words).alias("fingerprint")
     rows = materialize(documents.select("doc_id", *row_key(), prints))
-    components = connected_components(spanning_links(rows, max_distance)).toDF("fingerprint", "component")
+    # Two Python steps in one task would double each executor's workers, which stay and grow in all later jobs.
+    links = materialize(spanning_links(rows, max_distance))
+    components = connected_components(links).toDF("fingerprint", "component")
     linked = rows.join(components, "fingerprint", "left")
     return materialize(linked.withColumn("component", F.coalesce("component", "fingerprint")))
 

@@ -43,12 +43,13 @@ class TextEncoder:
         self._tokenizer.no_truncation()
         self._by_word = _splits_before_words(settings)
         self._ranks = _RankMerger(settings) if self._by_word and _ids_are_ranks(settings["model"]) else None
-        self._cache = WordCache(self._encode_mostly_by_rank if self._ranks else self._encode, max_words=340_000)
+        self._cache = WordCache(max_words=340_000)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         data, offsets = flat_bytes(texts)
         blanks = np.flatnonzero(data[:-1] == 32) if self._by_word else offsets[:0]
-        return self._cache.ids(data, offsets, blanks[_BEGINS_WORD[data[blanks + 1]]])
+        encode = self._encode_mostly_by_rank if self._ranks else self._encode
+        return self._cache.ids(data, offsets, blanks[_BEGINS_WORD[data[blanks + 1]]], encode)
 
     def _encode(self, words: list[bytes]) -> Iterator[bytes]:
         for some in batched(words, 512):

@@ -207,14 +207,14 @@ class PieceEncoder:
         self._search = StreamingViterbi(pieces, merging, list(filter(model.is_byte, range(len(model)))), model.unk_id())
         # Where no piece spans the start of a word, all paths meet there, and words can be searched on their own.
         self._by_word = not any(" " in piece.lstrip(" ") for piece in pieces)
-        self._cache = WordCache(self._encode, max_words=690_000)
+        self._cache = WordCache(max_words=690_000)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         normal = [self._model.normalize(text.decode(errors="replace")).replace(BLANK, " ") for text in as_list(texts)]
         data, offsets = flat_bytes(pa.array(normal, pa.large_string()))
         blank = data == 32
         cuts = np.flatnonzero(blank[1:] & ~blank[:-1]) + 1 if self._by_word else offsets
-        return self._cache.ids(data, offsets, cuts)
+        return self._cache.ids(data, offsets, cuts, self._encode)
 
     def _encode(self, words: list[bytes]) -> Iterator[bytes]:
         return (self._search(word.decode()).tobytes() for word in words)

@@ -1,17 +1,22 @@
 """Tokenizing each distinct word once per Python worker, for tokenizers whose tokens never span words."""
 
-import gc
 from collections.abc import Callable, Iterable
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
-from tripmill.llm.texts import as_list, cut_bytes, flat_bytes
+from tripmill.llm.texts import as_list, cut_bytes, flat_bytes, run_totals
 
 MAX_CACHED_WORD_BYTES = 24
 
+# Takes words in sorted order and gives the ids of each, as the bytes of 32-bit integers.
+WordEncoder = Callable[[list[bytes]], Iterable[bytes]]
+
+_BYTE_WEIGHTS = np.random.default_rng(0).integers(1 << 64, size=MAX_CACHED_WORD_BYTES, dtype=np.uint64)
+
 
 def once_per_worker(spark: SparkSession, build: Callable[[bytes], Any], vocabulary_path: str) -> Callable[[], Any]:
     """A function for tasks that returns ``build(vocabulary)``, built once in each Python worker.
@@ -24,8 +29,6 @@ def once_per_worker(spark: SparkSession, build: Callable[[bytes], Any], vocabula
     def built() -> Any:
         held = shared.value
         if "built" not in held:
-            # What an earlier job built in this worker may be waiting for the collector.
-            gc.collect()
             held["built"] = build(held["vocabulary"])
         return held["built"]
 
@@ -33,29 +36,56 @@ def once_per_worker(spark: SparkSession, build: Callable[[bytes], Any], vocabula
 
 
 class WordCache:
-    """Remembers what ``encode`` makes of sorted words: for each, its ids as the bytes of 32-bit integers.
+    """Remembers the ids of words in flat arrays, about 50 bytes a word, and looks a whole batch of them up at once.
 
-    A word takes about 150 bytes. Those beyond ``max_words`` are tokenized again in each batch.
+    Words are found by their hash and then compared, so a collision only costs tokenizing a word again. So do long
+    words, and those beyond ``max_words``.
     """
 
-    def __init__(self, encode: Callable[[list[bytes]], Iterable[bytes]], max_words: int):
-        self._encode, self._max_words, self._known = encode, max_words, {}
+    def __init__(self, max_words: int):
+        self._room = max_words
+        # The empty word has the least hash and no ids, so every search lands on some word.
+        self._words = self._ids = pa.array([b""], pa.large_binary())
+        self._sorted_hashes, self._places = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
-    def ids(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray) -> pa.ListArray:
+    def ids(self, data: np.ndarray, offsets: np.ndarray, cuts: np.ndarray, encode: WordEncoder) -> pa.ListArray:
         """The ids of the texts that ``offsets`` bounds in ``data``, which ``cuts`` divides further into words."""
         is_bound = np.zeros(len(data) + 1, bool)
         is_bound[offsets] = is_bound[cuts] = True
         bounds = np.flatnonzero(is_bound)
         words = cut_bytes(data, bounds).dictionary_encode()
-        ids, id_bounds = flat_bytes(self._look_up(as_list(words.dictionary)).take(words.indices))
+        ids, id_bounds = flat_bytes(self._look_up(words.dictionary, encode).take(words.indices))
         text_bounds = id_bounds[np.searchsorted(bounds, offsets)] // 4
         return pa.ListArray.from_arrays(pa.array(text_bounds, pa.int32()), ids.view(np.int32))
 
-    def _look_up(self, words: list[bytes]) -> pa.Array:
-        found = list(map(self._known.get, words))
-        missing = sorted((place for place, ids in enumerate(found) if ids is None), key=words.__getitem__)
-        for place, ids in zip(missing, self._encode([words[place] for place in missing]), strict=True):
-            found[place] = ids
-            if len(self._known) < self._max_words and len(words[place]) <= MAX_CACHED_WORD_BYTES:
-                self._known[words[place]] = ids
-        return pa.array(found, pa.large_binary())
+    def _look_up(self, words: pa.Array, encode: WordEncoder) -> pa.Array:
+        hashes = _hashes(words)
+        by_hash, places = hashes.argsort(), np.empty(len(words), np.int32)
+        places[by_hash] = self._places[np.searchsorted(self._sorted_hashes, hashes[by_hash], "right") - 1]
+        missing = pc.indices_nonzero(pc.not_equal(self._words.take(places), words))
+        missing = missing.take(pc.sort_indices(words.take(missing))).to_numpy()
+
+        new_words = words.take(missing)
+        new_ids = pa.array(list(encode(as_list(new_words))), pa.large_binary())
+        self._remember(new_words, new_ids, hashes[missing])
+        sources = np.arange(len(words))
+        sources[missing] = len(words) + np.arange(len(missing))
+        return pa.concat_arrays([self._ids.take(places), new_ids]).take(sources)
+
+    def _remember(self, words: pa.Array, ids: pa.Array, hashes: np.ndarray) -> None:
+        chosen = np.flatnonzero(pc.binary_length(words).to_numpy() <= MAX_CACHED_WORD_BYTES)[: self._room]
+        if not len(chosen):
+            return
+        chosen = chosen[hashes[chosen].argsort()]
+        slots = np.searchsorted(self._sorted_hashes, hashes[chosen], "right")
+        self._sorted_hashes = np.insert(self._sorted_hashes, slots, hashes[chosen])
+        self._places = np.insert(self._places, slots, len(self._words) + np.arange(len(chosen)))
+        self._words = pa.concat_arrays([self._words, words.take(chosen)])
+        self._ids = pa.concat_arrays([self._ids, ids.take(chosen)])
+        self._room -= len(chosen)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    data, offsets = flat_bytes(words)
+    in_word = np.arange(len(data)) - np.repeat(offsets[:-1], np.diff(offsets))
+    return run_totals(_BYTE_WEIGHTS.take(in_word, mode="clip") * data, offsets)

@@ -29,9 +29,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Have Python workers receive 8 MB of rows at a time, unless the session has chosen a size itself."""
+    """Have Python workers receive 2 MB of rows at a time, unless the session has chosen a size itself."""
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
-        spark.conf.set(_ARROW_BATCH_BYTES, "8m")
+        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

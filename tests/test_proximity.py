@@ -83,6 +83,21 @@ def test_nearest_trips(trips, pairs, max_per_cell):
     assert_same_rows(nearest_trips(trips, max_sites_per_cell=max_per_cell), expected)
 
 
+def test_only_a_crowd_is_bundled_and_chains_lead_out_of_it(spark, monkeypatch):
+    times = [0] * 60 + [800 * step for step in range(1, 101)] + [10**6, 10**6 + 900, 2 * 10**6]
+    made = [rows.trip(at, at=MIDNIGHT + timedelta(seconds=second)) for at, second in enumerate(times)]
+    bundle, bundled = proximity._bundle, []
+
+    def recording(points, close, labels):
+        bundled.extend(row.trip_id for row in points.collect())
+        return bundle(points, close, labels)
+
+    monkeypatch.setattr(proximity, "_bundle", recording)
+    clusters = proximity.trip_clusters(rows.trips(spark, made), max_per_cell=50)
+    assert_same_rows(clusters, [*((at, 0, 160) for at in range(160)), (160, 160, 2), (161, 160, 2)])
+    assert set(range(60)) <= set(bundled) <= set(range(70))
+
+
 def test_a_flood_of_copies_is_not_compared_pair_by_pair(spark):
     copies = rows.trips(spark, [rows.trip(0)]).withColumn("trip_id", F.expr("explode(sequence(1L, 200000L))"))
     assert proximity.cross_source_pairs(copies).isEmpty()

@@ -3,6 +3,7 @@
 Trips meet their neighbours in the cells of a search grid. If a count shows that some cell is crowded, they are first
 gathered into *bundles*, small enough that all trips of one are close to each other. A search cell has room for only so
 many bundles, however dense the trips are, and single trips are then compared only where bundles leave a doubt.
+Clustering bundles only the trips of the crowded cells, as a bundle costs several times more to move than a lone trip.
 """
 
 from collections.abc import Sequence
@@ -59,17 +60,27 @@ def trip_clusters(
     trips: DataFrame, close: Closeness = Closeness(900, 500), max_per_cell: int = MAX_ROWS_PER_CELL
 ) -> DataFrame:
     """The trips connected by chains of close trips, each with its cluster's lowest ``trip_id`` and size."""
-    points = _points(trips, "region")
-    if _is_crowded(as_extents(points), close, _CELL_WIDTHS[0], max_per_cell):
-        components = _components_through_bundles(points, close, max_per_cell)
-    else:
-        links = measured(_neighbours(as_extents(points), close, _CELL_WIDTHS[0]), close)
-        components = connected_components(links.selectExpr("a_trip_id as a", "b_trip_id as b"))
+    components = connected_components(_links(_points(trips, "region"), close, max_per_cell))
     described = [F.min("node").alias("cluster_id"), F.count("*").alias("cluster_size")]
     clusters = materialize(components.groupBy("component").agg(*described))
     return components.join(clusters, "component").selectExpr("node as trip_id", "cluster_id", "cluster_size")
 
 
+def _links(points: DataFrame, close: Closeness, max_per_cell: int) -> DataFrame:
+    """Edges ``(a, b)`` that connect the same trips as all close pairs would.
+
+    Two close trips meet in one cell. Either they are compared there, or it is crowded and both of them are bundled.
+    """
+    covered = _in_cells(as_extents(points), close, _CELL_WIDTHS[0])
+    crowded = materialize(covered.groupBy("cell").count().where(F.col("count") > max_per_cell).select("cell"))
+    pairs = measured(_cell_mates(covered.join(crowded, "cell", "left_anti"), close), close)
+    links = pairs.selectExpr("a_trip_id as a", "b_trip_id as b")
+    if crowded.isEmpty():
+        return links
+    crowds = materialize(covered.join(crowded, "cell", "left_semi").select(*points.columns).distinct())
+    return links.union(_components_through_bundles(crowds, close, max_per_cell))
+
+
 def _components_through_bundles(points: DataFrame, close: Closeness, max_per_cell: int) -> DataFrame:
     """Each linked trip as a ``node`` with its ``component``.
 
@@ -141,12 +152,19 @@ def _neighbours(extents: DataFrame, close: Closeness, width: int) -> DataFrame:
 
     A pair comes once, except that one right at a pole may come twice.
     """
+    return _cell_mates(_in_cells(extents, close, width), close)
+
+
+def _in_cells(extents: DataFrame, close: Closeness, width: int) -> DataFrame:
     size, period = _cell_size(close, width)
     # Each side reaches halfway, so neighbours overlap in some cell.
     first, last = f"earliest - {close.seconds / 2}D", f"latest + {close.seconds / 2}D"
     periods = f"posexplode(sequence(floor(({first}) / {period}), floor(({last}) / {period}))) as (later, period)"
     reach = {end: f"{end}_radius + {close.metres / 2}D" for end in ENDS}
-    covered = cover(extents.selectExpr("*", periods), reach, size, "xxhash64(region, period)", moved="int(later > 0)")
+    return cover(extents.selectExpr("*", periods), reach, size, "xxhash64(region, period)", moved="int(later > 0)")
+
+
+def _cell_mates(covered: DataFrame, close: Closeness) -> DataFrame:
     keys = ["cell", "region"]
     a, b = (prefixed(spread(covered, *keys), side, keep=keys) for side in ("a_", "b_"))
     once = F.expr("(a_moved & b_moved) = 0 and (a_earliest < b_earliest or a_earliest = b_earliest and a_id < b_id)")

@@ -46,6 +46,29 @@ def test_awkward_names_and_split_files_are_read_whole(spark, tmp_path, monkeypat
         assert_same_rows(scanned, [row.values() for row in content] * 2)
 
 
+@pytest.mark.parametrize("small_file_bytes", [300, 10**6])
+def test_files_found_by_their_paths_give_the_rows_of_their_folder(spark, tmp_path, monkeypatch, small_file_bytes):
+    monkeypatch.setattr(csv_files, "SMALL_FILE_BYTES", small_file_bytes)
+    header, trip = rows.HEADER.encode(), rows.line().encode()
+    # Made up for the test: mixed line ends, blank lines, a second header, and bytes that are no UTF-8.
+    contents = {
+        "marked [1]%.csv": odd_tables.BOM.encode() + b"\r\n  \r" + header + b"\r" + trip + b"\r\n\t\n" + header,
+        "broken.csv": header + b"\n\xff\x0b\xc2\x85" + trip + b"\n \n",
+        "bare.csv": header,
+        "wrong.csv": b"a,b\n" + trip,
+        **{f"long {number}.csv": b"\n".join([header, *[trip] * 8000]) for number in range(3)},
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content)
+
+    jobs = csv_files.inspect_headers(describe_files(list_csv_files(spark, tmp_path)))
+    monkeypatch.setattr(csv_files, "spread", lambda frame, *keys: frame.coalesce(1))
+    by_path, by_folder = (csv_files.scan_trips(jobs, location) for location in (None, str(tmp_path)))
+    digests = [scan.selectExpr("xxhash64(*) as digest").groupBy("digest").count() for scan in (by_path, by_folder)]
+    assert_same_rows(*digests)
+    assert by_path.count() == 3 + 1 + 3 * 8000
+
+
 def test_quoted_line_breaks_can_be_allowed(spark, tmp_path):
     content = [rows.fields(region='two\n"lines"'), rows.fields(1, datasource=None)]
     (tmp_path / "trips.csv").write_text(odd_tables.csv_text(content, sorted(content[0]), lineterminator="\n"))

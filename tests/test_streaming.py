@@ -148,6 +148,18 @@ def test_each_landed_file_gets_one_outcome_despite_a_crash(warehouse, tmp_path):
     assert published == {"queued": 5, "processing": 5, "progress": 2, "completed": 2, "failed": 3}
 
 
+def test_a_backlog_of_files_searches_the_store_once(warehouse, tmp_path):
+    folder = tmp_path / "watched"
+    folder.mkdir()
+    for number in range(10_001):
+        (folder / f"{number}.csv").write_text(f"{HEADER}\n{line(number)}\n")
+    job = FileIngest(warehouse, folder)
+    job.catch_up(job.arrivals())
+    assert warehouse.trips.version().number == 1
+    assert warehouse.trips.read().count() == 10_001
+    assert warehouse.log.records().groupBy("status", *COUNTERS).count().collect() == [("completed", 1, 1, 0, 10_001)]
+
+
 def test_a_registered_upload_keeps_its_one_record_when_the_stream_loads_it(spark, warehouse, tmp_path):
     uploads = [rows.upload("first", f"{HEADER}\n{line()}", filename="out/monday.csv")]
     job = FileIngest(warehouse, tmp_path / "landing")

@@ -64,7 +64,7 @@ def load_rows(warehouse: Warehouse, raw: DataFrame, batch: Batch | None = None)
 def load_files(
     warehouse: Warehouse, jobs: DataFrame, location: Location, batch: Batch | None = None, multi_line: bool = False
 ) -> None:
-    """Load the CSV file of each job from ``location``, which is their folder or a list of them.
+    """Load the CSV file of each job from ``location``, which is their folder, a list of them, or None.
 
     A file with a bad header, or with a name that Spark's readers pass over, fails alone, and only once.
     Where files share a trip, the job created first gets it. The files stay.

@@ -4,8 +4,9 @@ Spark binds the columns of all files in a read by position. Here every file may
 header is looked at first, and the fields of its lines are then picked by the positions found.
 """
 
+import codecs
 import io
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,14 +14,14 @@ from pyspark.sql import functions as F
 
 from tripmill.functions.points import plain_decimal_point
 from tripmill.functions.text import empty_to_null, split_csv, unquote
-from tripmill.operators.frames import with_computed
+from tripmill.operators.frames import spread, with_computed
 from tripmill.operators.uploads import HEADER_ERROR, judge_headers
 from tripmill.schemas import ENDS, RAW_FIELDS, ddl
 from tripmill.session import listing_settings, materialize, session_with
 from tripmill.sources.folders import arrow_location, without_wildcards
 
-# The one folder that holds some files, or a list of files in one folder.
-Location = str | Sequence[str]
+# The one folder that holds some files, or a list of files in one folder. With None, each is found by its own path.
+Location = str | Sequence[str] | None
 
 CSV_NAMES = "*.[cC][sS][vV]"
 HIDDEN_NAME_ERROR = "A file whose name starts with _ or . cannot be loaded; send it under another name"
@@ -28,6 +29,7 @@ ROWS_PER_FILE = 1_000_000
 SMALL_FILE_BYTES = 1 << 20
 
 _FIVE_TEXTS = ddl(dict.fromkeys(RAW_FIELDS, "string"))
+_CARRIED = ["job_id", "created_at", "positions"]
 
 # Checking a row costs far more than reading it, so splits are smaller than usual and small files packed more tightly.
 SPLIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": "16m", "spark.sql.files.openCostInBytes": "32k"}
@@ -62,7 +64,8 @@ def scan_trips(files: DataFrame, location: Location, multi_line: bool = False) -
         records = _read(good, location, "csv", _FIVE_TEXTS, header=True, multiLine=True, escape='"')
         rows = records.withColumn("fields", F.array(*RAW_FIELDS))
     else:
-        rows = with_computed(_data_lines(good, location), {"fields": split_csv(F.col("line"))})
+        lines = _data_lines_by_path(good) if location is None else _data_lines(good, location)
+        rows = with_computed(lines, {"fields": split_csv(F.col("line"))})
         picked = [empty_to_null(unquote(field)) for field in picked]
     fields = (field.alias(name) for field, name in zip(picked, RAW_FIELDS, strict=True))
     return rows.select("job_id", F.expr("bigint(null) as row_no"), F.expr("created_at as received_at"), *fields)
@@ -96,6 +99,8 @@ def read_written_csv(spark: SparkSession, folder: str) -> DataFrame:
 
 def _read(files: DataFrame, location: Location, kind: str, schema: str, **options) -> DataFrame:
     """The records of the given files, each beside its file's row and Spark's metadata on that ``file``."""
+    if location is None:
+        location = sorted({row.storage_path for row in files.select("storage_path").collect()})
     paths = [without_wildcards(path) for path in ([location] if isinstance(location, str) else location)]
     spark = session_with(files.sparkSession, {**SPLIT_SETTINGS, **listing_settings(files.sparkSession)})
     name = "_metadata.file_name"
@@ -117,17 +122,42 @@ def _data_lines(files: DataFrame, location: Location) -> DataFrame:
     header, as in files that were glued together, all but any one are data rows. In small files, which cost more to
     open than to read, they were counted along with the header. In large ones they are counted here, split by split.
     """
-    lines, carried = _lines(files, location), ["job_id", "created_at", "positions"]
-    in_small = files.where("header_copies > 1").select(*carried, "header", F.lit(0).alias("offset"), "header_copies")
+    lines = _lines(files, location)
+    in_small = files.where("header_copies > 1").select(*_CARRIED, "header", F.lit(0).alias("offset"), "header_copies")
     in_large = (
         lines.where(f"line = header and file.file_size > {SMALL_FILE_BYTES}")
-        .groupBy(*carried, "header", "file.file_block_start")
+        .groupBy(*_CARRIED, "header", "file.file_block_start")
         .count()
     )
     surplus = "int(header_copies) - int(row_number() over (partition by job_id order by offset) = 1) as surplus"
     repeated = in_small.union(in_large).selectExpr("*", surplus)
-    others = lines.where("line != header").select(*carried, "line")
-    return others.union(repeated.selectExpr(*carried, "explode(array_repeat(header, surplus))"))
+    others = lines.where("line != header").select(*_CARRIED, "line")
+    return others.union(repeated.selectExpr(*_CARRIED, "explode(array_repeat(header, surplus))"))
+
+
+def _data_lines_by_path(files: DataFrame) -> DataFrame:
+    """The same lines without listing a folder. Tasks open the small files, and only large ones are named to Spark."""
+    is_small = F.col("header_copies").isNotNull()
+    small, large = files.where(is_small).select(*_CARRIED, "storage_path"), files.where(~is_small)
+    schema = ddl({**dict(small.select(*_CARRIED).dtypes), "lines": "array<binary>"})
+    read = spread(small, "storage_path").mapInArrow(_read_small_files, schema)
+    lines = read.select(*_CARRIED, F.explode(F.col("lines").cast("array<string>")).alias("line"))
+    return lines if large.isEmpty() else lines.union(_data_lines(large, None))
+
+
+def _read_small_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found, size = [], 0
+        for done, uri in enumerate(batch["storage_path"].to_pylist(), 1):
+            files, path = arrow_location(uri)
+            with files.open_input_file(path) as file:
+                content = file.read().removeprefix(codecs.BOM_UTF8)
+            found.append([line for line in content.splitlines() if line.strip(b" ")][1:])
+            size += len(content)
+            if size >= SMALL_FILE_BYTES or done == batch.num_rows:
+                lines = pa.array(found, pa.list_(pa.binary()))
+                yield batch[done - len(found) : done].select(_CARRIED).append_column("lines", lines)
+                found, size = [], 0
 
 
 def _find_headers(uris: pa.Array) -> pa.Array:

@@ -13,7 +13,7 @@ from tripmill.operators.events import parse_events
 from tripmill.operators.frames import broadcast_if_small
 from tripmill.schemas import FAILURE, RAW_TRIPS, TRIP_MESSAGES
 from tripmill.session import listing_settings, moved_to, run_together, session_with
-from tripmill.sources.csv_files import CSV_NAMES
+from tripmill.sources.csv_files import CSV_NAMES, SPLIT_SETTINGS
 from tripmill.sources.folders import without_wildcards
 from tripmill.sources.landing import describe_files, list_csv_files
 from tripmill.sources.versioned import Batch, VersionedTable
@@ -21,8 +21,6 @@ from tripmill.sources.warehouse import Warehouse
 from tripmill.streaming.base import StreamJob
 from tripmill.streaming.dedupe import first_arrivals
 
-MAX_FILES_PER_BATCH = 10_000
-
 # Raw rows that wait for their job's announcement are filed in buckets of about this many.
 ROWS_PER_BUCKET = 20_000
 MAX_BUCKETS = 4096
@@ -46,21 +44,25 @@ class FileIngest(_WarehouseStream):
         super().__init__(warehouse, name)
         self.folder = str(folder)
 
-    def arrivals(self, files_per_batch: int = MAX_FILES_PER_BATCH) -> DataFrame:
-        """The stream of files in the watched folder. Later batches take what exceeds ``files_per_batch``."""
+    def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
+        """The stream of files in the watched folder. Later batches take what exceeds ``files_per_batch``, if given.
+
+        Every batch searches the store and the job log, so by default one takes all the files that are waiting.
+        """
         # By default Spark would skip a file whose modification time is a week behind the newest.
-        options = {"pathGlobFilter": CSV_NAMES, "maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d"}
+        options = {"pathGlobFilter": CSV_NAMES, "maxFileAge": "36500d"}
+        if files_per_batch is not None:
+            options["maxFilesPerTrigger"] = files_per_batch
         schema = "path string, modificationTime timestamp, length bigint, content binary"
-        reader = session_with(self.spark, listing_settings(self.spark)).readStream
+        reader = session_with(self.spark, {**SPLIT_SETTINGS, **listing_settings(self.spark)}).readStream
         return moved_to(self.spark, reader.load(without_wildcards(self.folder), "binaryFile", schema, **options))
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return stream.select(F.col("path").alias("storage_path"), in_utc(F.col("modificationTime")).alias("created_at"))
 
     def apply(self, rows: DataFrame, batch: Batch) -> None:
-        # A batch has at most ``files_per_batch`` paths. Spark names them twice if the folder looks like a pattern.
-        paths = sorted({row.storage_path for row in rows.collect()})
-        load_files(self.warehouse, describe_files(rows.distinct()), paths, batch)
+        # Spark names each file twice if the folder looks like a pattern.
+        load_files(self.warehouse, describe_files(rows.distinct()), None, batch)
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process what has arrived, and report the files that the stream passes over."""

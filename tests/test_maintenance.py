@@ -68,6 +68,19 @@ def test_compaction_rewrites_only_fragmented_weeks_and_only_once(spark, warehous
     assert files[date(2024, 1, 1)] == 1 and files[date(2025, 3, 3)] <= 2
 
 
+def test_each_compacted_file_is_written_by_a_task_of_its_own(spark, warehouse):
+    store, weeks = warehouse.trips, [*range(12), *[5] * 44]
+    for load in range(7):
+        made = [trip(100 * load + at, (load, at), at=NOON + timedelta(weeks=week)) for at, week in enumerate(weeks)]
+        store.append(rows.trips(spark, made))
+    before = store.read().collect()
+
+    assert len(maintenance.compact(store, rows_per_file=100)) == 12
+    tasks = [int(file.path.rpartition("/part-")[2][:5]) for file in store.files().collect()]
+    assert sorted(tasks) == list(range(11 + 3))
+    assert_same_rows(store.read(), before)
+
+
 def test_a_compacted_store_has_one_file_for_each_small_week(spark, odd_dir):
     weeks = upkeep.compact_trip_store(spark, odd_dir).collect()
     assert_same_rows((week[:5] for week in weeks), sql_rows(odd_dir, upkeep_sql.WEEK_CONTENTS))

@@ -1,5 +1,7 @@
 """Keeping the warehouse in order. Each job can be stopped and run again, and leaves untouched weeks as they are."""
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,14 +85,17 @@ def partition_sizes(table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -
 
 
 def compact(table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> list[str]:
-    """Rewrite the partitions that have several small files into files of about ``rows_per_file``, and return them."""
+    """Rewrite the partitions that have several small files into files of about ``rows_per_file``, and return them.
+
+    Every file has a task of its own, so a task reads about twice ``rows_per_file`` at most, however large the table is.
+    """
     date = table.partition_by
     fragmented = partition_sizes(table, rows_per_file).where("small_files > 1")
-    wanted = materialize(fragmented.selectExpr(date, f"greatest(rows div {rows_per_file}, 1) as files"))
-    files = dict(wanted.selectExpr(f"string({date})", "files").collect())
+    files = dict(fragmented.selectExpr(f"string({date})", f"greatest(rows div {rows_per_file}, 1)").collect())
     if files:
-        # One row per date is small enough to broadcast. A large partition is dealt out over several tasks.
-        rows = table.read(files).join(F.broadcast(wanted), date)
-        dealt = rows.repartition(sum(files.values()), date, F.pmod(F.xxhash64(*table.schema), "files"))
-        table.replace(files, dealt, keep_layout=True)
+        # Tasks are numbered, not hashed: a hash would send the files of several dates to the same one.
+        at = F.array_position(F.lit(list(files)), F.col(date).cast("string")) - 1
+        first, count = F.lit([0, *accumulate(files.values())])[at], F.lit(list(files.values()))[at]
+        task = (first + F.pmod(F.xxhash64(*table.schema), count)).cast("int")
+        table.replace(files, table.read(files).repartitionById(sum(files.values()), task), keep_layout=True)
     return sorted(files)

@@ -32,9 +32,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes or more that occurs twice, and drop the documents that this leaves blank."""
+    """Cut out every repeated passage of over 50 words or at least 400 bytes, and drop the documents left blank."""
     use_small_batches(spark)
-    return _recounted(remove_repeats(docs, min_bytes=400))
+    return _recounted(remove_repeats(docs, min_bytes=400, min_words=51))
 
 
 def redact_credentials(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

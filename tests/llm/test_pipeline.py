@@ -50,6 +50,14 @@ def test_every_stage_takes_effect_and_clean_documents_come_through(spark, tmp_pa
     assert max(row.offset + row.length for row in pieces) == plans.SEQUENCE_TOKENS
 
 
+def test_a_repeated_passage_of_over_fifty_short_words_is_cut(spark):
+    longer, shorter = (" ".join(f"{mark}{at}" for at in range(words)) for mark, words in (("é", 51), ("s", 50)))
+    assert len(longer.encode()) < 400
+    texts = [f"one {longer} two", f"three\n{longer.replace(' ', '\n')}", f"four {shorter} five", f"six {shorter}"]
+    left = corpus_pipeline.cut_repeated_passages(spark, corpus.frame(spark, list(enumerate(texts))), "")
+    assert sorted(row[:2] for row in left.collect()) == list(enumerate(["one  two", "three\n", *texts[2:]]))
+
+
 @pytest.mark.parametrize(
     "plan",
     [

@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -37,6 +38,26 @@ def test_spans_are_exactly_the_bytes_under_repeated_windows(spark, length, batch
     assert Counter((row.document.doc_id, bytes(row.kept), *map(tuple, row.spans)) for row in found) == expected
 
 
+def test_repeated_words_are_cut_along_with_repeated_bytes(spark):
+    rows = corpus.ODD_ROWS + overlapping_excerpts(400)
+    texts = [(text or "").encode() for _, text in rows]
+    windows = []
+    for text in texts:
+        words = list(re.finditer(rb"\S+", text))
+        runs = (words[at : at + 51] for at in range(len(words) - 50))
+        windows.append([(b" ".join(word[0] for word in run), run[0].start(), run[-1].end()) for run in runs])
+    uses, expected = Counter(window[0] for own in windows for window in own), Counter()
+    for row, text, own, spans in zip(rows, texts, windows, brute.repeated_spans([row[1] for row in rows], 400)):
+        marks = bytearray(len(text))
+        for start, stop in [*spans, *(window[1:] for window in own if uses[window[0]] > 1)]:
+            marks[start:stop] = b"x" * (stop - start)
+        joined = [run.span() for run in re.finditer(b"x+", marks)]
+        expected[row[0], brute.without_spans(row[1], joined), *joined] += 1
+
+    found = find_repeats(corpus.frame(spark, rows), min_words=51).collect()
+    assert Counter((row.document.doc_id, bytes(row.kept), *map(tuple, row.spans)) for row in found) == expected
+
+
 def test_cut_texts_keep_whole_characters_and_clean_rows_stay(spark):
     shared = corpus.prose("shared")
     rows = list(enumerate([f"one ä{shared}ä end", f"two Ĥ{shared}ö end", shared, None, "", "\ufffd clean"], 1))

@@ -2,10 +2,13 @@
 
 The suffix index settles the inside of long matches and rules out unique text. What it leaves undecided, mostly the
 ragged ends of matches, is sorted again with denser and deeper suffixes, and at last with one for every window.
+Passages that are measured in words go through the same index, with each word written as a code of fixed width.
 """
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +23,7 @@ from tripmill.llm.suffix_index import (
     scan_sorted,
     suffix_entries,
 )
+from tripmill.operators.frames import with_computed
 from tripmill.session import discard, materialize
 
 MIN_BYTES = 400
@@ -27,29 +31,43 @@ MIN_BYTES = 400
 # How many suffixes a window chooses among in each further sort. Fewer choices mean denser and deeper suffixes.
 _REFINEMENTS = (64, 8, 1)
 
+_WHITE_SPACE = " \t\n\v\f\r"
+_CODE_BYTES = 8
 
-def find_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, batches: int = 3) -> DataFrame:
+
+def find_repeats(
+    documents: DataFrame, min_bytes: int = MIN_BYTES, batches: int = 3, min_words: int | None = None
+) -> DataFrame:
     """For every row: the whole ``document``, its repeated ``spans``, and the bytes that are ``kept`` without them.
 
     A byte of a text's UTF-8 is repeated if a string of ``min_bytes`` covers it that also starts anywhere else, in
     the same row or another, overlapping or not. Spans are maximal runs ``(start, stop)`` of such bytes, in order.
     Null and short texts have none. Every row is a place of its own, so equal rows repeat each other.
     The corpus enters the index in ``batches``, whose number does not affect the result.
+
+    With ``min_words``, so many words in a row that also occur anywhere else are repeated too, however few bytes they
+    have. Words are parted by any ASCII white space, and are compared by a 64-bit hash.
     """
     spans = F.coalesce("spans", F.array())
-    found = keyed(documents).join(_repeated_spans(documents, min_bytes, batches), ROW_KEY, "left")
+    texts = documents.select(*row_key(), text_bytes(F.col("text")).alias("data"))
+    found = keyed(documents).join(_repeated_spans(texts, min_bytes, batches), ROW_KEY, "left")
+    if min_words is not None:
+        coded = _repeated_spans(_word_codes(texts), min_words * _CODE_BYTES, batches)
+        found = found.join(coded.withColumnRenamed("spans", "coded"), ROW_KEY, "left")
+        data = F.when(F.isnotnull("coded"), text_bytes(F.col("document.text")))
+        spans = F.arrow_udf(_with_word_spans, "array<struct<start: bigint, stop: bigint>>")(spans, "coded", data)
     found = found.select("document", spans.alias("spans"))
     return found.withColumn("kept", F.array_join(_between_spans(), "").cast("binary"))
 
 
-def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None) -> DataFrame:
     """The documents without their repeated spans. Other columns, and rows without a span, stay as they are.
 
     A character that loses some of its bytes goes whole, and so does a document that is cut down to white space.
     """
     whole_characters = F.transform(_between_spans(), lambda part: F.btrim(F.make_valid_utf8(part), F.lit("\ufffd")))
     text = F.when(F.size("spans") == 0, F.col("document.text")).otherwise(F.array_join(whole_characters, ""))
-    cut = find_repeats(documents, min_bytes).select("document", "spans", text.alias("text"))
+    cut = find_repeats(documents, min_bytes, min_words=min_words).select("document", "spans", text.alias("text"))
     left = cut.where((F.size("spans") == 0) | F.col("text").rlike(r"\S"))
     return left.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
@@ -65,11 +83,38 @@ def _between_spans() -> Column:
     return F.transform(F.array(text_bytes(F.col("document.text"))), parts)[0]
 
 
-def _repeated_spans(documents: DataFrame, window: int, batches: int) -> DataFrame:
+def _word_codes(texts: DataFrame) -> DataFrame:
+    """The texts with the hashes of their words, one after the other, as their ``data``."""
+    words = F.regexp_extract_all(F.col("data").cast("string"), F.lit(f"[^{_WHITE_SPACE}]+"), 0)
+    codes = F.transform(words, lambda word: F.lpad(F.hex(F.xxhash64(word)), 2 * _CODE_BYTES, "0"))
+    return with_computed(texts, {"codes": F.unhex(F.array_join(codes, ""))}).selectExpr(*ROW_KEY, "codes as data")
+
+
+def _with_word_spans(spans: pa.Array, coded: pa.Array, texts: pa.Array) -> pa.Array:
+    """Each text's ``spans``, joined with the bytes of the words whose codes lie wholly within its ``coded`` spans."""
+    joined = spans.to_pylist()
+    for row, runs in enumerate(coded.to_pylist()):
+        if runs:
+            data = np.frombuffer(texts[row].as_buffer(), np.uint8)
+            words, covered = _true_runs(~np.isin(data, list(_WHITE_SPACE.encode()))), np.zeros(len(data), bool)
+            for run in runs:
+                first, last = -(-run["start"] // _CODE_BYTES), run["stop"] // _CODE_BYTES - 1
+                covered[words[first, 0] : words[last, 1]] = True
+            for span in joined[row]:
+                covered[span["start"] : span["stop"]] = True
+            joined[row] = [{"start": start, "stop": stop} for start, stop in _true_runs(covered).tolist()]
+    return pa.array(joined, pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()})))
+
+
+def _true_runs(flags: np.ndarray) -> np.ndarray:
+    return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
+
+
+def _repeated_spans(texts: DataFrame, window: int, batches: int) -> DataFrame:
     if not PREFIX_BYTES <= window <= STRETCH_BYTES:
         raise ValueError(f"The least length of a repeat must be from {PREFIX_BYTES} to {STRETCH_BYTES} bytes.")
-    with corpus_steps(documents.sparkSession) as keep:
-        stretches = _whole_texts(documents, window)
+    with corpus_steps(texts.sparkSession) as keep:
+        stretches = _whole_texts(texts, window)
         found = [_indexed_matches(stretches, window, batches)]
         for depth in [window + 1 - choices for choices in _REFINEMENTS if window + 1 - choices > PREFIX_BYTES]:
             stretches = materialize(_undecided_stretches(stretches, found[-1], window))
@@ -80,9 +125,9 @@ def _repeated_spans(documents: DataFrame, window: int, batches: int) -> DataFram
         return keep(_maximal_runs(covered, ROW_KEY))
 
 
-def _whole_texts(documents: DataFrame, window: int) -> DataFrame:
+def _whole_texts(texts: DataFrame, window: int) -> DataFrame:
     """All texts as stretches of bounded size, which overlap so that each window lies in exactly one."""
-    texts = documents.select(*row_key(), text_bytes(F.col("text")).alias("data")).where(F.length("data") >= window)
+    texts = texts.where(F.length("data") >= window)
     origins = F.expr(f"explode(sequence(0L, length(data) - {window}, {STRETCH_BYTES}))")
     stretch = F.expr(f"substring(data, origin + 1, {STRETCH_BYTES + window - 1})")
     return texts.withColumn("origin", origins).select(*STRETCH_KEY, stretch.alias("data"))

@@ -73,6 +73,14 @@ def test_redaction_changes_only_the_secrets_and_needs_no_shuffle_or_python(spark
     assert "Exchange" not in plan and "Python" not in plan
 
 
+def test_a_larger_forest_adds_no_conditions_to_the_plan(model, findings, capsys):
+    conditions = []
+    for forest in (fit_secret_filter(findings, trees=2), model):
+        forest.rate(findings).explain()
+        conditions.append(capsys.readouterr().out.count("CASE WHEN"))
+    assert conditions[0] == conditions[1]
+
+
 def test_findings_with_one_label_are_refused(findings):
     with pytest.raises(ValueError, match="both"):
         fit_secret_filter(findings.where("is_secret"))

@@ -1,24 +1,26 @@
 """Finding and redacting credentials, with DataFrame operations alone.
 
 A generous pattern proposes candidates, and a random forest that has learned from labelled findings removes the
-false positives among them: checksums, identifiers, placeholders and the like. The forest is turned into one SQL
-expression, so a text is judged and redacted where it is read, without a shuffle.
+false positives among them: checksums, identifiers, placeholders and the like. The forest is kept as arrays that one
+small column expression walks, so a text is judged and redacted where it is read, without a shuffle.
 """
 
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripmill.llm.steps import corpus_steps
+from tripmill.llm.steps import constant_array, corpus_steps
 from tripmill.session import materialize
 
 REDACTED = "[REDACTED]"
 CONTEXT_CHARS = 40
+TREE_DEPTH = 10
 
 _FINDING = ("value", "before", "after", "path")
 
@@ -53,12 +55,26 @@ _TRANSITIONS = (
 )
 
 
+class Node(NamedTuple):
+    """A tree goes on at the node numbered ``below`` if ``feature`` is at most ``limit``, and else at ``above``."""
+
+    feature: int
+    limit: float
+    below: int
+    above: int
+
+
+# All trees end in these two nodes, whose numbers are their votes: 0 for a false positive and 1 for a secret.
+_LEAVES = (Node(0, 0.0, 0, 0), Node(0, 0.0, 1, 1))
+
+
 @dataclass(frozen=True)
 class SecretFilter:
-    """The known words, and the forest as SQL: the share of trees that take the array ``features`` for a secret."""
+    """The known words, and the forest: the ``nodes`` of all trees, and the numbers of their ``roots``."""
 
     dictionary: tuple[str, ...]
-    forest: str
+    nodes: tuple[Node, ...]
+    roots: tuple[int, ...]
 
     def rate(self, findings: DataFrame) -> DataFrame:
         """Add the ``probability`` that each row of ``value``, ``before``, ``after`` and ``path`` is a secret."""
@@ -67,8 +83,19 @@ class SecretFilter:
         return rows.select("row.*", self.votes("each")[0].alias("probability"))
 
     def votes(self, feature_arrays: str) -> Column:
-        """The forest's vote on each element of a column."""
-        return F.expr(f"transform({feature_arrays}, features -> {self.forest})")
+        """For each element of a column, the share of trees that take it for a secret."""
+        feature, limit, below, above = map(constant_array, zip(*self.nodes), ("int", "double", "int", "int"))
+        roots, levels = constant_array(self.roots, "int"), F.sequence(F.lit(1), F.lit(TREE_DEPTH))
+
+        def share(features: Column) -> Column:
+            def descend(node: Column, _: Column) -> Column:
+                child = F.when(features[feature[node]] <= limit[node], below[node]).otherwise(above[node])
+                return F.when(node < len(_LEAVES), node).otherwise(child)
+
+            votes = F.aggregate(roots, F.lit(0), lambda total, root: total + F.aggregate(levels, root, descend))
+            return votes / len(self.roots)
+
+        return F.transform(feature_arrays, share)
 
 
 def fit_secret_filter(
@@ -91,9 +118,11 @@ def fit_secret_filter(
 
         features = array_to_vector(_features(*map(F.col, _FINDING), dictionary))
         examples = materialize(sample.select(features.alias("features"), F.col("is_secret").cast("int").alias("label")))
-        forest = RandomForestClassifier(numTrees=trees, maxDepth=10, minInstancesPerNode=2, seed=0).fit(examples)
-    votes = " + ".join(_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees)
-    return SecretFilter(dictionary, f"({votes}) / {trees}")
+        learner = RandomForestClassifier(numTrees=trees, maxDepth=TREE_DEPTH, minInstancesPerNode=2, seed=0)
+        forest = learner.fit(examples)
+    nodes = list(_LEAVES)
+    roots = tuple(_add_tree(nodes, iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees)
+    return SecretFilter(dictionary, tuple(nodes), roots)
 
 
 def find_secrets(documents: DataFrame, model: SecretFilter, path: str = "source", threshold: float = 0.5) -> DataFrame:
@@ -176,11 +205,12 @@ def _words(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit("[A-Za-z][a-z]{2,}|[A-Z]{3,}"), 0), lambda word: F.lower(word))
 
 
-def _tree_sql(lines: Iterator[str]) -> str:
-    """A tree as nested SQL conditions, from the lines in which Spark ML describes it."""
+def _add_tree(nodes: list[Node], lines: Iterator[str]) -> int:
+    """Append a tree's nodes, from the lines in which Spark ML describes it, and return the number of its root."""
     line = next(lines).strip()
     if line.startswith("Predict:"):
-        return str(round(float(line.split()[1])))
+        return round(float(line.split()[1]))
     feature, limit = re.fullmatch(r"If \(feature (\d+) <= (\S+)\)", line).groups()
-    below, _, above = _tree_sql(lines), next(lines), _tree_sql(lines)
-    return f"case when features[{feature}] <= {limit}D then {below} else {above} end"
+    below, _, above = _add_tree(nodes, lines), next(lines), _add_tree(nodes, lines)
+    nodes.append(Node(int(feature), float(limit), below, above))
+    return len(nodes) - 1

@@ -4,12 +4,13 @@ They are drawn from the public formats of credentials and of the things that sca
 is made up from a hash of its row number; none is or was a real credential.
 """
 
-import json
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmill.llm.steps import constant_array
+
 # A segment of text is a list of choices, and the least and the most times that one of them is drawn.
 Segment = tuple[list[str], int, int]
 
@@ -112,25 +113,34 @@ _PATHS = {True: [_one(*_ANY_PATH, ".env", "deploy/settings.ini")], False: [_one(
 
 def starter_findings(spark: SparkSession, per_form: int = 60) -> DataFrame:
     """Rows of ``value``, ``before``, ``after``, ``path`` and ``is_secret``: ``per_form`` of each form and setting."""
+    numbers: dict[tuple[str, ...], int] = {}
     forms = [
-        {"is_secret": is_secret, "texts": [_described(text) for text in (value, before, _AFTER, _PATHS[is_secret])]}
+        {
+            "is_secret": is_secret,
+            "texts": [_described(text, numbers) for text in (value, before, _AFTER, _PATHS[is_secret])],
+        }
         for is_secret, before, values in _KINDS
         for value in values
     ]
-    schema = "array<struct<is_secret boolean, texts array<array<struct<choices array<string>, least int, most int>>>>>"
-    rows = spark.range(1, numPartitions=1).select(F.posexplode(F.from_json(F.lit(json.dumps(forms)), schema)))
+    lists = constant_array(list(numbers), "array<string>")
+    form = "struct<is_secret boolean, texts array<array<struct<choices int, least int, most int>>>>"
+    rows = spark.range(1, numPartitions=1).select(F.posexplode(constant_array(forms, form)))
     rows = rows.select("pos", "col.*", F.explode(F.sequence(F.lit(1), F.lit(per_form))).alias("copy"))
-    drawn = (_drawn(F.col("texts")[place], F.xxhash64("pos", "copy", F.lit(place))) for place in range(4))
+    drawn = (_drawn(F.col("texts")[place], lists, F.xxhash64("pos", "copy", F.lit(place))) for place in range(4))
     return rows.select(*drawn, "is_secret").toDF("value", "before", "after", "path", "is_secret")
 
 
-def _described(segments: list[Segment]) -> list[dict]:
-    return [{"choices": choices, "least": least, "most": most} for choices, least, most in segments]
+def _described(segments: list[Segment], numbers: dict[tuple[str, ...], int]) -> list[dict]:
+    """Many segments share a long list of choices, so they name it by its number, which ``numbers`` records."""
+    return [
+        {"choices": numbers.setdefault(tuple(choices), len(numbers)), "least": least, "most": most}
+        for choices, least, most in segments
+    ]
 
 
-def _drawn(segments: Column, seed: Column) -> Column:
+def _drawn(segments: Column, lists: Column, seed: Column) -> Column:
     def draw(segment: Column, place: Column) -> Column:
-        choices, spread = segment["choices"], segment["most"] - segment["least"] + 1
+        choices, spread = lists[segment["choices"]], segment["most"] - segment["least"] + 1
         slots = F.array_repeat(F.lit(0), (segment["least"] + F.pmod(F.xxhash64(seed, place), spread)).cast("int"))
         return F.transform(slots, lambda _, turn: choices[F.pmod(F.xxhash64(seed, place, turn), F.size(choices))])
 

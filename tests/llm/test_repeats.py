@@ -1,11 +1,14 @@
 import random
 import re
 from collections import Counter
+from hashlib import sha256
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import brute, corpus
+from tripmill.llm.plans import repeated_passages
 from tripmill.llm.repeats import find_repeats, remove_repeats
 from tripmill.llm.steps import row_key
 from tripmill.llm.suffix_index import SuffixIndex, suffix_entries
@@ -58,6 +61,43 @@ def test_repeated_words_are_cut_along_with_repeated_bytes(spark):
     assert Counter((row.document.doc_id, bytes(row.kept), *map(tuple, row.spans)) for row in found) == expected
 
 
+def test_the_report_shows_passages_of_over_fifty_short_words_beside_repeated_bytes(spark, tmp_path):
+    longer, shorter = (" ".join(f"{mark}{at}" for at in range(words)) for mark, words in (("é", 51), ("s", 50)))
+    block, wrapped = "-".join(map(str, range(200))), longer.replace(" ", "\n")
+    assert len(longer.encode()) < 400 <= len(block)
+    # Each text, with the parts that bytes alone cut, and those that bytes and words cut.
+    cases = [
+        (f"one {longer} two({block})", [block], [longer, block]),
+        (f"three\n{wrapped}", [], [wrapped]),
+        (f"four {shorter} five[{block}]", [block], [block]),
+        (f"six {shorter}", [], []),
+        (None, [], []),
+    ]
+    pq.write_table(corpus.table([(at, case[0]) for at, case in enumerate(cases)]), tmp_path / "documents.parquet")
+
+    def figures(text, parts):
+        for part in parts:
+            text = text.replace(part, "")
+        return len("".join(parts).encode()), len(parts), sha256(text.encode()).hexdigest()
+
+    report, names = repeated_passages(spark, tmp_path), ["n_removed", "n_spans", "kept_sha256"]
+    assert report.columns == ["doc_id", "n_bytes", *names, *(f"{name}_with_words" for name in names)]
+    assert sorted(report.collect()) == [
+        (at, len((text or "").encode()), *figures(text or "", by_bytes), *figures(text or "", by_both))
+        for at, (text, by_bytes, by_both) in enumerate(cases)
+    ]
+
+
+def test_repeated_words_are_found_across_the_stretches_of_a_long_text(spark):
+    words = [f"w{at}" for at in range(17_000)]
+    quotes = [words[8191:8242], words[16_360:16_430], words[-51:]]
+    texts = [" ".join(words), *map("\t".join, quotes)]
+    found = find_repeats(corpus.frame(spark, list(enumerate(texts))), min_words=51).orderBy("document.doc_id").collect()
+    cut = [[row.document.text[start:stop].split() for start, stop in row.spans] for row in found]
+    assert cut == [quotes, *([quote] for quote in quotes)]
+    assert [(row.byte_spans, bytes(row.byte_kept)) for row in found] == [([], text.encode()) for text in texts]
+
+
 def test_cut_texts_keep_whole_characters_and_clean_rows_stay(spark):
     shared = corpus.prose("shared")
     rows = list(enumerate([f"one ä{shared}ä end", f"two Ĥ{shared}ö end", shared, None, "", "\ufffd clean"], 1))

@@ -45,13 +45,19 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in repeats of 400 bytes or more, with a digest of the rest."""
-    return find_repeats(read_documents(spark, data_dir)).selectExpr(
+    """How much of each document lies in repeats of 400 bytes or more, with a digest of the rest.
+
+    The ``_with_words`` columns say the same when repeated passages of over 50 words go too, however few their bytes.
+    """
+    return find_repeats(read_documents(spark, data_dir), min_words=51).selectExpr(
         "document.doc_id",
         "bigint(coalesce(octet_length(document.text), 0)) as n_bytes",
-        "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) as n_removed",
-        "bigint(size(spans)) as n_spans",
-        "sha2(kept, 256) as kept_sha256",
+        "aggregate(byte_spans, 0L, (total, span) -> total + span.stop - span.start) as n_removed",
+        "bigint(size(byte_spans)) as n_spans",
+        "sha2(byte_kept, 256) as kept_sha256",
+        "aggregate(spans, 0L, (total, span) -> total + span.stop - span.start) as n_removed_with_words",
+        "bigint(size(spans)) as n_spans_with_words",
+        "sha2(kept, 256) as kept_sha256_with_words",
     )
 
 

@@ -2,7 +2,7 @@
 
 The suffix index settles the inside of long matches and rules out unique text. What it leaves undecided, mostly the
 ragged ends of matches, is sorted again with denser and deeper suffixes, and at last with one for every window.
-Passages that are measured in words go through the same index, with each word written as a code of fixed width.
+Passages that are measured in words get one more suffix array, in which each word's hash is one symbol of the text.
 """
 
 from functools import reduce
@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from tripmill.llm.steps import ROW_KEY, corpus_steps, keyed, row_key, text_bytes
 from tripmill.llm.suffix_index import (
@@ -23,17 +24,22 @@ from tripmill.llm.suffix_index import (
     scan_sorted,
     suffix_entries,
 )
-from tripmill.operators.frames import with_computed
-from tripmill.session import discard, materialize
+from tripmill.llm.texts import NOT_SPACE, Words, as_list, cut_bytes, per_text
+from tripmill.session import configured, discard, materialize
 
 MIN_BYTES = 400
 
 # How many suffixes a window chooses among in each further sort. Fewer choices mean denser and deeper suffixes.
 _REFINEMENTS = (64, 8, 1)
 
-_WHITE_SPACE = " \t\n\v\f\r"
 _CODE_BYTES = 8
 
+# Word suffixes are first sorted on so many words, which unrelated texts seldom share.
+_PREFIX_WORDS = 8
+
+# Hashes and positions seldom recur, so building Parquet dictionaries of them is wasted work.
+_NO_DICTIONARIES = {"parquet.enable.dictionary": "false"}
+
 
 def find_repeats(
     documents: DataFrame, min_bytes: int = MIN_BYTES, batches: int = 3, min_words: int | None = None
@@ -47,17 +53,19 @@ def find_repeats(
 
     With ``min_words``, so many words in a row that also occur anywhere else are repeated too, however few bytes they
     have. Words are parted by any ASCII white space, and are compared by a 64-bit hash.
+    ``byte_spans`` and ``byte_kept`` are what ``min_bytes`` alone gives.
     """
-    spans = F.coalesce("spans", F.array())
+    spans = byte_spans = F.coalesce("spans", F.array())
     texts = documents.select(*row_key(), text_bytes(F.col("text")).alias("data"))
-    found = keyed(documents).join(_repeated_spans(texts, min_bytes, batches), ROW_KEY, "left")
+    found = keyed(documents).join(_repeated_spans(texts, min_bytes, PREFIX_BYTES, batches), ROW_KEY, "left")
     if min_words is not None:
-        coded = _repeated_spans(_word_codes(texts), min_words * _CODE_BYTES, batches)
+        coded = _repeated_words(documents, min_words)
         found = found.join(coded.withColumnRenamed("spans", "coded"), ROW_KEY, "left")
         data = F.when(F.isnotnull("coded"), text_bytes(F.col("document.text")))
         spans = F.arrow_udf(_with_word_spans, "array<struct<start: bigint, stop: bigint>>")(spans, "coded", data)
-    found = found.select("document", spans.alias("spans"))
-    return found.withColumn("kept", F.array_join(_between_spans(), "").cast("binary"))
+    found = found.select("document", spans.alias("spans"), byte_spans.alias("byte_spans"))
+    kept, byte_kept = (F.array_join(_between_spans(name), "").cast("binary") for name in ("spans", "byte_spans"))
+    return found.select("document", "spans", kept.alias("kept"), "byte_spans", byte_kept.alias("byte_kept"))
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, min_words: int | None = None) -> DataFrame:
@@ -72,34 +80,44 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES, min_words:
     return left.select(F.col("document").withField("text", F.col("text")).alias("document")).select("document.*")
 
 
-def _between_spans() -> Column:
+def _between_spans(spans: str = "spans") -> Column:
     """The parts of ``document.text`` that ``spans`` leave, as strings that may begin or end within a character."""
 
     def parts(data: Column) -> Column:
-        starts, stops = F.array_prepend("spans.stop", 0), F.array_append("spans.start", F.length(data).cast("long"))
+        starts = F.array_prepend(f"{spans}.stop", 0)
+        stops = F.array_append(f"{spans}.start", F.length(data).cast("long"))
         return F.zip_with(starts, stops, lambda start, stop: data.substr(start + 1, stop - start).cast("string"))
 
     # As the element of an array, the text is turned into bytes once instead of once for each span.
     return F.transform(F.array(text_bytes(F.col("document.text"))), parts)[0]
 
 
-def _word_codes(texts: DataFrame) -> DataFrame:
-    """The texts with the hashes of their words, one after the other, as their ``data``."""
-    words = F.regexp_extract_all(F.col("data").cast("string"), F.lit(f"[^{_WHITE_SPACE}]+"), 0)
-    codes = F.transform(words, lambda word: F.lpad(F.hex(F.xxhash64(word)), 2 * _CODE_BYTES, "0"))
-    return with_computed(texts, {"codes": F.unhex(F.array_join(codes, ""))}).selectExpr(*ROW_KEY, "codes as data")
+def _repeated_words(documents: DataFrame, window: int) -> DataFrame:
+    """The ``spans``, counted in words, that repeated runs of ``window`` words cover."""
+    with corpus_steps(documents.sparkSession) as keep, configured(documents.sparkSession, _NO_DICTIONARIES):
+        # The codes are read twice. Writing them also spares each task a second Python worker.
+        coded = keep(documents.select(*row_key(), per_text(_word_codes, "binary", F.col("text")).alias("data")))
+    spans = _repeated_spans(coded, window, min(_PREFIX_WORDS, window), width=_CODE_BYTES)
+    discard(coded)
+    return spans
+
+
+def _word_codes(texts: pa.Array) -> pa.Array:
+    """For each text, the hashes of its words, one after the other."""
+    words = Words(texts, NOT_SPACE)
+    codes = np.fromiter(map(xxh3_64_intdigest, as_list(words.distinct)), "<u8")
+    return cut_bytes(codes[words.ids], words.offsets * _CODE_BYTES).cast(pa.binary())
 
 
 def _with_word_spans(spans: pa.Array, coded: pa.Array, texts: pa.Array) -> pa.Array:
-    """Each text's ``spans``, joined with the bytes of the words whose codes lie wholly within its ``coded`` spans."""
+    """Each text's ``spans``, joined with the bytes of the words within its ``coded`` spans."""
     joined = spans.to_pylist()
     for row, runs in enumerate(coded.to_pylist()):
         if runs:
-            data = np.frombuffer(texts[row].as_buffer(), np.uint8)
-            words, covered = _true_runs(~np.isin(data, list(_WHITE_SPACE.encode()))), np.zeros(len(data), bool)
+            in_word = np.frombuffer(texts[row].as_py().translate(NOT_SPACE), bool)
+            words, covered = _true_runs(in_word), np.zeros(len(in_word), bool)
             for run in runs:
-                first, last = -(-run["start"] // _CODE_BYTES), run["stop"] // _CODE_BYTES - 1
-                covered[words[first, 0] : words[last, 1]] = True
+                covered[words[run["start"], 0] : words[run["stop"] - 1, 1]] = True
             for span in joined[row]:
                 covered[span["start"] : span["stop"]] = True
             joined[row] = [{"start": start, "stop": stop} for start, stop in _true_runs(covered).tolist()]
@@ -110,41 +128,51 @@ def _true_runs(flags: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(flags, prepend=False, append=False)).reshape(-1, 2)
 
 
-def _repeated_spans(texts: DataFrame, window: int, batches: int) -> DataFrame:
-    if not PREFIX_BYTES <= window <= STRETCH_BYTES:
+def _repeated_spans(texts: DataFrame, window: int, first_depth: int, batches: int = 1, width: int = 1) -> DataFrame:
+    """The ``spans`` under repeated windows. Both are counted in symbols of ``width`` bytes."""
+    if not PREFIX_BYTES <= window * width <= STRETCH_BYTES:
         raise ValueError(f"The least length of a repeat must be from {PREFIX_BYTES} to {STRETCH_BYTES} bytes.")
-    with corpus_steps(texts.sparkSession) as keep:
-        stretches = _whole_texts(texts, window)
-        found = [_indexed_matches(stretches, window, batches)]
-        for depth in [window + 1 - choices for choices in _REFINEMENTS if window + 1 - choices > PREFIX_BYTES]:
-            stretches = materialize(_undecided_stretches(stretches, found[-1], window))
-            found.append(matches(materialize(notable(scan_sorted(suffix_entries(stretches, window, depth))))))
+    with corpus_steps(texts.sparkSession) as keep, configured(texts.sparkSession, _NO_DICTIONARIES):
+        stretches = _whole_texts(texts, window, width)
+        found = [_indexed_matches(suffix_entries(stretches, window, first_depth, width), batches)]
+        for depth in [window + 1 - choices for choices in _REFINEMENTS if window + 1 - choices > first_depth]:
+            stretches = materialize(_undecided_stretches(stretches, found[-1], window, width))
+            found.append(_sorted_matches(suffix_entries(stretches, window, depth, width)))
 
         repeated = reduce(DataFrame.union, found).where("repeated")
         covered = repeated.select(*ROW_KEY, "start", (F.col("run_stop") + window - 1).alias("stop"))
         return keep(_maximal_runs(covered, ROW_KEY))
 
 
-def _whole_texts(texts: DataFrame, window: int) -> DataFrame:
+def _whole_texts(texts: DataFrame, window: int, width: int) -> DataFrame:
     """All texts as stretches of bounded size, which overlap so that each window lies in exactly one."""
-    texts = texts.where(F.length("data") >= window)
-    origins = F.expr(f"explode(sequence(0L, length(data) - {window}, {STRETCH_BYTES}))")
-    stretch = F.expr(f"substring(data, origin + 1, {STRETCH_BYTES + window - 1})")
+    texts = texts.where(F.length("data") >= window * width)
+    origins = F.expr(f"explode(sequence(0L, length(data) div {width} - {window}, {STRETCH_BYTES // width}))")
+    stretch = F.expr(f"substring(data, origin * {width} + 1, {STRETCH_BYTES + (window - 1) * width})")
     return texts.withColumn("origin", origins).select(*STRETCH_KEY, stretch.alias("data"))
 
 
-def _indexed_matches(stretches: DataFrame, window: int, batches: int) -> DataFrame:
-    entries, index = materialize(suffix_entries(stretches, window)), SuffixIndex()
-    batch = F.pmod(F.xxhash64(*ROW_KEY), F.lit(batches))
-    found = [index.add(entries.where(batch == number)) for number in range(batches)]
+def _indexed_matches(entries: DataFrame, batches: int) -> DataFrame:
+    entries, index = materialize(entries), SuffixIndex()
+    if batches == 1:
+        found = [_sorted_matches(entries)]
+    else:
+        batch = F.pmod(F.xxhash64(*ROW_KEY), F.lit(batches))
+        found = [index.add(entries.where(batch == number)) for number in range(batches)]
     discard(entries, *index.levels)
     return reduce(DataFrame.union, found)
 
 
-def _undecided_stretches(stretches: DataFrame, found: DataFrame, window: int) -> DataFrame:
+def _sorted_matches(entries: DataFrame) -> DataFrame:
+    """The matches within one suffix array. No later batch needs the array, so only its notable entries are written."""
+    return matches(materialize(notable(scan_sorted(entries))))
+
+
+def _undecided_stretches(stretches: DataFrame, found: DataFrame, window: int, width: int) -> DataFrame:
     runs = _maximal_runs(found.where("undecided"), STRETCH_KEY)
+    stretch = f"substring(data, (start - origin) * {width} + 1, (stop - start + {window - 1}) * {width})"
     return stretches.join(runs, STRETCH_KEY).selectExpr("*", "inline(spans)").selectExpr(
-        *ROW_KEY, "start as origin", f"substring(data, start - origin + 1, stop - start + {window - 1}) as data"
+        *ROW_KEY, "start as origin", f"{stretch} as data"
     )
 
 

@@ -79,17 +79,18 @@ class SuffixIndex:
         return found
 
 
-def suffix_entries(stretches: DataFrame, window: int, depth: int = PREFIX_BYTES) -> DataFrame:
+def suffix_entries(stretches: DataFrame, window: int, depth: int = PREFIX_BYTES, width: int = 1) -> DataFrame:
     """The entries of stretches of text, given as ``STRETCH_KEY`` and at least a window of ``data``.
 
-    A window chooses among the suffixes that have ``depth`` bytes inside it, so a greater depth gives more entries.
+    Text is made of symbols of ``width`` bytes, in which ``window``, ``depth`` and all positions are counted.
+    A window chooses among the suffixes that have ``depth`` symbols inside it, so a greater depth gives more entries.
     Prefixes longer than ``PREFIX_BYTES`` are hashed.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for several in batched(chunks(batch["data"], STRETCH_BYTES), 16):
-                yield pa.concat_batches([_entries(batch[rows], window, depth) for rows in several])
+                yield pa.concat_batches([_entries(batch[rows], window, depth, width) for rows in several])
 
     return stretches.mapInArrow(sample, _ENTRY)
 
@@ -124,10 +125,11 @@ def matches(scanned: DataFrame) -> DataFrame:
     return scanned.union(across_edges).where("repeated or undecided").select(*_PLACE, "repeated", "undecided")
 
 
-def _entries(stretches: pa.RecordBatch, window: int, depth: int) -> pa.RecordBatch:
+def _entries(stretches: pa.RecordBatch, window: int, depth: int, width: int) -> pa.RecordBatch:
     data, offsets = flat_bytes(stretches["data"])
+    offsets //= width
     text, ends = data.tobytes(), offsets[1:] - window + 1
-    chosen = _minimizers(text, window - depth + 1, depth)[: ends[-1]]
+    chosen = _minimizers(text, window - depth + 1, depth, width)[: ends[-1]]
     windows_and_tails = np.diff(np.stack([offsets[:-1], ends], axis=1).ravel())
     begins_entry = np.repeat(np.resize([True, False], len(windows_and_tails)), windows_and_tails)
     begins_entry[1:] &= chosen[1:] != chosen[:-1]
@@ -136,14 +138,14 @@ def _entries(stretches: pa.RecordBatch, window: int, depth: int) -> pa.RecordBat
     owner = np.searchsorted(offsets, start, "right") - 1
     stop = np.minimum(np.append(start[1:], len(text)), ends[owner])
 
-    digests = [xxh3_128_digest(text[first:last]) for first, last in zip(start.tolist(), (stop + window - 1).tolist())]
-    digests = pa.array(digests, pa.binary())
+    bounds = zip((start * width).tolist(), ((stop + window - 1) * width).tolist())
+    digests = pa.array([xxh3_128_digest(text[first:last]) for first, last in bounds], pa.binary())
     heads = np.flatnonzero(np.append(True, ~_equals_next(digests) | (owner[:-1] != owner[1:])))
     run_stop = stop[np.append(heads[1:], len(stop)) - 1]
     owner, start, stop = owner[heads], start[heads], stop[heads]
 
-    prefixes = (text[suffix : suffix + depth] for suffix in chosen[start].tolist())
-    prefixes = list(map(xxh3_64_digest, prefixes) if depth > PREFIX_BYTES else prefixes)
+    prefixes = (text[suffix : suffix + depth * width] for suffix in (chosen[start] * width).tolist())
+    prefixes = list(map(xxh3_64_digest, prefixes) if depth * width > PREFIX_BYTES else prefixes)
     shift = (stretches["origin"].to_numpy() - offsets[:-1])[owner]
     return pa.record_batch(
         {"prefix": pa.array(prefixes, pa.binary()), "digest": digests.take(heads)}
@@ -152,14 +154,14 @@ def _entries(stretches: pa.RecordBatch, window: int, depth: int) -> pa.RecordBat
     )
 
 
-def _minimizers(text: bytes, choices: int, depth: int) -> np.ndarray:
+def _minimizers(text: bytes, choices: int, depth: int, width: int) -> np.ndarray:
     """For each position, the first of the next ``choices`` suffixes whose prefix has the least hash.
 
     Hashing as much of ``depth`` as doubling reaches keeps short periodic runs from giving a suffix in every period.
     """
-    ranks, covered = np.ndarray(len(text) - 3, "<u4", text, strides=1) * np.uint32(_MULTIPLIER), 4
+    ranks = np.ndarray((len(text) - 4) // width + 1, "<u4", text, strides=width) * np.uint32(_MULTIPLIER)
     ranks ^= ranks >> 15
-    spare = np.empty_like(ranks)
+    spare, covered = np.empty_like(ranks), -(-4 // width)
     while 2 * covered <= depth:
         longer = np.multiply(ranks[:-covered], np.uint32(pow(_MULTIPLIER, covered, 1 << 32)), out=spare[:-covered])
         longer += ranks[covered:]
